@@ -6,7 +6,7 @@ import pytest
 
 from tests.support.compare import assert_matches_sql
 
-JOB_MODULES = ["plans.jobs", "plans.steps", "sources.jobs", "audit.jobs", "maintenance.jobs", "reports.jobs", "studies.jobs"]
+JOB_MODULES = ["plans.jobs", "plans.steps", "sources.jobs", "audit.jobs", "maintenance.jobs", "reports.jobs", "studies.jobs", "mining.jobs"]
 
 
 def _jobs_with_sql():

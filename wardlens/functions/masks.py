@@ -45,6 +45,14 @@ class Mask:
         """``has_any`` as SQL text. Wide projections are built far faster from text."""
         return f"(({self.column} & {self.bits(*names)}L) <> 0)"
 
+    def count_sql(self, name: str) -> str:
+        """SQL for the aggregate that counts the rows in which ``name`` is set.
+
+        Not ``count_if``: it adds an alias per count, and each alias can double the constraints that
+        the optimizer derives from an earlier expression over the same bits.
+        """
+        return f"count(if({self.any_sql(name)}, 1, NULL))"
+
     def has_any(self, *names: str) -> Column:
         return F.expr(self.any_sql(*names))
 

@@ -1,0 +1,68 @@
+"""Turning rows of the stay table into feature vectors and weighted training rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardlens.columns import INDICATOR_MASK
+from wardlens.functions.literals import constant_rows
+from wardlens.rules import INDICATORS
+from wardlens.sources.workspace import checkpoint
+
+TEST_FROM = "2015-01-01"
+ADMISSION_FACTS = (INDICATOR_MASK, "age_years", "gender", "hospitaladmitsource")
+_CATEGORY_SLOTS = 256
+
+
+def split(label: Column, time: str, test_from: str = TEST_FROM) -> Column:
+    """'unlabelled' without a label, else 'train' before the date ``test_from``, else 'test'."""
+    early = F.col(time) < F.lit(test_from).cast("timestamp_ntz")
+    return F.when(label.isNull(), "unlabelled").when(early, "train").otherwise("test")
+
+
+def indicator_vector(*further: Column, names: Sequence[str] = INDICATORS.names) -> Column:
+    """A vector of the named 0/1 indicators, followed by ``further`` values with nulls as 0."""
+    indicators = [F.expr(f"if({INDICATORS.any_sql(name)}, 1D, 0D)") for name in names]
+    return array_to_vector(F.array(*indicators, *[F.coalesce(value, F.lit(0.0)) for value in further]))
+
+
+def with_admission_features(rows: DataFrame) -> DataFrame:
+    """Add ``features`` made from ``ADMISSION_FACTS``.
+
+    Gender and admission source are hashed, so nothing is fitted and unseen values need no care.
+    """
+    age = F.expr("if(age_years > 100, 100, age_years)") / 20 - 3
+    numbers = indicator_vector(age, age * age, age.isNull().cast("int"))
+    hasher = FeatureHasher(inputCols=["gender", "hospitaladmitsource"], outputCol="slots", numFeatures=_CATEGORY_SLOTS)
+    sized = {"ml_attr": {"num_attrs": len(INDICATORS.names) + 3}}
+    parts = hasher.transform(rows.select("*", numbers.alias("numbers", metadata=sized)))
+    return VectorAssembler(inputCols=["numbers", "slots"], outputCol="features").transform(parts)
+
+
+def weighted_examples(rows: DataFrame, inputs: Sequence[str], label: Column, prior: float = 0.0) -> DataFrame:
+    """One row per distinct ``inputs`` and 0/1 ``label``, with the number of rows as ``weight``.
+
+    A ``prior`` adds a blank example of that weight for either label. The fit is then defined
+    even if there are no rows, or only one of the labels.
+    """
+    examples = rows.groupBy(*inputs, label.cast("double").alias("label")).agg(F.expr("double(count(*)) AS weight"))
+    if prior:
+        blanks = [{"label": value, "weight": prior} for value in (0.0, 1.0)]
+        priors = constant_rows(rows.sparkSession, blanks, "label double, weight double")
+        examples = examples.unionByName(priors, allowMissingColumns=True)
+    return in_fixed_order(examples)
+
+
+def in_fixed_order(examples: DataFrame) -> DataFrame:
+    """Checkpoint training rows for a fit's many passes, sorted so that the input's order is forgotten."""
+    return checkpoint(examples.sortWithinPartitions(*examples.columns))
+
+
+def probability() -> Column:
+    """The probability of label 1 in the output of a classifier."""
+    return vector_to_array(F.col("probability"))[1]

@@ -1,4 +1,4 @@
-"""A lookup join for rows that cannot be aggregated first and may crowd on a few keys."""
+"""Lookup joins for rows that cannot be aggregated first and may crowd on a few keys."""
 
 from __future__ import annotations
 
@@ -11,15 +11,15 @@ HOT_KEY_ROWS_SETTING = "spark.wardlens.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 256
 _SIGHTINGS = 50
+_SALTS_PER_TASK = 4
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that a shuffle has in this session."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the keys that have about ``spark.wardlens.hotKeyRows`` rows or more.
 
-
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the most crowded keys, estimated from a sample of the key columns."""
+    They are estimated from a sample, which decides how a join is spread but never what it returns.
+    Only the ``MAX_HOT_KEYS`` hottest are listed; any other key has under 0.4% of the rows.
+    """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     sightings = min(_SIGHTINGS, threshold)
     sample = rows.select(*keys).sample(sightings / threshold, seed=0)
@@ -27,29 +27,29 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [row["key"] for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: Sequence[int] | None = None
+) -> DataFrame:
     """Exactly ``rows.join(lookup, keys, how)``, with the hot keys of ``rows`` spread over all tasks.
 
     Only the lookup rows of hot keys are copied, and without a hot key this is the plain join.
-    Adaptive execution cannot be left to do this: it does not split a join that reads an
-    aggregate directly. A key beyond the ``MAX_HOT_KEYS`` hottest has under 0.4% of the rows.
+    Adaptive execution cannot be left to do this, because it does not split a join that reads an
+    aggregate directly.
 
-    The key columns of ``rows`` are scanned once when this is called, so pass a table or a
-    checkpoint rather than a long computation.
+    Unless ``hot`` is given, the key columns of ``rows`` are scanned for ``hot_keys`` right away,
+    so pass a table or a checkpoint rather than a long computation.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
     keys = list(keys)
-    hot = _hot_key_hashes(rows, keys)
+    hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, keys, how)
 
     key_types = dict(rows.dtypes)
-    is_hot = F.expr(
-        f"xxhash64({', '.join(f'try_cast(`{key}` AS {key_types[key]})' for key in keys)})"
-        f" IN ({', '.join(f'{value}L' for value in hot)})"
-    )
-    salts = 4 * shuffle_partitions(rows)
+    key_hash = F.xxhash64(*[F.col(key).try_cast(key_types[key]) for key in keys])
+    is_hot = key_hash.isin(list(hot))
+    salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The partition id separates even identical rows, and is the same when a lost task is rerun.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
     salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))

@@ -21,7 +21,7 @@ def count_indicators(rows: DataFrame, by: Sequence[str] = (), **masks: str) -> D
     masks = masks or {"cases": INDICATOR_MASK}
 
     def entry(name: str) -> str:
-        counts = [f"'{output}', count_if({INDICATORS.at(f'_{output}').any_sql(name)})" for output in masks]
+        counts = [f"'{output}', {INDICATORS.at('_' + output).count_sql(name)}" for output in masks]
         return f"named_struct('{INDICATOR}', '{name}', {', '.join(counts)})"
 
     return (

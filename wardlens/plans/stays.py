@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wardlens.columns import ADMITTED, DISCHARGED, FLAG_MASK, HOSPITAL, INDICATOR_MASK, PERSON, STAY, UNIT
 from wardlens.functions import attributes
-from wardlens.operators.classify import CodeReader, cut_codes, with_indicator_mask
-from wardlens.operators.rollup import united_flags, units_with_flags
+from wardlens.operators.classify import CodeReader, cut_codes, full_codes, with_indicator_mask
+from wardlens.operators.rollup import distinct_stay_codes, united_flags, units_with_flags
 from wardlens.rules import INDICATORS
 from wardlens.sources.folder import read_inputs
 
@@ -53,3 +53,8 @@ def with_indicator_columns(stays: DataFrame) -> DataFrame:
 def read_stay_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stay table of a data folder."""
     return stay_table(*read_inputs(spark, data_dir))
+
+
+def read_stay_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per non-null stay id and full code of a data folder."""
+    return distinct_stay_codes(*read_inputs(spark, data_dir), full_codes)

@@ -38,9 +38,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows for reuse within a block. They keep their lineage and leave no files behind."""
+    """Compute all rows now and keep them within a block, with their lineage and without leaving files.
+
+    Spark then knows their true size, and broadcasts them only if that is small.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()
