@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import awkward
 from tests.support.tables import session_settings, write_tables
-from wardlens.operators.skew import HOT_KEY_ROWS_SETTING
+from wardlens.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from wardlens.session import get_session
 from wardlens.sources.workspace import CHECKPOINT_SETTING
 
@@ -55,6 +55,7 @@ def as_if_large(spark):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        BROADCAST_ROWS_SETTING: "0",
         HOT_KEY_ROWS_SETTING: "20",
     }
     with session_settings(spark, settings):

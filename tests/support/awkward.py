@@ -17,11 +17,15 @@ CODES = (
     "428.0 428.21 398.91 428 401.9 401.0 404.93 403.91 250.00 250.13 250.60 162.9 197.0 585.6 586 531.41 311 042 "
     "333.85 333.71 276.1 496 278.02 V422 V42.2 V42. V4511 486 038.9 518.81 584.9"
 ).split()
-ODD_FIELDS = [None, "", ", ", " ", "15", "4", "5", " 428.0", "428.0\n", "428.0\t", "４２８.０", "42😀8.0", "v422", "NULL"]
+ODD_FIELDS = [None, "", ", ", " ", "15", "4", "5"]
+ODD_FIELDS += [" 428.0", "428.0\n", "428.0\t", "４２８.０", "42😀8.0", "v422", "NULL"]
+AGES = ["> 89", "17", "18", "45", "45", "47", "090", "130", "1000", "", " 50", "50\n", "-1"]
 NEWER_CODES = ["I50.9", "E11.9", "C80", "E849.0", "N18.6", "Z99"]
-WORDINGS = [None, "", " ", "|", "heart|failure", "HEART|Failure", 'said "acute", later\\not', "one\r\ntwo\rthree\n", "é"]
+WORDINGS = [None, "", " ", "|", "heart|failure", "HEART|Failure"]
+WORDINGS += ['said "acute", later\\not', "one\r\ntwo\rthree\n", "é"]
 EXPORT_FIELDS = ["", '""', "7", '"7"', "-3", "+4", " 5", "007", "1.0", "٣", "2147483648", "9223372036854775808", "x"]
-EXPORT_TEXTS = ["", '""', "428.0", '"428.0, I50.9"', '"say ""hi"""', '"a\nb"', " x ", 'bad"quote', '"open', '"a"b', '""""']
+EXPORT_TEXTS = ["", '""', "428.0", '"428.0, I50.9"', '"say ""hi"""', '"a\nb"', " x "]
+EXPORT_TEXTS += ['bad"quote', '"open', '"a"b', '""""']
 
 
 def tables(seed: int) -> dict[str, list[dict]]:
@@ -37,7 +41,8 @@ def tables(seed: int) -> dict[str, list[dict]]:
     def moment() -> datetime:
         """Whole days from 02:30 on a night when clocks skip that time, give or take a microsecond."""
         days = pick([-400, -365, -30, -1, 0, 0, 1, 2, 3, 7, 30, 31, 32, 300, 365, 366])
-        return datetime(2014, 3, 9, 2, 30) + timedelta(days, hours=pick([0, 0, 0, -1]), microseconds=pick([0, 0, 1, -1]))
+        offset = timedelta(days, hours=pick([0, 0, 0, -1]), microseconds=pick([0, 0, 1, -1]))
+        return datetime(2014, 3, 9, 2, 30) + offset
 
     def field():
         kind = rng.random()
@@ -66,6 +71,9 @@ def tables(seed: int) -> dict[str, list[dict]]:
         numbers = [pick(EXPORT_FIELDS) if rng.random() < 0.2 else str(pick([7, rng.randrange(60)])) for _ in range(3)]
         return ",".join(numbers + [pick(EXPORT_TEXTS) if rng.random() < 0.4 else "text" for _ in range(3)])
 
+    def billed(code: str):
+        return pick([code, code.replace(".", ""), f" {code} ", pick(ODD_FIELDS)])
+
     def screen():
         return maybe({"lowdrg": maybe(rng.randrange(8)), "highdrg": maybe(rng.randrange(8))})
 
@@ -80,7 +88,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
                 "uniquepid": crowded("p0", person()),
                 "hospitalid": crowded(1, rng.randrange(7)),
                 "gender": maybe(pick(["Male", "Male", "Female", ""])),
-                "age": maybe(pick(["> 89", "17", "18", "45", "45", "47", "090", "130", "1000", "", " 50", "50\n", "-1"])),
+                "age": maybe(pick(AGES)),
                 "hospitaladmitsource": maybe(pick(["Emergency", "Ward", ""])),
                 "hospitaladmittime": maybe(admitted := moment()),
                 "hospitaldischargetime": maybe(admitted + timedelta(days=pick([-1, 0, 1, 1, 2, 2.5, 29]))),
@@ -126,9 +134,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
                 "claimid": number,
                 "patienthealthsystemstayid": crowded(0, rng.randrange(420)),
                 "drg": maybe(rng.randrange(8)),
-                "billedcodes": maybe(
-                    [pick([code, code.replace(".", ""), f" {code} ", pick(ODD_FIELDS)]) for code in rng.sample(CODES, number % 5)]
-                ),
+                "billedcodes": maybe([billed(code) for code in rng.sample(CODES, number % 5)]),
                 "totalcharges": maybe(Decimal(rng.randrange(-1000, 10**7)) / 100),
             }
             for number in range(700)

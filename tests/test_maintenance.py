@@ -4,7 +4,6 @@ import hmac
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.support.failures import stop_at_write

@@ -6,11 +6,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.support.compare import assert_matches_sql, assert_same_rows, sql_rows
+from tests.support.compare import assert_same_rows, sql_rows
 from wardlens.mining import duplicates, jobs, network, sql
-from wardlens.mining.hierarchy import stays_per_node
-from wardlens.plans.stays import read_stay_codes
-from wardlens.sources.folder import read_table
 
 
 def stay_codes(spark, baskets):
@@ -32,7 +29,8 @@ def assert_solves_pagerank(result, edges):
     rows = sorted(result.collect())
     assert [row[:3] for row in rows] == list(zip(codes, (weights > 0).sum(0), weights.sum(0)))
     if codes:
-        solution = np.linalg.solve(np.eye(len(codes)) - 0.85 * weights / weights.sum(0), np.full(len(codes), 0.15 / len(codes)))
+        system = np.eye(len(codes)) - 0.85 * weights / weights.sum(0)
+        solution = np.linalg.solve(system, np.full(len(codes), 0.15 / len(codes)))
         assert [row.centrality for row in rows] == pytest.approx(solution, rel=1e-7)
 
 
@@ -71,7 +69,8 @@ def test_planted_communities_are_found_despite_a_code_in_every_stay(spark):
     rows = {row.code: row for row in network.communities(network.code_network(stay_codes(spark, baskets))).collect()}
     assert len({row.community for row in rows.values()}) == 3
     for indicator, codes in groups.items():
-        assert {(rows[code].community, rows[code].leading_indicator) for code in codes} == {(rows[codes[0]].community, indicator)}
+        assert len({rows[code].community for code in codes}) == 1
+        assert {rows[code].leading_indicator for code in codes} == {indicator}
 
 
 def test_all_pairs_of_a_much_copied_set_are_returned(spark, as_if_large):
@@ -81,9 +80,3 @@ def test_all_pairs_of_a_much_copied_set_are_returned(spark, as_if_large):
         for a, b in combinations(range(49), 2)
     ]
     assert_same_rows(duplicates.similar_pairs(stay_codes(spark, baskets), stays_per_block=4), expected)
-
-
-def test_the_tree_need_not_be_broadcast(spark, awkward_dir, as_if_large):
-    dictionary = read_table(spark, awkward_dir, "code_dictionary")
-    counts = stays_per_node(read_stay_codes(spark, awkward_dir), dictionary, max_broadcast_paths=0)
-    assert_matches_sql(counts, sql.CODE_HIERARCHY_ROLLUP, awkward_dir)

@@ -57,7 +57,8 @@ def admission_facts(stay):
 
 def test_every_stay_gets_a_risk(spark, data_dir):
     stays, rows = known_stays(data_dir), jobs.mortality_risk_model(spark, data_dir).collect()
-    assert sorted(row[:2] for row in rows) == sorted((s.stay_id, split_of(s.died, s.hospitaladmittime)) for s in stays.values())
+    splits = sorted((s.stay_id, split_of(s.died, s.hospitaladmittime)) for s in stays.values())
+    assert sorted(row[:2] for row in rows) == splits
     assert all(0 <= row.risk <= 1 for row in rows)
     assert_equal_inputs_agree([(admission_facts(stays[row[0]]), row.risk) for row in rows])
 
@@ -67,11 +68,13 @@ def test_risk_beats_burden_and_is_reported_truly(spark, large_dir, tmp_path):
     reports = stored(spark, tmp_path / "evaluation").collect()
     assert {report.split for report in reports} == {"train", "test"}
     for report in reports:
-        risk, died, burden = np.array([(r.risk, stays[r[0]].died, stays[r[0]].burden) for r in rows if r.split == report.split]).T
+        scored = [(row.risk, stays[row[0]]) for row in rows if row.split == report.split]
+        risk, died, burden = np.array([(score, stay.died, stay.burden) for score, stay in scored]).T
         assert auc(risk, died) > auc(burden, died) + 0.05
         assert abs(risk.mean() - died.mean()) < 0.01
         assert report.auc == pytest.approx(auc(risk, died), abs=1e-3)
-        assert (report.stays, report.mean_risk, report.brier_score) == pytest.approx((len(risk), risk.mean(), ((risk - died) ** 2).mean()))
+        assert (report.stays, report.mean_risk) == pytest.approx((len(risk), risk.mean()))
+        assert report.brier_score == pytest.approx(((risk - died) ** 2).mean())
 
 
 def test_a_stored_model_scores_other_stays(spark, sample_dir, awkward_dir, tmp_path):
@@ -107,7 +110,8 @@ def test_index_weights_minimise_the_penalised_log_loss(spark, data_dir):
 
 
 def test_index_weights_need_deaths_and_survivals(spark, tmp_path):
-    data_dir = write_tables(tmp_path, patient=[unit(1, 1, hospitaldischargestatus="Alive")], diagnosis=[charted(1, 1, "042")])
+    survivor = unit(1, 1, hospitaldischargestatus="Alive")
+    data_dir = write_tables(tmp_path, patient=[survivor], diagnosis=[charted(1, 1, "042")])
     expected = [(name, int(name == "aids"), None, None) for name in INDICATORS.names]
     assert_same_rows(jobs.learned_index_weights(spark, data_dir), expected)
 
@@ -119,7 +123,10 @@ def test_stay_lengths_beat_the_mean(spark, data_dir):
     assert all(0 <= row.predicted_days < math.inf for row in rows)
     assert_equal_inputs_agree([(admission_facts(stays[row[0]]), row.predicted_days) for row in rows])
 
-    train, test = (np.log1p([(stays[r[0]].stay_days, r[2]) for r in rows if r.split == part]) for part in ("train", "test"))
+    train, test = (
+        np.log1p([(stays[row[0]].stay_days, row.predicted_days) for row in rows if row.split == part])
+        for part in ("train", "test")
+    )
     if len(test) >= 500:
         assert ((test[:, 0] - test[:, 1]) ** 2).mean() <= 0.95 * ((test[:, 0] - train[:, 0].mean()) ** 2).mean()
 
@@ -149,10 +156,12 @@ def test_clusters_are_tight_and_described(spark, data_dir, tmp_path):
     means = {label: x[labels == label].mean(0) for label in set(labels.tolist())}
     own = np.array([((point - means[label]) ** 2).sum() for point, label in zip(x, labels)])
     assert [row.distance for row in rows] == pytest.approx(own)
-    assert_same_rows(
-        stored(spark, tmp_path).select("cluster_id", "stays", "indicatorname", "share"),
-        [(n, int((labels == n).sum()), *share) for n, mean in means.items() for share in zip(INDICATORS.names, mean.tolist())],
-    )
+    described = [
+        (label, int((labels == label).sum()), name, share)
+        for label, mean in means.items()
+        for name, share in zip(INDICATORS.names, mean.tolist())
+    ]
+    assert_same_rows(stored(spark, tmp_path).select("cluster_id", "stays", "indicatorname", "share"), described)
     if len(rows) >= 1000:
         nearest = np.min([((x - mean) ** 2).sum(1) for mean in means.values()], axis=0)
         assert set(means) == set(range(6)) and np.mean(own <= nearest + 1e-9) >= 0.95
@@ -165,9 +174,10 @@ def assert_sound_suggestions(stays, rows) -> dict[int, list[str]]:
         by_stay[row[0]].append(row)
     assert by_stay.keys() == stays.keys()
     for stay, three in by_stay.items():
-        assert [row.place for row in three] == [1, 2, 3] and math.inf > three[0].score >= three[1].score >= three[2].score
+        assert [row.place for row in three] == [1, 2, 3]
+        assert math.inf > three[0].score >= three[1].score >= three[2].score
         assert len({row.indicatorname for row in three} & set(INDICATORS.names) - set(stays[stay].indicators)) == 3
-    assert_equal_inputs_agree([(tuple(stays[stay].indicators), tuple(r[1:] for r in three)) for stay, three in by_stay.items()])
+    assert_equal_inputs_agree([((*stays[row[0]].indicators, row.place), row[2:]) for row in rows])
     return {stay: [row.indicatorname for row in three] for stay, three in by_stay.items()}
 
 
@@ -183,7 +193,10 @@ def test_suggestions_are_made_even_without_bills(spark, awkward_dir):
 def test_suggestions_beat_the_commonest_misses(spark, large_dir):
     stays = known_stays(large_dir)
     suggested = assert_sound_suggestions(stays, jobs.undercoded_condition_suggestions(spark, large_dir).collect())
-    train, test = ([s for s in stays.values() if split_of(s.billed, s.hospitaladmittime) == part] for part in ("train", "test"))
+    train, test = (
+        [stay for stay in stays.values() if split_of(stay.billed, stay.hospitaladmittime) == part]
+        for part in ("train", "test")
+    )
     misses = Counter(name for stay in train for name in set(stay.billed) - set(stay.indicators))
     commonest = sorted(INDICATORS.names, key=lambda name: (-misses[name], name))
     baseline = sum(len(set([name for name in commonest if name not in s.indicators][:3]) & set(s.billed)) for s in test)
@@ -191,7 +204,9 @@ def test_suggestions_beat_the_commonest_misses(spark, large_dir):
 
 
 def test_categories_are_predicted_for_every_wording(spark, data_dir):
-    worded = "SELECT DISTINCT diagnosisid, icd9code, diagnosisstring, loadedtime FROM diagnosis WHERE diagnosisstring <> ''"
+    worded = """
+    SELECT DISTINCT diagnosisid, icd9code, diagnosisstring, loadedtime FROM diagnosis WHERE diagnosisstring <> ''
+    """
     expected, wordings = [], {}
     for number, code, wording, loaded in sql_rows(worded, data_dir):
         category = code[:3] if re.match("[0-9V][0-9][0-9]", code or "") else None
@@ -235,7 +250,9 @@ def test_an_unlisted_code_lands_beside_the_codes_it_stands_in_for(spark):
         "liver_disease": (["571.2", "571.5", "573.9"], ["789.1", "782.4", "572.2", "578.0"]),
         "depression": (["311", "300.4", "308.0"], ["780.5", "307.4", "783.0", "784.0"]),
     }
-    baskets = [[rng.choice(codes), *rng.sample(signs, 2), "518.81"] for codes, signs in conditions.values() for _ in range(150)]
+    baskets = [
+        [rng.choice(codes), *rng.sample(signs, 2), "518.81"] for codes, signs in conditions.values() for _ in range(150)
+    ]
     rows = [(stay, code) for stay, basket in enumerate([*baskets, ["999"]]) for code in basket]
     vectors = embeddings.code_vectors(spark.createDataFrame(rows, "patienthealthsystemstayid bigint, code string"))
     found = {row.code: row for row in embeddings.nearest_indicators(vectors).collect()}

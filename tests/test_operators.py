@@ -22,7 +22,7 @@ from wardlens.operators.similarity import similar_sets
 from wardlens.operators.skew import salted_join
 from wardlens.operators.spans import join_spans, with_span_mask
 
-texts = st.text("01.'\\\0é￮😀", max_size=3)
+texts = st.text("01.${}'\\\0é￮😀", max_size=3)
 numbers = st.sampled_from([-(2**31), -1, 0, 1, 2, 5, 2**31 - 1])
 few_examples = settings(max_examples=12, deadline=None, database=None, derandomize=True)
 
@@ -36,7 +36,8 @@ def largest_partition_share(frame) -> float:
 @few_examples
 @given(data=st.data())
 def test_span_masks(spark, values, data_type, data):
-    spans = [(low, high, 1 << n) for n, (low, high) in enumerate(data.draw(st.lists(st.tuples(values, values), max_size=40)))]
+    bounds = data.draw(st.lists(st.tuples(values, values), max_size=40))
+    spans = [(low, high, 1 << n) for n, (low, high) in enumerate(bounds)]
     probes = [None, *data.draw(st.lists(values)), *[bound for span in spans for bound in span[:2]]]
     rows = spark.createDataFrame([(probe,) for probe in probes], f"value {data_type}")
     expected = [(p, reduce(or_, [bit for lo, hi, bit in spans if p is not None and lo <= p <= hi], 0)) for p in probes]
@@ -48,7 +49,8 @@ def test_span_masks(spark, values, data_type, data):
 def test_span_join(spark, bounds, codes):
     spans = spark.createDataFrame([(*span, n) for n, span in enumerate(bounds)], "low string, high string, n int")
     joined = join_spans(spark.createDataFrame([(code,) for code in codes], "code string"), spans)
-    assert_same_rows(joined, [(code, n) for code in codes for n, (low, high) in enumerate(bounds) if low <= code <= high])
+    expected = [(code, n) for code in codes for n, (low, high) in enumerate(bounds) if low <= code <= high]
+    assert_same_rows(joined, expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -68,15 +70,19 @@ def test_salted_join_spreads_identical_rows(spark, as_if_large):
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_aggregates_equal_a_window(spark, as_if_large, descending):
     rng = random.Random(3)
-    values = [(rng.choice([None, "hot", "hot", str(rng.randrange(60))]), n, rng.choice([None, rng.randrange(999)])) for n in range(900)]
+    values = [
+        (rng.choice([None, "hot", "hot", str(rng.randrange(60))]), n, rng.choice([None, rng.randrange(999)]))
+        for n in range(900)
+    ]
     rows = spark.createDataFrame(values, "key string, n int, value int")
     order = F.desc("n") if descending else F.asc("n")
     groups = OrderedGroups.of(rows, ["key"], [order])
 
     before = Window.partitionBy("key").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     value = F.col("value")
-    expected = rows.select("*", F.zeroifnull(F.sum(value).over(before)), F.max(value).over(before), F.min(value).over(before))
-    assert_same_rows(groups.preceding(a=running_sum(value), b=running_max(value), c=running_min(value)), expected.collect())
+    total, highest, lowest = (aggregate(value).over(before) for aggregate in (F.sum, F.max, F.min))
+    scanned = groups.preceding(a=running_sum(value), b=running_max(value), c=running_min(value))
+    assert_same_rows(scanned, rows.select("*", F.zeroifnull(total), highest, lowest).collect())
     assert largest_partition_share(groups.rows) < 0.2
 
 
@@ -84,8 +90,10 @@ def test_exact_quantiles(spark, as_if_large):
     rng = random.Random(4)
     groups = {1: [5.0], 2: [1.0, 2.0], 3: [rng.choice([1.5, rng.random() * 3]) for _ in range(701)]}
     rows = [(key, value) for key, values in groups.items() for value in values] + [(2, None), (4, None)]
-    quantiles = exact_quantiles(spark.createDataFrame(rows, "key int, value double"), ["key"], "value", a=0, b=0.5, c=0.937, d=1)
-    assert_same_rows(quantiles, [(key, *np.quantile(values, [0, 0.5, 0.937, 1]).tolist()) for key, values in groups.items()])
+    levels = {"a": 0, "b": 0.5, "c": 0.937, "d": 1}
+    quantiles = exact_quantiles(spark.createDataFrame(rows, "key int, value double"), ["key"], "value", **levels)
+    expected = [(key, *np.quantile(values, list(levels.values())).tolist()) for key, values in groups.items()]
+    assert_same_rows(quantiles, expected)
 
 
 def test_components_of_chains_rings_and_stars(spark, as_if_large):
@@ -111,7 +119,8 @@ def test_code_pairs_with_wide_stays(spark, min_stays):
     codes = [f"{n:03d}" for n in range(30)]
     baskets = [codes] * 3 + [sorted(set(rng.choices(codes, range(30, 0, -1), k=rng.randrange(25)))) for _ in range(300)]
     rows = [(stay, code) for stay, basket in enumerate(baskets) for code in basket]
-    pairs = code_pairs(spark.createDataFrame(rows, "patienthealthsystemstayid bigint, code string"), min_stays, strip_width=4)
+    stay_codes = spark.createDataFrame(rows, "patienthealthsystemstayid bigint, code string")
+    pairs = code_pairs(stay_codes, min_stays, strip_width=4)
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     expected = [(*pair, stays) for pair, stays in counts.items() if stays >= min_stays]
     assert expected

@@ -70,7 +70,8 @@ def test_repeating_and_reordering_diagnoses_changes_nothing(spark, awkward_dir):
 
 
 def test_column_case_id_types_and_collation_do_not_matter(spark, as_if_large):
-    patient = spark.createDataFrame([(1, "s", 7)], "patientUnitStayID int, PatientHealthSystemStayID string, UNIQUEPID int")
+    columns = "patientUnitStayID int, PatientHealthSystemStayID string, UNIQUEPID int"
+    patient = spark.createDataFrame([(1, "s", 7)], columns)
     diagnosis = spark.createDataFrame([(1, "v422")] * 50 + [(1, "311")], "PATIENTUNITSTAYID bigint, ICD9Code string")
     diagnosis = diagnosis.withColumn("ICD9Code", F.collate("ICD9Code", "UTF8_LCASE"))
     [row] = comorbidity_profile(patient, diagnosis).collect()

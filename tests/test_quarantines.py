@@ -32,7 +32,7 @@ def test_export_lines_are_loaded_or_quarantined_once(spark, tmp_path):
 
 
 def test_attrition_quarantines_exactly_the_rows_it_counts_as_unusable(spark, awkward_dir, as_if_large, tmp_path):
-    counts = {(hospital, outcome): n for hospital, outcome, n in diagnosis_attrition(spark, awkward_dir, tmp_path).collect()}
+    counts = {row[:2]: row.diagnosis_rows for row in diagnosis_attrition(spark, awkward_dir, tmp_path).collect()}
     quarantined = Counter((row.hospitalid, row.outcome) for row in stored(spark, tmp_path).collect())
     assert quarantined == {key: n for key, n in counts.items() if key[1] in ("unknown_unit", "empty_code", "null_stay")}
 
@@ -49,7 +49,9 @@ def test_broken_local_rules_are_reported_and_the_rest_are_used(spark, tmp_path,
         rule(104, "broken", "exact"),
         rule(105, "broken", "prefix", lowcode="428.0"),
     ]
-    entries = [{"ruleset": "local", "indicatorname": flag, "flag": flag, "effect": "set"} for flag in [*flags, "broken"]]
+    entries = [
+        {"ruleset": "local", "indicatorname": flag, "flag": flag, "effect": "set"} for flag in [*flags, "broken"]
+    ]
     data_dir = write_tables(
         tmp_path, patient=[unit(1, 1)], diagnosis=[charted(1, 1, "428.0")], code_rule=rules, indicator_rule=entries
     )

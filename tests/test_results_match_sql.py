@@ -1,22 +1,21 @@
 """Every job whose result SQL can state gives that result: on sample, awkward and empty tables."""
 
 import importlib
+import importlib.util
 
 import pytest
 
 from tests.support.compare import assert_matches_sql
-
-JOB_MODULES = ["plans.jobs", "plans.steps", "sources.jobs", "audit.jobs", "maintenance.jobs", "reports.jobs", "studies.jobs", "mining.jobs"]
+from wardlens.cli import folder_jobs
 
 
 def _jobs_with_sql():
     """A job's statement is the constant of the same name in the ``sql`` module beside it."""
-    for name in JOB_MODULES:
-        jobs = importlib.import_module(f"wardlens.{name}")
-        statements = vars(importlib.import_module(f"{jobs.__package__}.sql"))
-        for job in vars(jobs).values():
-            if getattr(job, "__module__", None) == jobs.__name__ and job.__name__.upper() in statements:
-                yield pytest.param(job, statements[job.__name__.upper()], id=job.__name__)
+    for name, job in folder_jobs().items():
+        module = f"{job.__module__.rpartition('.')[0]}.sql"
+        statements = vars(importlib.import_module(module)) if importlib.util.find_spec(module) else {}
+        if name.upper() in statements:
+            yield pytest.param(job, statements[name.upper()], id=name)
 
 
 @pytest.mark.parametrize(("job", "statement"), list(_jobs_with_sql()))

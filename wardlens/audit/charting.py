@@ -9,7 +9,7 @@ from wardlens.columns import ADMITTED, CODE, FLAG_MASK, HOSPITAL, INDICATOR, IND
 from wardlens.operators.classify import cut_codes
 from wardlens.operators.ordered import OrderedGroups, running_max, top_per_group
 from wardlens.operators.rollup import distinct_stay_codes
-from wardlens.operators.tally import count_indicators
+from wardlens.operators.tally import count_indicators, each_indicator
 from wardlens.plans.stays import stay_table
 from wardlens.rules import FLAGS, INDICATORS, STANDARD, Indicator
 from wardlens.rules.settings import local_settings
@@ -80,8 +80,13 @@ def review_sample(stays: DataFrame, per_stratum: int = 25, seed: int = 0) -> Dat
     sizes = count_indicators(stays).selectExpr(
         INDICATOR, "stack(2, 1, cases, 0, stays - cases) AS (indicator_value, stratum_size)"
     )
-    lots = stays.select(STAY, INDICATORS.unpivoted(*stratum)).withColumn("lot", F.xxhash64(F.lit(seed), INDICATOR, STAY))
-    drawn = top_per_group(lots, stratum, ["lot", STAY], per_stratum, place="draw")
-    weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))
     # Two strata per indicator: 60 rows are broadcast.
-    return drawn.join(F.broadcast(sizes), stratum).select(*stratum, "draw", STAY, "stratum_size", weight.alias("weight"))
+    lots = each_indicator(stays, STAY).join(F.broadcast(sizes), stratum)
+    lots = lots.withColumn("lot", F.xxhash64(F.lit(seed), INDICATOR, STAY) / 2.0**64 + 0.5)
+    weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))
+
+    # Only low lots can win, so only those are sorted. The bar is set where ten times the sample
+    # and 100 more are expected; the chance that fewer than the sample pass is below 1e-40.
+    contenders = lots.where(F.col("lot") * F.col("stratum_size") <= 10 * per_stratum + 100)
+    drawn = top_per_group(contenders, stratum, ["lot", STAY], per_stratum, place="draw")
+    return drawn.select(*stratum, "draw", STAY, "stratum_size", weight.alias("weight"))

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.columns import CODE, INDICATOR, STAY
 from wardlens.operators.classify import cut_codes
 from wardlens.operators.rollup import distinct_stay_codes, stay_ids
-from wardlens.operators.skew import salted_join
+from wardlens.operators.skew import dimension_join
 from wardlens.operators.spans import join_spans
 from wardlens.sources.schemas import require
 from wardlens.sources.tables import store
@@ -79,32 +79,36 @@ def report_rule_problems(code_rule: DataFrame, indicator_rule: DataFrame, folder
 def _held_indicators(
     patient: DataFrame, diagnosis: DataFrame, code_rule: DataFrame, indicator_rule: DataFrame
 ) -> DataFrame:
-    """The sorted indicators of each stay under each rule set that has a rule for one of its codes."""
+    """One row for each stay, rule set and indicator that holds."""
     stay_codes = checkpoint(distinct_stay_codes(patient, diagnosis, cut_codes))
     effects = (
         _matches(stay_codes, code_rule)
-        .join(_entries(indicator_rule), ["ruleset", "flag"])
-        .select(CODE, "ruleset", INDICATOR, "effect")
-        .distinct()
+        .join(_entries(indicator_rule).where(F.col("effect").isin("set", "suppress")), ["ruleset", "flag"])
+        .groupBy(CODE, "ruleset", INDICATOR)
+        .agg(F.bool_or(F.col("effect") == "suppress").alias("suppressed"))
+    )
+    return (
+        dimension_join(stay_codes, effects, CODE, group=STAY)
+        .groupBy(STAY, "ruleset", INDICATOR)
+        .agg(F.bool_or("suppressed").alias("suppressed"))
+        .where(~F.col("suppressed"))
     )
-
-    def names(effect: str) -> Column:
-        return F.collect_set(F.when(F.col("effect") == effect, F.col(INDICATOR)))
-
-    held = F.sort_array(F.array_except(names("set"), names("suppress")))
-    return salted_join(stay_codes, effects, [CODE]).groupBy("ruleset", STAY).agg(held.alias("indicators"))
 
 
 def profile_with_rules(
     patient: DataFrame, diagnosis: DataFrame, code_rule: DataFrame, indicator_rule: DataFrame
 ) -> DataFrame:
     """Every stay under every rule set: the names of the indicators that hold, and their number."""
-    rule_sets = _entries(indicator_rule).agg(F.collect_set("ruleset")).scalar()
+    held = (
+        _held_indicators(patient, diagnosis, code_rule, indicator_rule)
+        .groupBy("ruleset", STAY)
+        .agg(F.sort_array(F.collect_list(INDICATOR)).alias("indicators"))
+    )
     return (
         stay_ids(patient)
-        .withColumn("rule_sets", rule_sets)
+        .withColumn("rule_sets", _entries(indicator_rule).agg(F.collect_set("ruleset")).scalar())
         .select(F.explode("rule_sets").alias("ruleset"), STAY)
-        .join(_held_indicators(patient, diagnosis, code_rule, indicator_rule), ["ruleset", STAY], "left")
+        .join(held, ["ruleset", STAY], "left")
         .withColumn("indicators", F.coalesce("indicators", F.array()))
         .withColumn("burden", F.size("indicators"))
     )
@@ -113,11 +117,13 @@ def profile_with_rules(
 def audit_rules(patient: DataFrame, diagnosis: DataFrame, code_rule: DataFrame) -> DataFrame:
     """Per rule: whether it is usable, the stays it finds, and those that would lose the flag without it."""
     stay_codes = checkpoint(distinct_stay_codes(patient, diagnosis, cut_codes))
+    # The lowest matching rule of a flag serves as a short name for it.
+    flag_id = F.min("ruleid").over(Window.partitionBy("ruleset", "flag")).alias("flag_id")
     found = (
-        salted_join(stay_codes, _matches(stay_codes, code_rule), [CODE])
-        .groupBy(STAY, "ruleset", "flag")
-        .agg(F.collect_set("ruleid").alias("rules"))
-        .selectExpr("explode(rules) AS ruleid", "size(rules) = 1 AS is_sole")
+        dimension_join(stay_codes, _matches(stay_codes, code_rule).select(CODE, "ruleid", flag_id), CODE, group=STAY)
+        .select(STAY, "flag_id", "ruleid")
+        .distinct()
+        .withColumn("is_sole", F.count("*").over(Window.partitionBy(STAY, "flag_id")) == 1)
         .groupBy("ruleid")
         .agg(F.count("*").alias("stays"), F.count_if("is_sole").alias("sole_stays"))
     )
@@ -132,7 +138,6 @@ def compare_rule_sets(
     entries = _entries(indicator_rule).where(F.col("ruleset").isin(old, new))
     moves = (
         _held_indicators(patient, diagnosis, code_rule, entries)
-        .withColumn(INDICATOR, F.explode("indicators"))
         .groupBy(STAY, INDICATOR)
         .agg(F.bool_or(F.col("ruleset") == old).alias("was"), F.bool_or(F.col("ruleset") == new).alias("now"))
         .groupBy(INDICATOR)

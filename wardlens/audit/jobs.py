@@ -57,7 +57,8 @@ def chart_claim_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_validity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find codes that were unknown, premature or retired on the day they were charted."""
-    return inputs.code_validity(read_table(spark, data_dir, "diagnosis"), read_table(spark, data_dir, "code_dictionary"))
+    diagnosis, dictionary = read_table(spark, data_dir, "diagnosis"), read_table(spark, data_dir, "code_dictionary")
+    return inputs.code_validity(diagnosis, dictionary)
 
 
 def input_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.columns import CHARTED, CODE, DIAGNOSIS, FLAG_MASK, HOSPITAL, INDICATOR, STAY, UNIT
-from wardlens.functions.literals import constant_rows
-from wardlens.operators.classify import cut_codes, flagged_codes, full_codes, with_flag_mask, with_indicator_mask
+from wardlens.functions.literals import constant, constant_rows
+from wardlens.operators.classify import cut_codes, flagged_codes, full_codes, with_flag_mask
 from wardlens.operators.ordered import top_per_group
 from wardlens.operators.rollup import roll_up, stays_with_flags
 from wardlens.operators.spans import with_span_labels
@@ -64,8 +64,9 @@ def indicator_evidence(patient: DataFrame, diagnosis: DataFrame) -> DataFrame:
         )
         .withColumn(FLAG_MASK, F.bit_or(FLAG_MASK).over(Window.partitionBy(STAY)))
     )
-    unsuppressed = F.array_contains(INDICATORS.members(), F.col(INDICATOR))
-    return with_indicator_mask(candidates).where(unsuppressed).select(STAY, INDICATOR, "codes", *merges)
+    bits = constant({name: INDICATORS.bits(name) for name in INDICATORS.names}, "map<string, bigint>")
+    unsuppressed = STANDARD.resolve().bitwiseAND(bits[F.col(INDICATOR)]) != 0
+    return candidates.where(unsuppressed).select(STAY, INDICATOR, "codes", *merges)
 
 
 def unmatched_codes(patient: DataFrame, diagnosis: DataFrame, top: int = 20) -> DataFrame:

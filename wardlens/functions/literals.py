@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def constant_sql(value: object, data_type: str) -> str:
+    """SQL for an array or map of the given DDL type. Catalyst folds it into a single literal."""
+    # A quote would end the SQL string and a dollar sign could start a variable, so JSON escapes both.
+    text = re.sub("['$]", lambda sign: rf"\u{ord(sign[0]):04x}", json.dumps(value))
+    return f"from_json(r'{text}', '{data_type}')"
+
+
 def constant(value: object, data_type: str) -> Column:
-    """A nested constant of the given DDL type. Catalyst folds it into a single literal."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.expr(constant_sql(value, data_type))
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]], fields: str) -> DataFrame:

@@ -2,22 +2,30 @@
 
 A stay's flags travel as a mask: a shuffle moves eight bytes instead of 41 columns, and uniting
 sets is ``bit_or``. Masks are unpacked only where a result is returned.
+
+The expressions use shifts and small lookup tables rather than a branch per name, which would make
+the generated code too long for the JIT compiler. They are written as SQL text, because building a
+wide projection from ``Column`` operations takes longer than running it on a small table.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardlens.functions.literals import constant_sql
+
 MAX_NAMES = 63
+_LOOKUP_BITS = 5
 
 
 @dataclass(frozen=True)
 class Mask:
-    """Gives the bits of ``column`` their names; ``names[i]`` is bit ``i``."""
+    """Gives the bits of ``column`` their names: ``names[i]`` is bit ``i``. A null mask is the empty set."""
 
     column: str
     names: tuple[str, ...]
@@ -33,54 +41,74 @@ class Mask:
 
     def at(self, expression: str) -> Mask:
         """The same names over another column or SQL expression."""
-        return replace(self, column=f"({expression})")
+        return replace(self, column=expression)
 
     def bits(self, *names: str) -> int:
         """The mask value that holds exactly ``names``."""
-        if unknown := set(names) - set(self.names):
-            raise ValueError(f"unknown names: {sorted(unknown)}")
-        return sum(1 << self.names.index(name) for name in set(names))
+        return sum(1 << self._position(name) for name in set(names))
 
-    def any_sql(self, *names: str) -> str:
-        """``has_any`` as SQL text. Wide projections are built far faster from text."""
-        return f"(({self.column} & {self.bits(*names)}L) <> 0)"
+    def bit_sql(self, name: str) -> str:
+        """SQL for 1 if ``name`` is set, else 0."""
+        return f"(shiftright({self._value}, {self._position(name)}) & 1L)"
 
-    def count_sql(self, name: str) -> str:
-        """SQL for the aggregate that counts the rows in which ``name`` is set.
-
-        Not ``count_if``: it adds an alias per count, and each alias can double the constraints that
-        the optimizer derives from an earlier expression over the same bits.
-        """
-        return f"count(if({self.any_sql(name)}, 1, NULL))"
+    def any_sql(self, *names: str) -> str:
+        """SQL for whether any of ``names`` is set."""
+        return f"(({self._value} & {self.bits(*names)}L) <> 0L)"
+
+    def total_sql(self, weights: Mapping[str, float], data_type: str = "double") -> str:
+        """SQL for the sum of the weights of the names that are set; a missing weight is 0."""
+        return f"({' + '.join(self._lookups(lambda names: sum(weights.get(n, 0) for n in names), data_type))})"
+
+    def translate_sql(self, target: Mask, sources: Mapping[str, tuple[str, ...]]) -> str:
+        """SQL for the ``target`` mask in which a name is set if any of its ``sources`` is set here."""
+        moving: dict[int, int] = {0: 0}
+        for name, origins in sources.items():
+            for origin in origins:
+                distance = target._position(name) - self._position(origin)
+                moving[distance] = moving.get(distance, 0) | self.bits(origin)
+        shifts = [
+            f"{'shiftleft' if distance > 0 else 'shiftright'}({self._value} & {bits}L, {abs(distance)})"
+            for distance, bits in moving.items()
+        ]
+        return f"({' | '.join(shifts)})"
 
     def has_any(self, *names: str) -> Column:
         return F.expr(self.any_sql(*names))
 
     def has_all(self, *names: str) -> Column:
-        bits = self.bits(*names)
-        return F.expr(f"({self.column} & {bits}L) = {bits}L")
+        return ~self.at(f"~{self._value}").has_any(*names)
 
     def dense(self, *names: str) -> list[Column]:
-        """One column per name (all by default), 1 or 0. A null mask gives zeros."""
-        return [F.expr(f"if({self.any_sql(name)}, 1, 0) AS `{name}`") for name in names or self.names]
+        """One column per name (all by default), 1 or 0."""
+        return [F.expr(f"cast({self.bit_sql(name)} AS int) AS `{name}`") for name in names or self.names]
 
-    def sparse(self, *names: str) -> list[Column]:
-        """One column per name (all by default), 1 or null."""
-        return [F.expr(f"if({self.any_sql(name)}, 1, NULL) AS `{name}`") for name in names or self.names]
+    def sparse(self) -> list[Column]:
+        """One column per name, 1 or null."""
+        return [F.expr(f"if({self.any_sql(name)}, 1, NULL) AS `{name}`") for name in self.names]
 
     def packed(self) -> Column:
         """The mask of a row that has one column per name; the inverse of ``dense``."""
-        return F.expr(" | ".join(f"if(`{name}` = 1, {self.bits(name)}L, 0L)" for name in self.names))
+        return F.expr(" | ".join(f"cast(`{name}` <=> 1 AS bigint) * {self.bits(name)}L" for name in self.names))
 
     def members(self) -> Column:
-        """The names that are set, as a sorted array. A null mask gives an empty array."""
-        slots = ", ".join(f"if({self.any_sql(name)}, '{name}', '')" for name in sorted(self.names))
-        return F.expr(f"array_remove(array({slots}), '')")
-
-    def unpivoted(self, name_column: str, value_column: str) -> Column:
-        """A generator of one row per name, set or not, with its value 1 or 0."""
-        slots = ", ".join(
-            f"named_struct('{name_column}', '{name}', '{value_column}', if({self.any_sql(name)}, 1, 0))"
-            for name in self.names
-        )
-        return F.inline(F.expr(f"array({slots})"))
+        """The names that are set, as a sorted array."""
+        return F.expr(f"sort_array(concat({', '.join(self._lookups(list, 'array<string>'))}))")
+
+    @property
+    def _value(self) -> str:
+        return f"coalesce({self.column}, 0L)"
+
+    def _position(self, name: str) -> int:
+        if name not in self.names:
+            raise ValueError(f"{name!r} is none of {', '.join(self.names)}")
+        return self.names.index(name)
+
+    def _lookups(self, summarise: Callable[[list[str]], object], data_type: str) -> list[str]:
+        """Per run of a few bits, SQL that looks up ``summarise`` of the run's names that are set."""
+        lookups = []
+        for start in range(0, len(self.names), _LOOKUP_BITS):
+            run = self.names[start : start + _LOOKUP_BITS]
+            subsets = [[name for bit, name in enumerate(run) if value >> bit & 1] for value in range(2 ** len(run))]
+            table = constant_sql([summarise(subset) for subset in subsets], f"array<{data_type}>")
+            lookups.append(f"{table}[cast(shiftright({self._value}, {start}) & {len(subsets) - 1}L AS int)]")
+        return lookups

@@ -26,7 +26,8 @@ def _uncorrected(diagnosis: DataFrame) -> DataFrame:
 
 
 def _winning_changes(changes: DataFrame) -> DataFrame:
-    outcome = F.struct(*_VALUES, F.expr("cast(changeid AS bigint) AS last_changeid"), F.expr("changetype <=> 'D' AS deleted"))
+    marks = [F.expr("cast(changeid AS bigint) AS last_changeid"), F.expr("changetype <=> 'D' AS deleted")]
+    outcome = F.struct(*_VALUES, *marks)
     return (
         require(changes, "diagnosis_change", "changeid", "changetype", DIAGNOSIS, *_VALUES)
         .groupBy(DIAGNOSIS)
@@ -115,7 +116,7 @@ class CorrectedProfile:
             return
         touched = roll_up(self.diagnoses.units_touched_since(self._profile.version), self._units)
         with cached(salted_join(self._units, touched, [STAY])) as units:
-            their_diagnoses = self.diagnoses.read().join(units, UNIT, "left_semi")
+            their_diagnoses = salted_join(self.diagnoses.read().select(UNIT, RAW_CODE), units.select(UNIT), [UNIT])
             self._profile.upsert(self.diagnoses.version, stay_indicators(units, their_diagnoses))
 
     def read(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlens.columns import ADMITTED, HOSPITAL, INDICATOR_MASK, PERSON, STAY
 from wardlens.functions.attributes import TOP_AGE, age_band
-from wardlens.operators.skew import salted_join
+from wardlens.operators.skew import dimension_join, salted_join
 from wardlens.rules import INDICATORS
 from wardlens.sources.csv_files import read_csv, write_csv
 from wardlens.sources.schemas import require
@@ -48,7 +48,7 @@ def deidentified(stays: DataFrame, hospital: DataFrame, secret: str, min_persons
         raise ValueError("pseudonyms need a secret that is not empty")
     age = F.col("age_years")
     coarse = checkpoint(
-        stays.join(require(hospital, "hospital", HOSPITAL, "hospitalregion"), HOSPITAL, "left")
+        dimension_join(stays, require(hospital, "hospital", HOSPITAL, "hospitalregion"), HOSPITAL, "left")
         .withColumn("age_band", age_band(F.when(age > TOP_AGE, TOP_AGE).otherwise(age)))
         .withColumn("admit_year", F.year(ADMITTED))
         .select(STAY, PERSON, F.struct(*_DEMOGRAPHICS).alias("demographics"), INDICATOR_MASK)

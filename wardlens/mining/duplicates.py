@@ -49,7 +49,9 @@ def similar_pairs(
     """
     sets, members = _code_sets(stay_codes, min_codes)
     blocks = F.ceil(F.col("copies") / stays_per_block)
-    copied = sets.where("copies > 1").selectExpr("id AS id_a", "id AS id_b", "size(items) AS shared", "1D AS similarity")
+    copied = sets.where("copies > 1").selectExpr(
+        "id AS id_a", "id AS id_b", "size(items) AS shared", "1D AS similarity"
+    )
     pairs = similar_sets(sets, threshold, min_codes).unionByName(copied)
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("id").alias(f"id_{side}"), blocks.alias(f"blocks_{side}")), f"id_{side}")

@@ -8,29 +8,20 @@ from pyspark.sql import functions as F
 from wardlens.columns import CODE, FLAG_MASK, STAY
 from wardlens.operators.classify import with_flag_mask
 from wardlens.operators.graphs import ancestors
-from wardlens.operators.skew import salted_join
+from wardlens.operators.skew import dimension_join
 from wardlens.sources.schemas import require
-from wardlens.sources.workspace import checkpoint
 
-MAX_BROADCAST_PATHS = 1_000_000
 
-
-def stays_per_node(
-    stay_codes: DataFrame, code_dictionary: DataFrame, max_broadcast_paths: int = MAX_BROADCAST_PATHS
-) -> DataFrame:
+def stays_per_node(stay_codes: DataFrame, code_dictionary: DataFrame) -> DataFrame:
     """For each dictionary entry: the codes at or below it, their stays, and the flagged ones among those.
 
     A stay counts once per entry, however many codes it has there, so counts cannot be summed up
     the tree. It is flagged there if one of those codes raises a flag.
     """
     paths = ancestors(require(code_dictionary, "code_dictionary", CODE, "parentcode")).toDF(CODE, "entry")
-    if paths.count() <= max_broadcast_paths:
-        # Shuffled by stay before the join multiplies them, the rows need no further shuffle.
-        covered = with_flag_mask(stay_codes.repartition(STAY)).join(F.broadcast(paths), CODE)
-    else:
-        covered = salted_join(checkpoint(with_flag_mask(stay_codes)), paths, [CODE])
     counts = (
-        covered.groupBy(STAY, "entry")
+        dimension_join(with_flag_mask(stay_codes), paths, CODE, group=STAY)
+        .groupBy(STAY, "entry")
         .agg(F.bool_or(F.col(FLAG_MASK) != 0).alias("flagged"))
         .groupBy("entry")
         .agg(F.count("*").alias("stays"), F.count_if("flagged").alias("flagged_stays"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.columns import CODE, INDICATOR
@@ -16,85 +16,89 @@ from wardlens.operators.baskets import code_pairs
 from wardlens.operators.classify import with_flag_mask, with_indicator_mask
 from wardlens.operators.ordered import top_per_group
 from wardlens.rules import INDICATORS
-from wardlens.sources.workspace import checkpoint
+from wardlens.sources.workspace import cached, checkpoint
 
-_STEPS_PER_CYCLE = 10
+_EDGES_PER_TASK = 50_000
+_STEPS_PER_CHECKPOINT = 6
 _MOVING_PERCENT = 70
 
 
 def code_network(stay_codes: DataFrame, min_stays: int = 3) -> DataFrame:
     """The edges in both directions, as ``code``, ``neighbour`` and ``weight``."""
     pairs = code_pairs(checkpoint(stay_codes), min_stays)
-    return checkpoint(pairs.selectExpr("stack(2, code_a, code_b, code_b, code_a) AS (code, neighbour)", "stays AS weight"))
+    both_ways = "stack(2, code_a, code_b, code_b, code_a) AS (code, neighbour)"
+    return checkpoint(pairs.selectExpr(both_ways, "stays AS weight"))
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
     return checkpoint(edges.groupBy(CODE).agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength")))
 
 
-def _with_loops(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The edges with their code's ``strength``, plus an edge of weight 0 from each code to itself."""
+def _with_loops(edges: DataFrame, nodes: DataFrame, grouped_by: str) -> DataFrame:
+    """The edges with their code's ``strength``, plus an edge of weight 0 from each code to itself.
+
+    Once cached, they can be aggregated by the end ``grouped_by`` any number of times without a shuffle.
+    """
     loops = nodes.selectExpr(CODE, f"{CODE} AS neighbour", "0L AS weight")
-    return checkpoint(edges.unionByName(loops).join(F.broadcast(nodes.select(CODE, "strength")), CODE))
+    looped = edges.unionByName(loops).join(F.broadcast(nodes.select(CODE, "strength")), CODE)
+    return looped.repartition(1 + edges.count() // _EDGES_PER_TASK, grouped_by)
 
 
 def centrality(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Each code's number of ``neighbours``, its ``strength`` and its weighted PageRank.
 
-    On an undirected network the eigenvalues of a PageRank step are real and within ``damping`` of
-    zero. Scaling the steps by Chebyshev's factors then shrinks the error by a known amount per
-    cycle: 40 passes over the edges do what would take plain iteration up to 114.
+    Steps are taken until no rank changes by more than ``tolerance`` of itself. On an undirected
+    network the eigenvalues of a step are real and within ``damping`` of zero, so steps can carry
+    momentum (Polyak's heavy ball). At worst the error then shrinks to 0.56 per pass instead of 0.85.
     """
     nodes = _nodes(edges)
     count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
     teleport = (1 - damping) / max(count, 1)
-    moves = _with_loops(edges, nodes)
-
-    angles = [math.pi * (step + 0.5) / _STEPS_PER_CYCLE for step in range(_STEPS_PER_CYCLE)]
-    gain_per_cycle = math.cosh(_STEPS_PER_CYCLE * math.acosh(1 / damping))
-    passed_on = damping * F.col("weight") / F.col("strength")
-
-    ranks = nodes.select(CODE, (teleport + damping * F.col("strength") / total_strength).alias("centrality"))
-    for _ in range(math.ceil(math.log(1 / tolerance, gain_per_cycle))):
-        for angle in angles:
-            scale = 1 / (1 - damping * math.cos(angle))
-            share = F.when(F.col("weight") == 0, 1 - scale).otherwise(scale * passed_on)
-            ranks = (
-                moves.join(F.broadcast(ranks), CODE)
-                .groupBy(F.col("neighbour").alias(CODE))
-                .agg((scale * teleport + F.sum(share * F.col("centrality"))).alias("centrality"))
-            )
-        ranks = checkpoint(ranks)
-    return nodes.join(F.broadcast(ranks), CODE)
+    momentum = (damping / (1 + math.sqrt(1 - damping**2))) ** 2
+
+    def own(column: str) -> Column:
+        return F.sum(F.when(F.col("weight") == 0, F.col(column)))
+
+    plain_step = teleport + damping * F.expr("sum(centrality * weight / strength)")
+    update = [(plain_step + momentum * (plain_step - own("last"))).alias("centrality"), own("centrality").alias("last")]
+
+    guess = teleport + damping * F.col("strength") / total_strength
+    ranks = nodes.select(CODE, guess.alias("centrality"), guess.alias("last"))
+    with cached(_with_loops(edges, nodes, "neighbour")) as moves:
+        while True:
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                ranks = moves.join(F.broadcast(ranks), CODE).groupBy(F.col("neighbour").alias(CODE)).agg(*update)
+            ranks = checkpoint(ranks)
+            if ranks.where(F.abs(F.col("centrality") - F.col("last")) > tolerance * F.col("centrality")).isEmpty():
+                return nodes.join(F.broadcast(ranks.drop("last")), CODE)
+
+
+def _sweep(options: DataFrame, labels: DataFrame, total_strength: float, number: int) -> DataFrame:
+    """Move codes to the neighbouring community that adds most to modularity."""
+    sized = labels.select(
+        F.col(CODE).alias("neighbour"),
+        "community",
+        F.sum("strength").over(Window.partitionBy("community")).alias("community_strength"),
+    )
+    gain = F.col("weight") - F.expr("community_strength - if(is_own, strength, 0)") / total_strength * F.col("strength")
+    # Codes that all moved at once would swap places forever, so some sit out each sweep.
+    may_move = F.pmod(F.xxhash64(F.lit(f"sweep {number}"), CODE), F.lit(100)) < _MOVING_PERCENT
+    return (
+        options.join(F.broadcast(sized), "neighbour")
+        .groupBy(CODE, "strength", "community", "community_strength")
+        .agg(F.sum("weight").alias("weight"), F.bool_or(F.col("neighbour") == F.col(CODE)).alias("is_own"))
+        .where(F.col("is_own") | may_move)
+        .groupBy(CODE, "strength")
+        .agg(F.max(F.struct(gain, "community"))["community"].alias("community"))
+    )
 
 
 def _community_labels(edges: DataFrame, nodes: DataFrame, sweeps: int) -> DataFrame:
     total_strength = float(nodes.agg(F.sum("strength")).first()[0] or 1)
-    options = _with_loops(edges, nodes)
-    stays_put = F.col("community") == F.col("current")
-    others_strength = F.col("community_strength") - F.when(stays_put, F.col("strength")).otherwise(0)
-    gain = F.col("weight") - F.col("strength") * (others_strength / total_strength)
-
     labels = nodes.selectExpr(CODE, "strength", f"{CODE} AS community")
-    for sweep in range(sweeps):
-        sized = labels.select(
-            F.col(CODE).alias("neighbour"),
-            "community",
-            F.sum("strength").over(Window.partitionBy("community")).alias("community_strength"),
-        )
-        # Codes that all moved at once would swap places forever, so some sit out each sweep.
-        may_move = F.pmod(F.xxhash64(F.lit(sweep), CODE), F.lit(100)) < _MOVING_PERCENT
-        labels = checkpoint(
-            options.join(F.broadcast(sized), "neighbour")
-            .groupBy(CODE, "strength", "community", "community_strength")
-            .agg(
-                F.sum("weight").alias("weight"),
-                F.when(F.bool_or(F.col("neighbour") == F.col(CODE)), F.col("community")).alias("current"),
-            )
-            .where(stays_put | may_move)
-            .groupBy(CODE, "strength")
-            .agg(F.max(F.struct(gain, "community"))["community"].alias("community"))
-        )
+    with cached(_with_loops(edges, nodes, CODE)) as options:
+        for number in range(sweeps):
+            labels = checkpoint(_sweep(options, labels, total_strength, number))
     return labels
 
 

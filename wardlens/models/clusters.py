@@ -7,36 +7,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.columns import INDICATOR, INDICATOR_MASK, STAY
-from wardlens.functions.literals import constant
-from wardlens.models import features
-from wardlens.operators.tally import count_indicators
-from wardlens.rules import INDICATORS
+from wardlens.models.examples import in_fixed_order
+from wardlens.models.linear import INDICATOR_TERMS, with_features
+from wardlens.operators.skew import salted_join
+from wardlens.operators.tally import each_indicator
 from wardlens.sources.tables import store
 from wardlens.sources.workspace import checkpoint
 
 
-def _with_cluster_id(subjects: DataFrame, clusters: int, seed: int) -> DataFrame:
-    patterns = features.in_fixed_order(subjects.groupBy(INDICATOR_MASK).agg(F.count("*").alias("weight")))
+def _with_cluster_id(patterns: DataFrame, clusters: int, seed: int) -> DataFrame:
     if patterns.isEmpty():
-        return subjects.withColumn("cluster_id", F.lit(0))
-    point = features.indicator_vector()
+        return patterns.withColumn("cluster_id", F.lit(0))
+    points = with_features(patterns, INDICATOR_TERMS)
     learner = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_id", maxIter=100, tol=0.0, seed=seed)
-    return learner.fit(patterns.withColumn("features", point)).transform(subjects.withColumn("features", point))
+    return checkpoint(learner.fit(points).transform(points).drop("features"))
 
 
 def cluster_stays(stays: DataFrame, folder: str, clusters: int = 6, seed: int = 0) -> DataFrame:
     """Put each stay that has a comorbidity into one of ``clusters`` types by k-means.
 
     ``distance`` is the squared distance of the stay's indicators from its cluster's mean.
-    ``folder`` gets each cluster's size and its share of every indicator.
+    ``folder`` gets each cluster's number of ``stays`` and its ``share`` of every indicator.
     """
     subjects = checkpoint(stays.where(F.col("burden") > 0).select(STAY, "burden", INDICATOR_MASK))
-    assigned = _with_cluster_id(subjects, clusters, seed)
-    shares = count_indicators(assigned, ["cluster_id"]).withColumn("share", F.expr("cases / stays"))
-
-    means = [[0.0] * len(INDICATORS.names) for _ in range(clusters)]
-    for row in store(shares, folder).collect():
-        means[row["cluster_id"]][INDICATORS.names.index(row[INDICATOR])] = row["share"]
-    squares = [f"pow(int({INDICATORS.any_sql(name)}) - mean[{place}], 2)" for place, name in enumerate(INDICATORS.names)]
-    centred = assigned.withColumn("mean", constant(means, "array<array<double>>")[F.col("cluster_id")])
-    return centred.selectExpr(STAY, "burden", "cluster_id", f"{' + '.join(squares)} AS distance")
+    patterns = in_fixed_order(subjects.groupBy(INDICATOR_MASK).agg(F.count("*").alias("weight")))
+    cells = each_indicator(_with_cluster_id(patterns, clusters, seed), INDICATOR_MASK, "cluster_id", "weight")
+    means = cells.groupBy("cluster_id", INDICATOR).agg(
+        F.sum("weight").alias("stays"), F.expr("sum(weight * indicator_value) / sum(weight) AS share")
+    )
+    # Thirty means per cluster are broadcast.
+    placed = (
+        cells.join(F.broadcast(store(means, folder)), ["cluster_id", INDICATOR])
+        .groupBy(INDICATOR_MASK, "cluster_id")
+        .agg(F.expr("sum(pow(indicator_value - share, 2)) AS distance"))
+    )
+    return salted_join(subjects, placed, [INDICATOR_MASK]).select(STAY, "burden", "cluster_id", "distance")

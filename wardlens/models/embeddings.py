@@ -57,7 +57,10 @@ def code_vectors(stay_codes: DataFrame, dimensions: int = 32, landmarks: int = 1
     described = checkpoint(_company(stay_codes, checkpoint(code_support(stay_codes)), landmarks))
     if len(described.select(CODE).take(2)) < 2:
         return described.select(CODE, "stays", array_to_vector(F.array_repeat(F.lit(0.0), dimensions)).alias("vector"))
-    stages = [PCA(k=dimensions, inputCol="company", outputCol="reduced"), Normalizer(inputCol="reduced", outputCol="vector")]
+    stages = [
+        PCA(k=dimensions, inputCol="company", outputCol="reduced"),
+        Normalizer(inputCol="reduced", outputCol="vector"),
+    ]
     return Pipeline(stages=stages).fit(described).transform(described).select(CODE, "stays", "vector")
 
 
@@ -86,7 +89,8 @@ def nearest_indicators(vectors: DataFrame) -> DataFrame:
         cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
         return F.struct(cosine.alias("similarity"), target["name"].alias("nearest_indicator"))
 
-    best = F.array_max(F.transform(constant(directions, "array<struct<name string, direction array<double>>>"), likeness))
+    targets = constant(directions, "array<struct<name string, direction array<double>>>")
+    best = F.array_max(F.transform(targets, likeness))
     return (
         codes.withColumn("vector", vector_to_array(F.col("vector")))
         .withColumn("best", F.when(F.exists("vector", lambda value: value != 0), best))

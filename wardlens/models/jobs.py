@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.models import embeddings, mortality
 from wardlens.models.clusters import cluster_stays
-from wardlens.models.features import TEST_FROM
+from wardlens.models.examples import TEST_FROM
 from wardlens.models.propensity import overlap_weights
 from wardlens.models.stay_length import predict_stay_lengths
 from wardlens.models.undercoding import suggest_missed

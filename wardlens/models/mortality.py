@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 import math
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.columns import ADMITTED, INDICATOR, INDICATOR_MASK, STAY
 from wardlens.functions.literals import constant_rows
-from wardlens.models import features
-from wardlens.rules import INDICATORS
+from wardlens.models.examples import TEST_FROM, split, weighted_examples
+from wardlens.models.linear import ADMISSION_FACTS, INDICATOR_TERMS, LinearModel, admission_terms
 from wardlens.sources.tables import store
 from wardlens.sources.workspace import checkpoint
 
@@ -21,17 +21,15 @@ log = logging.getLogger(__name__)
 _RISK_BINS = 10_000
 
 
-def fit_risk_model(training_stays: DataFrame) -> LogisticRegressionModel:
+def fit_risk_model(training_stays: DataFrame) -> LinearModel:
     """A logistic model of ``died`` on the indicators, age, gender and admission source."""
-    examples = features.weighted_examples(training_stays, features.ADMISSION_FACTS, F.col("died"), prior=0.5)
-    learner = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, tol=1e-8)
-    return learner.fit(features.with_admission_features(examples))
+    examples = weighted_examples(training_stays, ADMISSION_FACTS, F.col("died"), prior=0.5)
+    return LinearModel.fit(LogisticRegression(regParam=0.002, tol=1e-8), examples, admission_terms(examples))
 
 
 def with_risk(stays: DataFrame, model_folder: str) -> DataFrame:
     """Add each stay's ``risk`` of death by the stored model."""
-    scored = LogisticRegressionModel.load(model_folder).transform(features.with_admission_features(stays))
-    return scored.select(*stays.columns, features.probability().alias("risk"))
+    return stays.withColumn("risk", LinearModel.load(stays.sparkSession, model_folder).probability())
 
 
 def evaluate(scored: DataFrame) -> DataFrame:
@@ -60,15 +58,14 @@ def evaluate(scored: DataFrame) -> DataFrame:
     )
 
 
-def train_and_score(stays: DataFrame, folder: str, test_from: str = features.TEST_FROM) -> DataFrame:
+def train_and_score(stays: DataFrame, folder: str, test_from: str = TEST_FROM) -> DataFrame:
     """Learn from the stays admitted before ``test_from``, and give every stay its ``split`` and ``risk``.
 
-    The model is stored in ``<folder>/model``, which must not exist, and scoring uses that copy.
-    ``<folder>/evaluation`` gets the result of ``evaluate``.
+    The model is stored in ``<folder>/model``, and scoring uses that copy. ``<folder>/evaluation``
+    gets the result of ``evaluate``.
     """
-    part = features.split(F.col("died"), ADMITTED, test_from)
-    facts = checkpoint(stays.select(STAY, *features.ADMISSION_FACTS, "died", part.alias("split")))
-    fit_risk_model(facts.where(F.col("split") == "train")).save(f"{folder}/model")
+    facts = checkpoint(stays.select(STAY, *ADMISSION_FACTS, "died", split("died", ADMITTED, test_from)))
+    fit_risk_model(facts.where(F.col("split") == "train")).save(stays.sparkSession, f"{folder}/model")
 
     scored = with_risk(facts, f"{folder}/model")
     for row in store(evaluate(scored), f"{folder}/evaluation").collect():
@@ -83,16 +80,15 @@ def index_weights(stays: DataFrame, penalty: float = 0.0005) -> DataFrame:
     coefficients. Points are ten times a coefficient, rounded. Both are null unless there are
     deaths and survivals.
     """
-    examples = features.weighted_examples(stays.dropna(subset=["died"]), [INDICATOR_MASK], F.col("died"))
-    with_each = [F.expr(f"sum(if({INDICATORS.any_sql(name)}, weight, 0))") for name in INDICATORS.names]
+    examples = weighted_examples(stays.dropna(subset=["died"]), [INDICATOR_MASK], F.col("died"))
+    with_each = [F.sum(term.value() * F.col("weight")) for term in INDICATOR_TERMS]
     has_both_outcomes, *counts = examples.agg(F.min("label") < F.max("label"), *with_each).first()
-    weights = [{INDICATOR: name, "stays": int(count or 0)} for name, count in zip(INDICATORS.names, counts)]
+    rows = {term: {INDICATOR: term.name, "stays": int(count or 0)} for term, count in zip(INDICATOR_TERMS, counts)}
 
     if has_both_outcomes:
-        learner = LogisticRegression(
-            weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-13, maxIter=500
-        )
-        model = learner.fit(examples.withColumn("features", features.indicator_vector()))
-        for weight, coefficient in zip(weights, model.coefficients.toArray().tolist()):
-            weight.update(odds_ratio=math.exp(coefficient), points=round(10 * coefficient))
-    return constant_rows(stays.sparkSession, weights, f"{INDICATOR} string, stays bigint, odds_ratio double, points int")
+        learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-13, maxIter=500)
+        coefficients = LinearModel.fit(learner, examples, INDICATOR_TERMS).coefficients
+        for term, row in rows.items():
+            row.update(odds_ratio=math.exp(coefficients[term]), points=round(10 * coefficients[term]))
+    fields = f"{INDICATOR} string, stays bigint, odds_ratio double, points int"
+    return constant_rows(stays.sparkSession, rows.values(), fields)

@@ -7,27 +7,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.columns import ADMITTED, STAY
-from wardlens.models import features
+from wardlens.models.examples import TEST_FROM, in_fixed_order, split
+from wardlens.models.linear import ADMISSION_FACTS, LinearModel, admission_terms
 from wardlens.sources.workspace import checkpoint
 
 
-def predict_stay_lengths(stays: DataFrame, test_from: str = features.TEST_FROM) -> DataFrame:
-    """Learn from the stays admitted before ``test_from``, and give every stay its ``predicted_days``.
-
-    Lengths have a long tail, so this is a ridge regression of log(1 + days) on the indicators,
-    age, gender and admission source. Without training stays every prediction is 0.
-    """
-    part = features.split(F.col("stay_days"), ADMITTED, test_from)
-    facts = checkpoint(stays.select(STAY, *features.ADMISSION_FACTS, "stay_days", part.alias("split")))
-    examples = features.in_fixed_order(
-        facts.where(F.col("split") == "train")
-        .groupBy(*features.ADMISSION_FACTS)
-        .agg(F.avg(F.log1p("stay_days")).alias("label"), F.count("*").alias("weight"))
+def fit_length_model(training_stays: DataFrame) -> LinearModel:
+    """A ridge regression of log(1 + days), since lengths have a long tail. Without stays it predicts 0."""
+    examples = in_fixed_order(
+        training_stays.groupBy(*ADMISSION_FACTS).agg(
+            F.avg(F.log1p("stay_days")).alias("label"), F.count("*").alias("weight")
+        )
     )
     if examples.isEmpty():
-        return facts.select(STAY, "split", F.lit(0.0).alias("predicted_days"))
+        return LinearModel({})
+    return LinearModel.fit(LinearRegression(regParam=0.005, solver="normal"), examples, admission_terms(examples))
+
 
-    learner = LinearRegression(weightCol="weight", regParam=0.005, solver="normal")
-    model = learner.fit(features.with_admission_features(examples))
-    predicted_days = F.expm1(F.greatest("prediction", F.lit(0.0))).alias("predicted_days")
-    return model.transform(features.with_admission_features(facts)).select(STAY, "split", predicted_days)
+def predict_stay_lengths(stays: DataFrame, test_from: str = TEST_FROM) -> DataFrame:
+    """Learn from the stays admitted before ``test_from``, and give every stay its ``predicted_days``."""
+    facts = checkpoint(stays.select(STAY, *ADMISSION_FACTS, "stay_days", split("stay_days", ADMITTED, test_from)))
+    model = fit_length_model(facts.where(F.col("split") == "train"))
+    return facts.select(STAY, "split", F.expm1(F.greatest(model.prediction(), F.lit(0.0))).alias("predicted_days"))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.columns import ADMITTED, INDICATOR, INDICATOR_MASK, STAY
-from wardlens.models import features
+from wardlens.functions.literals import constant
+from wardlens.models.examples import TEST_FROM, split
 from wardlens.operators.skew import salted_join
+from wardlens.operators.tally import count_indicators
 from wardlens.plans.code_systems import billed_stays_with_flags
 from wardlens.plans.stays import stay_table
 from wardlens.rules import INDICATORS, STANDARD
@@ -17,60 +21,69 @@ _EVERY_CHART = "*"
 _PRIOR_MISSES = 8
 
 
-def _absent_given_present(charts: DataFrame) -> DataFrame:
-    """Each indicator that a chart lacks, ``given`` each that it has and given just being a chart."""
-    absent = charts.withColumn(INDICATOR, F.explode(INDICATORS.at(f"~{INDICATOR_MASK}").members()))
-    return absent.withColumn("given", F.explode(F.array_append(INDICATORS.members(), _EVERY_CHART)))
+@dataclass(frozen=True)
+class MissModel:
+    """How often a bill adds each indicator to a chart that lacks it, in the order of the indicators.
 
+    ``rates`` are for all charts, and each charted indicator multiplies them by its ``factors``.
+    """
 
-def miss_factors(billed_charts: DataFrame) -> DataFrame:
-    """How often each absent indicator is on the bill, and how each charted one multiplies that rate.
+    rates: list[float]
+    factors: dict[str, list[float]]
 
-    ``billed_charts`` has the chart's indicator mask and the bill's as ``billed``. A factor is
-    observed over expected misses, pulled towards 1 where there are few. At most 900 rows result.
-    """
-    patterns = billed_charts.groupBy(INDICATOR_MASK, F.expr(f"billed & ~{INDICATOR_MASK} AS missed")).count()
-    is_missed = F.array_contains(INDICATORS.at("missed").members(), F.col(INDICATOR))
-    overall = F.col("given") == _EVERY_CHART
-    base_rate = F.max(F.when(overall, F.expr("(misses + 0.5D) / (charts + 1)"))).over(Window.partitionBy(INDICATOR))
-    lift = (F.col("misses") + _PRIOR_MISSES) / (F.col("charts") * base_rate + _PRIOR_MISSES)
-    return (
-        _absent_given_present(patterns)
-        .groupBy(INDICATOR, "given")
-        .agg(F.sum("count").alias("charts"), F.sum(F.when(is_missed, F.col("count")).otherwise(0)).alias("misses"))
-        .select(INDICATOR, "given", F.when(overall, base_rate).otherwise(lift).alias("factor"))
-    )
+    @classmethod
+    def fit(cls, billed_charts: DataFrame) -> MissModel:
+        """Learn from rows with the chart's indicator mask and the bill's as ``billed``.
+
+        A factor is observed over expected misses, pulled towards 1 where there are few. One
+        aggregation gives all that is needed: 30 pairs of counts for each of 31 conditions.
+        """
+        conditions = billed_charts.withColumn("given", F.explode(F.array_append(INDICATORS.members(), _EVERY_CHART)))
+        absent = f"~{INDICATOR_MASK}"
+        table = count_indicators(conditions, ["given"], charts=absent, misses=f"billed & {absent}")
+        counts = {(row["given"], row[INDICATOR]): (row["misses"], row["charts"]) for row in table.collect()}
+
+        def counted(given: str) -> list[tuple[int, int]]:
+            return [counts.get((given, name), (0, 0)) for name in INDICATORS.names]
+
+        def factors(given: str) -> list[float]:
+            pairs = zip(counted(given), rates)
+            return [(misses + _PRIOR_MISSES) / (charts * rate + _PRIOR_MISSES) for (misses, charts), rate in pairs]
+
+        rates = [(misses + 0.5) / (charts + 1) for misses, charts in counted(_EVERY_CHART)]
+        return cls(rates, {given: factors(given) for given in INDICATORS.names})
+
+    def ranking(self) -> Column:
+        """A chart's absent indicators with their ``score``, highest first and ties by name."""
+        charted, factors = INDICATORS.members(), constant(self.factors, "map<string, array<double>>")
+        scores = F.aggregate(
+            charted,
+            constant(self.rates, "array<double>"),
+            lambda so_far, given: F.zip_with(so_far, factors[given], lambda score, factor: score * factor),
+        )
+        entries = F.zip_with(
+            scores,
+            constant(INDICATORS.names, "array<string>"),
+            lambda score, name: F.struct((-score).alias("rank"), name.alias(INDICATOR), score.alias("score")),
+        )
+        return F.sort_array(F.filter(entries, lambda entry: ~F.array_contains(charted, entry[INDICATOR])))
 
 
 def suggest_missed(
-    patient: DataFrame,
-    diagnosis: DataFrame,
-    billing_claim: DataFrame,
-    count: int = 3,
-    test_from: str = features.TEST_FROM,
+    patient: DataFrame, diagnosis: DataFrame, billing_claim: DataFrame, count: int = 3, test_from: str = TEST_FROM
 ) -> DataFrame:
     """For every stay, the ``count`` absent indicators that its bill would most likely add.
 
-    Only billed stays admitted before ``test_from`` are learned from. ``score`` estimates the rate
-    at which such charts miss the indicator. Each distinct chart is scored once.
+    Only billed stays admitted before ``test_from`` are learned from. Each distinct chart is scored once.
     """
     charts = checkpoint(stay_table(patient, diagnosis).select(STAY, ADMITTED, INDICATOR_MASK))
     bills = billed_stays_with_flags(patient, billing_claim).select(STAY, STANDARD.resolve().alias("billed"))
-    training = charts.join(bills, STAY).where(features.split(F.col("billed"), ADMITTED, test_from) == "train")
-
-    # Decimals add up alike in any order, so ties fall the same way in every run.
-    log_score = F.sum(F.log("factor").cast("decimal(18, 12)"))
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("score"), INDICATOR, "score")))
-    suggestions = (
-        _absent_given_present(charts.select(INDICATOR_MASK).distinct())
-        .join(F.broadcast(miss_factors(training)), [INDICATOR, "given"], "left")
-        .groupBy(INDICATOR_MASK, INDICATOR)
-        .agg(F.coalesce(F.exp(log_score), F.lit(0.0)).alias("score"))
-        .groupBy(INDICATOR_MASK)
-        .agg(F.slice(ranked, 1, count).alias("best"))
-    )
+    model = MissModel.fit(charts.join(bills, STAY).where(split("billed", ADMITTED, test_from) == "train"))
+
+    suggestions = charts.select(INDICATOR_MASK).distinct().withColumn("best", F.slice(model.ranking(), 1, count))
     return (
         salted_join(charts, suggestions, [INDICATOR_MASK])
-        .selectExpr(STAY, "posexplode(best) AS (position, suggestion)")
+        .selectExpr(STAY, "posexplode_outer(best) AS (position, suggestion)")
+        .where("position IS NOT NULL")
         .selectExpr(STAY, "position + 1 AS place", f"suggestion.{INDICATOR}", "suggestion.score")
     )

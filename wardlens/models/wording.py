@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.columns import DIAGNOSIS, LOADED, RAW_CODE, WORDING
 from wardlens.functions.codes import code_category, is_filled
-from wardlens.models import features
+from wardlens.models.examples import TEST_FROM, split
 from wardlens.operators.skew import hot_keys, salted_join
 from wardlens.sources.schemas import require
 from wardlens.sources.workspace import checkpoint
@@ -29,7 +29,7 @@ def _leading_category(measure: str) -> Column:
     return F.max(F.struct(measure, "category"))["category"]
 
 
-def impute_categories(diagnosis: DataFrame, test_from: str = features.TEST_FROM) -> DataFrame:
+def impute_categories(diagnosis: DataFrame, test_from: str = TEST_FROM) -> DataFrame:
     """For each diagnosis with a wording, its code's three-character ``category`` and a predicted one.
 
     Only coded diagnoses loaded before ``test_from`` are learned from. Each cue of a wording votes
@@ -43,7 +43,7 @@ def impute_categories(diagnosis: DataFrame, test_from: str = features.TEST_FROM)
         require(diagnosis, "diagnosis", DIAGNOSIS, RAW_CODE, WORDING, LOADED)
         .where(is_filled(F.col(WORDING)))
         .withColumns({"text": F.lower(WORDING), "category": code_category(F.col(RAW_CODE))})
-        .withColumns({"wording": F.xxhash64("text"), "split": features.split(F.col("category"), LOADED, test_from)})
+        .withColumns({"wording": F.xxhash64("text"), "split": split("category", LOADED, test_from)})
     )
     rows = checkpoint(worded.select(DIAGNOSIS, "split", "category", "wording").distinct())
     cues = checkpoint(_cues(worded.select("wording", "text").distinct()))

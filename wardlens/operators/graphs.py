@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.skew import hot_keys, salted_join
-from wardlens.sources.workspace import checkpoint
+from wardlens.sources.workspace import checkpoint, measured_checkpoint
 
 
 def _lot(column: str, seed: int) -> Column:
@@ -33,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         for _ in range(2):
             renamed = salted_join(edges, leaders, ["node"], hot=hot)
             edges = renamed.selectExpr("neighbour AS node", "leader AS neighbour")
-        edges = checkpoint(edges.where("node <> neighbour").distinct())
+        edges = measured_checkpoint(edges.where("node <> neighbour").distinct())
 
     components = passes.pop()[0].withColumnRenamed("leader", "component")
     for leaders, hot in reversed(passes):
@@ -49,13 +49,12 @@ def ancestors(parents: DataFrame) -> DataFrame:
     ``parents`` has two columns, a node and its parent. A null or unlisted parent ends a path, and
     a cycle is followed once. Each pass doubles the length of the paths that are known.
     """
-    parents = parents.toDF("node", "ancestor")
-    listed = parents.join(parents.selectExpr("node AS ancestor"), "ancestor", "left_semi")
-    paths = checkpoint(parents.selectExpr("node", "node AS ancestor").unionByName(listed).distinct())
-    known = paths.count()
-    while True:
-        onward = salted_join(paths.toDF("node", "via"), paths.toDF("via", "ancestor"), ["via"])
-        paths = checkpoint(onward.drop("via").distinct())
-        before, known = known, paths.count()
-        if known == before:
-            return paths
+    paths = parents.toDF("node", "next").withColumn("path", F.array("node"))
+    while not paths.dropna(subset=["next"]).isEmpty():
+        onward = paths.selectExpr("node AS next", "next AS beyond", "path AS rest")
+        paths = measured_checkpoint(
+            salted_join(paths, onward, ["next"], "left")
+            .withColumn("path", F.expr("array_union(path, coalesce(rest, array()))"))
+            .selectExpr("node", "if(array_contains(path, beyond), NULL, beyond) AS next", "path")
+        )
+    return paths.select("node", F.explode("path").alias("ancestor"))

@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.sources.workspace import checkpoint
+
 HOT_KEY_ROWS_SETTING = "spark.wardlens.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
+BROADCAST_ROWS_SETTING = "spark.wardlens.maxBroadcastRows"
+DEFAULT_BROADCAST_ROWS = 1_000_000
 MAX_HOT_KEYS = 256
 _SIGHTINGS = 50
 _SALTS_PER_TASK = 4
@@ -49,9 +53,29 @@ def salted_join(
     key_types = dict(rows.dtypes)
     key_hash = F.xxhash64(*[F.col(key).try_cast(key_types[key]) for key in keys])
     is_hot = key_hash.isin(list(hot))
-    salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_TASK * _shuffle_tasks(rows)
     # The partition id separates even identical rows, and is the same when a lost task is rerun.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
     salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def dimension_join(
+    rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner", group: str | None = None
+) -> DataFrame:
+    """Join ``rows`` to a table that is small as a rule, such as hospitals or a dictionary.
+
+    The table is counted. Up to ``spark.wardlens.maxBroadcastRows`` it is broadcast, and beyond that
+    the join is salted. If the join multiplies rows that are then aggregated per ``group``, and no
+    group is large, name it: the rows are then shuffled before they are multiplied instead of after.
+    """
+    dimension = checkpoint(dimension)
+    if dimension.count() > int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))):
+        return salted_join(checkpoint(rows), dimension, [key], how)
+    grouped = rows.repartition(_shuffle_tasks(rows), group) if group else rows
+    return grouped.join(F.broadcast(dimension), key, how)
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

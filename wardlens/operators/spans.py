@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.columns import CODE
-from wardlens.functions.literals import constant
+from wardlens.functions.literals import constant_sql
 
 Bound = str | int
 Span = tuple[Bound, Bound, int]
@@ -51,19 +51,14 @@ def _explode_segment(
     depth = len(starts).bit_length()
     padding = 2**depth - len(starts)
     starts, labels = [lowest] * padding + starts, [set()] * padding + labels
-    pivots = [starts[2**level :: 2 ** (level + 1)] for level in reversed(range(depth))]
-
-    search = rows.withColumns(
-        {
-            "_pivots": constant(pivots, f"array<array<{bound_type}>>"),
-            "_values": constant([values(segment) for segment in labels], "array<array<bigint>>"),
-            "_segment": F.lit(0),
-        }
-    )
-    for step in range(depth):
-        upper_half = f"`{column}` >= _pivots[{step}][_segment]"
-        search = search.withColumn("_segment", F.expr(f"2 * _segment + if({upper_half}, 1, 0)"))
-    return search.select(*rows.columns, F.expr(f"explode(_values[_segment]) AS `{output}`"))
+
+    search, segment = rows, "0"
+    for level in reversed(range(depth)):
+        pivots = constant_sql(starts[2**level :: 2 ** (level + 1)], f"array<{bound_type}>")
+        search = search.withColumn("_segment", F.expr(f"2 * {segment} + if(`{column}` >= {pivots}[{segment}], 1, 0)"))
+        segment = "_segment"
+    table = constant_sql([values(found) for found in labels], "array<array<bigint>>")
+    return search.selectExpr("*", f"explode({table}[_segment]) AS `{output}`").drop("_segment")
 
 
 def with_span_mask(rows: DataFrame, column: str, spans: Iterable[Span], output: str) -> DataFrame:

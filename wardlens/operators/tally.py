@@ -1,4 +1,4 @@
-"""Counting stays per indicator."""
+"""From one row per stay to one row per indicator."""
 
 from __future__ import annotations
 
@@ -8,8 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.columns import INDICATOR, INDICATOR_MASK
+from wardlens.functions.literals import constant_sql
 from wardlens.rules import INDICATORS
 
+_EACH_NAME = f"posexplode({constant_sql(INDICATORS.names, 'array<string>')}) AS (_position, {INDICATOR})"
+
+
+def each_indicator(rows: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns once per indicator, with its name and its ``indicator_value``, 1 or 0."""
+    value = f"cast(shiftright({INDICATOR_MASK}, _position) & 1 AS int) AS indicator_value"
+    return rows.selectExpr("*", _EACH_NAME).selectExpr(*keep, INDICATOR, value)
+
 
 def count_indicators(rows: DataFrame, by: Sequence[str] = (), **masks: str) -> DataFrame:
     """One row per group and indicator, set or not, with the group's row count as ``stays``.
@@ -20,21 +29,22 @@ def count_indicators(rows: DataFrame, by: Sequence[str] = (), **masks: str) -> D
     """
     masks = masks or {"cases": INDICATOR_MASK}
 
-    def entry(name: str) -> str:
-        counts = [f"'{output}', {INDICATORS.at('_' + output).count_sql(name)}" for output in masks]
-        return f"named_struct('{INDICATOR}', '{name}', {', '.join(counts)})"
+    def counts(output: str) -> str:
+        sums = ", ".join(f"sum({INDICATORS.at(output).bit_sql(name)})" for name in INDICATORS.names)
+        return f"array({sums}) AS {output}"
 
     return (
-        rows.selectExpr(*by, *[f"{mask} AS _{output}" for output, mask in masks.items()])
+        rows.selectExpr(*by, *[f"coalesce({mask}, 0L) AS {output}" for output, mask in masks.items()])
         .groupBy(*by)
-        .agg(F.expr("count(*) AS stays"), F.expr(f"array({', '.join(map(entry, INDICATORS.names))}) AS _counts"))
-        .selectExpr(*by, "stays", "inline(_counts)")
+        .agg(F.count("*").alias("stays"), *[F.expr(counts(output)) for output in masks])
+        .selectExpr("*", _EACH_NAME)
+        .selectExpr(*by, "stays", INDICATOR, *[f"coalesce({output}[_position], 0L) AS {output}" for output in masks])
     )
 
 
 def cross_tabulate(rows: DataFrame, first: str, second: str) -> DataFrame:
     """Per indicator, the rows where it is set in both mask columns, in one only and in neither."""
-    counts = count_indicators(rows, in_both=f"{first} & {second}", in_first=first, in_second=second)
+    counts = count_indicators(rows, in_both=f"`{first}` & `{second}`", in_first=f"`{first}`", in_second=f"`{second}`")
     return counts.selectExpr(
         INDICATOR,
         "in_both",

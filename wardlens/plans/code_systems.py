@@ -10,6 +10,7 @@ from wardlens.functions import codes
 from wardlens.functions.masks import Mask
 from wardlens.operators.classify import code_tokens, flagged_codes, full_codes, select_indicators, with_flag_mask
 from wardlens.operators.rollup import final_claims, roll_up, stay_ids, united_flags
+from wardlens.operators.skew import dimension_join
 from wardlens.operators.spans import with_span_mask
 from wardlens.rules import STANDARD, RuleSet
 from wardlens.rules.model import RULE_KINDS
@@ -64,9 +65,9 @@ def via_crosswalk(patient: DataFrame, diagnosis: DataFrame, code_dictionary: Dat
     crosswalk = dictionary.withColumn("token", F.explode("newcodes")).groupBy("token").agg(united_flags())
 
     diagnoses = require(diagnosis, "diagnosis", DIAGNOSIS, UNIT, RAW_CODE)
+    foreign = code_tokens(diagnoses.where(~codes.holds_full_code(F.col(RAW_CODE))), UNIT, DIAGNOSIS)
     translated = (
-        code_tokens(diagnoses.where(~codes.holds_full_code(F.col(RAW_CODE))), UNIT, DIAGNOSIS)
-        .join(crosswalk, "token")
+        dimension_join(foreign, crosswalk, "token")
         .groupBy(UNIT, DIAGNOSIS)
         .agg(united_flags())
         .selectExpr(UNIT, FLAG_MASK, "1L AS translated")

@@ -93,7 +93,8 @@ def profile_with_lookback(spark: SparkSession, data_dir: str, lookback_days: int
 
 def profile_from_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile stays from their final bills."""
-    return code_systems.from_claims(read_table(spark, data_dir, "patient"), read_table(spark, data_dir, "billing_claim"))
+    patient, claims = read_table(spark, data_dir, "patient"), read_table(spark, data_dir, "billing_claim")
+    return code_systems.from_claims(patient, claims)
 
 
 def profile_via_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,7 +99,9 @@ SELECT {STAY_ID}, drg, len(removed)::INT AS screened,
 FROM screened_stay
 """
 
-PROFILE_REVISED_INDICATORS = f"{COMMON} SELECT {STAY_ID}, {indicator_columns(PATIENT_SAFETY.indicators)} FROM full_flags"
+PROFILE_REVISED_INDICATORS = f"""{COMMON}
+SELECT {STAY_ID}, {indicator_columns(PATIENT_SAFETY.indicators)} FROM full_flags
+"""
 
 PROFILE_FIRST_DAY = f"""{COMMON},
 deadline AS (
@@ -171,7 +173,8 @@ FLAG_SPARSE = f"{COMMON}, {_CODE_LOOKUP} SELECT code, {FLAG_COLUMNS} FROM code_l
 
 AGG_FLAG_MAX = f"""{COMMON}
 SELECT patientunitstayid, {FLAG_COLUMNS} FROM (
-    SELECT patientunitstayid, {flag_list()} AS flags FROM cut_code LEFT JOIN span ON code BETWEEN low AND high GROUP BY 1)
+    SELECT patientunitstayid, {flag_list()} AS flags
+    FROM cut_code LEFT JOIN span ON code BETWEEN low AND high GROUP BY 1)
 """
 
 JOIN_PATIENT_SPINE = f"""{COMMON}
@@ -183,7 +186,8 @@ FROM patient LEFT JOIN cut_flags ON stay_id = patienthealthsystemstayid
 def _resolution(indicators) -> str:
     inputs = sorted({flag for indicator in indicators for flag in indicator.any_of + indicator.unless})
     return f"""{COMMON}
-    SELECT {STAY_ID}, list_sort(list_intersect(flags, {inputs})) AS flags, {indicator_columns(indicators)} FROM cut_flags
+    SELECT {STAY_ID}, list_sort(list_intersect(flags, {inputs})) AS flags, {indicator_columns(indicators)}
+    FROM cut_flags
     """
 
 

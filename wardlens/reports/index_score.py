@@ -18,10 +18,9 @@ def index_scores(stays: DataFrame, indicator_setting: DataFrame) -> DataFrame:
     The share is taken among all stays and among those of the same hospital. It comes from a
     histogram of the scores, so the stays themselves are never sorted or ranked.
     """
-    weights = local_settings(indicator_setting, "weight")
-    points = ["0L", *(f"if({INDICATORS.any_sql(name)}, {weight}L, 0L)" for name, weight in weights.items())]
+    score = INDICATORS.total_sql(local_settings(indicator_setting, "weight"), "bigint")
     # Inside a struct, the stays without a hospital join as one group.
-    scored = checkpoint(stays.selectExpr(STAY, f"struct({HOSPITAL}) AS hospital", f"{' + '.join(points)} AS score"))
+    scored = checkpoint(stays.selectExpr(STAY, f"struct({HOSPITAL}) AS hospital", f"{score} AS score"))
 
     peers = Window.partitionBy("hospital")
     shares = (

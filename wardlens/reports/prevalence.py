@@ -27,7 +27,8 @@ def overall(stays: DataFrame) -> DataFrame:
 
 
 def _per_hospital_stratum(stays: DataFrame) -> DataFrame:
-    return count_indicators(stays.withColumn("age_band", age_band(F.col("age_years"))), [HOSPITAL, "gender", "age_band"])
+    banded = stays.withColumn("age_band", age_band(F.col("age_years")))
+    return count_indicators(banded, [HOSPITAL, "gender", "age_band"])
 
 
 def by_strata(stays: DataFrame, hospital: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def by_strata(stays: DataFrame, hospital: DataFrame) -> DataFrame:
         _per_hospital_stratum(stays)
         .join(require(hospital, "hospital", HOSPITAL, "hospitalregion"), HOSPITAL, "left")
         .groupingSets(kept, INDICATOR, *dimensions)
-        .agg(F.grouping_id().cast("int").alias("totalled"), F.sum("stays").alias("stays"), F.sum("cases").alias("cases"))
+        .agg(F.expr("int(grouping_id()) AS totalled"), F.sum("stays").alias("stays"), F.sum("cases").alias("cases"))
         .selectExpr("totalled", *dimensions, INDICATOR, "stays", "cases", "cases / stays AS prevalence")
     )
 

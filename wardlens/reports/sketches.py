@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.columns import HOSPITAL, INDICATOR, PERSON
+from wardlens.operators.tally import each_indicator
 from wardlens.rules import INDICATORS
 
 QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
@@ -36,8 +37,7 @@ def stay_length_quantiles(stays: DataFrame, rank_error: float = 0.002) -> DataFr
     """The median and upper quantiles of the length of stay with and without each indicator."""
     estimates = F.percentile_approx("stay_days", list(QUANTILES.values()), int(1 / rank_error))
     return (
-        stays.dropna(subset=["stay_days"])
-        .select("stay_days", INDICATORS.unpivoted(INDICATOR, "indicator_value"))
+        each_indicator(stays.dropna(subset=["stay_days"]), "stay_days")
         .groupBy(INDICATOR, "indicator_value")
         .agg(F.count("*").alias("stays"), *[estimates[place].alias(name) for place, name in enumerate(QUANTILES)])
     )

@@ -92,11 +92,6 @@ class RuleSet:
         Use it after flags have been united: a severe form switches its mild form off even
         when the two were charted on different rows.
         """
-        flags = self.flag_mask
-        terms = []
-        for indicator in self.indicators:
-            holds = flags.any_sql(*indicator.any_of)
-            if suppress and indicator.unless:
-                holds += f" AND NOT {flags.any_sql(*indicator.unless)}"
-            terms.append(f"if({holds}, {self.indicator_mask.bits(indicator.name)}L, 0L)")
-        return F.expr(" | ".join(terms))
+        held = self.flag_mask.translate_sql(self.indicator_mask, {i.name: i.any_of for i in self.indicators})
+        barred = self.flag_mask.translate_sql(self.indicator_mask, {i.name: i.unless for i in self.indicators})
+        return F.expr(f"{held} & ~{barred}" if suppress else held)

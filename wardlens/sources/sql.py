@@ -8,7 +8,8 @@ WITH line AS (
     SELECT lineid, rawline, regexp_full_match(rawline, '{_RECORD}') AS well_formed,
         list_transform([raw.a, raw.b, raw.c, raw.d, raw.e, raw.f],
             lambda text: nullif(if(text LIKE '"%', replace(text[2:-2], '""', '"'), text), '')) AS field
-    FROM (SELECT *, regexp_extract(rawline, '^{_RECORD}$', ['a', 'b', 'c', 'd', 'e', 'f']) AS raw FROM diagnosis_export)),
+    FROM (SELECT *, regexp_extract(rawline, '^{_RECORD}$', ['a', 'b', 'c', 'd', 'e', 'f']) AS raw
+        FROM diagnosis_export)),
 checked AS (
     SELECT lineid, field, CASE
         WHEN coalesce(rawline, '') = '' THEN 'blank'
@@ -25,7 +26,8 @@ typed AS (
     SELECT lineid, problem, good[1]::BIGINT AS diagnosisid, good[2]::BIGINT AS patientunitstayid,
         good[3]::INT AS diagnosisoffset, good[4] AS icd9code, good[5] AS diagnosisstring, good[6] AS diagnosispriority
     FROM (SELECT *, if(problem IS NULL, field, NULL) AS good FROM checked))
-SELECT lineid, coalesce(problem, if(lineid > min(lineid) OVER (PARTITION BY diagnosisid), 'repeat', 'loaded')) AS status,
+SELECT lineid,
+    coalesce(problem, if(lineid > min(lineid) OVER (PARTITION BY diagnosisid), 'repeat', 'loaded')) AS status,
     * EXCLUDE (lineid, problem)
 FROM typed
 """

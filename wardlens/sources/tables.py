@@ -66,6 +66,10 @@ class PartTable:
         self._schema = rows.schema
         return rows
 
+    def before(self, number: int) -> DataFrame:
+        """The rows of the parts with lower numbers."""
+        return self.read(part for part in self.parts if part < number)
+
 
 def store(rows: DataFrame, folder: str) -> DataFrame:
     """Make ``rows`` the content of ``folder``, in place of any earlier one, and return them as stored."""

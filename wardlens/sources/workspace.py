@@ -48,3 +48,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def measured_checkpoint(rows: DataFrame) -> DataFrame:
+    """A ``checkpoint`` that knows its true size, for loops that join a result with itself.
+
+    A plain checkpoint inherits the planner's estimate, which a join multiplies. In such a loop the
+    estimate's digits would double with every pass, until working it out took longer than the job.
+    """
+    rows.persist()
+    try:
+        return checkpoint(rows)
+    finally:
+        rows.unpersist()

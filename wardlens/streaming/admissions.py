@@ -10,24 +10,22 @@ from wardlens.columns import CHARTED, CODE, DIAGNOSIS, FLAG_MASK, RAW_CODE, UNIT
 from wardlens.functions.codes import cut_code
 from wardlens.functions.times import hours
 from wardlens.operators.classify import with_flag_mask
-from wardlens.operators.rollup import united_flags
 from wardlens.operators.skew import salted_join
 from wardlens.rules import FLAGS
 from wardlens.sources.schemas import require
-from wardlens.sources.tables import KeyedTable
+from wardlens.sources.tables import KeyedTable, PartTable
 from wardlens.sources.workspace import cached
-from wardlens.streaming.feeds import FeedJob
+from wardlens.streaming.feeds import FeedJob, first_deliveries, in_range_of
 
 _CHARTING = (DIAGNOSIS, UNIT, CHARTED, FLAG_MASK)
-_TOTALS = (UNIT, UNIT_ADMITTED, "diagnoses", FLAG_MASK)
 
 
 class AdmissionFlags(FeedJob):
     """Keeps each admitted unit stay's number of diagnoses and flags from around its admission.
 
-    Either feed may be ahead by any amount. A diagnosis of a known unit is added to the unit's
-    totals at once; only one whose admission has not arrived is kept, and counted when that comes.
-    A stream-stream join would instead keep every diagnosis, with all of a unit's in one partition.
+    Either feed may be ahead by any amount. A diagnosis of a known unit is counted or dropped at
+    once; only one whose admission has not arrived is kept until that comes. A stream-stream join
+    would instead keep every diagnosis for ever, with all of a unit's in one partition.
     """
 
     def __init__(self, spark: SparkSession, folder: str, hours_before: int = 1, hours_after: int = 24) -> None:
@@ -35,29 +33,34 @@ class AdmissionFlags(FeedJob):
         admitted = F.col(UNIT_ADMITTED)
         self._in_window = F.col(CHARTED).between(admitted - hours(hours_before), admitted + hours(hours_after))
         self._units = KeyedTable(spark, f"{folder}/units", [UNIT])
-        self._early = KeyedTable(spark, f"{folder}/early_diagnoses", [DIAGNOSIS])
+        self._early = PartTable(spark, f"{folder}/early_diagnoses")
+        self._counted = PartTable(spark, f"{folder}/counted_diagnoses")
 
     def start(self, patients: DataFrame, diagnoses: DataFrame, every: str | None = None) -> StreamingQuery:
         admissions = require(patients, "patient", UNIT, UNIT_ADMITTED).dropna(subset=[UNIT])
         dated = require(diagnoses, "diagnosis", DIAGNOSIS, UNIT, RAW_CODE, CHARTED).dropna(subset=[UNIT, CHARTED])
         chartings = with_flag_mask(dated.withColumn(CODE, cut_code(F.col(RAW_CODE)))).select(*_CHARTING)
+        self._early.write(0, self._no_rows_of(chartings))
+        self._counted.write(0, self._no_rows_of(chartings))
         self._units.create(_without_diagnoses(self._no_rows_of(admissions)))
-        self._early.create(self._no_rows_of(chartings))
-        both = chartings.dropDuplicates([DIAGNOSIS]).unionByName(admissions, allowMissingColumns=True)
-        return self._start(both, every)
+        return self._start(chartings.unionByName(admissions, allowMissingColumns=True), every)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        known = self._units.read(version - 1)
+        known = in_range_of(self._units.read(version - 1), batch, UNIT)
         admitted = batch.where(F.col(DIAGNOSIS).isNull()).select(UNIT, UNIT_ADMITTED).distinct()
-        chartings = batch.where(F.col(DIAGNOSIS).isNotNull()).select(*_CHARTING)
-
-        with cached(admitted.join(known, UNIT, "left_anti")) as new:
-            units = known.select(new.columns).unionByName(new).withColumn("arrived", F.lit(True))
-            with cached(salted_join(chartings, units, [UNIT], "left")) as placed:
-                self._early.upsert(version, placed.where("arrived IS NULL").select(*_CHARTING))
-                released = salted_join(self._early.read(version - 1), new, [UNIT])
-                counted = placed.drop("arrived").unionByName(released).where(self._in_window)
-                self._units.upsert(version, _new_totals(known, new, counted))
+        with cached(_without_diagnoses(admitted.join(known, UNIT, "left_anti"))) as new:
+            units = known.unionByName(new)
+            self._count(batch.dropna(subset=[DIAGNOSIS]).select(*_CHARTING), units, new, version)
+            self._units.upsert(version, _changed_totals(units, new, self._counted.read([version])))
+
+    def _count(self, chartings: DataFrame, units: DataFrame, new: DataFrame, version: int) -> None:
+        """Keep the diagnoses that are ahead of their admission, and log those that now count."""
+        admissions = units.select(UNIT, UNIT_ADMITTED, F.lit(True).alias("arrived"))
+        with cached(salted_join(chartings, admissions, [UNIT], "left")) as placed:
+            self._early.write(version, placed.where("arrived IS NULL").select(*_CHARTING))
+            released = salted_join(self._early.before(version), new.select(UNIT, UNIT_ADMITTED), [UNIT])
+            in_window = placed.drop("arrived").unionByName(released).where(self._in_window).select(*_CHARTING)
+            self._counted.write(version, first_deliveries(in_window, self._counted.before(version)))
 
     def read(self) -> DataFrame:
         dated = self._units.read().dropna(subset=[UNIT_ADMITTED])
@@ -68,13 +71,13 @@ def _without_diagnoses(admissions: DataFrame) -> DataFrame:
     return admissions.selectExpr(UNIT, UNIT_ADMITTED, "0L AS diagnoses", f"0L AS {FLAG_MASK}")
 
 
-def _new_totals(known: DataFrame, new: DataFrame, counted: DataFrame) -> DataFrame:
-    """The rows of the units that are new or have further diagnoses."""
-    additions = _without_diagnoses(new).unionByName(counted.withColumn("diagnoses", F.lit(1)).select(*_TOTALS))
-    return (
-        known.unionByName(additions.withColumn("touched", F.lit(True)), allowMissingColumns=True)
-        .groupBy(UNIT, UNIT_ADMITTED)
-        .agg(F.sum("diagnoses").alias("diagnoses"), united_flags(), F.bool_or("touched").alias("touched"))
-        .where("touched")
-        .select(*_TOTALS)
+def _changed_totals(units: DataFrame, new: DataFrame, counted: DataFrame) -> DataFrame:
+    """The updated rows of the units that are new or have further diagnoses."""
+    additions = (
+        new.unionByName(counted.withColumn("diagnoses", F.lit(1)), allowMissingColumns=True)
+        .groupBy(UNIT)
+        .agg(F.sum("diagnoses").alias("more_diagnoses"), F.bit_or(FLAG_MASK).alias("more_flags"))
+    )
+    return units.join(additions, UNIT).selectExpr(
+        UNIT, UNIT_ADMITTED, "diagnoses + more_diagnoses AS diagnoses", f"{FLAG_MASK} | more_flags AS {FLAG_MASK}"
     )

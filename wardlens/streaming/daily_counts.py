@@ -6,73 +6,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlens.columns import CHARTED, CODE, DIAGNOSIS, FLAG_MASK, LOADED, RAW_CODE, STAY, UNIT
-from wardlens.functions.codes import cut_code
+from wardlens.columns import CHARTED, DIAGNOSIS, LOADED, RAW_CODE, STAY, UNIT
 from wardlens.functions.times import loaded_late
-from wardlens.operators.classify import with_flag_mask
-from wardlens.operators.rollup import roll_up
+from wardlens.operators.classify import flagged_codes
+from wardlens.plans.profile import with_stay_id
 from wardlens.rules import FLAGS
 from wardlens.sources.schemas import require
 from wardlens.sources.tables import KeyedTable, PartTable
-from wardlens.sources.workspace import cached
-from wardlens.streaming.feeds import FeedJob
+from wardlens.streaming.feeds import FeedJob, first_deliveries, in_range_of
 
-_CELL = ["charted_day", "flag"]
+_DAY = "charted_day"
 
 
 class DailyFlagCounts(FeedJob):
     """Keeps the number of distinct diagnoses and stays per charting day and flag.
 
-    A row that is undated, or was loaded more than ``allowed_hours`` after it was charted, goes to
-    a side table instead. That depends on the row alone and not on its place in the stream.
+    Distinct counts cannot be added up, so sightings of flags are logged and the days that a batch
+    spans are counted again. A row that is undated, or was loaded more than ``allowed_hours`` after
+    it was charted, goes to a side table instead. That depends on the row alone and not on its place
+    in the stream.
     """
 
     def __init__(self, patient: DataFrame, folder: str, allowed_hours: int = 168) -> None:
         super().__init__(patient.sparkSession, folder)
         self._patient = patient
         self._allowed_hours = allowed_hours
-        self._counts = KeyedTable(self.spark, f"{folder}/daily_counts", _CELL)
-        self._counted_stays = KeyedTable(self.spark, f"{folder}/counted_stays", [*_CELL, STAY])
+        self._counts = KeyedTable(self.spark, f"{folder}/daily_counts", [_DAY, "flag"])
+        self._sightings = PartTable(self.spark, f"{folder}/sightings")
         self._set_aside = PartTable(self.spark, f"{folder}/set_aside")
 
     def start(self, diagnoses: DataFrame, every: str | None = None) -> StreamingQuery:
         reason = F.when(F.col(CHARTED).isNull(), "undated").when(loaded_late(self._allowed_hours), "late")
-        rows = require(diagnoses, "diagnosis", DIAGNOSIS, UNIT, RAW_CODE, CHARTED, LOADED)
-        relevant = (
-            with_flag_mask(rows.withColumns({"reason": reason, CODE: cut_code(F.col(RAW_CODE))}))
-            .where(F.col("reason").isNotNull() | (F.col(FLAG_MASK) != 0))
-            .drop(CODE)
-        )
-        nothing = self._no_rows_of(relevant)
-        self._put_aside(nothing, 0)
-        self._counted_stays.create(self._sightings(nothing).select(*_CELL, STAY))
-        self._counts.create(self._sightings(nothing).selectExpr(*_CELL, "diagnoses", "0L AS stays"))
-        return self._start(relevant.dropDuplicates([DIAGNOSIS]), every)
+        rows = require(diagnoses, "diagnosis", DIAGNOSIS, UNIT, RAW_CODE, CHARTED, LOADED).withColumn("reason", reason)
+        if not self._counts.exists:
+            nothing = self._no_rows_of(rows)
+            self._set_aside.write(0, nothing)
+            self._sightings.write(0, self._flags_in(nothing))
+            self._counts.create(_count(self._sightings.read()))
+        return self._start(rows, every)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        self._put_aside(batch, version)
-        counted = self._counted_stays.read(version - 1).withColumn("counted", F.lit(True))
-        with cached(self._sightings(batch).join(counted, [*_CELL, STAY], "left")) as sightings:
-            self._counted_stays.upsert(version, sightings.where("counted IS NULL").select(*_CELL, STAY))
-            added = sightings.groupBy(*_CELL).agg(
-                F.sum("diagnoses").alias("more_diagnoses"), F.expr("count_if(counted IS NULL) AS more_stays")
-            )
-            totals = added.join(self._counts.read(version - 1), _CELL, "left").selectExpr(
-                *_CELL, "coalesce(diagnoses, 0) + more_diagnoses AS diagnoses", "coalesce(stays, 0) + more_stays AS stays"
-            )
-            self._counts.upsert(version, totals)
+        untimely = first_deliveries(batch.where("reason IS NOT NULL"), self._set_aside.before(version))
+        self._set_aside.write(version, untimely)
+        self._sightings.write(version, self._flags_in(batch.where("reason IS NULL")))
+        touched_days = in_range_of(self._sightings.read(), self._sightings.read([version]), _DAY)
+        self._counts.upsert(version, _count(touched_days))
 
-    def _put_aside(self, rows: DataFrame, version: int) -> None:
-        self._set_aside.write(version, rows.where("reason IS NOT NULL").drop(FLAG_MASK))
-
-    def _sightings(self, rows: DataFrame) -> DataFrame:
-        on_time = rows.where("reason IS NULL").selectExpr("*", f"to_date({CHARTED}) AS charted_day", "1L AS diagnoses")
-        return (
-            roll_up(on_time, self._patient, by=["charted_day", FLAG_MASK], diagnoses=F.sum)
-            .withColumn("flag", F.explode(FLAGS.members()))
-            .groupBy(*_CELL, STAY)
-            .agg(F.sum("diagnoses").alias("diagnoses"))
-        )
+    def _flags_in(self, on_time: DataFrame) -> DataFrame:
+        flagged = with_stay_id(flagged_codes(on_time, DIAGNOSIS, CHARTED), self._patient).dropna(subset=[STAY])
+        return flagged.select(F.to_date(CHARTED).alias(_DAY), F.explode(FLAGS.members()).alias("flag"), STAY, DIAGNOSIS)
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -80,3 +62,8 @@ class DailyFlagCounts(FeedJob):
     def set_aside(self) -> DataFrame:
         """The late and undated diagnoses, each once, with the ``reason``."""
         return self._set_aside.read()
+
+
+def _count(sightings: DataFrame) -> DataFrame:
+    per_stay = sightings.groupBy(_DAY, "flag", STAY).agg(F.count_distinct(DIAGNOSIS).alias("diagnoses"))
+    return per_stay.groupBy(_DAY, "flag").agg(F.sum("diagnoses").alias("diagnoses"), F.count("*").alias("stays"))

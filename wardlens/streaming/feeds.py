@@ -1,8 +1,8 @@
 """Reading feeds, and the frame that all streaming jobs share.
 
-No job uses a watermark. A diagnosis can arrive, or arrive again, any time after it was charted, and
-must still count exactly once. What a job has to remember therefore lies on disk: in its own tables,
-and for the ids of the diagnoses it has seen, in Spark's RocksDB state store.
+A diagnosis can arrive, or arrive again, any time after it was charted and must still count exactly
+once. No watermark could ever release state, so the jobs hold none in Spark's state store. Their own
+tables are their memory: a batch reads the keys it needs from them and writes only what it changes.
 """
 
 from __future__ import annotations
@@ -10,17 +10,11 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlens.columns import DIAGNOSIS
 from wardlens.sources.schemas import ddl
-from wardlens.sources.workspace import cached
-
-_STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -30,6 +24,21 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
+def in_range_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows from the batch's lowest to its highest ``key``.
+
+    Keys rise roughly with time, so Parquet statistics let the scan skip most of the history.
+    """
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(lowest, highest))
+
+
+def first_deliveries(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The batch's diagnoses that are not among the stored ones, each once."""
+    seen = in_range_of(stored.select(DIAGNOSIS), batch, DIAGNOSIS)
+    return batch.distinct().join(seen, DIAGNOSIS, "left_anti")
+
+
 class FeedJob(ABC):
     """A streaming job that keeps its tables and its progress together in one folder.
 
@@ -51,23 +60,11 @@ class FeedJob(ABC):
         """The job's result as stored so far."""
 
     def _no_rows_of(self, stream: DataFrame) -> DataFrame:
-        return self.spark.createDataFrame([], stream.schema).limit(0)
+        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema]
+        return self.spark.range(0).select(*columns)
 
     def _start(self, stream: DataFrame, every: str | None) -> StreamingQuery:
-        """Run at the interval ``every``, such as '5 minutes', or else until the feed is caught up."""
+        """Run at the interval ``every``, such as '15 minutes', or else until the feed is caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self._run_batch).trigger(**trigger)
-        # A query copies the session's settings when it starts, so they need not stay changed.
-        defaults = {key: value for key, value in _STATE_STORE_DEFAULTS.items() if not self.spark.conf.get(key, None)}
-        for key, value in defaults.items():
-            self.spark.conf.set(key, value)
-        try:
-            return writer.start(checkpointLocation=f"{self.folder}/progress")
-        finally:
-            for key in defaults:
-                self.spark.conf.unset(key)
-
-    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # State is saved only by computing the batch, even if every table has it already.
-        with cached(batch):
-            self.process(batch, batch_id + 1)
+        writer = stream.writeStream.foreachBatch(lambda batch, number: self.process(batch, number + 1))
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlens.columns import CHARTED, CODE, DIAGNOSIS, LOADED, RAW_CODE, STAY, UNIT
 from wardlens.functions.codes import cut_code, is_filled
 from wardlens.functions.times import loaded_late
-from wardlens.operators.skew import salted_join
+from wardlens.operators.skew import hot_keys, salted_join
 from wardlens.sources.schemas import require
 from wardlens.sources.tables import PartTable
 from wardlens.sources.workspace import cached
-from wardlens.streaming.feeds import FeedJob
+from wardlens.streaming.feeds import FeedJob, first_deliveries
 
 
 class DiagnosisIngest(FeedJob):
@@ -26,22 +26,22 @@ class DiagnosisIngest(FeedJob):
         self._quarantine = PartTable(self.spark, f"{folder}/quarantine")
 
     def start(self, diagnoses: DataFrame, every: str | None = None) -> StreamingQuery:
-        rows = require(diagnoses, "diagnosis", DIAGNOSIS, UNIT, RAW_CODE, CHARTED, LOADED)
-        self._append(self._no_rows_of(rows).join(self._units, UNIT), 0)
-        return self._start(rows.dropDuplicates([DIAGNOSIS]), every)
+        checked = require(diagnoses, "diagnosis", DIAGNOSIS, UNIT, RAW_CODE, CHARTED, LOADED)
+        rows = checked.select(DIAGNOSIS, UNIT, RAW_CODE, loaded_late().alias("late"))
+        self._append(self._no_rows_of(rows.join(self._units, UNIT)), 0)
+        return self._start(rows, every)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        with cached(salted_join(batch, self._units, [UNIT], "left")) as rows:
-            self._append(rows, version)
+        stored = self._clean.before(version).select(DIAGNOSIS).union(self._quarantine.before(version).select(DIAGNOSIS))
+        placed = salted_join(first_deliveries(batch, stored), self._units, [UNIT], "left", hot_keys(batch, [UNIT]))
+        with cached(placed):
+            self._append(placed, version)
 
-    def _append(self, rows: DataFrame, version: int) -> None:
+    def _append(self, placed: DataFrame, version: int) -> None:
         reason = F.when(F.col("known").isNull(), "unknown_unit").when(~is_filled(F.col(RAW_CODE)), "empty_code")
-        clean = rows.where(reason.isNull())
-        self._clean.write(
-            version, clean.select(DIAGNOSIS, STAY, cut_code(F.col(RAW_CODE)).alias(CODE), loaded_late().alias("late"))
-        )
-        unusable = rows.where(reason.isNotNull())
-        self._quarantine.write(version, unusable.select(DIAGNOSIS, UNIT, RAW_CODE, CHARTED, LOADED, reason.alias("reason")))
+        rows = placed.withColumns({"reason": reason, CODE: cut_code(F.col(RAW_CODE))})
+        self._clean.write(version, rows.where("reason IS NULL").select(DIAGNOSIS, STAY, CODE, "late"))
+        self._quarantine.write(version, rows.where("reason IS NOT NULL").select(DIAGNOSIS, UNIT, RAW_CODE, "reason"))
 
     def read(self) -> DataFrame:
         """Each usable diagnosis with its stay id, its cut code and whether it came over a day late."""

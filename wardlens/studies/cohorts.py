@@ -44,7 +44,8 @@ def baseline_table(stays: DataFrame, hospital: DataFrame) -> DataFrame:
     """
     moments = {name: (f"count({name})", f"sum({name})", f"sum({name} * {name})") for name in ("age_years", "burden")}
     for name in INDICATORS.names:
-        moments[name] = ("count(*)", INDICATORS.count_sql(name), INDICATORS.count_sql(name))
+        ones = f"sum({INDICATORS.bit_sql(name)})"
+        moments[name] = ("count(*)", ones, ones)
     entries = ", ".join(
         f"struct('{name}' AS variable, {n} AS n, {total} AS total, {squares} AS squares)"
         for name, (n, total, squares) in moments.items()

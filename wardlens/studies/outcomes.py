@@ -87,7 +87,8 @@ def standardized_mortality(stays: DataFrame) -> DataFrame:
             F.expr("sum(n * risk) AS expected"),
             F.expr("sqrt(sum(n * risk * (1 - risk))) AS deviation"),
         )
-        .selectExpr("*", "try_divide(observed, expected) AS ratio", "try_divide(observed - expected, deviation) AS z_score")
+        .withColumn("ratio", F.expr("try_divide(observed, expected)"))
+        .withColumn("z_score", F.expr("try_divide(observed - expected, deviation)"))
         .drop("deviation")
     )
 
