@@ -7,6 +7,7 @@ import pytest
 from tests.support.tables import session_settings
 from wardlens import comorbidity_profile, stay_table
 from wardlens.audit.jobs import unmatched_code_ranking
+from wardlens.operators.rollup import roll_up
 from wardlens.plans import jobs, steps
 from wardlens.sources.folder import read_inputs
 from wardlens.sources.workspace import measured_checkpoint
@@ -44,6 +45,21 @@ def test_a_report_reads_only_the_stay_attributes_it_uses(spark, sample_dir, caps
     assert not re.search("uniquepid|gender|hospitalid", plan)
 
 
+def test_a_unit_with_very_many_distinct_codes_is_split(spark, capsys):
+    patient = spark.range(100).selectExpr("id AS patientunitstayid", "id AS patienthealthsystemstayid")
+    codes = spark.range(60_000).selectExpr("if(id % 2 = 0, 0, id % 100) AS patientunitstayid", "string(id) AS code")
+    small_thresholds = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }
+    with session_settings(spark, small_thresholds):
+        stay_codes = roll_up(codes, patient, by=["code"])
+        assert len(stay_codes.collect()) == 60_000
+        assert "skew=true" in explained(stay_codes, capsys)
+
+
 def test_leaders_are_taken_before_the_shuffle(spark, sample_dir, capsys):
     assert re.search(r"row_number\(\), 20, Partial", explained(unmatched_code_ranking(spark, sample_dir), capsys))
 

@@ -16,6 +16,7 @@ from wardlens.sources.csv_files import read_csv, write_csv
 from wardlens.sources.schemas import require
 from wardlens.sources.workspace import checkpoint
 
+_TOKENS = ("stay_token", "person_token")
 _DEMOGRAPHICS = ("hospitalregion", "gender", "age_band", "admit_year")
 
 # The block size of SHA-256, and the two paddings of HMAC (RFC 2104).
@@ -46,24 +47,25 @@ def deidentified(stays: DataFrame, hospital: DataFrame, secret: str, min_persons
     """
     if not secret:
         raise ValueError("pseudonyms need a secret that is not empty")
-    age = F.col("age_years")
-    coarse = checkpoint(
-        dimension_join(stays, require(hospital, "hospital", HOSPITAL, "hospitalregion"), HOSPITAL, "left")
-        .withColumn("age_band", age_band(F.when(age > TOP_AGE, TOP_AGE).otherwise(age)))
-        .withColumn("admit_year", F.year(ADMITTED))
-        .select(STAY, PERSON, F.struct(*_DEMOGRAPHICS).alias("demographics"), INDICATOR_MASK)
+    age, keys = F.col("age_years"), F.col("keys")
+    # Ids and exact times are removed first, so that not even a checkpoint holds them.
+    coarse = stays.withColumn("keys", _hmac_keys(stays.sparkSession, secret)).select(
+        _pseudonym(keys, "stay", STAY),
+        _pseudonym(keys, "person", PERSON),
+        HOSPITAL,
+        "gender",
+        age_band(F.when(age > TOP_AGE, TOP_AGE).otherwise(age)).alias("age_band"),
+        F.year(ADMITTED).alias("admit_year"),
+        INDICATOR_MASK,
     )
-    groups = coarse.groupBy("demographics").agg((F.count_distinct(PERSON) < min_persons).alias("masked"))
-    return (
-        salted_join(coarse, groups, ["demographics"])
-        .withColumn("keys", _hmac_keys(stays.sparkSession, secret))
-        .select(
-            _pseudonym(F.col("keys"), "stay", STAY),
-            _pseudonym(F.col("keys"), "person", PERSON),
-            *[F.expr(f"if(masked, NULL, demographics.{name}) AS {name}") for name in _DEMOGRAPHICS],
-            "masked",
-            *INDICATORS.dense(),
-        )
+    located = dimension_join(coarse, require(hospital, "hospital", HOSPITAL, "hospitalregion"), HOSPITAL, "left")
+    rows = checkpoint(located.select(*_TOKENS, F.struct(*_DEMOGRAPHICS).alias("demographics"), INDICATOR_MASK))
+    groups = rows.groupBy("demographics").agg((F.count_distinct("person_token") < min_persons).alias("masked"))
+    return salted_join(rows, groups, ["demographics"]).select(
+        *_TOKENS,
+        *[F.expr(f"if(masked, NULL, demographics.{name}) AS {name}") for name in _DEMOGRAPHICS],
+        "masked",
+        *INDICATORS.dense(),
     )
 
 

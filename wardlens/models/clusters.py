@@ -14,13 +14,17 @@ from wardlens.operators.tally import each_indicator
 from wardlens.sources.tables import store
 from wardlens.sources.workspace import checkpoint
 
+_STARTS = 3
+
 
 def _with_cluster_id(patterns: DataFrame, clusters: int, seed: int) -> DataFrame:
     if patterns.isEmpty():
         return patterns.withColumn("cluster_id", F.lit(0))
-    points = with_features(patterns, INDICATOR_TERMS)
-    learner = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_id", maxIter=100, tol=0.0, seed=seed)
-    return checkpoint(learner.fit(points).transform(points).drop("features"))
+    points = checkpoint(with_features(patterns, INDICATOR_TERMS))
+    learner = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_id", maxIter=100, tol=0.0)
+    # Spark draws the first centres without regard to weight, so one start can be stuck on rare patterns.
+    fits = [learner.setSeed(seed + start).fit(points) for start in range(_STARTS)]
+    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
 
 
 def cluster_stays(stays: DataFrame, folder: str, clusters: int = 6, seed: int = 0) -> DataFrame:

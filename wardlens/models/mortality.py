@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import logging
-import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.columns import ADMITTED, INDICATOR, INDICATOR_MASK, STAY
-from wardlens.functions.literals import constant_rows
+from wardlens.functions.literals import constant
 from wardlens.models.examples import TEST_FROM, split, weighted_examples
 from wardlens.models.linear import ADMISSION_FACTS, INDICATOR_TERMS, LinearModel, admission_terms
+from wardlens.operators.tally import count_indicators
 from wardlens.sources.tables import store
 from wardlens.sources.workspace import checkpoint
 
@@ -80,15 +80,18 @@ def index_weights(stays: DataFrame, penalty: float = 0.0005) -> DataFrame:
     coefficients. Points are ten times a coefficient, rounded. Both are null unless there are
     deaths and survivals.
     """
-    examples = weighted_examples(stays.dropna(subset=["died"]), [INDICATOR_MASK], F.col("died"))
-    with_each = [F.sum(term.value() * F.col("weight")) for term in INDICATOR_TERMS]
-    has_both_outcomes, *counts = examples.agg(F.min("label") < F.max("label"), *with_each).first()
-    rows = {term: {INDICATOR: term.name, "stays": int(count or 0)} for term, count in zip(INDICATOR_TERMS, counts)}
-
-    if has_both_outcomes:
+    known = checkpoint(stays.select(INDICATOR_MASK, "died").dropna())
+    examples = weighted_examples(known, [INDICATOR_MASK], F.col("died"))
+    coefficients = {}
+    if examples.agg(F.min("label") < F.max("label")).first()[0]:
         learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-13, maxIter=500)
-        coefficients = LinearModel.fit(learner, examples, INDICATOR_TERMS).coefficients
-        for term, row in rows.items():
-            row.update(odds_ratio=math.exp(coefficients[term]), points=round(10 * coefficients[term]))
-    fields = f"{INDICATOR} string, stays bigint, odds_ratio double, points int"
-    return constant_rows(stays.sparkSession, rows.values(), fields)
+        fitted = LinearModel.fit(learner, examples, INDICATOR_TERMS)
+        coefficients = {term.name: value for term, value in fitted.coefficients.items()}
+
+    coefficient = F.try_element_at(constant(coefficients, "map<string, double>"), INDICATOR)
+    return count_indicators(known).select(
+        INDICATOR,
+        F.col("cases").alias("stays"),
+        F.exp(coefficient).alias("odds_ratio"),
+        F.round(10 * coefficient).cast("int").alias("points"),
+    )

@@ -26,7 +26,8 @@ def roll_up(
 
     ``merges`` maps a column to an aggregate that can be applied to its own results, such as
     ``F.min``, ``F.sum`` or ``F.bit_or``. Rows are reduced per unit stay before they meet
-    ``patient``, so a unit stay with a large share of all diagnoses shrinks on the map side.
+    ``patient``, so a unit stay with a large share of all diagnoses shrinks on the map side. If
+    it is still large, having very many distinct ``by`` values, adaptive execution splits the join.
     Rows of unknown units are dropped, and unless ``keep_null`` so are those with a null ``to``.
     """
 

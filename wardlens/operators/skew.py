@@ -73,8 +73,10 @@ def dimension_join(
     dimension = checkpoint(dimension)
     if dimension.count() > int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))):
         return salted_join(checkpoint(rows), dimension, [key], how)
-    grouped = rows.repartition(_shuffle_tasks(rows), group) if group else rows
-    return grouped.join(F.broadcast(dimension), key, how)
+    dimension = F.broadcast(dimension)
+    if group and how == "inner":
+        rows = rows.join(dimension, key, "left_semi").repartition(_shuffle_tasks(rows), group)
+    return rows.join(dimension, key, how)
 
 
 def _shuffle_tasks(rows: DataFrame) -> int:
