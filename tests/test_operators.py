@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows
 from wardlens.operators.baskets import code_pairs
 from wardlens.operators.graphs import ancestors, connected_components
-from wardlens.operators.ordered import OrderedGroups, exact_quantiles, running_max, running_min, running_sum
+from wardlens.operators.ordered import OrderedGroups, after, before, exact_quantiles
 from wardlens.operators.similarity import similar_sets
 from wardlens.operators.skew import salted_join
 from wardlens.operators.spans import join_spans, with_span_mask
@@ -67,22 +67,21 @@ def test_salted_join_spreads_identical_rows(spark, as_if_large):
     assert largest_partition_share(salted_join(copies, spark.range(2).selectExpr("id AS key"), ["key"])) < 0.4
 
 
-@pytest.mark.parametrize("descending", [False, True])
-def test_running_aggregates_equal_a_window(spark, as_if_large, descending):
+@pytest.mark.parametrize(("side", "direction"), [(before, F.asc), (after, F.desc)])
+def test_running_aggregates_equal_a_window(spark, as_if_large, side, direction):
     rng = random.Random(3)
     values = [
         (rng.choice([None, "hot", "hot", str(rng.randrange(60))]), n, rng.choice([None, rng.randrange(999)]))
         for n in range(900)
     ]
     rows = spark.createDataFrame(values, "key string, n int, value int")
-    order = F.desc("n") if descending else F.asc("n")
-    groups = OrderedGroups.of(rows, ["key"], [order])
-
-    before = Window.partitionBy("key").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    value = F.col("value")
-    total, highest, lowest = (aggregate(value).over(before) for aggregate in (F.sum, F.max, F.min))
-    scanned = groups.preceding(a=running_sum(value), b=running_max(value), c=running_min(value))
-    assert_same_rows(scanned, rows.select("*", F.zeroifnull(total), highest, lowest).collect())
+    groups = OrderedGroups.of(rows, ["key"], ["n"])
+    aggregates = {"total": F.sum, "bits": F.bit_or, "highest": F.max, "lowest": F.min}
+    scanned = groups.scan(**{name: side(aggregate, F.col("value")) for name, aggregate in aggregates.items()})
+
+    window = Window.partitionBy("key").orderBy(direction("n")).rowsBetween(Window.unboundedPreceding, -1)
+    total, bits, highest, lowest = (aggregate("value").over(window) for aggregate in aggregates.values())
+    assert_same_rows(scanned, rows.select("*", F.zeroifnull(total), F.zeroifnull(bits), highest, lowest).collect())
     assert largest_partition_share(groups.rows) < 0.2
 
 

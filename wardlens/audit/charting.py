@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.columns import ADMITTED, CODE, FLAG_MASK, HOSPITAL, INDICATOR, INDICATOR_MASK, PERSON, STAY
 from wardlens.operators.classify import cut_codes
-from wardlens.operators.ordered import OrderedGroups, running_max, top_per_group
+from wardlens.operators.ordered import OrderedGroups, before, top_per_group
 from wardlens.operators.rollup import distinct_stay_codes
 from wardlens.operators.tally import count_indicators, each_indicator
 from wardlens.plans.stays import stay_table
@@ -48,8 +48,8 @@ def chronic_gaps(stays: DataFrame, indicator_setting: DataFrame) -> DataFrame:
     chronic = [name for name, lasts in local_settings(indicator_setting, "chronic").items() if lasts]
     timeline = stays.select(PERSON, ADMITTED, STAY, INDICATOR_MASK, FLAG_MASK).dropna(subset=[PERSON, ADMITTED])
     sighting = f"struct({ADMITTED} AS admitted, {STAY} AS stay)"
-    scanned = OrderedGroups.of(timeline, [PERSON], [ADMITTED, STAY]).preceding(
-        **{name: running_max(F.expr(f"if({INDICATORS.any_sql(name)}, {sighting}, NULL)")) for name in chronic}
+    scanned = OrderedGroups.of(timeline, [PERSON], [ADMITTED, STAY]).scan(
+        **{name: before(F.max, F.expr(f"if({INDICATORS.any_sql(name)}, {sighting}, NULL)")) for name in chronic}
     )
 
     def gap(indicator: Indicator) -> str:

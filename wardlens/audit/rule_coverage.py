@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.columns import CHARTED, CODE, DIAGNOSIS, FLAG_MASK, HOSPITAL, INDICATOR, STAY, UNIT
-from wardlens.functions.literals import constant, constant_rows
+from wardlens.columns import CHARTED, CODE, DIAGNOSIS, FLAG_MASK, HOSPITAL, STAY, UNIT
+from wardlens.functions.literals import constant_rows
 from wardlens.operators.classify import cut_codes, flagged_codes, full_codes, with_flag_mask
 from wardlens.operators.ordered import top_per_group
-from wardlens.operators.rollup import roll_up, stays_with_flags
+from wardlens.operators.rollup import merged, per_held_indicator, roll_up, stays_with_flags
 from wardlens.operators.spans import with_span_labels
 from wardlens.operators.tally import cross_tabulate
 from wardlens.plans.code_systems import billed_stays_with_flags
-from wardlens.rules import INDICATORS, STANDARD, RuleSet
+from wardlens.rules import STANDARD, RuleSet
 
 
 def rule_hits(patient: DataFrame, diagnosis: DataFrame, rules: RuleSet = STANDARD) -> DataFrame:
@@ -52,21 +52,8 @@ def indicator_evidence(patient: DataFrame, diagnosis: DataFrame) -> DataFrame:
         )
     )
     merges = {"diagnoses": F.sum, "lowest_diagnosisid": F.min, "first_charted": F.min, "last_charted": F.max}
-    candidates = (
-        roll_up(diagnoses, patient, by=[CODE, FLAG_MASK], **merges)
-        .withColumn("fed", STANDARD.resolve(suppress=False))
-        .withColumn(INDICATOR, F.explode(INDICATORS.at("fed").members()))
-        .groupBy(STAY, INDICATOR)
-        .agg(
-            F.sort_array(F.collect_set(CODE)).alias("codes"),
-            *[merge(name).alias(name) for name, merge in merges.items()],
-            F.bit_or(FLAG_MASK).alias(FLAG_MASK),
-        )
-        .withColumn(FLAG_MASK, F.bit_or(FLAG_MASK).over(Window.partitionBy(STAY)))
-    )
-    bits = constant({name: INDICATORS.bits(name) for name in INDICATORS.names}, "map<string, bigint>")
-    unsuppressed = STANDARD.resolve().bitwiseAND(bits[F.col(INDICATOR)]) != 0
-    return candidates.where(unsuppressed).select(STAY, INDICATOR, "codes", *merges)
+    per_code = roll_up(diagnoses, patient, by=[CODE, FLAG_MASK], **merges)
+    return per_held_indicator(per_code, F.sort_array(F.collect_list(CODE)).alias("codes"), *merged(merges))
 
 
 def unmatched_codes(patient: DataFrame, diagnosis: DataFrame, top: int = 20) -> DataFrame:

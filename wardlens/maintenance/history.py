@@ -62,6 +62,12 @@ def version_history(patient: DataFrame, diagnosis: DataFrame) -> DataFrame:
     )
 
 
+def as_of(versions: DataFrame, day: str) -> DataFrame:
+    """The version of each stay that held on a date 'YYYY-MM-DD'; none for a stay without indicators then."""
+    date = F.lit(day).cast("date")
+    return versions.where((F.col("valid_from") <= date) & (F.col("valid_to").isNull() | (date < F.col("valid_to"))))
+
+
 def problem_list(diagnosis: DataFrame) -> DataFrame:
     """One entry per unit stay and raw code field, however often it was charted.
 

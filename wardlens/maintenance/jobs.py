@@ -50,6 +50,11 @@ def profile_version_history(spark: SparkSession, data_dir: str, output_dir: str
     return store(versions, output_dir or new_folder(spark, "profile-history"))
 
 
+def profile_as_loaded_on(spark: SparkSession, data_dir: str, day: str = "2014-12-31") -> DataFrame:
+    """Show each stay's indicators as they stood after the loads of an earlier day."""
+    return history.as_of(history.version_history(*read_inputs(spark, data_dir)), day)
+
+
 def profile_monthly_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pause_before: str | None = "2014-01"
 ) -> DataFrame:

@@ -39,6 +39,11 @@ SELECT {STAY_ID}, row_number() OVER by_day::INT AS version, day AS valid_from, l
 FROM changed WINDOW by_day AS (PARTITION BY stay_id ORDER BY day)
 """
 
+PROFILE_AS_LOADED_ON = f"""
+FROM ({PROFILE_VERSION_HISTORY}) WHERE valid_from <= DATE '2014-12-31'
+QUALIFY version = max(version) OVER (PARTITION BY patienthealthsystemstayid)
+"""
+
 PROFILE_MONTHLY_BACKFILL = f"""{COMMON}
 SELECT coalesce(strftime(hospitaladmittime, '%Y-%m'), 'unknown') AS admit_month, count(*) AS stays,
     count(*) FILTER (burden > 0) AS flagged_stays, sum(burden)::BIGINT AS total_burden

@@ -24,7 +24,7 @@ _RISK_BINS = 10_000
 def fit_risk_model(training_stays: DataFrame) -> LinearModel:
     """A logistic model of ``died`` on the indicators, age, gender and admission source."""
     examples = weighted_examples(training_stays, ADMISSION_FACTS, F.col("died"), prior=0.5)
-    return LinearModel.fit(LogisticRegression(regParam=0.002, tol=1e-8), examples, admission_terms(examples))
+    return LinearModel.fit(LogisticRegression(regParam=0.002), examples, admission_terms(examples))
 
 
 def with_risk(stays: DataFrame, model_folder: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A window sends a whole group to one task, which fails when one person or stratum holds a large
 share of the rows. Here the sorted rows are cut into blocks of even size regardless of their
-groups. Windows run inside the blocks, and a group that continues from earlier blocks is handed
-their totals.
+groups. Windows run inside the blocks, and a group that reaches into other blocks is handed their
+totals.
 """
 
 from __future__ import annotations
@@ -19,26 +19,36 @@ from wardlens.sources.workspace import checkpoint
 _BLOCK = "_block"
 _GROUP = "_group"
 
+# How two results of an aggregate combine, either of which is null if it covered no value.
+_COMBINE = {
+    F.sum: lambda a, b: F.zeroifnull(a) + F.zeroifnull(b),
+    F.bit_or: lambda a, b: F.zeroifnull(a).bitwiseOR(F.zeroifnull(b)),
+    F.max: F.greatest,
+    F.min: F.least,
+}
+
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of ``value``, and how two of its results combine."""
+    """An aggregate of ``value`` over the rows on one side of the current row."""
 
-    value: Column
     aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
-
+    value: Column
+    direction: Callable[[str], Column]
 
-def running_sum(value: Column) -> Running:
-    return Running(value, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+    def over(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        window = Window.partitionBy(*keys).orderBy(*map(self.direction, order))
+        return self.aggregate(self.value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def running_max(value: Column) -> Running:
-    return Running(value, F.max, F.greatest)
+def before(aggregate: Callable[[Column], Column], value: Column) -> Running:
+    """``F.sum``, ``F.bit_or``, ``F.max`` or ``F.min`` of the earlier rows; 0, 0, null or null without any."""
+    return Running(aggregate, value, F.asc)
 
 
-def running_min(value: Column) -> Running:
-    return Running(value, F.min, F.least)
+def after(aggregate: Callable[[Column], Column], value: Column) -> Running:
+    """The same over the later rows."""
+    return Running(aggregate, value, F.desc)
 
 
 @dataclass(frozen=True)
@@ -46,51 +56,42 @@ class OrderedGroups:
     """Rows that have been cut into blocks along their groups and their order within a group."""
 
     rows: DataFrame
-    order: Sequence[str | Column]
+    order: Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> OrderedGroups:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Group by ``keys``, null being a value. ``order`` should be unique within a group."""
         ranged = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
         # Range bounds come from a sample. The checkpoint fixes them for every later reader.
         return cls(checkpoint(ranged).withColumn(_GROUP, F.struct(*keys)), order)
 
-    def preceding(self, **aggregates: Running) -> DataFrame:
-        """The rows, each with the aggregates of the rows before it in its group.
+    def scan(self, **columns: Running) -> DataFrame:
+        """The rows with running aggregates over their group, each made by ``before`` or ``after``."""
+        return self._scan(columns).drop(_BLOCK, _GROUP)
 
-        For the first row of a group a sum is 0, and a minimum or maximum is null.
-        """
-        return self._scan(aggregates).drop(_BLOCK, _GROUP)
+    def scanned(self, **columns: Running) -> OrderedGroups:
+        """Like ``scan``, but keeps the blocks for a further scan that uses the results."""
+        return replace(self, rows=checkpoint(self._scan(columns)))
 
-    def with_preceding(self, **aggregates: Running) -> OrderedGroups:
-        """Like ``preceding``, but keeps the blocks for a further pass that uses the results."""
-        return replace(self, rows=checkpoint(self._scan(aggregates)))
-
-    def _scan(self, aggregates: Mapping[str, Running]) -> DataFrame:
-        if not aggregates:
+    def _scan(self, columns: Mapping[str, Running]) -> DataFrame:
+        if not columns:
             return self.rows
-        in_block = _rows_before(Window.partitionBy(_BLOCK, _GROUP).orderBy(*self.order))
-        local = self.rows.withColumns({name: a.aggregate(a.value).over(in_block) for name, a in aggregates.items()})
+        local = self.rows.withColumns({name: run.over([_BLOCK, _GROUP], self.order) for name, run in columns.items()})
         # At most two groups of a block reach beyond it, so the number of blocks bounds the broadcast.
-        carried = local.join(F.broadcast(self._carries(aggregates)), [_BLOCK, _GROUP], "left")
-        combined = {name: a.combine(F.col(name), F.col(f"_carry.{name}")) for name, a in aggregates.items()}
-        return carried.withColumns(combined).drop("_carry")
+        carried = local.join(F.broadcast(self._carries(columns)), [_BLOCK, _GROUP], "left")
+        whole = {name: _COMBINE[run.aggregate](F.col(name), F.col(f"_carry.{name}")) for name, run in columns.items()}
+        return carried.withColumns(whole).drop("_carry")
 
-    def _carries(self, aggregates: Mapping[str, Running]) -> DataFrame:
-        """Per block, the totals of earlier blocks for the groups that cross a block boundary."""
+    def _carries(self, columns: Mapping[str, Running]) -> DataFrame:
+        """Per block, the totals of the other blocks for the groups that may cross a block boundary."""
         last_groups = self.rows.groupBy(_BLOCK).agg(F.max(_GROUP).alias(_GROUP)).select(_GROUP)
         totals = (
             self.rows.join(F.broadcast(last_groups), _GROUP, "left_semi")
             .groupBy(_GROUP, _BLOCK)
-            .agg(*[a.aggregate(a.value).alias(name) for name, a in aggregates.items()])
+            .agg(*[run.aggregate(run.value).alias(name) for name, run in columns.items()])
         )
-        earlier = _rows_before(Window.partitionBy(_GROUP).orderBy(_BLOCK))
-        carry = F.struct(*[a.aggregate(F.col(name)).over(earlier).alias(name) for name, a in aggregates.items()])
-        return totals.select(_BLOCK, _GROUP, carry.alias("_carry"))
-
-
-def _rows_before(window):
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+        carry = [replace(run, value=F.col(name)).over([_GROUP], [_BLOCK]).alias(name) for name, run in columns.items()]
+        return totals.select(_BLOCK, _GROUP, F.struct(*carry).alias("_carry"))
 
 
 def top_per_group(
@@ -106,25 +107,21 @@ def top_per_group(
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **quantiles: float) -> DataFrame:
-    """Per group with non-null keys, linearly interpolated quantiles of the non-null values.
+    """Per group, linearly interpolated quantiles of the non-null values.
 
     The built-in ``percentile`` gathers a group's distinct values in one task. This ranks them in
     blocks and lets only the two values around each wanted position contribute.
     """
-    keys = list(keys)
-    counts = rows.dropna(subset=[*keys, value]).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    groups = OrderedGroups.of(counts, keys, [value])
-    sizes = groups.rows.groupBy(*keys).agg(F.sum("_copies").alias("_size"), F.collect_set(_BLOCK).alias(_BLOCK))
-    sized = groups.rows.join(sizes.withColumn(_BLOCK, F.explode(_BLOCK)), [*keys, _BLOCK])
-    ranked = replace(groups, rows=sized).preceding(_first=running_sum(F.col("_copies")))
+    copies, below, above = F.col("_copies"), F.col("_below"), F.col("_above")
+    counts = rows.dropna(subset=[value]).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
+    ranked = OrderedGroups.of(counts, keys, [value]).scan(_below=before(F.sum, copies), _above=after(F.sum, copies))
 
     def value_at(rank: Column) -> Column:
-        return F.max(F.when(rank.between(F.col("_first"), F.expr("_first + _copies - 1")), F.col(value)))
+        return F.max(F.when(rank.between(below, below + copies - 1), F.col(value)))
 
     def interpolated(quantile: float) -> Column:
-        position = (F.col("_size") - 1) * float(quantile)
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * (position - F.floor(position))
+        position = (below + copies + above - 1) * float(quantile)
+        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
+        return lower + (upper - lower) * F.max(position - F.floor(position))
 
-    estimates = [interpolated(quantile).alias(name) for name, quantile in quantiles.items()]
-    return ranked.groupBy(*keys, "_size").agg(*estimates).drop("_size")
+    return ranked.groupBy(*keys).agg(*[interpolated(quantile).alias(name) for name, quantile in quantiles.items()])

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.columns import CODE, FLAG_MASK, STAY, UNIT
+from wardlens.columns import CODE, FLAG_MASK, INDICATOR, STAY, UNIT
+from wardlens.functions.literals import constant
 from wardlens.operators.classify import CodeReader, cut_codes, flagged_codes
-from wardlens.rules import STANDARD, RuleSet
+from wardlens.rules import INDICATORS, STANDARD, RuleSet
 from wardlens.sources.schemas import require
 
 
+def merged(merges: Mapping[str, Callable[[str], Column]]) -> list[Column]:
+    """Each column's aggregate under the column's own name."""
+    return [merge(name).alias(name) for name, merge in merges.items()]
+
+
 def roll_up(
     rows: DataFrame,
     patient: DataFrame,
@@ -34,7 +40,7 @@ def roll_up(
     def reduce(frame: DataFrame, key: str) -> DataFrame:
         if not merges:
             return frame.select(key, *by).distinct()
-        return frame.groupBy(key, *by).agg(*[merge(name).alias(name) for name, merge in merges.items()])
+        return frame.groupBy(key, *by).agg(*merged(merges))
 
     units = require(patient, "patient", UNIT, to)
     if not keep_null:
@@ -77,6 +83,23 @@ def stays_with_flags(
     return units.where(F.col(STAY).isNotNull()).groupBy(STAY).agg(united_flags())
 
 
+def per_held_indicator(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """For each stay and indicator that holds in it, aggregate the rows whose flags set the indicator.
+
+    ``rows`` must carry all the flags of their stays, since they also decide what is suppressed.
+    """
+    bits = constant({name: INDICATORS.bits(name) for name in INDICATORS.names}, "map<string, bigint>")
+    return (
+        rows.withColumn("_sets", STANDARD.resolve(suppress=False))
+        .withColumn(INDICATOR, F.explode(INDICATORS.at("_sets").members()))
+        .groupBy(STAY, INDICATOR)
+        .agg(*aggregates, united_flags())
+        .withColumn(FLAG_MASK, F.bit_or(FLAG_MASK).over(Window.partitionBy(STAY)))
+        .where(STANDARD.resolve().bitwiseAND(bits[F.col(INDICATOR)]) != 0)
+        .drop(FLAG_MASK)
+    )
+
+
 def final_claims(billing_claim: DataFrame, *keep: str) -> DataFrame:
     """Each stay's last bill: its ``claimid`` and ``keep`` columns, nulls included."""
     claims = require(billing_claim, "billing_claim", STAY, "claimid", *keep).where(F.col(STAY).isNotNull())

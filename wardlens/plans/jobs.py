@@ -86,6 +86,16 @@ def profile_first_day(spark: SparkSession, data_dir: str, window_hours: int = 24
     return variants.first_day(*read_inputs(spark, data_dir), window_hours)
 
 
+def late_onset_indicators(spark: SparkSession, data_dir: str, window_hours: int = 48) -> DataFrame:
+    """List the indicators that appear only later in a stay, and so may be complications."""
+    return variants.late_onset(*read_inputs(spark, data_dir), window_hours)
+
+
+def profile_at_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile stays from the conditions that were still active at discharge, for planning aftercare."""
+    return variants.active_at_discharge(*read_inputs(spark, data_dir))
+
+
 def profile_with_lookback(spark: SparkSession, data_dir: str, lookback_days: int = 365) -> DataFrame:
     """Profile each stay together with the person's recent earlier stays."""
     return variants.with_lookback(read_stay_table(spark, data_dir), lookback_days)

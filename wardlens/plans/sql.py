@@ -112,6 +112,24 @@ SELECT {STAY_ID}, cutoff, {INDICATOR_COLUMNS} FROM (
     FROM deadline LEFT JOIN cut_hit USING (stay_id) GROUP BY 1, 2)
 """
 
+LATE_ONSET_INDICATORS = f"""{COMMON},
+deadline AS (
+    SELECT patienthealthsystemstayid AS stay_id, min(unitadmittime) + INTERVAL 48 HOUR AS cutoff
+    FROM patient GROUP BY 1)
+SELECT {STAY_ID}, indicatorname, cutoff, min(chartedtime) AS first_charted
+FROM cut_hit JOIN feed USING (flag) JOIN stay USING (stay_id) JOIN deadline USING (stay_id)
+WHERE list_contains(indicators, indicatorname)
+GROUP BY 1, 2, 3 HAVING bool_and(coalesce(chartedtime > cutoff, false))
+"""
+
+PROFILE_AT_DISCHARGE = f"""{COMMON},
+last_charting AS (
+    FROM cut_hit
+    QUALIFY rank() OVER (PARTITION BY stay_id, code ORDER BY chartedtime DESC NULLS LAST, diagnosisid DESC) = 1)
+SELECT {STAY_ID}, {INDICATOR_COLUMNS} FROM stay_key
+LEFT JOIN (SELECT stay_id, list(flag) AS flags FROM last_charting WHERE activeupondischarge GROUP BY 1) USING (stay_id)
+"""
+
 PROFILE_WITH_LOOKBACK = f"""{COMMON}
 SELECT {STAY_ID}, prior_stays, {INDICATOR_COLUMNS} FROM (
     SELECT s.stay_id, count(p.stay_id) AS prior_stays, any_value(s.flags) || flatten(list(p.flags)) AS flags

@@ -12,7 +12,9 @@ from wardlens.columns import (
     ADMITTED,
     CHARTED,
     CODE,
+    DIAGNOSIS,
     FLAG_MASK,
+    INDICATOR,
     INDICATOR_MASK,
     PERSON,
     PRIORITY,
@@ -23,14 +25,34 @@ from wardlens.columns import (
 from wardlens.functions.codes import is_primary
 from wardlens.functions.times import hours
 from wardlens.operators.classify import flagged_codes, select_indicators, with_indicator_mask
-from wardlens.operators.ordered import OrderedGroups, running_max, running_sum
-from wardlens.operators.rollup import final_claims, roll_up, stay_ids, stays_with_flags, united_flags, units_with_flags
+from wardlens.operators.ordered import OrderedGroups, after, before
+from wardlens.operators.rollup import (
+    final_claims,
+    merged,
+    per_held_indicator,
+    roll_up,
+    stay_ids,
+    stays_with_flags,
+    united_flags,
+    units_with_flags,
+)
 from wardlens.operators.spans import with_span_mask
-from wardlens.rules import FLAGS, INDICATORS
+from wardlens.rules import INDICATORS
 from wardlens.rules.settings import local_settings
 from wardlens.sources.schemas import require
 
 
+def _profile_from(counted: DataFrame, patient: DataFrame) -> DataFrame:
+    """Every stay's indicators from the flag masks of its ``counted`` rows."""
+    return select_indicators(stay_ids(patient).join(counted.groupBy(STAY).agg(united_flags()), STAY, "left"), STAY)
+
+
+def _cutoffs(patient: DataFrame, window_hours: int) -> DataFrame:
+    """Every stay with the ``cutoff`` that many hours after its first unit admission, if it has one."""
+    units = require(patient, "patient", STAY, UNIT_ADMITTED).where(F.col(STAY).isNotNull())
+    return units.groupBy(STAY).agg((F.min(UNIT_ADMITTED) + hours(window_hours)).alias("cutoff"))
+
+
 def per_unit_stay(patient: DataFrame, diagnosis: DataFrame) -> DataFrame:
     """Profile each unit stay from its own diagnoses alone."""
     return select_indicators(units_with_flags(patient, diagnosis, STAY), UNIT, STAY)
@@ -50,13 +72,8 @@ def per_person(patient: DataFrame, diagnosis: DataFrame) -> DataFrame:
 def without_primary(patient: DataFrame, diagnosis: DataFrame) -> DataFrame:
     """Profile each stay without the codes that were charted as primary anywhere in that stay."""
     codes = flagged_codes(diagnosis, PRIORITY).withColumn("is_primary", is_primary(F.col(PRIORITY)))
-    secondary = (
-        roll_up(codes, patient, by=[CODE, FLAG_MASK], is_primary=F.bool_or)
-        .where(~F.col("is_primary"))
-        .groupBy(STAY)
-        .agg(united_flags())
-    )
-    return select_indicators(stay_ids(patient).join(secondary, STAY, "left"), STAY)
+    per_code = roll_up(codes, patient, by=[CODE, FLAG_MASK], is_primary=F.bool_or)
+    return _profile_from(per_code.where(~F.col("is_primary")), patient)
 
 
 def drg_screened(
@@ -85,15 +102,10 @@ def drg_screened(
 
 def first_day(patient: DataFrame, diagnosis: DataFrame, window_hours: int = 24) -> DataFrame:
     """Profile each stay from what was charted up to ``window_hours`` after its first unit admission."""
-    cutoffs = (
-        require(patient, "patient", STAY, UNIT_ADMITTED)
-        .where(F.col(STAY).isNotNull())
-        .groupBy(STAY)
-        .agg((F.min(UNIT_ADMITTED) + hours(window_hours)).alias("cutoff"))
-    )
     first_charted = roll_up(flagged_codes(diagnosis, CHARTED), patient, by=[FLAG_MASK], chartedtime=F.min)
     known = (
-        cutoffs.join(first_charted, STAY, "left")
+        _cutoffs(patient, window_hours)
+        .join(first_charted, STAY, "left")
         .withColumn(FLAG_MASK, F.when(F.col(CHARTED) <= F.col("cutoff"), F.col(FLAG_MASK)))
         .groupBy(STAY, "cutoff")
         .agg(united_flags())
@@ -101,30 +113,60 @@ def first_day(patient: DataFrame, diagnosis: DataFrame, window_hours: int = 24)
     return select_indicators(known, STAY, "cutoff")
 
 
+def late_onset(patient: DataFrame, diagnosis: DataFrame, window_hours: int = 48) -> DataFrame:
+    """The indicators of each stay that were first charted over ``window_hours`` after its first unit admission.
+
+    These may be complications of the stay rather than comorbidities. An indicator with any undated
+    diagnosis is left out, since that one could have been early.
+    """
+    dated = flagged_codes(diagnosis, CHARTED).withColumn("undated", F.col(CHARTED).isNull())
+    merges = {CHARTED: F.min, "undated": F.bool_or}
+    return (
+        per_held_indicator(roll_up(dated, patient, by=[FLAG_MASK], **merges), *merged(merges))
+        .join(_cutoffs(patient, window_hours), STAY)
+        .where(~F.col("undated") & (F.col(CHARTED) > F.col("cutoff")))
+        .select(STAY, INDICATOR, "cutoff", F.col(CHARTED).alias("first_charted"))
+    )
+
+
+def active_at_discharge(patient: DataFrame, diagnosis: DataFrame) -> DataFrame:
+    """Profile each stay from the codes whose last charting in that stay marks them as still active.
+
+    Undated chartings count as earliest, and ties go to the highest diagnosis id.
+    """
+    charting = (CHARTED, DIAGNOSIS, "activeupondischarge")
+    codes = flagged_codes(diagnosis, *charting).withColumn("latest", F.struct(*charting))
+    per_code = roll_up(codes, patient, by=[CODE, FLAG_MASK], latest=F.max)
+    return _profile_from(per_code.where("latest.activeupondischarge"), patient)
+
+
 def with_lookback(stays: DataFrame, lookback_days: int = 365) -> DataFrame:
     """Profile each row of the stay table together with the person's stays of the days before.
 
-    A prior stay was admitted strictly earlier, by at most ``lookback_days``. Stays are not paired:
-    on each person's timeline a stay first looks back, then enters the window and later leaves it.
-    A running sum counts the stays inside, and a running maximum per flag says until when it holds.
+    A prior stay was admitted strictly earlier, by at most ``lookback_days``. Stays are not paired.
+    Each is put on the person's timeline where it begins and where it expires as a prior stay, and
+    the timeline is cut into periods of ``lookback_days``. A stay's prior stays are then those that
+    begin before it, or expire after it, within its period.
     """
-    looks, enters, leaves = 0, 1, 2
+    if lookback_days < 1:
+        raise ValueError("lookback_days must be at least 1")
+    # At one moment, a stay looks back before any stay begins or expires.
+    looks, begins, expires = 0, 1, 2
     step = F.col("step")
-    expiry = F.col(ADMITTED) + hours(24 * lookback_days)
     on_timeline = F.col(PERSON).isNotNull() & F.col(ADMITTED).isNotNull()
-    events = (
-        stays.select(STAY, PERSON, ADMITTED, FLAG_MASK, expiry.alias("expiry"))
-        .withColumn("step", F.explode(F.sequence(F.lit(looks), F.when(on_timeline, leaves).otherwise(looks))))
-        .withColumn("time", F.when(step == leaves, F.col("expiry")).otherwise(F.col(ADMITTED)))
-        .drop(ADMITTED)
+    time = F.when(step == expires, F.col(ADMITTED) + hours(24 * lookback_days)).otherwise(F.col(ADMITTED))
+    period = F.floor(F.unix_date(F.to_date(time)) / lookback_days)
+    steps = F.explode(F.sequence(F.lit(looks), F.when(on_timeline, expires).otherwise(looks)))
+    events = stays.withColumn("step", steps).select(
+        PERSON, period.alias("period"), time.alias("time"), "step", STAY, FLAG_MASK
+    )
+    scanned = OrderedGroups.of(events, [PERSON, "period"], ["time", "step", STAY]).scan(
+        begun=before(F.sum, F.when(step == begins, 1)),
+        begun_flags=before(F.bit_or, F.when(step == begins, F.col(FLAG_MASK))),
+        expiring=after(F.sum, F.when(step == expires, 1)),
+        expiring_flags=after(F.bit_or, F.when(step == expires, F.col(FLAG_MASK))),
     )
-    held_until = {
-        f"{flag}_until": running_max(F.expr(f"if(step = {enters} AND {FLAGS.any_sql(flag)}, expiry, NULL)"))
-        for flag in FLAGS.names
-    }
-    scanned = OrderedGroups.of(events, [PERSON], ["time", "step", STAY]).preceding(
-        prior_stays=running_sum(F.when(step == enters, 1).when(step == leaves, -1)), **held_until
+    united = scanned.where(step == looks).selectExpr(
+        STAY, "begun + expiring AS prior_stays", f"{FLAG_MASK} | begun_flags | expiring_flags AS {FLAG_MASK}"
     )
-    inherited = " | ".join(f"if({flag}_until >= `time`, {FLAGS.bits(flag)}L, 0L)" for flag in FLAGS.names)
-    united = scanned.where(step == looks).withColumn(FLAG_MASK, F.expr(f"{FLAG_MASK} | {inherited}"))
     return select_indicators(united, STAY, "prior_stays")

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,18 +37,31 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def _persisted(rows: DataFrame) -> Iterator[None]:
+    """Persist with small partitions merged. By default a cache keeps them all, and each becomes a file."""
+    settings = rows.sparkSession.conf
+    usual = settings.get(_ADAPT_CACHED_PLANS)
+    settings.set(_ADAPT_CACHED_PLANS, "true")
+    try:
+        rows.persist()
+    finally:
+        settings.set(_ADAPT_CACHED_PLANS, usual)
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute all rows now and keep them within a block, with their lineage and without leaving files.
 
     Spark then knows their true size, and broadcasts them only if that is small.
     """
-    rows.persist()
-    try:
+    with _persisted(rows):
         rows.count()
         yield rows
-    finally:
-        rows.unpersist()
 
 
 def measured_checkpoint(rows: DataFrame) -> DataFrame:
@@ -56,8 +70,5 @@ def measured_checkpoint(rows: DataFrame) -> DataFrame:
     A plain checkpoint inherits the planner's estimate, which a join multiplies. In such a loop the
     estimate's digits would double with every pass, until working it out took longer than the job.
     """
-    rows.persist()
-    try:
+    with _persisted(rows):
         return checkpoint(rows)
-    finally:
-        rows.unpersist()

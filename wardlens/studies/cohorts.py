@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardlens.columns import ADMITTED, HOSPITAL, PERSON, STAY
 from wardlens.functions.attributes import age_band
 from wardlens.functions.literals import constant_rows
-from wardlens.operators.ordered import OrderedGroups, running_sum
+from wardlens.operators.ordered import OrderedGroups, before
 from wardlens.operators.skew import salted_join
 from wardlens.rules import INDICATORS
 from wardlens.sources.schemas import require
@@ -96,7 +96,7 @@ def matched_controls(stays: DataFrame, exposure: str = "renal_failure", seed: in
         F.xxhash64(F.lit(seed), STAY).alias("lot"),
     )
     queues = OrderedGroups.of(subjects, [*stratum, "exposed"], ["lot", STAY])
-    numbered = checkpoint(queues.preceding(number=running_sum(F.lit(1))))
+    numbered = checkpoint(queues.scan(number=before(F.sum, F.lit(1))))
 
     cases = numbered.where("exposed").selectExpr(*stratum, "number", f"{STAY} AS case_stay")
     controls = numbered.where("NOT exposed").selectExpr(*stratum, "number", f"{STAY} AS control_stay")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.columns import ADMITTED, DISCHARGED, FLAG_MASK, PERSON, STAY
 from wardlens.functions.times import days_between, hours
 from wardlens.operators.classify import with_indicator_mask
-from wardlens.operators.ordered import OrderedGroups, running_max, running_min, running_sum
+from wardlens.operators.ordered import OrderedGroups, after, before
 from wardlens.operators.rollup import united_flags
 from wardlens.rules import INDICATORS
 
@@ -29,8 +29,8 @@ def care_episodes(stays: DataFrame, transfer_hours: int = TRANSFER_HOURS) -> Dat
     opens = F.when(continues, 0).otherwise(1)
     episodes = (
         OrderedGroups.of(timeline, [PERSON], [ADMITTED, STAY])
-        .with_preceding(in_care_until=running_max(F.col("ended")))
-        .preceding(opened_before=running_sum(opens))
+        .scanned(in_care_until=before(F.max, F.col("ended")))
+        .scan(opened_before=before(F.sum, opens))
         .groupBy(PERSON, (F.col("opened_before") + opens).alias("episode"))
         .agg(
             F.min_by(STAY, F.struct(ADMITTED, STAY)).alias("episode_id"),
@@ -49,8 +49,8 @@ def readmissions(stays: DataFrame, within_days: int = 30, transfer_hours: int =
     """Mark each live discharge with the person's next admission within ``within_days``, if any.
 
     Admissions up to ``transfer_hours`` after the discharge are transfers and are passed over. This
-    is an as-of join: discharges and admissions lie on one timeline that is read backwards, so the
-    running minimum at a discharge is the first admission after it.
+    is an as-of join: discharges and admissions lie on one timeline, and the minimum of the
+    admissions after a discharge is the first of them.
     """
     is_discharge = F.col("is_discharge")
     discharged_alive = (F.col("died") == 0) & F.col("stay_days").isNotNull()
@@ -61,8 +61,8 @@ def readmissions(stays: DataFrame, within_days: int = 30, transfer_hours: int =
         .withColumn("time", F.when(is_discharge, F.col(DISCHARGED) + hours(transfer_hours)).otherwise(F.col(ADMITTED)))
         .select(PERSON, "time", "is_discharge", STAY, "burden", DISCHARGED)
     )
-    backwards = OrderedGroups.of(events, [PERSON], [F.desc("time"), F.desc("is_discharge"), STAY])
-    scanned = backwards.preceding(next=running_min(F.when(~is_discharge, F.struct("time", STAY, "burden"))))
+    timeline = OrderedGroups.of(events, [PERSON], ["time", "is_discharge", STAY])
+    scanned = timeline.scan(next=after(F.min, F.when(~is_discharge, F.struct("time", STAY, "burden"))))
 
     in_time = F.col("next.time") <= F.col(DISCHARGED) + hours(24 * within_days)
     return (
