@@ -168,6 +168,17 @@ def test_clusters_are_tight_and_described(spark, data_dir, tmp_path):
         assert own.sum() <= 0.85 * ((x - x.mean(0)) ** 2).sum()
 
 
+@pytest.mark.parametrize("codes", [["042"], ["042", "042", "311"]])
+def test_few_patterns_are_each_their_own_cluster(spark, tmp_path, codes):
+    data_dir = write_tables(
+        tmp_path,
+        patient=[unit(number, number) for number in range(len(codes))],
+        diagnosis=[charted(number, number, code) for number, code in enumerate(codes)],
+    )
+    expected = [(number, 1, int(code == "311"), 0.0) for number, code in enumerate(codes)]
+    assert_same_rows(jobs.comorbidity_clusters(spark, data_dir), expected)
+
+
 def assert_sound_suggestions(stays, rows) -> dict[int, list[str]]:
     by_stay = defaultdict(list)
     for row in sorted(rows):

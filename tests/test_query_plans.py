@@ -40,6 +40,14 @@ def test_the_profile_reads_two_diagnosis_columns_and_shuffles_only_aggregates_of
     assert not re.search("Python|NestedLoop|Cartesian|SinglePartition", plan)
 
 
+def test_inputs_bucketed_by_unit_stay_save_half_the_shuffles(spark, sample_dir, capsys):
+    names = ("bucketed_patient", "bucketed_diagnosis")
+    for name, rows in zip(names, read_inputs(spark, sample_dir)):
+        rows.write.bucketBy(8, "patientunitstayid").saveAsTable(name)
+    plan = explained(comorbidity_profile(*map(spark.table, names)), capsys)
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 2
+
+
 def test_a_report_reads_only_the_stay_attributes_it_uses(spark, sample_dir, capsys):
     plan = explained(survival_curves(stay_table(*read_inputs(spark, sample_dir))), capsys)
     assert not re.search("uniquepid|gender|hospitalid", plan)

@@ -1,5 +1,6 @@
 """Stored tables and named snapshots under failures and restarts."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -70,6 +71,17 @@ def test_a_snapshot_is_created_and_replaced_but_never_appended_to(spark, tmp_pat
     assert_same_rows(spark.newSession().table("replaced"), [("other",)])
 
 
+def test_a_snapshot_in_a_relative_folder(spark, tmp_path):
+    folder = os.path.relpath(tmp_path / "with blank and 100%")
+    for size in (1, 2):
+        assert publish_snapshot(spark.range(size), "relative", folder).count() == size
+
+
+def test_a_folder_name_that_reads_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        store(spark.range(1), tmp_path / "run[1]")
+
+
 def test_a_failed_build_raises_and_keeps_the_old_snapshot(spark, tmp_path):
     publish_snapshot(spark.range(1), "kept", str(tmp_path))
     with pytest.raises(Exception, match="the build broke"):

@@ -46,20 +46,23 @@ def chronic_gaps(stays: DataFrame, indicator_setting: DataFrame) -> DataFrame:
     two admissions. A mild form that has given way to its severe form is no gap.
     """
     chronic = [name for name, lasts in local_settings(indicator_setting, "chronic").items() if lasts]
-    timeline = stays.select(PERSON, ADMITTED, STAY, INDICATOR_MASK, FLAG_MASK).dropna(subset=[PERSON, ADMITTED])
+    lasting = INDICATORS.at(f"{INDICATOR_MASK} & {INDICATORS.bits(*chronic)}L")
     sighting = f"struct({ADMITTED} AS admitted, {STAY} AS stay)"
-    scanned = OrderedGroups.of(timeline, [PERSON], [ADMITTED, STAY]).scan(
-        **{name: before(F.max, F.expr(f"if({INDICATORS.any_sql(name)}, {sighting}, NULL)")) for name in chronic}
-    )
+    last_seen = {
+        name: before(F.max, F.expr(f"if({lasting.any_sql(name)}, {sighting}, NULL)")) for name in INDICATORS.names
+    }
 
     def gap(indicator: Indicator) -> str:
-        last_seen = indicator.name if indicator.name in chronic else "NULL"
         charted = FLAGS.any_sql(*indicator.any_of, *indicator.unless)
-        return f"struct('{indicator.name}' AS {INDICATOR}, if({charted}, {sighting}, {last_seen}) AS seen)"
+        return f"'{indicator.name}', if({charted}, NULL, {indicator.name})"
 
+    gaps = f"stack({len(STANDARD.indicators)}, {', '.join(map(gap, STANDARD.indicators))}) AS ({INDICATOR}, seen)"
+    timeline = stays.select(PERSON, ADMITTED, STAY, INDICATOR_MASK, FLAG_MASK).dropna(subset=[PERSON, ADMITTED])
     return (
-        scanned.selectExpr(STAY, ADMITTED, f"inline(array({', '.join(map(gap, STANDARD.indicators))}))")
-        .where(F.col("seen.stay") != F.col(STAY))
+        OrderedGroups.of(timeline, [PERSON], [ADMITTED, STAY])
+        .scan(**last_seen)
+        .selectExpr(STAY, ADMITTED, gaps)
+        .where(F.col("seen").isNotNull())
         .select(
             STAY,
             INDICATOR,

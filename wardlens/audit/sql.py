@@ -46,7 +46,7 @@ verdict AS (
     LEFT JOIN held USING (indicatorname, stay_id) GROUP BY 1, 2)
 SELECT indicatorname, count(*) FILTER (was AND now) AS kept, count(*) FILTER (was AND NOT now) AS lost,
     count(*) FILTER (now AND NOT was) AS gained, count(*) FILTER (NOT was AND NOT now) AS never_set
-FROM verdict GROUP BY 1
+FROM (SELECT unnest((FROM compared)) AS indicatorname) LEFT JOIN verdict USING (indicatorname) GROUP BY 1
 """
 
 RULE_HIT_COUNTS = f"""{COMMON}

@@ -68,7 +68,7 @@ class StoredDiagnoses:
 
     def merge(self, changes: DataFrame) -> None:
         """Write the changes that are newer than what is stored, and nothing else."""
-        applied = self._table.read().selectExpr(DIAGNOSIS, "last_changeid AS applied").dropna()
+        applied = self._table.read().selectExpr(DIAGNOSIS, "last_changeid AS applied").where("applied IS NOT NULL")
         newer = (
             _winning_changes(changes)
             .join(applied, DIAGNOSIS, "left")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.columns import INDICATOR, INDICATOR_MASK, STAY
+from wardlens.functions.literals import constant
 from wardlens.models.examples import in_fixed_order
 from wardlens.models.linear import INDICATOR_TERMS, with_features
 from wardlens.operators.skew import salted_join
@@ -18,8 +19,10 @@ _STARTS = 3
 
 
 def _with_cluster_id(patterns: DataFrame, clusters: int, seed: int) -> DataFrame:
-    if patterns.isEmpty():
-        return patterns.withColumn("cluster_id", F.lit(0))
+    first = sorted(row[INDICATOR_MASK] for row in patterns.take(clusters + 1))
+    if len(first) <= clusters:
+        own_cluster = F.array_position(constant(first, "array<bigint>"), F.col(INDICATOR_MASK)) - 1
+        return patterns.withColumn("cluster_id", own_cluster.cast("int"))
     points = checkpoint(with_features(patterns, INDICATOR_TERMS))
     learner = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_id", maxIter=100, tol=0.0)
     # Spark draws the first centres without regard to weight, so one start can be stuck on rare patterns.

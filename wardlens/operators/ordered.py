@@ -74,8 +74,6 @@ class OrderedGroups:
         return replace(self, rows=checkpoint(self._scan(columns)))
 
     def _scan(self, columns: Mapping[str, Running]) -> DataFrame:
-        if not columns:
-            return self.rows
         local = self.rows.withColumns({name: run.over([_BLOCK, _GROUP], self.order) for name, run in columns.items()})
         # At most two groups of a block reach beyond it, so the number of blocks bounds the broadcast.
         carried = local.join(F.broadcast(self._carries(columns)), [_BLOCK, _GROUP], "left")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.literals import constant
 from wardlens.sources.workspace import checkpoint
 
 HOT_KEY_ROWS_SETTING = "spark.wardlens.hotKeyRows"
@@ -15,26 +16,28 @@ BROADCAST_ROWS_SETTING = "spark.wardlens.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 MAX_HOT_KEYS = 256
 _SIGHTINGS = 50
+_SALTS_AT_THRESHOLD = 16
 _SALTS_PER_TASK = 4
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that have about ``spark.wardlens.hotKeyRows`` rows or more.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """By hash, the keys with about ``spark.wardlens.hotKeyRows`` rows or more, and into how many parts to split each.
 
     They are estimated from a sample, which decides how a join is spread but never what it returns.
     Only the ``MAX_HOT_KEYS`` hottest are listed; any other key has under 0.4% of the rows.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    sightings = min(_SIGHTINGS, threshold)
+    sightings, most_salts = min(_SIGHTINGS, threshold), _SALTS_PER_TASK * _shuffle_tasks(rows)
     sample = rows.select(*keys).sample(sightings / threshold, seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys).alias("key")).count().where(F.col("count") >= sightings)
-    return [row["key"] for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    counts = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= sightings)
+    hottest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return {key: min(_SALTS_AT_THRESHOLD * count // sightings, most_salts) for key, count in hottest}
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: Sequence[int] | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: Mapping[int, int] | None = None
 ) -> DataFrame:
-    """Exactly ``rows.join(lookup, keys, how)``, with the hot keys of ``rows`` spread over all tasks.
+    """Exactly ``rows.join(lookup, keys, how)``, with the hot keys of ``rows`` spread over many tasks.
 
     Only the lookup rows of hot keys are copied, and without a hot key this is the plain join.
     Adaptive execution cannot be left to do this, because it does not split a join that reads an
@@ -52,10 +55,10 @@ def salted_join(
 
     key_types = dict(rows.dtypes)
     key_hash = F.xxhash64(*[F.col(key).try_cast(key_types[key]) for key in keys])
-    is_hot = key_hash.isin(list(hot))
-    salts = _SALTS_PER_TASK * _shuffle_tasks(rows)
+    salts_by_hash = F.map_from_arrays(constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<int>"))
+    is_hot, salts = key_hash.isin(list(hot)), salts_by_hash[key_hash]
     # The partition id separates even identical rows, and is the same when a lost task is rerun.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
     salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

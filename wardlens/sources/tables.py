@@ -15,23 +15,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _FINISHED_PART = re.compile(r"(?P<path>.*/part-(?P<number>[0-9]+)-[0-9a-f]{32})/_SUCCESS")
+_GLOB_SIGNS = re.compile(r"[\\*?\[\]{}]")
 _VERSION = "table_version"
 
 
+def _locate(spark: SparkSession, location: str):
+    """A location's Hadoop file system and its absolute path there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(path)
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern, on any file system that Spark can read."""
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
-    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return sorted(status.getPath().toString() for status in found or ())
+    files, glob = _locate(spark, f"{folder}/{pattern}")
+    return sorted(status.getPath().toString() for status in files.globStatus(glob) or ())
 
 
 class PartTable:
     """A table that grows by numbered parts. Writing a number again changes nothing."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        if _GLOB_SIGNS.search(str(folder)):
+            raise ValueError(f"Spark would read the folder name {folder} as a pattern")
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        # Absolute, because a catalog would take a relative path to lie inside its warehouse.
+        self.folder = _locate(spark, str(folder))[1].toString()
         self.parts: dict[int, str] = {}
         self._schema = None
         for marker in matching_paths(spark, self.folder, "part-*/_SUCCESS"):
