@@ -85,6 +85,19 @@ def test_running_aggregates_equal_a_window(spark, as_if_large, side, direction):
     assert largest_partition_share(groups.rows) < 0.2
 
 
+def test_tasks_rerun_after_a_loss_fit_with_those_that_had_finished(spark, as_if_large):
+    rows = spark.range(3000).repartition(5).selectExpr("if(id % 2 = 0, 0, id % 50) AS key", "id")
+    joined = salted_join(rows, spark.range(50).selectExpr("id AS key"), ["key"])
+    ranked = OrderedGroups.of(rows, ["key"], ["id"]).scan(rank=before(F.sum, F.lit(1)))
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    for frame in (joined, ranked):
+        partitions = range(frame.rdd.getNumPartitions())
+        finished = spark.sparkContext.runJob(frame.rdd, list, partitions[::2])
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        rerun = spark.sparkContext.runJob(frame.rdd, list, partitions[1::2])
+        assert_same_rows(frame, finished + rerun)
+
+
 def test_exact_quantiles(spark, as_if_large):
     rng = random.Random(4)
     groups = {1: [5.0], 2: [1.0, 2.0], 3: [rng.choice([1.5, rng.random() * 3]) for _ in range(701)]}

@@ -8,7 +8,8 @@ from wardlens import PATIENT_SAFETY, STANDARD, Indicator, Rule, RuleSet, cut_cod
 from wardlens.operators.classify import with_flag_mask
 from wardlens.rules import FLAGS, INDICATORS
 
-# A raw field, its cut code, the flag of the cut code and the flag of its full codes.
+# A raw field, its cut code, the flag of the cut code and the flag of its full codes. The fields are
+# made up for the test, and some are corrupt on purpose.
 KNOWN_FIELDS = [
     ("428.0, I50.9", "428.0", "chf", "chf"),
     ("428.21", "428.2", "chf", "chf"),

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.columns import ADMITTED, CODE, FLAG_MASK, HOSPITAL, INDICATOR, INDICATOR_MASK, PERSON, STAY
+from wardlens.columns import ADMITTED, CODE, HOSPITAL, INDICATOR, INDICATOR_MASK, PERSON, STAY
+from wardlens.functions.literals import constant
 from wardlens.operators.classify import cut_codes
 from wardlens.operators.ordered import OrderedGroups, before, top_per_group
 from wardlens.operators.rollup import distinct_stay_codes
 from wardlens.operators.tally import count_indicators, each_indicator
 from wardlens.plans.stays import stay_table
-from wardlens.rules import FLAGS, INDICATORS, STANDARD, Indicator
+from wardlens.rules import FLAGS, INDICATORS, STANDARD
 from wardlens.rules.settings import local_settings
 from wardlens.sources.workspace import checkpoint
 
@@ -47,27 +48,21 @@ def chronic_gaps(stays: DataFrame, indicator_setting: DataFrame) -> DataFrame:
     """
     chronic = [name for name, lasts in local_settings(indicator_setting, "chronic").items() if lasts]
     lasting = INDICATORS.at(f"{INDICATOR_MASK} & {INDICATORS.bits(*chronic)}L")
-    sighting = f"struct({ADMITTED} AS admitted, {STAY} AS stay)"
-    last_seen = {
-        name: before(F.max, F.expr(f"if({lasting.any_sql(name)}, {sighting}, NULL)")) for name in INDICATORS.names
-    }
-
-    def gap(indicator: Indicator) -> str:
-        charted = FLAGS.any_sql(*indicator.any_of, *indicator.unless)
-        return f"'{indicator.name}', if({charted}, NULL, {indicator.name})"
-
-    gaps = f"stack({len(STANDARD.indicators)}, {', '.join(map(gap, STANDARD.indicators))}) AS ({INDICATOR}, seen)"
-    timeline = stays.select(PERSON, ADMITTED, STAY, INDICATOR_MASK, FLAG_MASK).dropna(subset=[PERSON, ADMITTED])
+    last_seen = {name: before(F.max, F.expr(f"if({lasting.any_sql(name)}, sighting, NULL)")) for name in lasting.names}
+    charted = FLAGS.translate_sql(INDICATORS, {i.name: i.any_of + i.unless for i in STANDARD.indicators})
+    timeline = stays.dropna(subset=[PERSON, ADMITTED]).selectExpr(
+        PERSON, ADMITTED, STAY, INDICATOR_MASK, f"{charted} AS charted", f"struct({ADMITTED}, {STAY}) AS sighting"
+    )
     return (
         OrderedGroups.of(timeline, [PERSON], [ADMITTED, STAY])
         .scan(**last_seen)
-        .selectExpr(STAY, ADMITTED, gaps)
-        .where(F.col("seen").isNotNull())
+        .select(STAY, ADMITTED, "charted", F.posexplode(F.array(*last_seen)).alias("position", "seen"))
+        .where("seen IS NOT NULL AND getbit(charted, position) = 0")
         .select(
             STAY,
-            INDICATOR,
-            F.col("seen.stay").alias("last_seen_stay"),
-            F.datediff(ADMITTED, "seen.admitted").alias("days_since"),
+            constant(INDICATORS.names, "array<string>")[F.col("position")].alias(INDICATOR),
+            F.col("seen")[STAY].alias("last_seen_stay"),
+            F.datediff(ADMITTED, F.col("seen")[ADMITTED]).alias("days_since"),
         )
     )
 

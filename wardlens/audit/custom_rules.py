@@ -79,37 +79,33 @@ def report_rule_problems(code_rule: DataFrame, indicator_rule: DataFrame, folder
 def _held_indicators(
     patient: DataFrame, diagnosis: DataFrame, code_rule: DataFrame, indicator_rule: DataFrame
 ) -> DataFrame:
-    """One row for each stay, rule set and indicator that holds."""
+    """The sorted ``indicators`` of each stay under each rule set that has a rule for one of its codes."""
     stay_codes = checkpoint(distinct_stay_codes(patient, diagnosis, cut_codes))
+
+    def names(effect: str) -> Column:
+        return F.collect_set(F.when(F.col("effect") == effect, F.col(INDICATOR)))
+
     effects = (
         _matches(stay_codes, code_rule)
-        .join(_entries(indicator_rule).where(F.col("effect").isin("set", "suppress")), ["ruleset", "flag"])
-        .groupBy(CODE, "ruleset", INDICATOR)
-        .agg(F.bool_or(F.col("effect") == "suppress").alias("suppressed"))
-    )
-    return (
-        dimension_join(stay_codes, effects, CODE, group=STAY)
-        .groupBy(STAY, "ruleset", INDICATOR)
-        .agg(F.bool_or("suppressed").alias("suppressed"))
-        .where(~F.col("suppressed"))
+        .join(_entries(indicator_rule), ["ruleset", "flag"])
+        .groupBy(CODE, "ruleset")
+        .agg(names("set").alias("sets"), names("suppress").alias("suppresses"))
     )
+    held = F.array_except(F.flatten(F.collect_list("sets")), F.flatten(F.collect_list("suppresses")))
+    affected = dimension_join(stay_codes, effects, CODE, group=STAY)
+    return affected.groupBy(STAY, "ruleset").agg(F.sort_array(held).alias("indicators"))
 
 
 def profile_with_rules(
     patient: DataFrame, diagnosis: DataFrame, code_rule: DataFrame, indicator_rule: DataFrame
 ) -> DataFrame:
     """Every stay under every rule set: the names of the indicators that hold, and their number."""
-    held = (
-        _held_indicators(patient, diagnosis, code_rule, indicator_rule)
-        .groupBy("ruleset", STAY)
-        .agg(F.sort_array(F.collect_list(INDICATOR)).alias("indicators"))
-    )
     return (
         stay_ids(patient)
         .withColumn("rule_sets", _entries(indicator_rule).agg(F.collect_set("ruleset")).scalar())
         .select(F.explode("rule_sets").alias("ruleset"), STAY)
-        .join(held, ["ruleset", STAY], "left")
-        .withColumn("indicators", F.coalesce("indicators", F.array()))
+        .join(_held_indicators(patient, diagnosis, code_rule, indicator_rule), [STAY, "ruleset"], "left")
+        .select("ruleset", STAY, F.coalesce("indicators", F.array()).alias("indicators"))
         .withColumn("burden", F.size("indicators"))
     )
 
@@ -138,6 +134,7 @@ def compare_rule_sets(
     entries = _entries(indicator_rule).where(F.col("ruleset").isin(old, new))
     moves = (
         _held_indicators(patient, diagnosis, code_rule, entries)
+        .withColumn(INDICATOR, F.explode("indicators"))
         .groupBy(STAY, INDICATOR)
         .agg(F.bool_or(F.col("ruleset") == old).alias("was"), F.bool_or(F.col("ruleset") == new).alias("now"))
         .groupBy(INDICATOR)

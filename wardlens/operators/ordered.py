@@ -18,6 +18,8 @@ from wardlens.sources.workspace import checkpoint
 
 _BLOCK = "_block"
 _GROUP = "_group"
+_HASH = "_group_hash"
+_SECTION = [_HASH, _GROUP, _BLOCK]
 
 # How two results of an aggregate combine, either of which is null if it covered no value.
 _COMBINE = {
@@ -61,35 +63,37 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Group by ``keys``, null being a value. ``order`` should be unique within a group."""
-        ranged = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
+        # A hash of the keys leads every sort, so that most comparisons end at one number.
+        hashed = rows.withColumn(_HASH, F.xxhash64(*keys))
+        ranged = hashed.repartitionByRange(_HASH, *keys, *order).withColumn(_BLOCK, F.spark_partition_id())
         # Range bounds come from a sample. The checkpoint fixes them for every later reader.
         return cls(checkpoint(ranged).withColumn(_GROUP, F.struct(*keys)), order)
 
     def scan(self, **columns: Running) -> DataFrame:
         """The rows with running aggregates over their group, each made by ``before`` or ``after``."""
-        return self._scan(columns).drop(_BLOCK, _GROUP)
+        return self._scan(columns).drop(*_SECTION)
 
     def scanned(self, **columns: Running) -> OrderedGroups:
         """Like ``scan``, but keeps the blocks for a further scan that uses the results."""
         return replace(self, rows=checkpoint(self._scan(columns)))
 
     def _scan(self, columns: Mapping[str, Running]) -> DataFrame:
-        local = self.rows.withColumns({name: run.over([_BLOCK, _GROUP], self.order) for name, run in columns.items()})
+        local = self.rows.withColumns({name: run.over(_SECTION, self.order) for name, run in columns.items()})
         # At most two groups of a block reach beyond it, so the number of blocks bounds the broadcast.
-        carried = local.join(F.broadcast(self._carries(columns)), [_BLOCK, _GROUP], "left")
+        carried = local.join(F.broadcast(self._carries(columns)), _SECTION, "left")
         whole = {name: _COMBINE[run.aggregate](F.col(name), F.col(f"_carry.{name}")) for name, run in columns.items()}
         return carried.withColumns(whole).drop("_carry")
 
     def _carries(self, columns: Mapping[str, Running]) -> DataFrame:
         """Per block, the totals of the other blocks for the groups that may cross a block boundary."""
-        last_groups = self.rows.groupBy(_BLOCK).agg(F.max(_GROUP).alias(_GROUP)).select(_GROUP)
+        last_groups = self.rows.groupBy(_BLOCK).agg(F.max(_HASH).alias(_HASH)).select(_HASH)
         totals = (
-            self.rows.join(F.broadcast(last_groups), _GROUP, "left_semi")
-            .groupBy(_GROUP, _BLOCK)
+            self.rows.join(F.broadcast(last_groups), _HASH, "left_semi")
+            .groupBy(*_SECTION)
             .agg(*[run.aggregate(run.value).alias(name) for name, run in columns.items()])
         )
         carry = [replace(run, value=F.col(name)).over([_GROUP], [_BLOCK]).alias(name) for name, run in columns.items()]
-        return totals.select(_BLOCK, _GROUP, F.struct(*carry).alias("_carry"))
+        return totals.select(*_SECTION, F.struct(*carry).alias("_carry"))
 
 
 def top_per_group(
