@@ -6,15 +6,17 @@ the diagnosis; any other type inserts or replaces it.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.columns import DIAGNOSIS, PRIORITY, RAW_CODE, STAY, UNIT
 from wardlens.operators.rollup import roll_up
-from wardlens.operators.skew import salted_join
+from wardlens.operators.skew import hot_keys, salted_join
 from wardlens.plans.profile import stay_indicators
 from wardlens.sources.schemas import require
-from wardlens.sources.tables import KeyedTable
+from wardlens.sources.tables import KeyedTable, in_range_of
 from wardlens.sources.workspace import cached
 
 _VALUES = (UNIT, RAW_CODE, PRIORITY)
@@ -55,7 +57,8 @@ class StoredDiagnoses:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = KeyedTable(spark, folder, [DIAGNOSIS])
+        # Merges are tiny next to the table, so a full copy is seldom worth writing.
+        self._table = KeyedTable(spark, folder, [DIAGNOSIS], compact_after=200)
 
     @property
     def version(self) -> int:
@@ -64,7 +67,7 @@ class StoredDiagnoses:
 
     def create(self, diagnosis: DataFrame) -> None:
         """Store the initial diagnoses, unless that has been done."""
-        self._table.create(_uncorrected(diagnosis))
+        self._table.create(_uncorrected(diagnosis).sortWithinPartitions(DIAGNOSIS))
 
     def merge(self, changes: DataFrame) -> None:
         """Write the changes that are newer than what is stored, and nothing else."""
@@ -84,7 +87,7 @@ class StoredDiagnoses:
     def units_touched_since(self, version: int) -> DataFrame:
         """The unit stays that a diagnosis has entered, left or changed in after that version."""
         changed = self._table.changes(version, self.version)
-        before = self._table.read(version).join(changed, DIAGNOSIS, "left_semi")
+        before = in_range_of(self._table.read(version), changed, DIAGNOSIS).join(changed, DIAGNOSIS, "left_semi")
         return changed.select(UNIT).unionByName(before.select(UNIT))
 
 
@@ -115,9 +118,18 @@ class CorrectedProfile:
         if self._profile.version == self.diagnoses.version:
             return
         touched = roll_up(self.diagnoses.units_touched_since(self._profile.version), self._units)
-        with cached(salted_join(self._units, touched, [STAY])) as units:
-            their_diagnoses = salted_join(self.diagnoses.read().select(UNIT, RAW_CODE), units.select(UNIT), [UNIT])
-            self._profile.upsert(self.diagnoses.version, stay_indicators(units, their_diagnoses))
+        with cached(salted_join(self._units, touched, [STAY], hot=self._hot_stays)) as units:
+            codes = self.diagnoses.read().select(UNIT, RAW_CODE)
+            their_codes = salted_join(codes, units.select(UNIT), [UNIT], hot=self._hot_units)
+            self._profile.upsert(self.diagnoses.version, stay_indicators(units, their_codes))
 
     def read(self) -> DataFrame:
         return self._profile.read()
+
+    @cached_property
+    def _hot_stays(self) -> dict[int, int]:
+        return hot_keys(self._units, [STAY])
+
+    @cached_property
+    def _hot_units(self) -> dict[int, int]:
+        return hot_keys(self.diagnoses.read(), [UNIT])

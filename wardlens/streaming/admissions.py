@@ -13,9 +13,9 @@ from wardlens.operators.classify import with_flag_mask
 from wardlens.operators.skew import salted_join
 from wardlens.rules import FLAGS
 from wardlens.sources.schemas import require
-from wardlens.sources.tables import KeyedTable, PartTable
+from wardlens.sources.tables import KeyedTable, PartTable, in_range_of
 from wardlens.sources.workspace import cached
-from wardlens.streaming.feeds import FeedJob, first_deliveries, in_range_of
+from wardlens.streaming.feeds import FeedJob, first_deliveries
 
 _CHARTING = (DIAGNOSIS, UNIT, CHARTED, FLAG_MASK)
 

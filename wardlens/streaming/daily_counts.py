@@ -12,8 +12,8 @@ from wardlens.operators.classify import flagged_codes
 from wardlens.plans.profile import with_stay_id
 from wardlens.rules import FLAGS
 from wardlens.sources.schemas import require
-from wardlens.sources.tables import KeyedTable, PartTable
-from wardlens.streaming.feeds import FeedJob, first_deliveries, in_range_of
+from wardlens.sources.tables import KeyedTable, PartTable, in_range_of
+from wardlens.streaming.feeds import FeedJob, first_deliveries
 
 _DAY = "charted_day"
 

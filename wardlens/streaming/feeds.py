@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlens.columns import DIAGNOSIS
 from wardlens.sources.schemas import ddl
+from wardlens.sources.tables import in_range_of
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -24,15 +25,6 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
-def in_range_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows from the batch's lowest to its highest ``key``.
-
-    Keys rise roughly with time, so Parquet statistics let the scan skip most of the history.
-    """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(lowest, highest))
-
-
 def first_deliveries(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The batch's diagnoses that are not among the stored ones, each once."""
     seen = in_range_of(stored.select(DIAGNOSIS), batch, DIAGNOSIS)
