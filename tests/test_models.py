@@ -254,6 +254,21 @@ def test_every_code_gets_a_vector(spark, data_dir):
         assert len(row.vector) == 32 and np.linalg.norm(row.vector) == pytest.approx(int(row.similarity is not None))
 
 
+def test_a_listed_code_that_is_held_out_finds_its_indicator_far_above_chance(spark, large_dir):
+    listed = [row for row in jobs.code_embeddings(spark, large_dir).collect() if row.indicators]
+    vectors = np.array([row.vector for row in listed])
+    weights = points(listed) * np.sqrt([[row.stays] for row in listed])
+    directions = weights.T @ vectors
+
+    found = []
+    for row, vector, weight in zip(listed, vectors, weights):
+        if row.stays >= 20:
+            without = directions - np.outer(weight, vector)
+            nearest = np.argmax(without @ vector / np.linalg.norm(without, axis=1))
+            found.append(INDICATORS.names[nearest] in row.indicators)
+    assert len(found) > 300 and np.mean(found) > 0.35
+
+
 def test_an_unlisted_code_lands_beside_the_codes_it_stands_in_for(spark):
     rng = random.Random(8)
     conditions = {

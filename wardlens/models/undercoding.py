@@ -11,13 +11,12 @@ from wardlens.columns import ADMITTED, INDICATOR, INDICATOR_MASK, STAY
 from wardlens.functions.literals import constant
 from wardlens.models.examples import TEST_FROM, split
 from wardlens.operators.skew import salted_join
-from wardlens.operators.tally import count_indicators
+from wardlens.operators.tally import count_given_each
 from wardlens.plans.code_systems import billed_stays_with_flags
 from wardlens.plans.stays import stay_table
 from wardlens.rules import INDICATORS, STANDARD
 from wardlens.sources.workspace import checkpoint
 
-_EVERY_CHART = "*"
 _PRIOR_MISSES = 8
 
 
@@ -38,19 +37,18 @@ class MissModel:
         A factor is observed over expected misses, pulled towards 1 where there are few. One
         aggregation gives all that is needed: 30 pairs of counts for each of 31 conditions.
         """
-        conditions = billed_charts.withColumn("given", F.explode(F.array_append(INDICATORS.members(), _EVERY_CHART)))
         absent = f"~{INDICATOR_MASK}"
-        table = count_indicators(conditions, ["given"], charts=absent, misses=f"billed & {absent}")
+        table = count_given_each(billed_charts, charts=absent, misses=f"billed & {absent}")
         counts = {(row["given"], row[INDICATOR]): (row["misses"], row["charts"]) for row in table.collect()}
 
-        def counted(given: str) -> list[tuple[int, int]]:
+        def counted(given: str | None) -> list[tuple[int, int]]:
             return [counts.get((given, name), (0, 0)) for name in INDICATORS.names]
 
         def factors(given: str) -> list[float]:
             pairs = zip(counted(given), rates)
             return [(misses + _PRIOR_MISSES) / (charts * rate + _PRIOR_MISSES) for (misses, charts), rate in pairs]
 
-        rates = [(misses + 0.5) / (charts + 1) for misses, charts in counted(_EVERY_CHART)]
+        rates = [(misses + 0.5) / (charts + 1) for misses, charts in counted(None)]
         return cls(rates, {given: factors(given) for given in INDICATORS.names})
 
     def ranking(self) -> Column:

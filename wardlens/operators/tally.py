@@ -42,6 +42,15 @@ def count_indicators(rows: DataFrame, by: Sequence[str] = (), **masks: str) -> D
     )
 
 
+def count_given_each(rows: DataFrame, **masks: str) -> DataFrame:
+    """``count_indicators`` among the rows with each ``given`` indicator, and under a null among all rows.
+
+    This is the whole table of co-occurrences, at most 31 by 30 rows, without forming any pairs.
+    """
+    conditions = F.explode(F.array_append(INDICATORS.members(), F.lit(None)))
+    return count_indicators(rows.withColumn("given", conditions), ["given"], **masks)
+
+
 def cross_tabulate(rows: DataFrame, first: str, second: str) -> DataFrame:
     """Per indicator, the rows where it is set in both mask columns, in one only and in neither."""
     counts = count_indicators(rows, in_both=f"`{first}` & `{second}`", in_first=f"`{first}`", in_second=f"`{second}`")

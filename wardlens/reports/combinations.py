@@ -11,25 +11,18 @@ from wardlens.columns import ADMITTED, INDICATOR, INDICATOR_MASK, PERSON
 from wardlens.functions.attributes import age_band
 from wardlens.functions.literals import constant_rows
 from wardlens.operators.ordered import top_per_group
+from wardlens.operators.tally import count_given_each
 from wardlens.rules import INDICATORS
 from wardlens.sources.workspace import checkpoint
 
 
 def pair_associations(stays: DataFrame) -> DataFrame:
-    """For each of the 435 pairs of indicators, how often they meet, with lift and phi coefficient.
-
-    Stays with the same indicators are counted together first, so the work after that follows the
-    number of distinct combinations and not the number of stays.
-    """
-    patterns = checkpoint(stays.groupBy(INDICATOR_MASK).agg(F.count("*").alias("stays")))
-    members = patterns.withColumn("names", INDICATORS.members()).withColumn("indicator_a", F.explode("names"))
-    singles = members.groupBy("indicator_a").agg(F.sum("stays").alias("stays_a"))
-    together = (
-        members.withColumn("indicator_b", F.explode("names"))
-        .where("indicator_a < indicator_b")
-        .groupBy("indicator_a", "indicator_b")
-        .agg(F.sum("stays").alias("stays_both"))
-    )
+    """For each of the 435 pairs of indicators, how often they meet, with lift and phi coefficient."""
+    counts = checkpoint(count_given_each(stays))
+    singles = counts.where("given IS NULL")
+    first = singles.selectExpr(f"{INDICATOR} AS indicator_a", "cases AS stays_a", "stays AS all_stays")
+    second = singles.selectExpr(f"{INDICATOR} AS indicator_b", "cases AS stays_b")
+    together = counts.selectExpr("given AS indicator_a", f"{INDICATOR} AS indicator_b", "cases AS stays_both")
     pairs = constant_rows(
         stays.sparkSession,
         [{"indicator_a": a, "indicator_b": b} for a, b in combinations(sorted(INDICATORS.names), 2)],
@@ -37,11 +30,10 @@ def pair_associations(stays: DataFrame) -> DataFrame:
     )
     n, a, b, both = (F.col(name).cast("double") for name in ("all_stays", "stays_a", "stays_b", "stays_both"))
     return (
-        pairs.join(singles, "indicator_a", "left")
-        .join(singles.toDF("indicator_b", "stays_b"), "indicator_b", "left")
+        pairs.join(first, "indicator_a", "left")
+        .join(second, "indicator_b", "left")
         .join(together, ["indicator_a", "indicator_b"], "left")
         .fillna(0)
-        .withColumn("all_stays", patterns.agg(F.sum("stays")).scalar())
         .withColumn("lift", F.try_divide(n * both, a * b))
         .withColumn("phi", F.try_divide(n * both - a * b, F.sqrt(a * (n - a) * b * (n - b))))
         .drop("all_stays")
