@@ -1,5 +1,6 @@
 """Each streaming job is stopped in the middle of a batch, restarted, and compared with brute force."""
 
+import shutil
 from collections import defaultdict
 from datetime import timedelta
 
@@ -8,7 +9,7 @@ import pytest
 from tests.support import awkward
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.failures import stop_at_write
-from tests.support.tables import write_file
+from tests.support.tables import charted, write_file
 from wardlens.maintenance.sql import PROFILE_INCREMENTAL_REFRESH
 from wardlens.plans.sql import STAY_INDICATORS
 from wardlens.rules import STANDARD
@@ -134,3 +135,31 @@ def test_admission_flags_whichever_feed_is_first(spark, replay):
         if unit in admitted and charted and timedelta(hours=-1) <= charted - admitted[unit] <= timedelta(hours=24):
             around[unit].append(flags_of(row))
     assert_same_rows(job.read(), [(unit, len(flags), sorted(set().union(*flags))) for unit, flags in around.items()])
+
+
+def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
+    patient = spark.createDataFrame([(1, 10)], "patientunitstayid bigint, patienthealthsystemstayid bigint")
+    (tmp_path / "feed").mkdir()
+    job = LiveProfile(patient, str(tmp_path / "out"))
+    query = job.start(read_feed(spark, str(tmp_path / "feed"), "diagnosis"), every="100 milliseconds")
+    seen = []
+    try:
+        for number, code in enumerate(["250.13", "250.60", "250.13"]):
+            write_file(tmp_path / "arriving.parquet", "diagnosis", [charted(number, 1, code)])
+            (tmp_path / "arriving.parquet").rename(tmp_path / "feed" / f"{number}.parquet")
+            while not (tmp_path / "out" / "progress" / "commits" / str(number)).exists():
+                query.processAllAvailable()
+            seen.append(tuple(job.read().select("diabetes_uncomplicated", "diabetes_complicated").first()))
+    finally:
+        query.stop()
+    assert seen == [(1, 0), (0, 1), (0, 1)]
+
+
+@pytest.mark.parametrize("job_class", [DiagnosisIngest, FlagAlerts])
+def test_tables_without_their_progress_are_refused(spark, patient, tmp_path, job_class):
+    write_file(tmp_path / "feed" / "0.parquet", "diagnosis", [charted(1, 1, "042")])
+    feed = read_feed(spark, str(tmp_path / "feed"), "diagnosis")
+    job_class(patient, str(tmp_path / "out")).start(feed).awaitTermination()
+    shutil.copytree(tmp_path / "out", tmp_path / "restored", ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(RuntimeError, match="lost its progress"):
+        job_class(patient, str(tmp_path / "restored")).start(feed)

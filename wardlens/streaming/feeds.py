@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlens.columns import DIAGNOSIS
 from wardlens.sources.schemas import ddl
-from wardlens.sources.tables import in_range_of
+from wardlens.sources.tables import in_range_of, matching_paths
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -55,8 +55,15 @@ class FeedJob(ABC):
         columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema]
         return self.spark.range(0).select(*columns)
 
+    def _check_progress(self) -> None:
+        """Without its progress a job would number its batches anew, and skip them as already written."""
+        has_batches = matching_paths(self.spark, self.folder, "{*,*/upserts}/part-00000001-*/_SUCCESS")
+        if has_batches and not matching_paths(self.spark, self.folder, "progress/metadata"):
+            raise RuntimeError(f"{self.folder} has lost its progress; replay the feed into a new folder")
+
     def _start(self, stream: DataFrame, every: str | None) -> StreamingQuery:
         """Run at the interval ``every``, such as '15 minutes', or else until the feed is caught up."""
+        self._check_progress()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(lambda batch, number: self.process(batch, number + 1))
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")

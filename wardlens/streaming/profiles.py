@@ -62,3 +62,6 @@ class LiveCorrections(FeedJob):
 
     def read(self) -> DataFrame:
         return self._profile.read()
+
+    def _check_progress(self) -> None:
+        """Corrections can be applied again without harm, so any stored profile can be continued."""
