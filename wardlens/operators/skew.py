@@ -27,7 +27,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     Only the ``MAX_HOT_KEYS`` hottest are listed; any other key has under 0.4% of the rows.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    sightings, most_salts = min(_SIGHTINGS, threshold), _SALTS_PER_TASK * _shuffle_tasks(rows)
+    sightings, most_salts = min(_SIGHTINGS, threshold), _SALTS_PER_TASK * shuffle_tasks(rows)
     sample = rows.select(*keys).sample(sightings / threshold, seed=0)
     counts = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= sightings)
     hottest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
@@ -78,9 +78,9 @@ def dimension_join(
         return salted_join(checkpoint(rows), dimension, [key], how)
     dimension = F.broadcast(dimension)
     if group and how == "inner":
-        rows = rows.join(dimension, key, "left_semi").repartition(_shuffle_tasks(rows), group)
+        rows = rows.join(dimension, key, "left_semi").repartition(shuffle_tasks(rows), group)
     return rows.join(dimension, key, how)
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
+def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

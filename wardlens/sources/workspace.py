@@ -37,6 +37,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``checkpoint``, but as a compressed table whose readers pay only for the columns that they use."""
+    folder = new_folder(rows.sparkSession, label)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def _persisted(rows: DataFrame) -> Iterator[None]:
     """Persist with small partitions merged. By default a cache keeps them all, and each becomes a file."""
