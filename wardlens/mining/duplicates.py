@@ -27,7 +27,7 @@ def _code_sets(stay_codes: DataFrame, min_codes: int) -> tuple[DataFrame, DataFr
         .where(F.size("items") >= min_codes)
     )
     sets = checkpoint(baskets.groupBy("items").agg(F.min(STAY).alias("id"), F.count("*").alias("copies")))
-    return sets, salted_join(baskets, sets, ["items"])
+    return sets, salted_join(baskets, sets, ["items"], row_id=STAY)
 
 
 def identical_groups(stay_codes: DataFrame, min_codes: int = 6) -> DataFrame:

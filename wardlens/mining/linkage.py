@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.columns import PERSON
+from wardlens.columns import FLAG_MASK, PERSON
 from wardlens.operators.classify import with_indicator_mask
 from wardlens.operators.graphs import connected_components
 from wardlens.operators.rollup import united_flags, units_with_flags
@@ -31,5 +31,5 @@ def linked_persons(patient: DataFrame, diagnosis: DataFrame, person_link: DataFr
     groups = members.groupBy("component").agg(
         F.min(PERSON).alias("master_pid"), F.count("*").alias("linked_ids"), united_flags()
     )
-    resolved = salted_join(members.select(PERSON, "component"), with_indicator_mask(groups), ["component"])
+    resolved = salted_join(members.drop(FLAG_MASK), with_indicator_mask(groups), ["component"], row_id=PERSON)
     return resolved.select(PERSON, "master_pid", "linked_ids", INDICATORS.members().alias("indicators"))

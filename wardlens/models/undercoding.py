@@ -80,7 +80,7 @@ def suggest_missed(
 
     suggestions = charts.select(INDICATOR_MASK).distinct().withColumn("best", F.slice(model.ranking(), 1, count))
     return (
-        salted_join(charts, suggestions, [INDICATOR_MASK])
+        salted_join(charts, suggestions, [INDICATOR_MASK], row_id=STAY)
         .selectExpr(STAY, "posexplode_outer(best) AS (position, suggestion)")
         .where("position IS NOT NULL")
         .selectExpr(STAY, "position + 1 AS place", f"suggestion.{INDICATOR}", "suggestion.score")

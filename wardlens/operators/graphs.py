@@ -13,32 +13,33 @@ def _lot(column: str, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), column).alias("lot"), F.col(column).alias("holder"))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, hub_links: int | None = None) -> DataFrame:
     """Label each ``node`` that is linked to another with its ``component``, which is one of its nodes.
 
     ``links`` has two columns, the ends of an undirected link. In each pass every node joins the
     neighbour that drew the lowest lot, and the graph of these leaders replaces the old one
     (randomised contraction; Bögeholz, Brand and Todor, 2020). The graph shrinks by a constant
-    factor whatever its shape, so all passes together cost a few times the first.
+    factor whatever its shape, so all passes together cost a few times the first. ``hub_links`` is
+    the threshold from which a node counts among the ``hot_keys``.
     """
     ends = links.toDF("a", "b").where("a <> b")
     edges = checkpoint(ends.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)").distinct())
     passes = []
     while not passes or not edges.isEmpty():
-        hot, seed = hot_keys(edges, ["node"]), len(passes)
+        hot, seed = hot_keys(edges, ["node"], hub_links), len(passes)
         winner = F.least(_lot("node", seed), F.min(_lot("neighbour", seed)))
         leaders = checkpoint(edges.groupBy("node").agg(winner["holder"].alias("leader")))
         passes.append((leaders, hot))
         # Rename one end and turn the edge around, then do the same for the other end.
         for _ in range(2):
-            renamed = salted_join(edges, leaders, ["node"], hot=hot)
+            renamed = salted_join(edges, leaders, ["node"], hot=hot, row_id="neighbour")
             edges = renamed.selectExpr("neighbour AS node", "leader AS neighbour")
         edges = measured_checkpoint(edges.where("node <> neighbour").distinct())
 
     components = passes.pop()[0].withColumnRenamed("leader", "component")
     for leaders, hot in reversed(passes):
         followers = leaders.selectExpr("node AS follower", "leader AS node")
-        resolved = salted_join(followers, components, ["node"], "left", hot)
+        resolved = salted_join(followers, components, ["node"], "left", hot, row_id="follower")
         components = resolved.selectExpr("follower AS node", "coalesce(component, node) AS component")
     return components
 
@@ -53,7 +54,7 @@ def ancestors(parents: DataFrame) -> DataFrame:
     while not paths.dropna(subset=["next"]).isEmpty():
         onward = paths.selectExpr("node AS next", "next AS beyond", "path AS rest")
         paths = measured_checkpoint(
-            salted_join(paths, onward, ["next"], "left")
+            salted_join(paths, onward, ["next"], "left", row_id="node")
             .withColumn("path", F.expr("array_union(path, coalesce(rest, array()))"))
             .selectExpr("node", "if(array_contains(path, beyond), NULL, beyond) AS next", "path")
         )

@@ -20,13 +20,14 @@ _SALTS_AT_THRESHOLD = 16
 _SALTS_PER_TASK = 4
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """By hash, the keys with about ``spark.wardlens.hotKeyRows`` rows or more, and into how many parts to split each.
+def hot_keys(rows: DataFrame, keys: Sequence[str], threshold: int | None = None) -> dict[int, int]:
+    """By hash, the keys with about ``threshold`` rows or more, and into how many parts to split each.
 
-    They are estimated from a sample, which decides how a join is spread but never what it returns.
-    Only the ``MAX_HOT_KEYS`` hottest are listed; any other key has under 0.4% of the rows.
+    The threshold defaults to ``spark.wardlens.hotKeyRows``. Keys are estimated from a sample, which
+    decides how a join is spread but never what it returns. Only the ``MAX_HOT_KEYS`` hottest are
+    listed; any other key has under 0.4% of the rows.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    threshold = threshold or int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     sightings, most_salts = min(_SIGHTINGS, threshold), _SALTS_PER_TASK * shuffle_tasks(rows)
     sample = rows.select(*keys).sample(sightings / threshold, seed=0)
     counts = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= sightings)
@@ -35,7 +36,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: Mapping[int, int] | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: Mapping[int, int] | None = None,
+    row_id: str | None = None,
 ) -> DataFrame:
     """Exactly ``rows.join(lookup, keys, how)``, with the hot keys of ``rows`` spread over many tasks.
 
@@ -45,6 +51,9 @@ def salted_join(
 
     Unless ``hot`` is given, the key columns of ``rows`` are scanned for ``hot_keys`` right away,
     so pass a table or a checkpoint rather than a long computation.
+
+    Name a ``row_id`` if there is a column that tells the rows of a key apart. Without one they are
+    told apart by their partition too, and Spark then pushes no later filter down to the scan.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
@@ -58,7 +67,7 @@ def salted_join(
     salts_by_hash = F.map_from_arrays(constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<int>"))
     is_hot, salts = key_hash.isin(list(hot)), salts_by_hash[key_hash]
     # The partition id separates even identical rows, and is the same when a lost task is rerun.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+    salt = F.pmod(F.hash(row_id) if row_id else F.hash(F.spark_partition_id(), *rows.columns), salts)
     salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

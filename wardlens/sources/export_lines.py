@@ -78,7 +78,7 @@ def import_lines(diagnosis_export: DataFrame, folder: str) -> DataFrame:
         .where(F.col("lines") > 1)
     )
     status = F.coalesce("problem", F.when(F.col("lineid") > F.col("first_line"), "repeat"), F.lit("loaded"))
-    judged = salted_join(lines, repeated, [DIAGNOSIS], "left")
+    judged = salted_join(lines, repeated, [DIAGNOSIS], "left", row_id="lineid")
     outcome = checkpoint(judged.select("lineid", status.alias("status"), *FIELDS))
     store(outcome.where(F.col("status") == "loaded").drop("status"), f"{folder}/loaded")
     return outcome

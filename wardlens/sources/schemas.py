@@ -140,3 +140,11 @@ def require(rows: DataFrame, table: str, *columns: str) -> DataFrame:
     if problems:
         raise InputError(f"{table}: {'; '.join(problems)}")
     return rows.selectExpr(*selected)
+
+
+def optional(rows: DataFrame, table: str, column: str) -> list[str]:
+    """The column alone if ``require`` would accept it, else nothing."""
+    try:
+        return require(rows, table, column).columns
+    except InputError:
+        return []

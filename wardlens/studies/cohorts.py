@@ -102,7 +102,7 @@ def matched_controls(stays: DataFrame, exposure: str = "renal_failure", seed: in
     controls = numbered.where("NOT exposed").selectExpr(*stratum, "number", f"{STAY} AS control_stay")
     sizes = numbered.groupBy(*stratum).agg(F.expr("least(count_if(exposed), count_if(NOT exposed)) AS stratum_pairs"))
     return (
-        salted_join(cases, sizes, stratum)
+        salted_join(cases, sizes, stratum, row_id="case_stay")
         .join(controls, [*stratum, "number"], "left")
         .select("case_stay", *stratum, "stratum_pairs", "control_stay")
     )
