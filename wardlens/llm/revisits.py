@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from wardlens.llm.frames import BOX, box, unbox
 from wardlens.operators.ordered import OrderedGroups, before
 from wardlens.operators.skew import salted_join
+from wardlens.sources.workspace import written
 
 # The headers that a 304 answer may update. All others describe the stored bytes or the old connection.
 UPDATABLE_HEADERS = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
-_TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|fbclid|gclid)(=|$)"
-_URL = r"(?is)^<?(https?)://(?:[^/?#@]*@)?(?:www\.)?([^/?#>]+)([^?#>]*)\??([^#>]*)"
+_PORTS = {"http": 80, "https": 443}
+_HOST = r"(?i)://(?:[^/?@]*@)?(?:www\.)?([^/?]*)"
+_PATH = r"://[^/?]*([^?]*)"
+# Any query parameter but those that only track where a visitor came from.
+_PARAMETER = r"(?i)(?:^\?|&)(?!(?:utm_[a-z]+|fbclid|gclid)(?:[=&]|$))([^&]+)"
 _BLANK_LINE = "\r\n\r\n"
 
 
@@ -52,20 +56,22 @@ def parse_records(records: DataFrame, column: str = "record") -> DataFrame:
     def body(data: str, length: Column | None = None) -> Column:
         return F.substr(F.col(data), F.octet_length(f"{data}_head") + len(_BLANK_LINE) + 1, length)
 
-    declared = header("warc", "content-length").try_cast("int")
+    def field(name: str) -> Column:
+        return F.get(F.regexp_extract_all("record_head", F.lit(rf"\n(?i){name}:[ \t]*([^\r]*[^\r \t])"), 1), 0)
+
     return (
         records.select(F.col(column).cast("binary").alias("record"))
         .withColumn("record_head", head("record"))
-        .withColumn("warc", _header_list(F.make_valid_utf8("record_head")))
-        .withColumn("block", body("record", declared))
+        .withColumn("declared", field("Content-Length").try_cast("int"))
+        .withColumn("block", body("record", F.col("declared")))
         .withColumn("block_head", head("block"))
         .select(
-            header("warc", "warc-record-id").alias("record_id"),
-            header("warc", "warc-type").alias("warc_type"),
-            header("warc", "warc-profile").alias("profile"),
-            header("warc", "warc-target-uri").alias("url"),
-            header("warc", "warc-date").try_cast("timestamp").alias("date"),
-            (header("warc", "warc-truncated").isNotNull() | (F.length("block") < declared)).alias("truncated"),
+            field("WARC-Record-ID").alias("record_id"),
+            field("WARC-Type").alias("warc_type"),
+            field("WARC-Profile").alias("profile"),
+            field("WARC-Target-URI").alias("url"),
+            field("WARC-Date").try_cast("timestamp").alias("date"),
+            (field("WARC-Truncated").isNotNull() | (F.length("block") < F.col("declared"))).alias("truncated"),
             F.regexp_extract("block_head", r"^HTTP/[0-9.]+ ([0-9]{3})", 1).try_cast("int").alias("status"),
             _header_list(F.make_valid_utf8("block_head")).alias("headers"),
             body("block").alias("payload"),
@@ -79,11 +85,13 @@ def canonical_url(url: Column | str) -> Column:
     It has no scheme, user, leading ``www.``, default port, fragment or tracking parameters. The host
     is in lower case, an empty path is ``/``, and the parameters are sorted.
     """
-    scheme, host, path, query = (F.regexp_extract(F.trim(url), _URL, group) for group in range(1, 5))
-    default_port = F.when(F.lower(scheme) == "https", r"\.?(:443|:)?$").otherwise(r"\.?(:80|:)?$")
-    parameters = F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING_PARAMETER))
-    address = F.concat(F.regexp_replace(F.lower(host), default_port, ""), F.regexp_replace(path, "^$", "/"))
-    return F.when(scheme != "", F.concat_ws("?", address, F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))))
+    address = F.substring_index(F.btrim(url, F.lit(" <>")), "#", 1)
+    scheme = F.lower(F.substring_index(address, "://", 1))
+    host, path = F.regexp_extract(address, _HOST, 1), F.regexp_extract(address, _PATH, 1)
+    sites = [F.when(scheme == name, F.regexp_replace(host, rf"\.?(:{port}|:)?$", "")) for name, port in _PORTS.items()]
+    parameters = F.regexp_extract_all(F.regexp_extract(address, r"(?s)\?.*", 0), F.lit(_PARAMETER), 1)
+    query = F.array_join(F.array_prepend(F.sort_array(parameters), ""), "&")
+    return F.concat(F.lower(F.coalesce(*sites)), F.regexp_replace(path, "^$", "/"), F.regexp_replace(query, "^&", "?"))
 
 
 def _validators_agree(fresh: Column, stored: Column) -> Column:
@@ -103,6 +111,31 @@ def _merged_headers(fresh: Column, stored: Column, updatable: Sequence[str]) ->
     return F.concat(F.filter(F.coalesce(stored, F.array()), stays), updates)
 
 
+def _captures(records: DataFrame) -> DataFrame:
+    """Each record's identity as ``capture``, with its content if it is a full ``response`` or a boxed revisit."""
+    kind, status = F.lower("warc_type"), F.col("status")
+    is_revisit = (kind == "revisit") & F.coalesce(F.col("profile").endswith("/server-not-modified"), status == 304)
+    is_full = (kind == "response") & (status == 200) & ~F.col("truncated").eqNullSafe(True) & F.isnotnull("date")
+    return records.select(
+        canonical_url("url").alias("canonical_url"),
+        "date",
+        F.struct("date", "record_id", F.xxhash64("warc_type", "url", "headers", "payload")).alias("capture"),
+        is_full.alias("is_full"),
+        F.when(is_full, F.struct("status", "headers", "payload")).alias("response"),
+        F.when(is_revisit, box()).alias(BOX),
+    )
+
+
+def _with_latest_response(captures: DataFrame) -> DataFrame:
+    """The as-of join: each revisit with the ``latest`` full capture before it on the timeline of its URL."""
+    # At equal dates the revisits come first, so they see only responses that are strictly earlier.
+    timeline = captures.where(F.col("is_full") | F.isnotnull(BOX))
+    by_url = OrderedGroups.of(timeline, ["canonical_url"], ["date", "is_full", "capture"])
+    scanned = by_url.scan(latest=before(F.max, F.expr("if(is_full AND canonical_url IS NOT NULL, capture, NULL)")))
+    # A revisit without a response asks for its own capture, in vain, instead of crowding on the key null.
+    return scanned.where(F.isnotnull(BOX)).withColumn("wanted", F.coalesce("latest", "capture"))
+
+
 def resolve_revisits(records: DataFrame, updatable: Sequence[str] = UPDATABLE_HEADERS) -> DataFrame:
     """Each not-modified revisit among parsed records, with the page that it stands for.
 
@@ -119,25 +152,12 @@ def resolve_revisits(records: DataFrame, updatable: Sequence[str] = UPDATABLE_HE
     null, are copied as they are. Other columns pass through unless they have a result's name, and no
     rows give no rows. A much-crawled URL is spread over many tasks, and payloads skip the as-of join.
     """
-    kind = F.lower("warc_type")
-    is_revisit = (kind == "revisit") & F.coalesce(F.col("profile").endswith("/server-not-modified"), F.col("status") == 304)
-    is_full = (kind == "response") & (F.col("status") == 200) & ~F.col("truncated").eqNullSafe(True)
-    capture = F.struct("date", "record_id", F.xxhash64("url", "headers", "payload").alias("content"))
-
-    # At equal dates the revisits come first, so they see only responses that are strictly earlier.
-    timeline = records.where(is_revisit | is_full & F.isnotnull("date")).select(
-        canonical_url("url").alias("canonical_url"),
-        "date",
-        F.when(is_full, capture).alias("capture"),
-        F.xxhash64("record_id").alias("lot"),
-        F.when(is_revisit, box()).alias(BOX),
-    )
-    located = F.when(F.isnotnull("canonical_url"), F.col("capture"))
-    by_url = OrderedGroups.of(timeline, ["canonical_url"], ["date", "capture", "lot"])
-    revisits = by_url.scan(latest=before(F.max, located)).where(F.isnotnull(BOX)).select(BOX, "canonical_url", "latest")
-    responses = records.where(is_full).select(capture.alias("latest"), "status", "headers", "payload")
+    # Parsing and hashing pages is the costly part, so it is stored. The as-of join reads only narrow columns.
+    captures = written(_captures(records), "captures")
+    revisits = _with_latest_response(captures.drop("response"))
+    responses = captures.where("is_full").selectExpr("capture AS wanted", "response").dropDuplicates(["wanted"])
 
-    fresh, stored = F.col(BOX)["headers"], F.col("headers")
+    fresh, stored = F.col(BOX)["headers"], F.col("response.headers")
     outcome = (
         F.when(F.isnull("latest"), "no_earlier_response")
         .when(_validators_agree(fresh, stored), "resolved")
@@ -148,10 +168,10 @@ def resolve_revisits(records: DataFrame, updatable: Sequence[str] = UPDATABLE_HE
         return F.when(F.col("outcome") == "resolved", value).otherwise(F.col(BOX)[name])
 
     return unbox(
-        salted_join(revisits, responses.dropDuplicates(["latest"]), ["latest"], "left").withColumn("outcome", outcome),
-        status=restored("status", F.col("status")),
+        salted_join(revisits, responses, ["wanted"], "left", row_id="capture").withColumn("outcome", outcome),
+        status=restored("status", F.col("response.status")),
         headers=restored("headers", _merged_headers(fresh, stored, updatable)),
-        payload=restored("payload", F.col("payload")),
+        payload=restored("payload", F.col("response.payload")),
         canonical_url=F.col("canonical_url"),
         response_id=F.col("latest.record_id"),
         response_date=F.col("latest.date"),
