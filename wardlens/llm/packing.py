@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.literals import constant_rows
+from wardlens.functions.literals import constant, constant_rows
 from wardlens.llm.frames import BOX, box, unbox
 from wardlens.llm.packing_plan import Layout, plan_layouts
 from wardlens.operators.skew import shuffle_tasks
@@ -38,11 +38,14 @@ def _slots(layouts: list[Layout]) -> Iterator[dict[str, int]]:
         sequence += layout.sequences
 
 
-def _ranked_within_length(rows: DataFrame) -> DataFrame:
-    """Number the rows of each length from 0. Most are full pieces, so each length is ranked in many blocks."""
-    dealt = rows.withColumn("block", F.pmod("lot", F.lit(_BLOCKS_PER_TASK * shuffle_tasks(rows))))
+def _ranked_within_length(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Number the rows of each length from 0. A common length, above all the full one, is ranked in many blocks."""
+    block_rows = sum(histogram.values()) // (_BLOCKS_PER_TASK * shuffle_tasks(rows)) + 1
+    needed = [histogram.get(length, 0) // block_rows + 1 for length in range(max(histogram, default=0) + 1)]
+    dealt = rows.withColumn("block", F.pmod("lot", constant(needed, "array<int>")[F.col("length")]))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("block"))
-    blocks = dealt.groupBy("length", "block").count().withColumn("earlier", so_far - F.col("count"))
+    # One block per length and a few per task bound this broadcast.
+    blocks = F.broadcast(dealt.groupBy("length", "block").count().withColumn("earlier", so_far - F.col("count")))
     place = F.row_number().over(Window.partitionBy("length", "block").orderBy("lot"))
     return dealt.join(blocks, ["length", "block"]).withColumn("rank", F.col("earlier") + place - 1)
 
@@ -70,9 +73,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, small_share: float = 0.
     layouts = plan_layouts(histogram, capacity, small_share, groups)
     # The plan has a few layouts per length, whatever the number of pieces, which bounds the broadcast.
     slots = F.broadcast(constant_rows(pieces.sparkSession, _slots(layouts), _SLOT_FIELDS))
-    placed = _ranked_within_length(rows).join(slots, "length").where("first_rank <= rank AND rank < end_rank")
     return unbox(
-        placed,
+        _ranked_within_length(rows, histogram).join(slots, "length").where("first_rank <= rank AND rank < end_rank"),
         sequence_id=F.expr("first_sequence + (rank - first_rank) DIV per_sequence"),
         offset=F.expr("first_offset + (rank - first_rank) % per_sequence * length"),
     )
