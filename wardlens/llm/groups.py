@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.graphs import connected_components
-from wardlens.operators.skew import salted_join
+from wardlens.operators.skew import MAX_HOT_KEYS, salted_join, shuffle_tasks
 from wardlens.sources.workspace import checkpoint
 
+_COPIES_PER_SALT = 200
+
 
 def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Record links between one task's items in ``roots``, which names the first item that each can reach.
@@ -30,5 +32,12 @@ def with_group_leader(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """
     linked = checkpoint(connected_components(links).join(nodes.select("node", "first"), "node"))
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
-    led = salted_join(linked, leaders, ["component"]).select("node", "leader")
+    led = salted_join(linked, leaders, ["component"], row_id="node").select("node", "leader")
     return nodes.join(led, "node", "left").withColumn("leader", F.coalesce("leader", "first"))
+
+
+def much_copied(nodes: DataFrame) -> dict[int, int]:
+    """The ``hot`` keys for a salted join on ``node``, from each node's exact number of ``copies``."""
+    crowded = nodes.where(F.col("copies") > _COPIES_PER_SALT).select(F.xxhash64("node"), "copies")
+    hottest = crowded.orderBy(F.desc("copies")).take(MAX_HOT_KEYS)
+    return {key: min(copies // _COPIES_PER_SALT + 1, 4 * shuffle_tasks(nodes)) for key, copies in hottest}

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import as_numpy, offsets_of, slices
 from wardlens.llm.frames import box, text_bytes, unbox
-from wardlens.llm.groups import unite, with_group_leader
+from wardlens.llm.groups import much_copied, unite, with_group_leader
 from wardlens.operators.skew import salted_join
 from wardlens.operators.tiles import tiled
 from wardlens.sources.workspace import checkpoint
@@ -145,8 +145,8 @@ def _identity() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(text_bytes()).alias("text_hash"))
 
 
-def _fingerprints_and_groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Each document's fingerprint as its ``node``, and each distinct fingerprint's ``leader``."""
+def _members_and_nodes(docs: DataFrame, shingle_words: int) -> tuple[DataFrame, DataFrame]:
+    """Each document's fingerprint as its ``node``, and each distinct one with its ``first`` document and ``copies``."""
     if shingle_words < 1:
         raise ValueError(f"a shingle has one word or more, not {shingle_words}")
 
@@ -155,8 +155,8 @@ def _fingerprints_and_groups(docs: DataFrame, shingle_words: int, max_distance:
         return pa.array([simhash(text.as_py(), shingle_words) for text in texts], pa.int64())
 
     members = checkpoint(docs.select(_identity().alias("identity"), fingerprint(text_bytes()).alias("node")))
-    nodes = checkpoint(members.groupBy("node").agg(F.min("identity").alias("first")))
-    return members, with_group_leader(nodes, fingerprint_links(nodes, max_distance))
+    nodes = members.groupBy("node").agg(F.min("identity").alias("first"), F.count("*").alias("copies"))
+    return members, checkpoint(nodes)
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -169,14 +169,16 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     grouped by their own text, and a group without any id has a null component. Other columns are
     ignored, and no rows give no rows.
     """
-    members, groups = _fingerprints_and_groups(docs, shingle_words, max_distance)
-    grouped = salted_join(members, groups.select("node", "leader"), ["node"])
+    members, nodes = _members_and_nodes(docs, shingle_words)
+    groups = with_group_leader(nodes, fingerprint_links(nodes, max_distance)).select("node", "leader")
+    grouped = salted_join(members, groups, ["node"], hot=much_copied(nodes), row_id="identity")
     return grouped.selectExpr("identity.doc_id", "node AS fingerprint", "leader.doc_id AS component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Exactly one row of each of the ``simhash_groups``, that with the smallest id, with all its columns."""
-    _, groups = _fingerprints_and_groups(docs, shingle_words, max_distance)
+    _, nodes = _members_and_nodes(docs, shingle_words)
+    groups = with_group_leader(nodes, fingerprint_links(nodes, max_distance))
     leaders = groups.where("first = leader").selectExpr("leader AS identity")
     kept = docs.select(box(), _identity().alias("identity")).join(leaders, "identity", "left_semi")
     return unbox(kept.dropDuplicates(["identity"]))
