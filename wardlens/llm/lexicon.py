@@ -76,7 +76,9 @@ def _strength(left_out: int, base_rate: float) -> Column:
     clean, toxic = (sum(F.col(f"{label}_{fold}") for fold in folds) for label in ("clean", "toxic"))
     z = _STANDARD_ERRORS
     spread = z * F.sqrt(toxic * clean / F.greatest(toxic + clean, F.lit(1)) + z * z / 4)
-    return ((toxic + z * z / 2 - spread) / (toxic + clean + z * z) - base_rate) / (1 - base_rate)
+    strength = ((toxic + z * z / 2 - spread) / (toxic + clean + z * z) - base_rate) / (1 - base_rate)
+    # A weak term must look like an unlisted one, or it would give away that the fold left out got it listed.
+    return F.when(strength >= MIN_STRENGTH, strength).otherwise(0)
 
 
 @dataclass(frozen=True)
@@ -96,7 +98,7 @@ class Lexicon:
             .groupBy("term")
             .agg(*[F.sum(name).alias(name) for name in names])
             .select("term", F.array(*[_strength(fold, base_rate) for fold in range(FOLDS + 1)]).alias("strengths"))
-            .where(F.array_max("strengths") >= MIN_STRENGTH)
+            .where(F.array_max("strengths") > 0)
             .orderBy(F.desc(F.array_max("strengths")), "term")
             .take(max_terms)
         )

@@ -41,11 +41,15 @@ _WIDE_PIVOTS = 32
 _MEMBERS_AT_ONCE = 1 << 18
 
 
-def simhash(text: bytes, shingle_words: int) -> int:
-    """The signed 64-bit fingerprint whose bits are set in over half of the shingles' XXH64 hashes."""
+def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*[words[skip:] for skip in range(min(shingle_words, len(words)))]))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+    return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+
+
+def simhash(text: bytes, shingle_words: int) -> int:
+    """The signed 64-bit fingerprint whose bits are set in over half of the shingles' XXH64 hashes."""
+    hashes = shingle_hashes(text, shingle_words)
     votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
 

@@ -13,10 +13,10 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.literals import constant_rows
 from wardlens.llm.arrays import as_lists, as_numpy, text_slices
-from wardlens.llm.frames import BOX, box, known_labels, unbox, whole_text
+from wardlens.llm.frames import BOX, box, known_labels, text_bytes, unbox, whole_text
 from wardlens.llm.lexicon import ALL_FOLDS, FOLDS, MIN_STRENGTH, Lexicon, Words
+from wardlens.llm.simhash import shingle_hashes
 from wardlens.sources.workspace import cached, checkpoint
 
 # "You" and "your" in English, German, French and Spanish, without forms that mostly mean something else.
@@ -77,6 +77,11 @@ def _feature_list(lexicon: Lexicon, fold: Column) -> Column:
     return features(whole_text(), fold).alias("features")
 
 
+def _least_shingle(texts: pa.Array) -> pa.Array:
+    """Near copies mostly agree in this. Left in, they would make every rare word of a toxic text look toxic."""
+    return pa.array([shingle_hashes(text.as_py(), 3).view(np.int64).min(initial=2**63 - 1) for text in texts], pa.int64())
+
+
 def _with_raw_score(rows: DataFrame, trees: GBTClassificationModel) -> DataFrame:
     scored = trees.transform(rows.withColumn("features", array_to_vector("features")))
     return scored.withColumn("raw", vector_to_array("probability")[1])
@@ -99,17 +104,16 @@ class ToxicityModel:
 
         At most ``max_training_rows`` labels are used, chosen by a hash of their ids, and the lexicon
         keeps ``max_terms``. Four fifths of the texts grow the trees and one fifth calibrates them.
-        Equal texts count once. Null and contradictory labels and those of unknown ids are ignored.
+        Copies count once. Null and contradictory labels and those of unknown ids are ignored.
         """
         present = known_labels(labels, "toxic").join(docs.select("doc_id").distinct(), "doc_id")
         chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_training_rows)
         examples = (
             docs.select("doc_id", whole_text().alias("text"))
             .join(F.broadcast(chosen), "doc_id")
-            .select("text", "label")
-            .repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
-            .distinct()
-            .withColumn("lot", F.xxhash64("text"))
+            .select(F.arrow_udf(_least_shingle, "long")(text_bytes()).alias("lot"), "label", "text")
+            .groupBy("lot", "label")
+            .agg(F.max("text").alias("text"))
             .withColumn("fold", F.pmod("lot", F.lit(FOLDS)))
         )
         with cached(examples):
@@ -144,9 +148,9 @@ def _fit_trees(examples: DataFrame, count: int) -> tuple[GBTClassificationModel,
     growing = examples.where(~held_back)
     if growing.agg(F.min("label") < F.max("label")).first()[0] is not True:
         growing = examples
-    booster = GBTClassifier(maxIter=count, maxDepth=3, stepSize=0.3, maxBins=128, minInstancesPerNode=2, seed=0)
+    booster = GBTClassifier(maxIter=count, maxDepth=3, stepSize=0.3, maxBins=128, minInstancesPerNode=5, seed=0)
     trees = booster.fit(growing.select(array_to_vector("features").alias("features"), "label"))
-    # Two fixed ends keep the calibration defined on all of 0 to 1, however few rows were held back.
-    ends = constant_rows(examples.sparkSession, [{"raw": end, "label": end} for end in (0, 1)], "raw double, label int")
+    # A few rows on the diagonal keep the calibration close to the trees wherever no text was held back.
+    prior = examples.sparkSession.range(0, 101, 10, numPartitions=1).selectExpr("id / 100", "id / 100")
     observed = _with_raw_score(examples.where(held_back), trees).select("raw", "label")
-    return trees, IsotonicRegression(featuresCol="raw", predictionCol="calibrated").fit(observed.union(ends))
+    return trees, IsotonicRegression(featuresCol="raw", predictionCol="calibrated").fit(observed.union(prior))
