@@ -131,6 +131,18 @@ def test_stay_lengths_beat_the_mean(spark, data_dir):
         assert ((test[:, 0] - test[:, 1]) ** 2).mean() <= 0.95 * ((test[:, 0] - train[:, 0].mean()) ** 2).mean()
 
 
+def test_the_effects_of_thirty_admission_sources_are_all_learned(spark, tmp_path):
+    def stay(number, source):
+        status = "Expired" if number // 30 < 2 + 3 * source else "Alive"
+        times = {"hospitaladmittime": at(), "hospitaldischargetime": at(source + 1)}
+        return unit(number, number, hospitaladmitsource=f"source {source}", hospitaldischargestatus=status, **times)
+
+    data_dir = write_tables(tmp_path, patient=[stay(number, number % 30) for number in range(3000)])
+    days, risks = (sorted(job(spark, data_dir).collect())[:30] for job in (jobs.stay_length_model, jobs.mortality_risk_model))
+    assert [row.predicted_days for row in days] == pytest.approx(range(1, 31), rel=0.05)
+    assert [row.risk for row in risks] == pytest.approx([(2 + 3 * source) / 100 for source in range(30)], abs=0.03)
+
+
 def test_overlap_weights_balance_the_groups(spark, data_dir):
     stays, rows = known_stays(data_dir), jobs.propensity_weights(spark, data_dir).collect()
     aged = [(s.stay_id, int("renal_failure" in s.indicators)) for s in stays.values() if s.age_years is not None]
@@ -246,6 +258,14 @@ def test_unseen_wording_is_predicted_from_training_rows_only(spark, tmp_path):
     assert [row.predicted_category for row in untrained.collect()] == [None] * len(late)
 
 
+def test_a_wording_spread_over_many_categories_is_predicted_as_one_of_them(spark, tmp_path):
+    # Made-up wordings.
+    entries = [(str(800 + number % 25), "broken bone") for number in range(250)] + [("428", "heart failure")] * 300
+    diagnosis = [charted(number, 1, code, diagnosisstring=wording) for number, (code, wording) in enumerate(entries)]
+    rows = jobs.missing_code_imputation(spark, write_tables(tmp_path, diagnosis=diagnosis)).collect()
+    assert all(row.predicted_category[0] == row.category[0] for row in rows)
+
+
 def test_every_code_gets_a_vector(spark, data_dir):
     rows = jobs.code_embeddings(spark, data_dir).collect()
     counts = sql_rows(f"{COMMON} SELECT code, count(*) FROM stay_full_code GROUP BY 1", data_dir)
@@ -254,8 +274,18 @@ def test_every_code_gets_a_vector(spark, data_dir):
         assert len(row.vector) == 32 and np.linalg.norm(row.vector) == pytest.approx(int(row.similarity is not None))
 
 
-def test_a_listed_code_that_is_held_out_finds_its_indicator_far_above_chance(spark, large_dir):
-    listed = [row for row in jobs.code_embeddings(spark, large_dir).collect() if row.indicators]
+@pytest.fixture(scope="module")
+def large_embeddings(spark, large_dir):
+    return jobs.code_embeddings(spark, large_dir).collect()
+
+
+def test_every_code_that_shares_a_stay_has_a_direction(large_dir, large_embeddings):
+    sharing = f"{COMMON} SELECT DISTINCT code FROM stay_full_code QUALIFY count(*) OVER (PARTITION BY stay_id) > 1"
+    assert {(row.code,) for row in large_embeddings if any(row.vector)} == set(sql_rows(sharing, large_dir))
+
+
+def test_a_listed_code_that_is_held_out_finds_its_indicator_far_above_chance(large_embeddings):
+    listed = [row for row in large_embeddings if row.indicators]
     vectors = np.array([row.vector for row in listed])
     weights = points(listed) * np.sqrt([[row.stays] for row in listed])
     directions = weights.T @ vectors

@@ -16,7 +16,7 @@ from wardlens.operators.baskets import code_pairs
 from wardlens.operators.classify import with_flag_mask, with_indicator_mask
 from wardlens.operators.ordered import top_per_group
 from wardlens.rules import INDICATORS
-from wardlens.sources.workspace import cached, checkpoint
+from wardlens.sources.workspace import cached, checkpoint, measured_checkpoint
 
 _EDGES_PER_TASK = 50_000
 _STEPS_PER_CHECKPOINT = 6
@@ -74,44 +74,49 @@ def centrality(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
 
 
 def _sweep(options: DataFrame, labels: DataFrame, total_strength: float, number: int) -> DataFrame:
-    """Move codes to the neighbouring community that adds most to modularity."""
+    """Move codes to the neighbouring community that adds most to modularity, and mark those that were ``restless``."""
     sized = labels.select(
         F.col(CODE).alias("neighbour"),
         "community",
         F.sum("strength").over(Window.partitionBy("community")).alias("community_strength"),
     )
     gain = F.col("weight") - F.expr("community_strength - if(is_own, strength, 0)") / total_strength * F.col("strength")
+    # Staying wins ties, also those that rounding has broken.
+    best = F.max(F.struct(gain + F.expr("if(is_own, 1e-12 * strength, 0)"), "community"))["community"]
+    own = F.max(F.when(F.col("is_own"), F.col("community")))
     # Codes that all moved at once would swap places forever, so some sit out each sweep.
     may_move = F.pmod(F.xxhash64(F.lit(f"sweep {number}"), CODE), F.lit(100)) < _MOVING_PERCENT
     return (
         options.join(F.broadcast(sized), "neighbour")
         .groupBy(CODE, "strength", "community", "community_strength")
         .agg(F.sum("weight").alias("weight"), F.bool_or(F.col("neighbour") == F.col(CODE)).alias("is_own"))
-        .where(F.col("is_own") | may_move)
         .groupBy(CODE, "strength")
-        .agg(F.max(F.struct(gain, "community"))["community"].alias("community"))
+        .agg(F.when(may_move, best).otherwise(own).alias("community"), (best != own).alias("restless"))
     )
 
 
-def _community_labels(edges: DataFrame, nodes: DataFrame, sweeps: int) -> DataFrame:
+def _community_labels(edges: DataFrame, nodes: DataFrame, max_sweeps: int) -> DataFrame:
     total_strength = float(nodes.agg(F.sum("strength")).first()[0] or 1)
     labels = nodes.selectExpr(CODE, "strength", f"{CODE} AS community")
     with cached(_with_loops(edges, nodes, CODE)) as options:
-        for number in range(sweeps):
-            labels = checkpoint(_sweep(options, labels, total_strength, number))
-    return labels
+        for number in range(max_sweeps):
+            labels = measured_checkpoint(_sweep(options, labels, total_strength, number))
+            if labels.where("restless").isEmpty():
+                return labels
+    raise RuntimeError(f"the communities have not settled after {max_sweeps} sweeps")
 
 
-def communities(edges: DataFrame, sweeps: int = 12) -> DataFrame:
+def communities(edges: DataFrame, max_sweeps: int = 1000) -> DataFrame:
     """Group the codes into communities, and set each against the rule-based indicators.
 
-    In each sweep codes move to the neighbouring community that adds most to modularity. A
+    Codes move to the neighbouring community that adds most to modularity, sweep after sweep, until
+    none can improve it. If that takes more than ``max_sweeps``, there is an error and no result. A
     community is named after its strongest code. ``internal_share`` is the part of a code's
     strength inside its community. ``leading_indicator`` is the indicator that lists most of the
     community's codes, and ``leading_share`` the part of them that it lists.
     """
     members = Window.partitionBy("community")
-    labelled = _community_labels(edges, _nodes(edges), sweeps).select(
+    labelled = _community_labels(edges, _nodes(edges), max_sweeps).select(
         CODE,
         F.max(F.struct("strength", CODE)).over(members)[CODE].alias("community"),
         F.count("*").over(members).alias("community_codes"),

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from wardlens.columns import INDICATOR, INDICATOR_MASK, STAY
 from wardlens.functions.literals import constant
 from wardlens.models.examples import in_fixed_order
-from wardlens.models.linear import INDICATOR_TERMS, with_features
+from wardlens.models.linear import with_features
 from wardlens.operators.skew import salted_join
 from wardlens.operators.tally import each_indicator
+from wardlens.rules import INDICATORS
 from wardlens.sources.tables import store
 from wardlens.sources.workspace import checkpoint
 
@@ -23,7 +24,7 @@ def _with_cluster_id(patterns: DataFrame, clusters: int, seed: int) -> DataFrame
     if len(first) <= clusters:
         own_cluster = F.array_position(constant(first, "array<bigint>"), F.col(INDICATOR_MASK)) - 1
         return patterns.withColumn("cluster_id", own_cluster.cast("int"))
-    points = checkpoint(with_features(patterns, INDICATOR_TERMS))
+    points = checkpoint(with_features(patterns, INDICATORS.names))
     learner = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_id", maxIter=100, tol=0.0)
     # Spark draws the first centres without regard to weight, so one start can be stuck on rare patterns.
     fits = [learner.setSeed(seed + start).fit(points) for start in range(_STARTS)]
@@ -48,4 +49,5 @@ def cluster_stays(stays: DataFrame, folder: str, clusters: int = 6, seed: int =
         .groupBy(INDICATOR_MASK, "cluster_id")
         .agg(F.expr("sum(pow(indicator_value - share, 2)) AS distance"))
     )
-    return salted_join(subjects, placed, [INDICATOR_MASK]).select(STAY, "burden", "cluster_id", "distance")
+    assigned = salted_join(subjects, placed, [INDICATOR_MASK], row_id=STAY)
+    return assigned.select(STAY, "burden", "cluster_id", "distance")

@@ -6,55 +6,59 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import PCA, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.columns import CODE, INDICATOR, STAY
-from wardlens.functions.literals import constant, constant_rows
+from wardlens.functions.literals import constant
 from wardlens.operators.baskets import code_support
 from wardlens.operators.classify import with_flag_mask, with_indicator_mask
 from wardlens.rules import INDICATORS
 from wardlens.sources.workspace import checkpoint
 
 
-def _company(stay_codes: DataFrame, support: DataFrame, landmarks: int) -> DataFrame:
-    """Add to each code how much more or less than expected it meets each of the commonest codes."""
-    commonest = support.orderBy(F.desc("stays"), CODE).take(landmarks)
-    slots = constant_rows(
-        stay_codes.sparkSession,
-        [{CODE: row[CODE], "slot": slot} for slot, row in enumerate(commonest)],
-        f"{CODE} string, slot int",
-    )
+def _company(stay_codes: DataFrame, slots: int) -> DataFrame:
+    """Each code with its ``stays``, and how far the sum of the codes that it meets is from the expected one.
+
+    A code counts as 1 or -1 in one of ``slots``, both chosen by its hash. A stay's codes are summed
+    once, and each of them meets that sum less itself.
+    """
+    own_slot, own_sign = F.pmod(F.hash(CODE), F.lit(slots)), F.pmod(F.xxhash64(CODE), F.lit(2)) * 2 - 1
     meetings = checkpoint(
-        stay_codes.join(F.broadcast(slots), CODE, "left")
-        .withColumn("slots", F.collect_list("slot").over(Window.partitionBy(STAY)))
-        .selectExpr(CODE, "explode(array_remove(slots, coalesce(slot, -1))) AS slot")
+        stay_codes.repartition(STAY)
+        .groupBy(STAY, own_slot.alias("slot"))
+        .agg(F.sum(own_sign).alias("signed"), F.count("*").alias("met"), F.collect_list(CODE).alias("codes"))
+        .groupBy(STAY)
+        .agg(F.flatten(F.collect_list("codes")).alias("codes"), F.expr("collect_list((slot, signed, met)) AS sums"))
+        .withColumn(CODE, F.explode("codes"))
+        .select(CODE, F.inline("sums"))
+        .withColumn("own", (F.col("slot") == own_slot).cast("int"))
         .groupBy(CODE, "slot")
-        .count()
+        .agg(F.sum(F.col("signed") - F.col("own") * own_sign).alias("signed"), F.expr("sum(met - own) AS met"))
     )
-    totals = dict(meetings.groupBy("slot").sum("count").collect())
-    shares = [totals.get(slot, 0) / max(sum(totals.values()), 1) for slot in range(landmarks)]
+    totals = {slot: (signed, met) for slot, signed, met in meetings.groupBy("slot").sum("signed", "met").collect()}
+    all_meetings = max(sum(met for _, met in totals.values()), 1)
+    per_meeting = [totals.get(slot, (0, 0))[0] / all_meetings for slot in range(slots)]
 
-    def log_ratio(share: Column, slot: Column) -> Column:
-        observed, expected = F.try_element_at("met", slot), F.col("meetings") * share
-        return F.log1p(F.zeroifnull(observed)) - F.log1p(F.zeroifnull(expected))
+    def surplus(expected: Column, slot: Column) -> Column:
+        observed = F.zeroifnull(F.try_element_at("signed", slot))
+        return (observed - F.col("met") * expected) / F.sqrt(F.greatest("met", F.lit(1)))
 
     per_code = meetings.groupBy(CODE).agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("met"), F.sum("count").alias("meetings")
+        F.map_from_entries(F.collect_list(F.struct("slot", "signed"))).alias("signed"), F.sum("met").alias("met")
     )
-    company = array_to_vector(F.transform(constant(shares, "array<double>"), log_ratio))
-    return support.join(per_code, CODE, "left").select(CODE, "stays", company.alias("company"))
+    company = array_to_vector(F.transform(constant(per_meeting, "array<double>"), surplus))
+    return code_support(stay_codes).join(per_code, CODE).select(CODE, "stays", company.alias("company"))
 
 
-def code_vectors(stay_codes: DataFrame, dimensions: int = 32, landmarks: int = 128) -> DataFrame:
-    """Each code with its number of ``stays`` and a unit ``vector``, or zeros if nothing is known of it.
+def code_vectors(stay_codes: DataFrame, dimensions: int = 32, slots: int = 256) -> DataFrame:
+    """Each code with its number of ``stays`` and a unit ``vector``, or zeros if it never meets another code.
 
-    A code is described by how often it shares stays with the ``landmarks`` commonest codes, and
+    A code is described by a signed random projection of all the codes with which it shares stays, and
     principal components reduce that to ``dimensions``. So codes that stand in for each other get
     close vectors without ever meeting, and the work stays linear in the number of codes charted.
     """
-    stay_codes = checkpoint(stay_codes)
-    described = checkpoint(_company(stay_codes, checkpoint(code_support(stay_codes)), landmarks))
+    described = checkpoint(_company(checkpoint(stay_codes), slots))
     if len(described.select(CODE).take(2)) < 2:
         return described.select(CODE, "stays", array_to_vector(F.array_repeat(F.lit(0.0), dimensions)).alias("vector"))
     stages = [

@@ -1,14 +1,13 @@
 """Linear models over the stay table.
 
-Spark ML fits them. A fitted model is a table of named coefficients, which a clinician can read and
-which scores stays with a plain column expression.
+Spark ML fits them. A fitted model is a table of named coefficients, which a clinician can read. Those
+of the measures are applied as a plain column expression, and those of category levels by a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
@@ -16,14 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.columns import INDICATOR_MASK
-from wardlens.functions.literals import constant_rows
-from wardlens.operators.ordered import top_per_group
+from wardlens.functions.literals import constant, constant_rows
+from wardlens.operators.skew import dimension_join
 from wardlens.rules import INDICATORS
 from wardlens.sources.tables import store, stored
+from wardlens.sources.workspace import checkpoint
 
 _CATEGORIES = ("gender", "hospitaladmitsource")
-_LEVELS_PER_CATEGORY = 20
 ADMISSION_FACTS = (INDICATOR_MASK, "age_years", *_CATEGORIES)
+# A level's mean is drawn towards the overall mean as if it had this many average stays besides its own.
+_PRIOR_STAYS = 5
 
 _DECADES = "coalesce(if(age_years > 100, 100, age_years) / 10 - 6, 0)"
 _MEASURES = {
@@ -33,64 +34,91 @@ _MEASURES = {
     "decades_over_60": _DECADES,
     "decades_over_60_squared": f"pow({_DECADES}, 2)",
     **{name: INDICATORS.bit_sql(name) for name in INDICATORS.names},
+    **{name: f"coalesce({name}_coefficient, 0)" for name in _CATEGORIES},
 }
+_AGE_CURVE = ("age_unknown", "decades_over_60", "decades_over_60_squared")
 
 
-class Term(NamedTuple):
-    """An input of a model: a measure, or whether the category ``name`` has the value ``level``."""
+def _measure(name: str) -> Column:
+    return F.expr(_MEASURES[name]).cast("double")
 
-    name: str
-    level: str | None = None
 
-    def value(self) -> Column:
-        is_measure = self.level is None
-        return (F.expr(_MEASURES[self.name]) if is_measure else F.col(self.name).eqNullSafe(self.level)).cast("double")
+def with_features(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add the vector column ``features`` that Spark ML learns from."""
+    return rows.withColumn("features", array_to_vector(F.array(*map(_measure, measures))))
 
 
-INDICATOR_TERMS = tuple(Term(name) for name in INDICATORS.names)
+def log_odds(probability: Column) -> Column:
+    return F.log(probability / (1 - probability))
 
 
-def admission_terms(examples: DataFrame) -> list[Term]:
-    """The indicators, a curve for age, and the commonest levels of gender and admission source.
+def logistic(value: Column) -> Column:
+    return 1 / (1 + F.exp(-value))
 
-    Null, rare and unseen levels together are the baseline.
-    """
-    levels = examples.unpivot("weight", list(_CATEGORIES), "name", "level").dropna()
-    weights = levels.groupBy("name", "level").agg(F.sum("weight").alias("weight"))
-    commonest = top_per_group(weights, ["name"], [F.desc("weight"), "level"], _LEVELS_PER_CATEGORY).collect()
-    age = [Term("age_unknown"), Term("decades_over_60"), Term("decades_over_60_squared")]
-    return [*INDICATOR_TERMS, *age, *sorted(Term(row["name"], row["level"]) for row in commonest)]
 
+def _target_encoding(examples: DataFrame, link: Callable[[Column], Column]) -> DataFrame:
+    """For every level of every category, how far its mean label is from the overall one, on the scale of ``link``."""
+    overall = examples.agg(F.expr("sum(weight * label) / sum(weight)")).scalar()
+    mean = (F.col("total") + _PRIOR_STAYS * overall) / (F.col("weight") + _PRIOR_STAYS)
+    return (
+        examples.unpivot(["weight", "label"], list(_CATEGORIES), "name", "level")
+        .dropna()
+        .groupBy("name", "level")
+        .agg(F.expr("sum(weight * label) AS total"), F.sum("weight").alias("weight"))
+        .select("name", "level", (link(mean) - link(overall)).alias("coefficient"))
+    )
 
-def with_features(rows: DataFrame, terms: Sequence[Term]) -> DataFrame:
-    """Add the vector column ``features`` that Spark ML learns from."""
-    return rows.withColumn("features", array_to_vector(F.array(*[term.value() for term in terms])))
+
+def _with_level_coefficients(rows: DataFrame, levels: DataFrame) -> DataFrame:
+    for name in _CATEGORIES:
+        own = levels.where(F.col("name") == name).selectExpr(f"level AS {name}", f"coefficient AS {name}_coefficient")
+        rows = dimension_join(rows, own, name, "left")
+    return rows
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    coefficients: dict[Term, float]
+    """``levels`` has the ``name``, ``level`` and ``coefficient`` of any number of category levels."""
+
+    coefficients: dict[str, float]
+    levels: DataFrame | None = None
 
     @classmethod
-    def fit(cls, learner: Estimator, examples: DataFrame, terms: Sequence[Term]) -> LinearModel:
+    def fit(cls, learner: Estimator, examples: DataFrame, measures: Sequence[str]) -> LinearModel:
         """Fit a Spark ML linear or logistic regression to rows with a ``label`` and a ``weight``."""
-        fitted = learner.setWeightCol("weight").fit(with_features(examples, terms))
-        return cls({Term("intercept"): fitted.intercept, **dict(zip(terms, fitted.coefficients.toArray().tolist()))})
+        fitted = learner.setWeightCol("weight").fit(with_features(examples, measures))
+        return cls({"intercept": fitted.intercept, **dict(zip(measures, fitted.coefficients.toArray().tolist()))})
+
+    @classmethod
+    def fit_admission_facts(
+        cls, learner: Estimator, examples: DataFrame, link: Callable[[Column], Column] = F.positive
+    ) -> LinearModel:
+        """Fit on the indicators, a curve for age, and all levels of gender and admission source.
+
+        Each category enters as one measure, the smoothed mean label of its level, so no level is
+        left out or collected. Null and unseen levels count as average.
+        """
+        encoded = checkpoint(_target_encoding(examples, link))
+        measures = [*INDICATORS.names, *_AGE_CURVE, *_CATEGORIES]
+        coefficients = cls.fit(learner, _with_level_coefficients(examples, encoded), measures).coefficients
+        factors = constant({name: coefficients.pop(name) for name in _CATEGORIES}, "map<string, double>")
+        return cls(coefficients, encoded.withColumn("coefficient", F.col("coefficient") * factors[F.col("name")]))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LinearModel:
-        return cls({Term(row["name"], row["level"]): row["coefficient"] for row in stored(spark, folder).collect()})
+        rows = stored(spark, folder)
+        return cls(dict(rows.where("level IS NULL").drop("level").collect()), rows.where("level IS NOT NULL"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        rows = [{**term._asdict(), "coefficient": value} for term, value in self.coefficients.items()]
-        store(constant_rows(spark, rows, "name string, level string, coefficient double"), folder)
-
-    def prediction(self) -> Column:
-        """The weighted sum of a row's terms."""
-        weights = {term.name: value for term, value in self.coefficients.items() if term in INDICATOR_TERMS}
-        others = [term.value() * value for term, value in self.coefficients.items() if term not in INDICATOR_TERMS]
-        return sum(others, F.expr(INDICATORS.total_sql(weights)))
-
-    def probability(self) -> Column:
-        """The probability that a logistic model gives a row."""
-        return 1 / (1 + F.exp(-self.prediction()))
+        listed = [{"name": name, "coefficient": value} for name, value in self.coefficients.items()]
+        rows = constant_rows(spark, listed, "name string, level string, coefficient double")
+        store(rows if self.levels is None else rows.unionByName(self.levels), folder)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``prediction``, the sum of its coefficients times its measures."""
+        others = [_measure(name) * value for name, value in self.coefficients.items() if name not in INDICATORS.names]
+        total = sum(others, F.expr(INDICATORS.total_sql(self.coefficients)))
+        if self.levels is None:
+            return rows.withColumn("prediction", total)
+        prediction = sum(map(_measure, _CATEGORIES), total).alias("prediction")
+        return _with_level_coefficients(rows, self.levels).select(*rows.columns, prediction)

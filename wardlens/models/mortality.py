@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from wardlens.columns import ADMITTED, INDICATOR, INDICATOR_MASK, STAY
 from wardlens.functions.literals import constant
 from wardlens.models.examples import TEST_FROM, split, weighted_examples
-from wardlens.models.linear import ADMISSION_FACTS, INDICATOR_TERMS, LinearModel, admission_terms
+from wardlens.models.linear import ADMISSION_FACTS, LinearModel, log_odds, logistic
 from wardlens.operators.tally import count_indicators
+from wardlens.rules import INDICATORS
 from wardlens.sources.tables import store
 from wardlens.sources.workspace import checkpoint
 
@@ -24,12 +25,13 @@ _RISK_BINS = 10_000
 def fit_risk_model(training_stays: DataFrame) -> LinearModel:
     """A logistic model of ``died`` on the indicators, age, gender and admission source."""
     examples = weighted_examples(training_stays, ADMISSION_FACTS, F.col("died"), prior=0.5)
-    return LinearModel.fit(LogisticRegression(regParam=0.002), examples, admission_terms(examples))
+    return LinearModel.fit_admission_facts(LogisticRegression(regParam=0.002), examples, log_odds)
 
 
 def with_risk(stays: DataFrame, model_folder: str) -> DataFrame:
     """Add each stay's ``risk`` of death by the stored model."""
-    return stays.withColumn("risk", LinearModel.load(stays.sparkSession, model_folder).probability())
+    predicted = LinearModel.load(stays.sparkSession, model_folder).predict(stays)
+    return predicted.withColumn("risk", logistic(F.col("prediction"))).drop("prediction")
 
 
 def evaluate(scored: DataFrame) -> DataFrame:
@@ -85,8 +87,7 @@ def index_weights(stays: DataFrame, penalty: float = 0.0005) -> DataFrame:
     coefficients = {}
     if examples.agg(F.min("label") < F.max("label")).first()[0]:
         learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-13, maxIter=500)
-        fitted = LinearModel.fit(learner, examples, INDICATOR_TERMS)
-        coefficients = {term.name: value for term, value in fitted.coefficients.items()}
+        coefficients = LinearModel.fit(learner, examples, INDICATORS.names).coefficients
 
     coefficient = F.try_element_at(constant(coefficients, "map<string, double>"), INDICATOR)
     return count_indicators(known).select(

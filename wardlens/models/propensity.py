@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardlens.columns import INDICATOR_MASK, STAY
 from wardlens.models.examples import weighted_examples
-from wardlens.models.linear import INDICATOR_TERMS, LinearModel, Term
+from wardlens.models.linear import LinearModel, logistic
 from wardlens.rules import INDICATORS
 from wardlens.sources.workspace import checkpoint
 
@@ -23,12 +23,12 @@ def overlap_weights(stays: DataFrame, exposure: str = "renal_failure") -> DataFr
     equal (Li, Morgan and Zaslavsky, 2018).
     """
     exposed = INDICATORS.has_any(exposure).cast("int")
-    covariates = [Term("age_years"), *(term for term in INDICATOR_TERMS if term.name != exposure)]
+    covariates = ["age_years", *(name for name in INDICATORS.names if name != exposure)]
 
     subjects = checkpoint(stays.dropna(subset=["age_years"]).select(STAY, INDICATOR_MASK, "age_years"))
     examples = weighted_examples(subjects, [INDICATOR_MASK, "age_years"], exposed, prior=0.001)
     model = LinearModel.fit(LogisticRegression(tol=1e-8), examples, covariates)
 
-    propensity = F.least(F.greatest(model.probability(), F.lit(_NEAR_CERTAIN)), F.lit(1 - _NEAR_CERTAIN))
-    scored = subjects.select(STAY, exposed.alias("exposed"), propensity.alias("propensity"))
+    propensity = F.least(F.greatest(logistic(F.col("prediction")), F.lit(_NEAR_CERTAIN)), F.lit(1 - _NEAR_CERTAIN))
+    scored = model.predict(subjects).select(STAY, exposed.alias("exposed"), propensity.alias("propensity"))
     return scored.withColumn("weight", F.expr("if(exposed = 1, 1 - propensity, propensity)"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardlens.columns import ADMITTED, STAY
 from wardlens.models.examples import TEST_FROM, in_fixed_order, split
-from wardlens.models.linear import ADMISSION_FACTS, LinearModel, admission_terms
+from wardlens.models.linear import ADMISSION_FACTS, LinearModel
 from wardlens.sources.workspace import checkpoint
 
 
@@ -21,11 +21,11 @@ def fit_length_model(training_stays: DataFrame) -> LinearModel:
     )
     if examples.isEmpty():
         return LinearModel({})
-    return LinearModel.fit(LinearRegression(regParam=0.005, solver="normal"), examples, admission_terms(examples))
+    return LinearModel.fit_admission_facts(LinearRegression(regParam=0.005, solver="normal"), examples)
 
 
 def predict_stay_lengths(stays: DataFrame, test_from: str = TEST_FROM) -> DataFrame:
     """Learn from the stays admitted before ``test_from``, and give every stay its ``predicted_days``."""
     facts = checkpoint(stays.select(STAY, *ADMISSION_FACTS, "stay_days", split("stay_days", ADMITTED, test_from)))
-    model = fit_length_model(facts.where(F.col("split") == "train"))
-    return facts.select(STAY, "split", F.expm1(F.greatest(model.prediction(), F.lit(0.0))).alias("predicted_days"))
+    predicted = fit_length_model(facts.where(F.col("split") == "train")).predict(facts)
+    return predicted.selectExpr(STAY, "split", "expm1(greatest(prediction, 0D)) AS predicted_days")

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.columns import DIAGNOSIS, LOADED, RAW_CODE, WORDING
 from wardlens.functions.codes import code_category, is_filled
 from wardlens.models.examples import TEST_FROM, split
-from wardlens.operators.skew import hot_keys, salted_join
+from wardlens.operators.skew import salted_join
 from wardlens.sources.schemas import require
 from wardlens.sources.workspace import checkpoint
 
-_MIN_VOTE = 0.05
-
 
 def _cues(wordings: DataFrame) -> DataFrame:
     """The distinct hashed cues of each wording: its whole text, its words and its pairs of adjacent words."""
@@ -33,9 +31,9 @@ def impute_categories(diagnosis: DataFrame, test_from: str = TEST_FROM) -> DataF
     """For each diagnosis with a wording, its code's three-character ``category`` and a predicted one.
 
     Only coded diagnoses loaded before ``test_from`` are learned from. Each cue of a wording votes
-    for categories by their share among the training wordings with that cue; shares under 5% are
-    noise and have no vote. A wording's repeats count by their square root, so that one menu entry
-    cannot drown the others. A wording without a known cue gets the commonest category.
+    for its commonest category, with that category's share among the training wordings with the
+    cue. A wording's repeats count by their square root, so that one menu entry cannot drown the
+    others. A wording without a known cue gets the commonest category.
 
     Letter case is ignored, and all work on text is done once per distinct wording.
     """
@@ -47,27 +45,26 @@ def impute_categories(diagnosis: DataFrame, test_from: str = TEST_FROM) -> DataF
     )
     rows = checkpoint(worded.select(DIAGNOSIS, "split", "category", "wording").distinct())
     cues = checkpoint(_cues(worded.select("wording", "text").distinct()))
-    hot_cues = hot_keys(cues, ["cue"])
     training = rows.where(F.col("split") == "train")
 
     # Weights and votes are decimals, which add up alike in any order, so ties always fall alike.
     examples = training.groupBy("wording", "category").agg(F.sqrt(F.count("*")).cast("decimal(12, 4)").alias("weight"))
-    share = F.col("weight") / (1 + F.sum("weight").over(Window.partitionBy("cue")))
+    share = (F.max("weight") / (1 + F.sum("weight"))).cast("decimal(13, 12)")
     votes = (
         examples.join(cues, "wording")
         .groupBy("cue", "category")
         .agg(F.sum("weight").alias("weight"))
-        .select("cue", "category", share.cast("decimal(7, 6)").alias("vote"))
-        .where(F.col("vote") >= _MIN_VOTE)
+        .groupBy("cue")
+        .agg(_leading_category("weight").alias("category"), share.alias("vote"))
     )
     elected = (
-        salted_join(cues, votes, ["cue"], hot=hot_cues)
+        salted_join(cues, votes, ["cue"], row_id="wording")
         .groupBy("wording", "category")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("wording")
         .agg(_leading_category("votes").alias("elected"))
     )
     commonest = training.groupBy("category").count().agg(_leading_category("count")).scalar()
-    return salted_join(rows, elected, ["wording"], "left").select(
+    return salted_join(rows, elected, ["wording"], "left", row_id=DIAGNOSIS).select(
         DIAGNOSIS, "split", "category", F.coalesce("elected", commonest).alias("predicted_category")
     )
