@@ -8,6 +8,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows, sql_rows
 from wardlens.mining import duplicates, jobs, network, sql
+from wardlens.plans.stays import read_stay_codes
 
 
 def stay_codes(spark, baskets):
@@ -58,6 +59,18 @@ def test_communities_cover_the_network_and_beat_chance(spark, data_dir, sample_d
         assert ((weights - np.outer(strength, strength) / weights.sum()) * together).sum() / weights.sum() > 0.15
 
 
+def test_no_code_could_improve_its_community(spark, test_data):
+    edges = network.code_network(read_stay_codes(spark, str(test_data / "sf0.1")))
+    _, weights = weight_matrix(edges.collect())
+    _, labels = np.unique([row.community for row in sorted(network.communities(edges).collect())], return_inverse=True)
+    surplus = weights - np.outer(weights.sum(0), weights.sum(0)) / weights.sum()
+    np.fill_diagonal(surplus, 0)
+    gains = np.stack([surplus[:, labels == label].sum(1) for label in range(labels.max() + 1)], axis=1)
+    assert (gains.max(1) <= gains[np.arange(len(labels)), labels] + 1e-6).all()
+    with pytest.raises(RuntimeError, match="not settled"):
+        network.communities(edges, max_sweeps=1)
+
+
 def test_planted_communities_are_found_despite_a_code_in_every_stay(spark):
     rng = random.Random(7)
     groups = {
@@ -80,3 +93,9 @@ def test_all_pairs_of_a_much_copied_set_are_returned(spark, as_if_large):
         for a, b in combinations(range(49), 2)
     ]
     assert_same_rows(duplicates.similar_pairs(stay_codes(spark, baskets), stays_per_block=4), expected)
+
+
+def test_all_pairs_of_near_copies_of_one_template_are_returned(spark):
+    baskets = [[*"abcdefgh", f"own{number}"] for number in range(2000)]
+    pairs = duplicates.similar_pairs(stay_codes(spark, baskets))
+    assert_same_rows(pairs.groupBy("shared_codes", "similarity").count(), [(8, 0.8, 1_999_000)])

@@ -18,9 +18,10 @@ from tests.support.compare import assert_same_rows
 from wardlens.operators.baskets import code_pairs
 from wardlens.operators.graphs import ancestors, connected_components
 from wardlens.operators.ordered import OrderedGroups, after, before, exact_quantiles
-from wardlens.operators.similarity import similar_sets
+from wardlens.operators.similarity import sharing_a_key, similar_sets
 from wardlens.operators.skew import salted_join
 from wardlens.operators.spans import join_spans, with_span_mask
+from wardlens.operators.tiles import tiled
 
 texts = st.text("01.${}'\\\0é￮😀", max_size=3)
 numbers = st.sampled_from([-(2**31), -1, 0, 1, 2, 5, 2**31 - 1])
@@ -158,3 +159,22 @@ def test_no_similar_sets_are_missed(spark, threshold, min_size):
     found = similar_sets(spark.createDataFrame(enumerate(sets), "id int, items array<int>"), threshold, min_size)
     assert len(expected) > 20
     assert_same_rows(found.selectExpr("least(id_a, id_b)", "greatest(id_a, id_b)", "shared", "similarity"), expected)
+
+
+def test_the_sets_of_one_key_are_paired_by_all_tasks_alike(spark):
+    keys = spark.range(2000).selectExpr("id DIV 2000 AS key", "id", "9 AS size", "true AS upwards")
+    made = [count for _, count in sharing_a_key(keys).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(made) == 2000**2 and max(made) < 1.5 * sum(made) / 8
+
+
+def test_tiles_are_small_and_hold_every_pair_of_a_group_once(spark, as_if_large):
+    rows = spark.range(90).selectExpr("if(id < 70, 0, id DIV 4) AS key", "id")
+    tiles = tiled(rows, "key", "id", 10).groupBy("key", "tile").agg(F.collect_list(F.struct("id", "block"))).collect()
+    pairs = [
+        (a.id, b.id)
+        for _, tile, members in tiles
+        for a, b in combinations(sorted(members), 2)
+        if sorted((a.block, b.block)) == list(tile)
+    ]
+    assert sorted(pairs) == [(a.id, b.id) for a, b in combinations(rows.collect(), 2) if a.key == b.key]
+    assert max(len(members) for _, _, members in tiles) < 35

@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.literals import constant
+from wardlens.operators.skew import dimension_join, shuffle_tasks
+from wardlens.sources.workspace import checkpoint
 
 # The number of items in a key, by the size of the smaller set of a pair. Larger sets have more
 # slack, so they get shorter keys to keep the number of choices down.
 _KEY_LENGTHS = ((1, 12, 4), (13, 24, 3), (25, 200, 2), (201, 2**31 - 1, 1))
+SETS_PER_BLOCK = 100
 
 
 def _at_least(share: Fraction, size: str) -> str:
@@ -27,31 +30,47 @@ def _at_least(share: Fraction, size: str) -> str:
     return f"cast(({share.numerator}L * ({size}) + {share.denominator - 1}L) DIV {share.denominator}L AS int)"
 
 
-def _keys(sets: DataFrame, threshold: Fraction, min_size: int, smallest_partner: str) -> DataFrame:
-    """Each set's keys for the partners that are from ``smallest_partner`` up to its own size."""
+def _keys(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """Each set's keys for partners up to its own size. Those marked ``upwards`` also serve for larger ones."""
+
+    def slack(partner: str) -> str:
+        return f"size - {_at_least(threshold / (1 + threshold), f'size + {partner}')}"
+
     tiers = [
         {"low": max(low, min_size), "high": high, "length": min(length, math.ceil(threshold * max(low, min_size)))}
         for low, high, length in _KEY_LENGTHS
     ]
     choices = (
         sets.select("id", "items", "size", F.inline(constant(tiers, "array<struct<low int, high int, length int>>")))
-        .withColumn("partner", F.expr(f"greatest(low, {smallest_partner})"))
+        .withColumn("partner", F.expr(f"greatest(low, {_at_least(threshold, 'size')})"))
         .where("partner <= least(size, high)")
-        .selectExpr(
-            "id",
-            "items",
-            "size",
-            "length",
-            f"size - {_at_least(threshold / (1 + threshold), 'size + partner')} AS slack",
-            "0 AS position",
-            "cast(low AS bigint) AS key",
-        )
+        .selectExpr("*", f"{slack('partner')} AS slack", "0 AS position", "cast(low AS bigint) AS key")
     )
     for k in range(1, max(tier["length"] for tier in tiers) + 1):
         positions = F.expr(f"if({k} <= length, sequence(position + 1, slack + {k}), array(position))")
         choices = choices.withColumn("position", F.explode(positions))
         choices = choices.withColumn("key", F.expr("xxhash64(key, element_at(items, position))"))
-    return choices.select("key", "id", "size")
+    return choices.selectExpr("key", "id", "size", f"size <= high AND position <= {slack('size')} + length AS upwards")
+
+
+def sharing_a_key(keys: DataFrame) -> DataFrame:
+    """Pair each set ``a`` with the sets ``b`` that have one of its ``upwards`` keys.
+
+    The near-copies of one template all share a key. So keys are counted, the sets of each are dealt
+    into blocks, and every two blocks meet in a task of their own.
+    """
+    counts = keys.groupBy("key").agg(F.count("*").alias("sets"), F.bool_or("upwards").alias("used"))
+    shared = counts.where("sets > 1 AND used").select("key", F.ceil(F.col("sets") / SETS_PER_BLOCK).alias("blocks"))
+    members = checkpoint(dimension_join(keys, shared, "key"))
+    tile = ["key", "block_a", "block_b"]
+
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        blocks = [f"pmod(xxhash64(id), blocks) AS block_{own}", f"explode(sequence(0L, blocks - 1)) AS block_{other}"]
+        # With a stated number of tasks, these few rows are not merged into one before they are multiplied.
+        spread = rows.selectExpr("key", f"id AS id_{own}", f"size AS size_{own}", *blocks)
+        return spread.repartition(shuffle_tasks(rows), *tile)
+
+    return side(members.where("upwards"), "a", "b").join(side(members, "b", "a"), tile)
 
 
 def similar_sets(sets: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
@@ -66,10 +85,8 @@ def similar_sets(sets: DataFrame, threshold: float, min_size: int = 1) -> DataFr
     exact = Fraction(threshold).limit_denominator(1_000_000)
     sets = sets.select("id", "items", F.size("items").alias("size")).where(F.col("size") >= min_size)
 
-    smaller = _keys(sets, exact, min_size, "size").toDF("key", "id_a", "size_a")
-    larger = _keys(sets, exact, min_size, _at_least(exact, "size")).toDF("key", "id_b", "size_b")
     candidates = (
-        smaller.join(larger, "key")
+        sharing_a_key(_keys(sets, exact, min_size))
         .where(f"(size_a < size_b OR size_a = size_b AND id_a < id_b) AND size_a >= {_at_least(exact, 'size_b')}")
         .select("id_a", "id_b")
         .distinct()
