@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -28,10 +29,11 @@ from wardlens.operators.skew import salted_join
 from wardlens.sources.schemas import require
 
 
-def _report(groups: DataFrame, **failed: str) -> DataFrame:
-    """One row per check from groups of ``n`` table rows; ``failed`` counts a group's failing rows."""
+def _report(groups: DataFrame, checked: Mapping[str, str] | None = None, **failed: str) -> DataFrame:
+    """One row per check. ``failed`` counts a group's failing rows, of ``n`` unless ``checked`` says otherwise."""
+    sizes = dict.fromkeys(failed, "n") | dict(checked or {})
     checks = ", ".join(
-        f"named_struct('check_name', '{name}', 'checked', coalesce(sum(n), 0L), 'failed', coalesce(sum({count}), 0L))"
+        f"('{name}' AS check_name, coalesce(sum({sizes[name]}), 0L) AS checked, coalesce(sum({count}), 0L) AS failed)"
         for name, count in failed.items()
     )
     return groups.agg(F.expr(f"array({checks}) AS checks")).select(F.inline("checks"))
@@ -55,12 +57,12 @@ def validation_report(patient: DataFrame, diagnosis: DataFrame, hospital: DataFr
         (F.min(PERSON) < F.max(PERSON)).alias("mixed"),
     )
     per_hospital = units.groupBy(HOSPITAL).agg(size).join(hospitals, HOSPITAL, "left")
-    per_unit = diagnoses.groupBy(UNIT).agg(
+    charted = diagnoses.groupBy(UNIT).agg(
         size,
         F.count_if(~codes.is_filled(F.col(RAW_CODE))).alias("empty"),
         F.count_if(loaded_late()).alias("late"),
     )
-    charted_units = diagnoses.select(UNIT, F.lit(True).alias("charted")).distinct()
+    per_unit = charted.join(units.selectExpr(UNIT, "1 AS known"), UNIT, "full")
 
     reports = [
         _report(
@@ -71,10 +73,11 @@ def validation_report(patient: DataFrame, diagnosis: DataFrame, hospital: DataFr
             mixed_person_stay=f"if({STAY} IS NOT NULL AND mixed, n, 0)",
         ),
         _report(per_hospital, unknown_hospital=f"if({HOSPITAL} IS NOT NULL AND known IS NULL, n, 0)"),
-        _report(units.selectExpr(UNIT, "1 AS n").join(charted_units, UNIT, "left"), no_diagnosis="if(charted, 0, n)"),
         _report(diagnoses.groupBy(DIAGNOSIS).agg(size), repeated_row="n - 1"),
         _report(
-            per_unit.join(units.selectExpr(UNIT, "true AS known"), UNIT, "left"),
+            per_unit,
+            {"no_diagnosis": "known"},
+            no_diagnosis="if(n IS NULL, known, 0)",
             null_unit=f"if({UNIT} IS NULL, n, 0)",
             unknown_unit=f"if({UNIT} IS NOT NULL AND known IS NULL, n, 0)",
             empty_code="empty",
@@ -98,7 +101,8 @@ def _unusable_reason() -> Column:
 
 def unusable_diagnoses(patient: DataFrame, diagnosis: DataFrame) -> DataFrame:
     """The diagnosis rows that cannot reach any stay's profile, each with the reason as ``outcome``."""
-    rows = salted_join(require(diagnosis, "diagnosis", DIAGNOSIS, UNIT, RAW_CODE), _units(patient), [UNIT], "left")
+    diagnoses = require(diagnosis, "diagnosis", DIAGNOSIS, UNIT, RAW_CODE)
+    rows = salted_join(diagnoses, _units(patient), [UNIT], "left", row_id=DIAGNOSIS)
     triaged = rows.select(DIAGNOSIS, UNIT, HOSPITAL, RAW_CODE, _unusable_reason().alias("outcome"))
     return triaged.where(F.col("outcome").isNotNull())
 

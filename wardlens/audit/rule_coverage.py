@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from wardlens.columns import CHARTED, CODE, DIAGNOSIS, FLAG_MASK, HOSPITAL, STAY, UNIT
 from wardlens.functions.literals import constant_rows
-from wardlens.operators.classify import cut_codes, flagged_codes, full_codes, with_flag_mask
+from wardlens.operators.classify import cut_and_full_codes, cut_codes, flagged_codes, full_codes, with_flag_mask
 from wardlens.operators.ordered import top_per_group
-from wardlens.operators.rollup import merged, per_held_indicator, roll_up, stays_with_flags
+from wardlens.operators.rollup import indicators_side_by_side, merged, per_held_indicator, roll_up, stays_with_flags
 from wardlens.operators.spans import with_span_labels
 from wardlens.operators.tally import cross_tabulate
 from wardlens.plans.code_systems import billed_stays_with_flags
@@ -19,13 +19,11 @@ from wardlens.rules import STANDARD, RuleSet
 def rule_hits(patient: DataFrame, diagnosis: DataFrame, rules: RuleSet = STANDARD) -> DataFrame:
     """Per rule, hit or not, the number of stays that it finds by cut codes and by full codes."""
     spans = [(low, high, number) for number, rule in enumerate(rules.rules) for low, high in rule.spans]
-    cut = cut_codes(diagnosis, UNIT).selectExpr("*", "true AS by_cut", "false AS by_full")
-    full = full_codes(diagnosis, UNIT).selectExpr("*", "false AS by_cut", "true AS by_full")
-    met = with_span_labels(cut.unionByName(full), CODE, spans, "rule")
+    met = with_span_labels(cut_and_full_codes(diagnosis, UNIT), CODE, spans, "rule")
     counts = (
-        roll_up(met, patient, by=["rule"], by_cut=F.bool_or, by_full=F.bool_or)
+        roll_up(met, patient, by=["rule"], cut=F.bool_or, full=F.bool_or)
         .groupBy("rule")
-        .agg(F.count_if("by_cut").alias("cut_stays"), F.count_if("by_full").alias("full_stays"))
+        .agg(F.count_if("cut").alias("cut_stays"), F.count_if("full").alias("full_stays"))
     )
     catalogue = constant_rows(
         patient.sparkSession,
@@ -71,9 +69,8 @@ def _indicator_masks(stays: DataFrame, name: str) -> DataFrame:
 
 def truncation_loss(patient: DataFrame, diagnosis: DataFrame) -> DataFrame:
     """Per indicator, the stays that have it by cut codes, by full codes, by both and by neither."""
-    cut = _indicator_masks(stays_with_flags(patient, diagnosis, cut_codes), "cut")
-    full = _indicator_masks(stays_with_flags(patient, diagnosis, full_codes), "full")
-    counts = cross_tabulate(cut.join(full, STAY), "cut", "full")
+    stays = indicators_side_by_side(cut_and_full_codes(diagnosis, UNIT), patient, "cut", "full")
+    counts = cross_tabulate(stays, "cut", "full")
     return counts.withColumn("lost_share", F.expr("try_divide(full_only, in_both + full_only)"))
 
 

@@ -38,6 +38,21 @@ def full_codes(diagnosis: DataFrame, *keep: str) -> DataFrame:
     return tokens.select(*keep, codes.rule_spelling(F.col("token")).alias(CODE))
 
 
+def cut_and_full_codes(diagnosis: DataFrame, *keep: str) -> DataFrame:
+    """The rows of ``cut_codes`` and of ``full_codes`` from one scan, marked as ``cut`` or ``full``."""
+    field, token = F.col(RAW_CODE), F.trim("piece")
+    both = F.concat(F.array(codes.cut_code(field)), codes.pieces(field))
+    return (
+        require(diagnosis, "diagnosis", *keep, RAW_CODE)
+        .where(codes.is_filled(field))
+        .select(*keep, F.posexplode(both).alias("position", "piece"))
+        .selectExpr(*keep, "piece", "position = 0 AS cut", "position > 0 AS full")
+        .where(F.col("cut") | codes.is_full_code(token))
+        .withColumn(CODE, F.when(F.col("cut"), F.col("piece")).otherwise(codes.rule_spelling(token)))
+        .drop("piece")
+    )
+
+
 def with_flag_mask(rows: DataFrame, rules: RuleSet = STANDARD) -> DataFrame:
     """Add the mask of the flags that each row's ``code`` raises; 0 if there are none."""
     spans = [(low, high, rules.flag_mask.bits(rule.flag)) for rule in rules.rules for low, high in rule.spans]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlens.columns import CODE, FLAG_MASK, INDICATOR, STAY, UNIT
 from wardlens.functions.literals import constant
-from wardlens.operators.classify import CodeReader, cut_codes, flagged_codes
+from wardlens.operators.classify import CodeReader, cut_codes, flagged_codes, with_flag_mask
 from wardlens.rules import INDICATORS, STANDARD, RuleSet
 from wardlens.sources.schemas import require
 
@@ -83,6 +83,20 @@ def stays_with_flags(
     return units.where(F.col(STAY).isNotNull()).groupBy(STAY).agg(united_flags())
 
 
+def indicators_side_by_side(codes: DataFrame, patient: DataFrame, *sides: str) -> DataFrame:
+    """Several profiles in one roll-up: every non-null stay id with an indicator mask for each of the ``sides``.
+
+    A side is a boolean column of ``codes`` that marks the rows of unit stay and code which count for it.
+    """
+    flagged = with_flag_mask(codes).where(F.col(FLAG_MASK) != 0)
+    masks = flagged.groupBy(UNIT).agg(*[F.bit_or(F.when(F.col(side), F.col(FLAG_MASK))).alias(side) for side in sides])
+    units = require(patient, "patient", UNIT, STAY).where(F.col(STAY).isNotNull())
+    stays = units.join(masks, UNIT, "left").groupBy(STAY).agg(*merged(dict.fromkeys(sides, F.bit_or)))
+    for side in sides:
+        stays = stays.withColumn(FLAG_MASK, F.col(side)).withColumn(side, STANDARD.resolve())
+    return stays.drop(FLAG_MASK)
+
+
 def per_held_indicator(rows: DataFrame, *aggregates: Column) -> DataFrame:
     """For each stay and indicator that holds in it, aggregate the rows whose flags set the indicator.
 
