@@ -9,6 +9,7 @@ from tests.support import awkward
 from tests.support.tables import session_settings, write_tables
 from wardlens.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from wardlens.session import get_session
+from wardlens.sources.blocks import IDS_PER_BLOCK_SETTING
 from wardlens.sources.workspace import CHECKPOINT_SETTING
 
 
@@ -57,6 +58,7 @@ def as_if_large(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         BROADCAST_ROWS_SETTING: "0",
         HOT_KEY_ROWS_SETTING: "20",
+        IDS_PER_BLOCK_SETTING: "250",
     }
     with session_settings(spark, settings):
         yield

@@ -7,16 +7,18 @@ import pytest
 
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.support.failures import stop_at_write
-from tests.support.tables import change, charted, unit, write_tables
+from tests.support.reads import files_read
+from tests.support.tables import change, charted, session_settings, unit, write_tables
 from wardlens.maintenance import jobs, sql
 from wardlens.maintenance.backfill import MonthlyBackfill
 from wardlens.maintenance.corrections import CorrectedProfile, StoredDiagnoses
 from wardlens.maintenance.deidentify import deidentified
-from wardlens.maintenance.history import problem_list
+from wardlens.maintenance.history import problem_list, snapshot_diff
 from wardlens.plans.profile import comorbidity_profile
 from wardlens.plans.sql import COMORBIDITY_PROFILE, PROFILE_PER_STAY
 from wardlens.plans.stays import read_stay_table
 from wardlens.rules import INDICATORS
+from wardlens.sources.blocks import IDS_PER_BLOCK_SETTING
 from wardlens.sources.folder import read_inputs, read_table
 from wardlens.sources.tables import stored
 
@@ -38,7 +40,8 @@ def test_a_refresh_rewrites_only_the_touched_stays(spark, tmp_path):
         diagnosis=[charted(number, *code) for number, code in enumerate(codes)],
         diagnosis_change=[change(1, 1, "D"), change(2, 2, "U", 3, "428.0"), change(3, 3, "D")],
     )
-    profile = jobs.profile_incremental_refresh(spark, data_dir, str(tmp_path))
+    with session_settings(spark, {IDS_PER_BLOCK_SETTING: "1"}):
+        profile = jobs.profile_incremental_refresh(spark, data_dir, str(tmp_path))
     names = profile.withColumn(INDICATORS.column, INDICATORS.packed()).select(profile.columns[0], INDICATORS.members())
     assert dict(names.collect()) == {
         1: ["diabetes_uncomplicated"],
@@ -47,14 +50,31 @@ def test_a_refresh_rewrites_only_the_touched_stays(spark, tmp_path):
         4: ["depression"],
         5: ["aids"],
     }
-    assert {row[0] for row in stored(spark, tmp_path / "profile" / "upserts").collect()} == {1, 2, 3, 4}
+    assert {row[0] for row in stored(spark, tmp_path / "profile").dropna().collect()} == {1, 2, 3, 4}
+
+
+def test_twenty_changes_read_only_their_blocks_even_in_a_unit_with_a_third_of_all_rows(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "in",
+        patient=[unit(number, number) for number in range(3000)],
+        diagnosis=[charted(number, number if number % 3 else 0, "042") for number in range(3000)],
+        diagnosis_change=[change(number, 1500 + number, "U", 2900, "311") for number in range(20)],
+    )
+    patient, diagnosis, changes = read_inputs(spark, data_dir, "diagnosis_change")
+    with session_settings(spark, {IDS_PER_BLOCK_SETTING: "100"}):
+        CorrectedProfile(patient, tmp_path).create(diagnosis)
+    with files_read() as rows:
+        profile = CorrectedProfile(patient, tmp_path)
+        profile.apply(changes)
+    assert {file.parent.name for file in rows} == {f"block_of_100={block}" for block in (0, 15, 29)}
+    assert tuple(profile.read().groupBy().sum("aids", "depression").first()) == (2001 - 13, 1)
 
 
 def test_a_refresh_catches_up_after_a_stop_between_merge_and_upsert(spark, awkward_dir, tmp_path):
     patient, diagnosis, changes = read_inputs(spark, awkward_dir, "diagnosis_change")
     profile = CorrectedProfile(patient, tmp_path)
     profile.create(diagnosis)
-    with stop_at_write("profile/upserts", 1):
+    with stop_at_write("profile", 1):
         profile.apply(changes.where("changeid < 250"))
     for _ in range(2):
         refreshed = jobs.profile_incremental_refresh(spark, awkward_dir, tmp_path)
@@ -91,14 +111,26 @@ def test_export_tokens_are_hmacs_and_rare_groups_are_masked(spark, data_dir, tmp
     def token(text):
         return text and hmac.new(secret.encode(), text.encode(), "sha256").hexdigest()
 
-    export = jobs.deidentified_profile_export(spark, data_dir, str(tmp_path / "out"), secret)
+    export = jobs.deidentified_profile_export(spark, data_dir, str(tmp_path / "out"), secret=secret)
     columns, rows = run_sql(sql.EXPORT_BEFORE_PSEUDONYMS, data_dir)
     assert export.dtypes == columns
     assert_same_rows(export, [(token(stay), token(person), *rest) for stay, person, *rest in rows])
-    for file in Path(tmp_path / "out").glob("*.csv"):
+    for file in Path(tmp_path / "out").rglob("*.csv"):
         assert file.read_text().startswith("stay_token,person_token,")
 
 
+def test_an_export_can_be_repeated_and_rerun_after_a_stop(spark, awkward_dir, tmp_path):
+    first = jobs.deidentified_profile_export(spark, awkward_dir, str(tmp_path)).collect()
+    next(tmp_path.glob("part-*/_SUCCESS")).unlink()
+    for _ in range(2):
+        assert_same_rows(jobs.deidentified_profile_export(spark, awkward_dir, str(tmp_path)), first)
+
+
+def test_the_diff_of_two_stored_profiles_equals_that_of_the_pending_corrections(spark, awkward_dir):
+    old, new = comorbidity_profile(*read_inputs(spark, awkward_dir)), jobs.profile_incremental_refresh(spark, awkward_dir)
+    assert_matches_sql(snapshot_diff(old, new), sql.PROFILE_SNAPSHOT_DIFF, awkward_dir)
+
+
 def test_the_secret_stays_out_of_the_query_plan(spark, awkward_dir):
     stays, hospital = read_stay_table(spark, awkward_dir), read_table(spark, awkward_dir, "hospital")
     secret = "made-up secret"

@@ -1,5 +1,6 @@
 """Each streaming job is stopped in the middle of a batch, restarted, and compared with brute force."""
 
+import os
 import shutil
 from collections import defaultdict
 from datetime import timedelta
@@ -9,10 +10,12 @@ import pytest
 from tests.support import awkward
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.failures import stop_at_write
-from tests.support.tables import charted, write_file
+from tests.support.reads import files_read
+from tests.support.tables import at, charted, session_settings, unit, write_file
 from wardlens.maintenance.sql import PROFILE_INCREMENTAL_REFRESH
 from wardlens.plans.sql import STAY_INDICATORS
 from wardlens.rules import STANDARD
+from wardlens.sources.blocks import IDS_PER_BLOCK_SETTING
 from wardlens.sources.folder import read_table
 from wardlens.streaming.admissions import AdmissionFlags
 from wardlens.streaming.alerts import FlagAlerts
@@ -93,18 +96,18 @@ def test_ingest(replay, patient):
 
 
 def test_live_profile(replay, patient, awkward_dir):
-    job = replay(lambda folder: LiveProfile(patient, folder), "profile/upserts", "diagnosis")
+    job = replay(lambda folder: LiveProfile(patient, folder), "profile", "diagnosis")
     assert_matches_sql(job.read(), STAY_INDICATORS, awkward_dir)
 
 
 def test_live_corrections(spark, replay, patient, awkward_dir):
     diagnosis = read_table(spark, awkward_dir, "diagnosis")
-    job = replay(lambda folder: LiveCorrections(patient, diagnosis, folder), "profile/upserts", "diagnosis_change")
+    job = replay(lambda folder: LiveCorrections(patient, diagnosis, folder), "profile", "diagnosis_change")
     assert_matches_sql(job.read(), PROFILE_INCREMENTAL_REFRESH, awkward_dir)
 
 
 def test_alerts_come_from_the_first_batch_that_raises_them(replay, patient):
-    job = replay(lambda folder: FlagAlerts(patient, folder), "alerts/upserts", "diagnosis")
+    job = replay(lambda folder: FlagAlerts(patient, folder), "alerts", "diagnosis")
     first = {}
     for batch in range(BATCHES):
         for row in sorted(TABLES["diagnosis"][batch::BATCHES], key=lambda row: row["diagnosisid"]):
@@ -114,7 +117,7 @@ def test_alerts_come_from_the_first_batch_that_raises_them(replay, patient):
 
 
 def test_daily_counts(replay, patient):
-    job = replay(lambda folder: DailyFlagCounts(patient, folder), "daily_counts/upserts", "diagnosis")
+    job = replay(lambda folder: DailyFlagCounts(patient, folder), "daily_counts", "diagnosis")
     stays, set_aside = defaultdict(list), []
     for row in DIAGNOSES:
         if row["chartedtime"] is None or is_late(row, 168):
@@ -127,7 +130,7 @@ def test_daily_counts(replay, patient):
 
 
 def test_admission_flags_whichever_feed_is_first(spark, replay):
-    job = replay(lambda folder: AdmissionFlags(spark, folder), "units/upserts", "patient", "diagnosis")
+    job = replay(lambda folder: AdmissionFlags(spark, folder), "units", "patient", "diagnosis")
     admitted = {row["patientunitstayid"]: row["unitadmittime"] for row in TABLES["patient"] if row["unitadmittime"]}
     around = {unit: [] for unit in admitted}
     for row in DIAGNOSES:
@@ -135,6 +138,7 @@ def test_admission_flags_whichever_feed_is_first(spark, replay):
         if unit in admitted and charted and timedelta(hours=-1) <= charted - admitted[unit] <= timedelta(hours=24):
             around[unit].append(flags_of(row))
     assert_same_rows(job.read(), [(unit, len(flags), sorted(set().union(*flags))) for unit, flags in around.items()])
+    assert not {row.patientunitstayid for row in job.waiting().collect()} & STAY_OF.keys()
 
 
 def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
@@ -163,3 +167,44 @@ def test_tables_without_their_progress_are_refused(spark, patient, tmp_path, job
     shutil.copytree(tmp_path / "out", tmp_path / "restored", ignore=shutil.ignore_patterns("progress"))
     with pytest.raises(RuntimeError, match="lost its progress"):
         job_class(patient, str(tmp_path / "restored")).start(feed)
+
+
+@pytest.mark.parametrize(
+    ("job_class", "batches"),
+    [(FlagAlerts, 30), (DiagnosisIngest, 6), (LiveProfile, 6), (DailyFlagCounts, 6), (AdmissionFlags, 6)],
+)
+def test_a_batch_reads_no_more_as_the_history_grows(spark, tmp_path, job_class, batches):
+    """Each batch has ten new units and diagnoses, and repeats one diagnosis of the very first."""
+    costs = []
+
+    class Watched(job_class):
+        def process(self, batch, version):
+            with files_read() as rows:
+                super().process(batch, version)
+            costs.append((len(rows), sum(rows.values())))
+
+    units = [unit(number, number, unitadmittime=at()) for number in range(10 * batches)]
+    for batch in range(batches):
+        rows = [charted(number, number, "042", chartedtime=at()) for number in (0, *range(10 * batch, 10 * batch + 10))]
+        write_file(tmp_path / "diagnosis" / f"{batch:02d}.parquet", "diagnosis", rows)
+        write_file(tmp_path / "patient" / f"{batch:02d}.parquet", "patient", units[10 * batch : 10 * batch + 10])
+        for table in ("patient", "diagnosis"):
+            os.utime(tmp_path / table / f"{batch:02d}.parquet", (batch + 1, batch + 1))
+
+    two_feeds = job_class is AdmissionFlags
+    feeds = [read_feed(spark, str(tmp_path / table), table, 1) for table in ["patient"] * two_feeds + ["diagnosis"]]
+    with session_settings(spark, {IDS_PER_BLOCK_SETTING: "10", "spark.sql.shuffle.partitions": "1"}):
+        job = Watched(spark if two_feeds else spark.read.parquet(str(tmp_path / "patient")), str(tmp_path / "out"))
+        job.start(*feeds).awaitTermination()
+    assert len(costs) == batches and set(costs[1:]) == {costs[1]} and costs[1][1] <= 50
+    assert job.read().count() == (1 if job_class is DailyFlagCounts else len(units))
+
+
+def test_reloaded_patients_are_seen_by_later_batches(spark, tmp_path):
+    for number in (1, 2):
+        write_file(tmp_path / "patient" / f"{number}.parquet", "patient", [unit(1000 * number, number)])
+        write_file(tmp_path / "feed" / f"{number}.parquet", "diagnosis", [charted(number, 1000 * number, "042")])
+        job = FlagAlerts(spark.read.parquet(str(tmp_path / "patient")), str(tmp_path / "out"))
+        job.reload_patients()
+        job.start(read_feed(spark, str(tmp_path / "feed"), "diagnosis")).awaitTermination()
+    assert_same_rows(job.read(), [(1, "aids", 1), (2, "aids", 2)])

@@ -8,13 +8,13 @@ from wardlens.audit import charting, custom_rules, inputs, rule_coverage
 from wardlens.plans.stays import read_stay_table
 from wardlens.sources.folder import read_inputs, read_table
 from wardlens.sources.tables import store
-from wardlens.sources.workspace import new_folder
+from wardlens.sources.workspace import new_result_folder
 
 
 def profile_custom_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report the defects of the local rule sets, then profile every stay under each of them."""
     patient, diagnosis, code_rule, indicator_rule = read_inputs(spark, data_dir, "code_rule", "indicator_rule")
-    custom_rules.report_rule_problems(code_rule, indicator_rule, output_dir or new_folder(spark, "rule-problems"))
+    custom_rules.report_rule_problems(code_rule, indicator_rule, output_dir or new_result_folder(spark, "rule-problems"))
     return custom_rules.profile_with_rules(patient, diagnosis, code_rule, indicator_rule)
 
 
@@ -69,7 +69,7 @@ def input_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def diagnosis_attrition(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the unusable diagnosis rows, and account for all rows by hospital and outcome."""
     patient, diagnosis = read_inputs(spark, data_dir)
-    store(inputs.unusable_diagnoses(patient, diagnosis), output_dir or new_folder(spark, "quarantine"))
+    store(inputs.unusable_diagnoses(patient, diagnosis), output_dir or new_result_folder(spark, "quarantine"))
     return inputs.attrition(patient, diagnosis)
 
 

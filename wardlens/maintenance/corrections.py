@@ -6,108 +6,134 @@ the diagnosis; any other type inserts or replaces it.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.columns import DIAGNOSIS, PRIORITY, RAW_CODE, STAY, UNIT
-from wardlens.operators.rollup import roll_up
-from wardlens.operators.skew import hot_keys, salted_join
-from wardlens.plans.profile import stay_indicators
+from wardlens.columns import CODE, DIAGNOSIS, FLAG_MASK, PRIORITY, RAW_CODE, STAY, UNIT
+from wardlens.functions.codes import cut_code
+from wardlens.operators.classify import select_indicators, with_flag_mask
+from wardlens.operators.rollup import indicators_side_by_side, roll_up
+from wardlens.sources.blocks import BlockTable
 from wardlens.sources.schemas import require
-from wardlens.sources.tables import KeyedTable, in_range_of
-from wardlens.sources.workspace import cached
 
 _VALUES = (UNIT, RAW_CODE, PRIORITY)
 
 
-def _uncorrected(diagnosis: DataFrame) -> DataFrame:
-    once = require(diagnosis, "diagnosis", DIAGNOSIS, *_VALUES).distinct()
-    return once.selectExpr("*", "cast(NULL AS bigint) AS last_changeid", "false AS deleted")
+def _charted(diagnosis: DataFrame) -> DataFrame:
+    return require(diagnosis, "diagnosis", DIAGNOSIS, *_VALUES)
+
+
+def _outcomes(changes: DataFrame) -> DataFrame:
+    marks = ["cast(changeid AS bigint) AS last_changeid", "changetype <=> 'D' AS deleted"]
+    checked = require(changes, "diagnosis_change", "changeid", "changetype", DIAGNOSIS, *_VALUES)
+    return checked.selectExpr(DIAGNOSIS, *_VALUES, *marks)
+
 
+def _latest(outcomes: DataFrame) -> DataFrame:
+    outcome = F.max_by(F.struct(*_VALUES, "last_changeid", "deleted"), "last_changeid")
+    return outcomes.groupBy(DIAGNOSIS).agg(outcome.alias("outcome")).select(DIAGNOSIS, "outcome.*")
 
-def _winning_changes(changes: DataFrame) -> DataFrame:
-    marks = [F.expr("cast(changeid AS bigint) AS last_changeid"), F.expr("changetype <=> 'D' AS deleted")]
-    outcome = F.struct(*_VALUES, *marks)
-    return (
-        require(changes, "diagnosis_change", "changeid", "changetype", DIAGNOSIS, *_VALUES)
-        .groupBy(DIAGNOSIS)
-        .agg(F.max_by(outcome, "changeid").alias("outcome"))
-        .select(DIAGNOSIS, "outcome.*")
-    )
 
+def _overlaid(charted: DataFrame, latest: DataFrame) -> DataFrame:
+    replacements = latest.where(~F.col("deleted")).drop("deleted")
+    return charted.join(latest, DIAGNOSIS, "left_anti").unionByName(replacements, allowMissingColumns=True)
 
-def _live(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col("deleted")).drop("deleted")
 
+def _with_code(diagnoses: DataFrame) -> DataFrame:
+    return diagnoses.withColumn(CODE, cut_code(F.col(RAW_CODE)))
 
-def corrected(diagnosis: DataFrame, changes: DataFrame) -> DataFrame:
-    """The diagnoses that are left after the changes, each once. Nothing is stored."""
-    winners = _winning_changes(changes)
-    return _live(_uncorrected(diagnosis).join(winners, DIAGNOSIS, "left_anti").unionByName(winners))
+
+def before_and_after(patient: DataFrame, diagnosis: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each stay's indicator mask as it ``was`` before the changes and as it is ``now``. Nothing is stored."""
+    latest = _latest(_outcomes(changes))
+    charted = _charted(diagnosis).join(latest.selectExpr(DIAGNOSIS, "true AS changed"), DIAGNOSIS, "left")
+    replacements = latest.where(~F.col("deleted")).selectExpr(UNIT, RAW_CODE, "false", "true")
+    both = charted.selectExpr(UNIT, RAW_CODE, "true AS was", "changed IS NULL AS now").union(replacements)
+    return indicators_side_by_side(_with_code(both), patient, "was", "now")
 
 
 class StoredDiagnoses:
     """A stored diagnosis table into which corrections are merged.
 
-    Deleted diagnoses stay behind as markers with their change id, so that an older change which
-    arrives later cannot bring them back. Merging a feed again, or in pieces in any order, gives
-    the same table.
+    The diagnoses as first charted are written once, and the latest change of each is laid over them.
+    Deletions stay there too, so that an older change which arrives later cannot undo them. Merging a
+    feed again, or in pieces in any order, gives the same table.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        # Merges are tiny next to the table, so a full copy is seldom worth writing.
-        self._table = KeyedTable(spark, folder, [DIAGNOSIS], compact_after=200)
+        self._charted = BlockTable(spark, f"{folder}/charted", DIAGNOSIS)
+        self._changes = BlockTable(spark, f"{folder}/changes", DIAGNOSIS)
 
     @property
     def version(self) -> int:
         """The number of merges so far."""
-        return self._table.version
+        return self._changes.version
 
     def create(self, diagnosis: DataFrame) -> None:
         """Store the initial diagnoses, unless that has been done."""
-        self._table.create(_uncorrected(diagnosis).sortWithinPartitions(DIAGNOSIS))
+        self._charted.create(_charted(diagnosis).distinct())
+        self._changes.create(_charted(diagnosis).where("false").selectExpr("*", "0L AS last_changeid", "false AS deleted"))
 
     def merge(self, changes: DataFrame) -> None:
-        """Write the changes that are newer than what is stored, and nothing else."""
-        applied = self._table.read().selectExpr(DIAGNOSIS, "last_changeid AS applied").where("applied IS NOT NULL")
-        newer = (
-            _winning_changes(changes)
-            .join(applied, DIAGNOSIS, "left")
-            .where("applied IS NULL OR last_changeid > applied")
-            .drop("applied")
-        )
-        self._table.upsert(self.version + 1, newer)
+        """Rewrite the latest changes of the blocks of ids that ``changes`` touch."""
+        arrived = _outcomes(changes)
+        blocks = self._changes.blocks_of(arrived)
+        stored = self._changes.read(blocks)
+        self._changes.replace(self.version + 1, blocks, _latest(stored.unionByName(arrived)))
 
-    def read(self) -> DataFrame:
-        """The current diagnoses, each with the id of the change that last set it."""
-        return _live(self._table.read())
+    def read(self, version: int | None = None) -> DataFrame:
+        """The diagnoses after so many merges, by default after all, each with the change that last set it."""
+        return _overlaid(self._charted.read(), self._changes.read(version=version))
+
+    def moves_since(self, version: int) -> DataFrame:
+        """For each diagnosis changed after that version, its new values with ``diagnoses`` 1 and its old with -1."""
+        blocks = self._changes.blocks_written_after(version)
+        earlier = self._changes.read(blocks, version)
+        newer = self._changes.read(blocks).join(earlier, [DIAGNOSIS, "last_changeid"], "left_anti")
+        old = _overlaid(self._charted.read(blocks), earlier).join(newer, DIAGNOSIS, "left_semi")
+        new = newer.where(~F.col("deleted"))
+        return new.selectExpr(UNIT, RAW_CODE, "1L AS diagnoses").union(old.selectExpr(UNIT, RAW_CODE, "-1L"))
 
-    def units_touched_since(self, version: int) -> DataFrame:
-        """The unit stays that a diagnosis has entered, left or changed in after that version."""
-        changed = self._table.changes(version, self.version)
-        before = in_range_of(self._table.read(version), changed, DIAGNOSIS).join(changed, DIAGNOSIS, "left_semi")
-        return changed.select(UNIT).unionByName(before.select(UNIT))
+
+def _per_unit_and_mask(diagnoses: DataFrame) -> DataFrame:
+    flagged = with_flag_mask(_with_code(diagnoses)).where(F.col(FLAG_MASK) != 0)
+    return flagged.groupBy(UNIT, FLAG_MASK).agg(F.sum("diagnoses").alias("diagnoses"))
+
+
+def _with_support(counts: DataFrame) -> DataFrame:
+    """From counts of ``diagnoses`` by stay and flag mask, each stay with the masks that any diagnosis ``support``s."""
+    totals = counts.repartition(STAY).groupBy(STAY, FLAG_MASK).agg(F.sum("diagnoses").alias("diagnoses"))
+    support = F.collect_list(F.when(F.col("diagnoses") > 0, F.struct(FLAG_MASK, "diagnoses")))
+    return totals.groupBy(STAY).agg(support.alias("support"))
 
 
 class CorrectedProfile:
     """A stored per-stay profile that follows corrections by recomputing only the stays they touch.
 
+    Each stay keeps count of the diagnoses behind each of its flags. A change takes one from the old
+    count and adds one to the new, so no other diagnosis of the stay is read, however many it has.
+    That needs the units to keep their stays, so ``patient`` is copied at creation.
+
     The profile's version says which merge it reflects. After a stop between the merge and the
     refresh, the next refresh catches up on all that it has missed.
     """
 
     def __init__(self, patient: DataFrame, folder: str) -> None:
-        self._units = require(patient, "patient", UNIT, STAY)
-        self.diagnoses = StoredDiagnoses(patient.sparkSession, f"{folder}/diagnoses")
-        self._profile = KeyedTable(patient.sparkSession, f"{folder}/profile", [STAY])
+        spark = patient.sparkSession
+        self._patient = require(patient, "patient", UNIT, STAY).where(F.col(STAY).isNotNull())
+        self.diagnoses = StoredDiagnoses(spark, f"{folder}/diagnoses")
+        self._unit_stays = BlockTable(spark, f"{folder}/lookups/unit_stays", UNIT)
+        self._profile = BlockTable(spark, f"{folder}/profile", STAY)
 
     def create(self, diagnosis: DataFrame) -> None:
         """Store the initial diagnoses and their profile, unless that has been done."""
+        if self._profile.exists:
+            return
         self.diagnoses.create(diagnosis)
-        if not self._profile.exists:
-            self._profile.create(stay_indicators(self._units, self.diagnoses.read()))
+        self._unit_stays.create(self._patient)
+        charted = _per_unit_and_mask(self.diagnoses.read(0).withColumn("diagnoses", F.lit(1)))
+        counts = self._unit_stays.read().join(charted, UNIT, "left").groupBy(STAY, FLAG_MASK)
+        self._profile.create(_with_support(counts.agg(F.sum("diagnoses").alias("diagnoses"))))
 
     def apply(self, changes: DataFrame) -> None:
         self.diagnoses.merge(changes)
@@ -117,19 +143,13 @@ class CorrectedProfile:
         """Upsert the stays touched by the merges that the profile does not reflect yet."""
         if self._profile.version == self.diagnoses.version:
             return
-        touched = roll_up(self.diagnoses.units_touched_since(self._profile.version), self._units)
-        with cached(salted_join(self._units, touched, [STAY], hot=self._hot_stays)) as units:
-            codes = self.diagnoses.read().select(UNIT, RAW_CODE)
-            their_codes = salted_join(codes, units.select(UNIT), [UNIT], hot=self._hot_units)
-            self._profile.upsert(self.diagnoses.version, stay_indicators(units, their_codes))
+        moves = _per_unit_and_mask(self.diagnoses.moves_since(self._profile.version))
+        with self._unit_stays.touched_by(moves) as units:
+            shifts = roll_up(moves, self._unit_stays.read(units), by=[FLAG_MASK], diagnoses=F.sum)
+            blocks = self._profile.blocks_of(shifts)
+            stored = self._profile.read(blocks).select(STAY, F.inline_outer("support"))
+            self._profile.replace(self.diagnoses.version, blocks, _with_support(stored.unionByName(shifts)))
 
     def read(self) -> DataFrame:
-        return self._profile.read()
-
-    @cached_property
-    def _hot_stays(self) -> dict[int, int]:
-        return hot_keys(self._units, [STAY])
-
-    @cached_property
-    def _hot_units(self) -> dict[int, int]:
-        return hot_keys(self.diagnoses.read(), [UNIT])
+        flags = F.expr(f"aggregate(support.{FLAG_MASK}, 0L, (united, mask) -> united | mask)")
+        return select_indicators(self._profile.read().withColumn(FLAG_MASK, flags), STAY)

@@ -14,6 +14,7 @@ from wardlens.operators.skew import dimension_join, salted_join
 from wardlens.rules import INDICATORS
 from wardlens.sources.csv_files import read_csv, write_csv
 from wardlens.sources.schemas import require
+from wardlens.sources.tables import PartTable
 from wardlens.sources.workspace import checkpoint
 
 _TOKENS = ("stay_token", "person_token")
@@ -61,7 +62,7 @@ def deidentified(stays: DataFrame, hospital: DataFrame, secret: str, min_persons
     located = dimension_join(coarse, require(hospital, "hospital", HOSPITAL, "hospitalregion"), HOSPITAL, "left")
     rows = checkpoint(located.select(*_TOKENS, F.struct(*_DEMOGRAPHICS).alias("demographics"), INDICATOR_MASK))
     groups = rows.groupBy("demographics").agg((F.count_distinct("person_token") < min_persons).alias("masked"))
-    return salted_join(rows, groups, ["demographics"]).select(
+    return salted_join(rows, groups, ["demographics"], row_id="stay_token").select(
         *_TOKENS,
         *[F.expr(f"if(masked, NULL, demographics.{name}) AS {name}") for name in _DEMOGRAPHICS],
         "masked",
@@ -70,8 +71,12 @@ def deidentified(stays: DataFrame, hospital: DataFrame, secret: str, min_persons
 
 
 def export(stays: DataFrame, hospital: DataFrame, secret: str, folder: str) -> DataFrame:
-    """Write ``deidentified`` as CSV files into a new folder, and return what the files hold."""
-    rows = deidentified(stays, hospital, secret)
+    """Write ``deidentified`` as CSV files into a new part of ``folder``, and return what the files hold.
+
+    The export is the finished part with the highest number, so a stopped run can simply be repeated.
+    """
+    rows, exports = deidentified(stays, hospital, secret), PartTable(stays.sparkSession, folder)
+    part = exports.new_path(exports.last + 1)
     # Left as they come, the rows' files and order would follow the real ids.
-    write_csv(rows.repartition("stay_token").sortWithinPartitions("stay_token"), folder)
-    return read_csv(stays.sparkSession, folder, ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes))
+    write_csv(rows.repartition("stay_token").sortWithinPartitions("stay_token"), part)
+    return read_csv(stays.sparkSession, part, ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes))

@@ -22,7 +22,11 @@ def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     def masks(profile: DataFrame, name: str) -> DataFrame:
         return profile.where(F.col(STAY).isNotNull()).groupBy(STAY).agg(F.bit_or(INDICATORS.packed()).alias(name))
 
-    both = masks(old, "was").join(masks(new, "now"), STAY, "full").fillna(0, ["was", "now"])
+    return mask_diff(masks(old, "was").join(masks(new, "now"), STAY, "full").fillna(0, ["was", "now"]))
+
+
+def mask_diff(both: DataFrame) -> DataFrame:
+    """``snapshot_diff`` for stays that already have both their indicator masks, as it ``was`` and as it is ``now``."""
     return both.where("was <> now").select(
         STAY,
         INDICATORS.at("now & ~was").members().alias("gained"),
@@ -68,6 +72,13 @@ def as_of(versions: DataFrame, day: str) -> DataFrame:
     return versions.where((F.col("valid_from") <= date) & (F.col("valid_to").isNull() | (date < F.col("valid_to"))))
 
 
+def as_loaded_on(patient: DataFrame, diagnosis: DataFrame, day: str) -> DataFrame:
+    """Each stay's version after the loads of a date 'YYYY-MM-DD'. Later loads are not read and leave no trace."""
+    next_day = F.date_add(F.lit(day).cast("date"), 1).cast("timestamp_ntz")
+    known = require(diagnosis, "diagnosis", UNIT, RAW_CODE, LOADED).where(F.col(LOADED) < next_day)
+    return as_of(version_history(patient, known), day).drop("valid_to")
+
+
 def problem_list(diagnosis: DataFrame) -> DataFrame:
     """One entry per unit stay and raw code field, however often it was charted.
 

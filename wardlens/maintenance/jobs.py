@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.maintenance import deidentify, history
 from wardlens.maintenance.backfill import MonthlyBackfill
-from wardlens.maintenance.corrections import CorrectedProfile, StoredDiagnoses, corrected
-from wardlens.plans.profile import stay_indicators
+from wardlens.maintenance.corrections import CorrectedProfile, StoredDiagnoses, before_and_after
 from wardlens.plans.stays import read_stay_table
 from wardlens.sources.folder import read_inputs, read_table
 from wardlens.sources.tables import store
-from wardlens.sources.workspace import new_folder
+from wardlens.sources.workspace import new_result_folder
 
 SECRET_VARIABLE = "WARDLENS_EXPORT_SECRET"
 _PROCESS_SECRET = secrets.token_hex(32)
@@ -22,7 +21,7 @@ _PROCESS_SECRET = secrets.token_hex(32)
 
 def diagnosis_change_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed of corrections into the stored diagnoses, and return those that are left."""
-    diagnoses = StoredDiagnoses(spark, output_dir or new_folder(spark, "diagnoses"))
+    diagnoses = StoredDiagnoses(spark, output_dir or new_result_folder(spark, "diagnoses"))
     diagnoses.create(read_table(spark, data_dir, "diagnosis"))
     diagnoses.merge(read_table(spark, data_dir, "diagnosis_change"))
     return diagnoses.read()
@@ -31,7 +30,7 @@ def diagnosis_change_merge(spark: SparkSession, data_dir: str, output_dir: str |
 def profile_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored per-stay profile up to date by recomputing only the corrected stays."""
     patient, diagnosis, changes = read_inputs(spark, data_dir, "diagnosis_change")
-    profile = CorrectedProfile(patient, output_dir or new_folder(spark, "corrected-profile"))
+    profile = CorrectedProfile(patient, output_dir or new_result_folder(spark, "corrected-profile"))
     profile.create(diagnosis)
     profile.apply(changes)
     return profile.read()
@@ -39,20 +38,18 @@ def profile_incremental_refresh(spark: SparkSession, data_dir: str, output_dir:
 
 def profile_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which stays gain or lose which indicators through the pending corrections."""
-    patient, diagnosis, changes = read_inputs(spark, data_dir, "diagnosis_change")
-    old, new = stay_indicators(patient, diagnosis), stay_indicators(patient, corrected(diagnosis, changes))
-    return history.snapshot_diff(old, new)
+    return history.mask_diff(before_and_after(*read_inputs(spark, data_dir, "diagnosis_change")))
 
 
 def profile_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every version of each stay's profile, so that a study can be repeated as of any day."""
     versions = history.version_history(*read_inputs(spark, data_dir))
-    return store(versions, output_dir or new_folder(spark, "profile-history"))
+    return store(versions, output_dir or new_result_folder(spark, "profile-history"))
 
 
 def profile_as_loaded_on(spark: SparkSession, data_dir: str, day: str = "2014-12-31") -> DataFrame:
     """Show each stay's indicators as they stood after the loads of an earlier day."""
-    return history.as_of(history.version_history(*read_inputs(spark, data_dir)), day)
+    return history.as_loaded_on(*read_inputs(spark, data_dir), day)
 
 
 def profile_monthly_backfill(
@@ -63,7 +60,7 @@ def profile_monthly_backfill(
     The months before ``pause_before`` are finished by a run of their own, from which a second
     run resumes.
     """
-    stays, folder = read_stay_table(spark, data_dir), output_dir or new_folder(spark, "monthly-profile")
+    stays, folder = read_stay_table(spark, data_dir), output_dir or new_result_folder(spark, "monthly-profile")
     if pause_before:
         MonthlyBackfill(spark, folder).run(stays, before=pause_before)
     backfill = MonthlyBackfill(spark, folder)
@@ -74,17 +71,17 @@ def profile_monthly_backfill(
 def problem_list_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a problem list in which each repeatedly charted diagnosis is one entry."""
     entries = history.problem_list(read_table(spark, data_dir, "diagnosis"))
-    return store(entries, output_dir or new_folder(spark, "problem-list"))
+    return store(entries, output_dir or new_result_folder(spark, "problem-list"))
 
 
 def deidentified_profile_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, secret: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, secret: str | None = None
 ) -> DataFrame:
     """Export pseudonymised stay profiles as CSV files.
 
-    The secret is the argument or else ``WARDLENS_EXPORT_SECRET``. Without either, a random one is
-    used that ends with this process, so nobody can ever link the tokens to a later export.
+    The secret is passed from Python or else read from ``WARDLENS_EXPORT_SECRET``. Without either, a
+    random one is used that ends with this process, so nobody can ever link the tokens to a later export.
     """
     secret = secret or os.environ.get(SECRET_VARIABLE) or _PROCESS_SECRET
     stays, hospital = read_stay_table(spark, data_dir), read_table(spark, data_dir, "hospital")
-    return deidentify.export(stays, hospital, secret, output_dir or new_folder(spark, "export"))
+    return deidentify.export(stays, hospital, secret, output_dir or new_result_folder(spark, "export"))

@@ -40,7 +40,7 @@ FROM changed WINDOW by_day AS (PARTITION BY stay_id ORDER BY day)
 """
 
 PROFILE_AS_LOADED_ON = f"""
-FROM ({PROFILE_VERSION_HISTORY}) WHERE valid_from <= DATE '2014-12-31'
+SELECT * EXCLUDE (valid_to) FROM ({PROFILE_VERSION_HISTORY}) WHERE valid_from <= DATE '2014-12-31'
 QUALIFY version = max(version) OVER (PARTITION BY patienthealthsystemstayid)
 """
 

@@ -13,14 +13,14 @@ from wardlens.models.undercoding import suggest_missed
 from wardlens.models.wording import impute_categories
 from wardlens.plans.stays import read_stay_codes, read_stay_table
 from wardlens.sources.folder import read_inputs, read_table
-from wardlens.sources.workspace import new_folder
+from wardlens.sources.workspace import new_result_folder
 
 
 def mortality_risk_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: str = TEST_FROM
 ) -> DataFrame:
     """Learn, store and evaluate a model of death in hospital, and score every stay with it."""
-    folder = output_dir or new_folder(spark, "mortality-model")
+    folder = output_dir or new_result_folder(spark, "mortality-model")
     return mortality.train_and_score(read_stay_table(spark, data_dir), folder, test_from)
 
 
@@ -43,7 +43,7 @@ def comorbidity_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 6
 ) -> DataFrame:
     """Group stays into types by their mix of comorbidities, and store a description of each type."""
-    return cluster_stays(read_stay_table(spark, data_dir), output_dir or new_folder(spark, "clusters"), clusters)
+    return cluster_stays(read_stay_table(spark, data_dir), output_dir or new_result_folder(spark, "clusters"), clusters)
 
 
 def missing_code_imputation(spark: SparkSession, data_dir: str, test_from: str = TEST_FROM) -> DataFrame:

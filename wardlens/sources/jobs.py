@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.sources.export_lines import import_lines
 from wardlens.sources.folder import read_table
-from wardlens.sources.workspace import new_folder
+from wardlens.sources.workspace import new_result_folder
 
 
 def diagnosis_export_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the good CSV lines that hospitals sent, and quarantine the bad ones with a reason."""
     lines = read_table(spark, data_dir, "diagnosis_export")
-    return import_lines(lines, output_dir or new_folder(spark, "diagnosis-import"))
+    return import_lines(lines, output_dir or new_result_folder(spark, "diagnosis-import"))

@@ -12,11 +12,10 @@ import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _FINISHED_PART = re.compile(r"(?P<path>.*/part-(?P<number>[0-9]+)-[0-9a-f]{32})/_SUCCESS")
 _GLOB_SIGNS = re.compile(r"[\\*?\[\]{}]")
-_VERSION = "table_version"
 
 
 def _locate(spark: SparkSession, location: str):
@@ -52,12 +51,15 @@ class PartTable:
         """The highest part number; -1 while there is no part."""
         return max(self.parts, default=-1)
 
+    def new_path(self, number: int) -> str:
+        """An unused folder that counts as the part ``number`` once a write to it has finished."""
+        return f"{self.folder}/part-{number:08d}-{uuid.uuid4().hex}"
+
     def write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         if number in self.parts:
             return
-        path = f"{self.folder}/part-{number:08d}-{uuid.uuid4().hex}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, partitionBy=list(partition_by) or None)
+        path = self.new_path(number)
+        rows.write.options(**MARK_SUCCESS).parquet(path, partitionBy=list(partition_by) or None)
         self.parts[number] = path
         self._schema = rows.schema
 
@@ -89,72 +91,3 @@ def stored(spark: SparkSession, folder: str) -> DataFrame:
     """What ``store`` last put into ``folder``."""
     table = PartTable(spark, folder)
     return table.read([table.last])
-
-
-def in_range_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows from the batch's lowest to its highest ``key``.
-
-    Keys rise roughly with time, so Parquet statistics let the scan skip most of the history.
-    """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(lowest, highest))
-
-
-class KeyedTable:
-    """A table with one row per non-null key that takes upserts.
-
-    An upsert writes only its own rows, and reading lays them over the last full copy. After
-    ``compact_after`` upserts a new full copy is written, which keeps reading cheap.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], compact_after: int = 20) -> None:
-        self.keys = list(keys)
-        self._compact_after = compact_after
-        self._copies = PartTable(spark, f"{folder}/full")
-        self._upserts = PartTable(spark, f"{folder}/upserts")
-
-    @property
-    def version(self) -> int:
-        """The number of the last upsert; 0 before the first and -1 before the table is created."""
-        return max(self._copies.last, self._upserts.last)
-
-    @property
-    def exists(self) -> bool:
-        return self.version >= 0
-
-    def create(self, rows: DataFrame) -> None:
-        """Store the initial rows, unless the table exists."""
-        if not self.exists:
-            self._copies.write(0, rows)
-
-    def upsert(self, version: int, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, one per key, unless the table has reached ``version``."""
-        if version <= self.version:
-            return
-        self._upserts.write(version, rows.withColumn(_VERSION, F.lit(version).cast("bigint")))
-        if len(self._upserts_between(self._copies.last, version)) >= self._compact_after:
-            self._copies.write(version, self.read())
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version``, by default as it is now."""
-        if not self.exists:
-            raise FileNotFoundError(f"nothing has been stored in {self._copies.folder}")
-        version = self.version if version is None else version
-        copied = max(number for number in self._copies.parts if number <= version)
-        full = self._copies.read([copied])
-        if not self._upserts_between(copied, version):
-            return full
-        newer = self.changes(copied, version)
-        return full.join(newer, self.keys, "left_anti").select(full.columns).unionByName(newer)
-
-    def changes(self, after: int, through: int) -> DataFrame:
-        """The latest row of each key that was upserted after one version, up to another."""
-        numbers = self._upserts_between(after, through)
-        rows = self._upserts.read(numbers)
-        if len(numbers) == 1:
-            return rows.drop(_VERSION)
-        row = F.struct(*[name for name in rows.columns if name != _VERSION])
-        return rows.groupBy(*self.keys).agg(F.max_by(row, _VERSION).alias("_row")).select("_row.*")
-
-    def _upserts_between(self, after: int, through: int) -> list[int]:
-        return [number for number in self._upserts.parts if after < number <= through]

@@ -1,4 +1,4 @@
-"""The shared folder that holds checkpoints, and results for which no folder was named."""
+"""The shared folders: one for checkpoints and other scratch data, and one for results that were given no place."""
 
 from __future__ import annotations
 
@@ -10,25 +10,41 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+RESULTS_SETTING = "spark.wardlens.resultsDir"
 _ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wardlens-"))
     return spark.sparkContext.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path inside the shared folder."""
+    """An unused path for scratch data inside the shared folder."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def new_result_folder(spark: SparkSession, label: str) -> str:
+    """An unused path that outlives the scratch data: in ``spark.wardlens.resultsDir``, or else in the warehouse."""
+    folder = spark.conf.get(RESULTS_SETTING, None)
+    if not folder:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if not _is_local(spark) and warehouse.startswith("file:") and warehouse.endswith("/spark-warehouse"):
+            raise RuntimeError(f"set {RESULTS_SETTING} or the warehouse to a folder that all executors share")
+        folder = f"{warehouse}/wardlens-results"
+    return f"{folder.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
@@ -45,7 +61,7 @@ def written(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def _persisted(rows: DataFrame) -> Iterator[None]:
+def persisted(rows: DataFrame) -> Iterator[None]:
     """Persist with small partitions merged. By default a cache keeps them all, and each becomes a file."""
     settings = rows.sparkSession.conf
     usual = settings.get(_ADAPT_CACHED_PLANS)
@@ -66,7 +82,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     Spark then knows their true size, and broadcasts them only if that is small.
     """
-    with _persisted(rows):
+    with persisted(rows):
         rows.count()
         yield rows
 
@@ -77,5 +93,5 @@ def measured_checkpoint(rows: DataFrame) -> DataFrame:
     A plain checkpoint inherits the planner's estimate, which a join multiplies. In such a loop the
     estimate's digits would double with every pass, until working it out took longer than the job.
     """
-    with _persisted(rows):
+    with persisted(rows):
         return checkpoint(rows)

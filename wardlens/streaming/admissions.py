@@ -10,11 +10,12 @@ from wardlens.columns import CHARTED, CODE, DIAGNOSIS, FLAG_MASK, RAW_CODE, UNIT
 from wardlens.functions.codes import cut_code
 from wardlens.functions.times import hours
 from wardlens.operators.classify import with_flag_mask
+from wardlens.operators.rollup import merged
 from wardlens.operators.skew import salted_join
 from wardlens.rules import FLAGS
+from wardlens.sources.blocks import BlockTable
 from wardlens.sources.schemas import require
-from wardlens.sources.tables import KeyedTable, PartTable, in_range_of
-from wardlens.sources.workspace import cached
+from wardlens.sources.workspace import persisted
 from wardlens.streaming.feeds import FeedJob, first_deliveries
 
 _CHARTING = (DIAGNOSIS, UNIT, CHARTED, FLAG_MASK)
@@ -24,60 +25,61 @@ class AdmissionFlags(FeedJob):
     """Keeps each admitted unit stay's number of diagnoses and flags from around its admission.
 
     Either feed may be ahead by any amount. A diagnosis of a known unit is counted or dropped at
-    once; only one whose admission has not arrived is kept until that comes. A stream-stream join
-    would instead keep every diagnosis for ever, with all of a unit's in one partition.
+    once; only one whose admission has not arrived is kept, and only until that comes. A stream-stream
+    join would instead keep every diagnosis for ever, with all of a unit's in one partition.
     """
 
     def __init__(self, spark: SparkSession, folder: str, hours_before: int = 1, hours_after: int = 24) -> None:
         super().__init__(spark, folder)
         admitted = F.col(UNIT_ADMITTED)
         self._in_window = F.col(CHARTED).between(admitted - hours(hours_before), admitted + hours(hours_after))
-        self._units = KeyedTable(spark, f"{folder}/units", [UNIT])
-        self._early = PartTable(spark, f"{folder}/early_diagnoses")
-        self._counted = PartTable(spark, f"{folder}/counted_diagnoses")
+        self._early = BlockTable(spark, f"{folder}/early_diagnoses", UNIT)
+        self._counted = BlockTable(spark, f"{folder}/counted_diagnoses", DIAGNOSIS)
+        self._units = BlockTable(spark, f"{folder}/units", UNIT)
 
     def start(self, patients: DataFrame, diagnoses: DataFrame, every: str | None = None) -> StreamingQuery:
         admissions = require(patients, "patient", UNIT, UNIT_ADMITTED).dropna(subset=[UNIT])
         dated = require(diagnoses, "diagnosis", DIAGNOSIS, UNIT, RAW_CODE, CHARTED).dropna(subset=[UNIT, CHARTED])
         chartings = with_flag_mask(dated.withColumn(CODE, cut_code(F.col(RAW_CODE)))).select(*_CHARTING)
-        self._early.write(0, self._no_rows_of(chartings))
-        self._counted.write(0, self._no_rows_of(chartings))
-        self._units.create(_without_diagnoses(self._no_rows_of(admissions)))
-        return self._start(chartings.unionByName(admissions, allowMissingColumns=True), every)
+        both = chartings.unionByName(admissions, allowMissingColumns=True)
+        if not self._units.exists:
+            nothing = self._no_rows_of(both)
+            self._early.create(nothing.select(*_CHARTING))
+            self._counted.create(nothing.select(DIAGNOSIS))
+            self._units.create(_without_diagnoses(nothing))
+        return self._start(both, every)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        known = in_range_of(self._units.read(version - 1), batch, UNIT)
-        admitted = batch.where(F.col(DIAGNOSIS).isNull()).select(UNIT, UNIT_ADMITTED).distinct()
-        with cached(_without_diagnoses(admitted.join(known, UNIT, "left_anti"))) as new:
-            units = known.unionByName(new)
-            self._count(batch.dropna(subset=[DIAGNOSIS]).select(*_CHARTING), units, new, version)
-            self._units.upsert(version, _changed_totals(units, new, self._counted.read([version])))
-
-    def _count(self, chartings: DataFrame, units: DataFrame, new: DataFrame, version: int) -> None:
-        """Keep the diagnoses that are ahead of their admission, and log those that now count."""
+        blocks = self._units.blocks_of(batch)
+        known = self._units.read(blocks, version - 1)
+        admitted = _without_diagnoses(batch.where(F.col(DIAGNOSIS).isNull())).distinct()
+        units = known.unionByName(admitted.join(known, UNIT, "left_anti"))
+
+        chartings = batch.dropna(subset=[DIAGNOSIS]).select(*_CHARTING).union(self._early.read(blocks, version - 1))
         admissions = units.select(UNIT, UNIT_ADMITTED, F.lit(True).alias("arrived"))
-        with cached(salted_join(chartings, admissions, [UNIT], "left")) as placed:
-            self._early.write(version, placed.where("arrived IS NULL").select(*_CHARTING))
-            released = salted_join(self._early.before(version), new.select(UNIT, UNIT_ADMITTED), [UNIT])
-            in_window = placed.drop("arrived").unionByName(released).where(self._in_window).select(*_CHARTING)
-            self._counted.write(version, first_deliveries(in_window, self._counted.before(version)))
+        placed = salted_join(chartings, admissions, [UNIT], "left", row_id=DIAGNOSIS)
+        with persisted(placed):
+            self._early.replace(version, blocks, placed.where("arrived IS NULL").select(*_CHARTING))
+            fresh = self._remember(placed.where(self._in_window), version)
+            totals = units.unionByName(fresh, allowMissingColumns=True).groupBy(UNIT)
+            merges = {UNIT_ADMITTED: F.max, "diagnoses": F.sum, FLAG_MASK: F.bit_or}
+            self._units.replace(version, blocks, totals.agg(*merged(merges)))
+
+    def _remember(self, in_window: DataFrame, version: int) -> DataFrame:
+        """Log the diagnoses that have not been counted before, and return what they add to their units."""
+        blocks = self._counted.blocks_of(in_window)
+        fresh = first_deliveries(in_window.select(DIAGNOSIS, UNIT, FLAG_MASK), self._counted.read(blocks, version - 1))
+        self._counted.append(version, blocks, fresh.select(DIAGNOSIS))
+        return fresh.selectExpr(UNIT, "1L AS diagnoses", FLAG_MASK)
 
     def read(self) -> DataFrame:
         dated = self._units.read().dropna(subset=[UNIT_ADMITTED])
         return dated.select(UNIT, "diagnoses", FLAGS.members().alias("flags"))
 
+    def waiting(self) -> DataFrame:
+        """The diagnoses whose admission has not arrived."""
+        return self._early.read()
+
 
 def _without_diagnoses(admissions: DataFrame) -> DataFrame:
     return admissions.selectExpr(UNIT, UNIT_ADMITTED, "0L AS diagnoses", f"0L AS {FLAG_MASK}")
-
-
-def _changed_totals(units: DataFrame, new: DataFrame, counted: DataFrame) -> DataFrame:
-    """The updated rows of the units that are new or have further diagnoses."""
-    additions = (
-        new.unionByName(counted.withColumn("diagnoses", F.lit(1)), allowMissingColumns=True)
-        .groupBy(UNIT)
-        .agg(F.sum("diagnoses").alias("more_diagnoses"), F.bit_or(FLAG_MASK).alias("more_flags"))
-    )
-    return units.join(additions, UNIT).selectExpr(
-        UNIT, UNIT_ADMITTED, "diagnoses + more_diagnoses AS diagnoses", f"{FLAG_MASK} | more_flags AS {FLAG_MASK}"
-    )

@@ -10,36 +10,39 @@ from wardlens.columns import DIAGNOSIS, FLAG_MASK, STAY, UNIT
 from wardlens.operators.classify import flagged_codes
 from wardlens.operators.rollup import roll_up
 from wardlens.rules import FLAGS
-from wardlens.sources.tables import KeyedTable
-from wardlens.streaming.feeds import FeedJob
+from wardlens.sources.blocks import BlockTable
+from wardlens.streaming.feeds import WardFeedJob
 
 
-class FlagAlerts(FeedJob):
+class FlagAlerts(WardFeedJob):
     """Logs a stay's flag in the batch that first raises it, with the lowest diagnosis id that does.
 
     The log is its own memory: what is in it is never repeated, changed or withdrawn.
     """
 
     def __init__(self, patient: DataFrame, folder: str) -> None:
-        super().__init__(patient.sparkSession, folder)
-        self._patient = patient
-        self._log = KeyedTable(self.spark, f"{folder}/alerts", [STAY, "flag"])
+        super().__init__(patient, folder)
+        self._log = BlockTable(self.spark, f"{folder}/alerts", STAY)
 
     def start(self, diagnoses: DataFrame, every: str | None = None) -> StreamingQuery:
         flagged = flagged_codes(diagnoses, DIAGNOSIS).select(UNIT, DIAGNOSIS, FLAG_MASK)
-        self._log.create(self._raised(self._no_rows_of(flagged)))
+        self._log.create(_raised(self._no_rows_of(flagged), self._patient))
         return self._start(flagged, every)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        self._log.upsert(version, self._raised(batch).join(self._log.read(version - 1), self._log.keys, "left_anti"))
-
-    def _raised(self, flagged: DataFrame) -> DataFrame:
-        return (
-            roll_up(flagged, self._patient, by=[FLAG_MASK], diagnosisid=F.min)
-            .withColumn("flag", F.explode(FLAGS.members()))
-            .groupBy(STAY, "flag")
-            .agg(F.min(DIAGNOSIS).alias(DIAGNOSIS))
-        )
+        raised = _raised(batch, self._units_around(batch))
+        with self._log.touched_by(raised) as blocks:
+            new = raised.join(self._log.read(blocks, version - 1), [STAY, "flag"], "left_anti")
+            self._log.append(version, blocks, new)
 
     def read(self) -> DataFrame:
         return self._log.read()
+
+
+def _raised(flagged: DataFrame, units: DataFrame) -> DataFrame:
+    return (
+        roll_up(flagged, units, by=[FLAG_MASK], diagnosisid=F.min)
+        .withColumn("flag", F.explode(FLAGS.members()))
+        .groupBy(STAY, "flag")
+        .agg(F.min(DIAGNOSIS).alias(DIAGNOSIS))
+    )

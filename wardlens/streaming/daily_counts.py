@@ -6,55 +6,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlens.columns import CHARTED, DIAGNOSIS, LOADED, RAW_CODE, STAY, UNIT
+from wardlens.columns import CHARTED, DIAGNOSIS, FLAG_MASK, LOADED, RAW_CODE, STAY, UNIT
 from wardlens.functions.times import loaded_late
 from wardlens.operators.classify import flagged_codes
-from wardlens.plans.profile import with_stay_id
+from wardlens.operators.rollup import merged, roll_up, united_flags
 from wardlens.rules import FLAGS
+from wardlens.sources.blocks import BlockTable
 from wardlens.sources.schemas import require
-from wardlens.sources.tables import KeyedTable, PartTable, in_range_of
-from wardlens.streaming.feeds import FeedJob, first_deliveries
+from wardlens.sources.workspace import persisted
+from wardlens.streaming.feeds import WardFeedJob, first_deliveries
 
 _DAY = "charted_day"
+_DAYS_PER_BLOCK = 512
 
 
-class DailyFlagCounts(FeedJob):
+class DailyFlagCounts(WardFeedJob):
     """Keeps the number of distinct diagnoses and stays per charting day and flag.
 
-    Distinct counts cannot be added up, so sightings of flags are logged and the days that a batch
-    spans are counted again. A row that is undated, or was loaded more than ``allowed_hours`` after
-    it was charted, goes to a side table instead. That depends on the row alone and not on its place
-    in the stream.
+    The job remembers which diagnoses it has counted and which flags each stay has had on each day,
+    so a batch adds only what is new. A row that is undated, or was loaded more than ``allowed_hours``
+    after it was charted, goes to a side table instead. That depends on the row alone and not on its
+    place in the stream.
     """
 
     def __init__(self, patient: DataFrame, folder: str, allowed_hours: int = 168) -> None:
-        super().__init__(patient.sparkSession, folder)
-        self._patient = patient
+        super().__init__(patient, folder)
         self._allowed_hours = allowed_hours
-        self._counts = KeyedTable(self.spark, f"{folder}/daily_counts", [_DAY, "flag"])
-        self._sightings = PartTable(self.spark, f"{folder}/sightings")
-        self._set_aside = PartTable(self.spark, f"{folder}/set_aside")
+        self._set_aside = BlockTable(self.spark, f"{folder}/set_aside", DIAGNOSIS)
+        self._counted = BlockTable(self.spark, f"{folder}/counted_diagnoses", DIAGNOSIS)
+        self._stay_days = BlockTable(self.spark, f"{folder}/stay_days", STAY)
+        self._counts = BlockTable(self.spark, f"{folder}/daily_counts", _DAY, _DAYS_PER_BLOCK)
 
     def start(self, diagnoses: DataFrame, every: str | None = None) -> StreamingQuery:
         reason = F.when(F.col(CHARTED).isNull(), "undated").when(loaded_late(self._allowed_hours), "late")
         rows = require(diagnoses, "diagnosis", DIAGNOSIS, UNIT, RAW_CODE, CHARTED, LOADED).withColumn("reason", reason)
         if not self._counts.exists:
-            nothing = self._no_rows_of(rows)
-            self._set_aside.write(0, nothing)
-            self._sightings.write(0, self._flags_in(nothing))
-            self._counts.create(_count(self._sightings.read()))
+            sightings = self._no_rows_of(_sightings(_flagged(self._no_rows_of(rows)), self._patient))
+            self._set_aside.create(self._no_rows_of(rows))
+            self._counted.create(self._no_rows_of(rows).select(DIAGNOSIS))
+            self._stay_days.create(_per_stay_and_day(sightings))
+            self._counts.create(_additions(sightings, _per_stay_and_day(sightings)))
         return self._start(rows, every)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        untimely = first_deliveries(batch.where("reason IS NOT NULL"), self._set_aside.before(version))
-        self._set_aside.write(version, untimely)
-        self._sightings.write(version, self._flags_in(batch.where("reason IS NULL")))
-        touched_days = in_range_of(self._sightings.read(), self._sightings.read([version]), _DAY)
-        self._counts.upsert(version, _count(touched_days))
+        ids = self._counted.blocks_of(batch)
+        untimely = first_deliveries(batch.where("reason IS NOT NULL"), self._set_aside.read(ids, version - 1))
+        self._set_aside.append(version, ids, untimely)
+        fresh = first_deliveries(_flagged(batch), self._counted.read(ids, version - 1))
+        with persisted(fresh):
+            self._counted.append(version, ids, fresh.select(DIAGNOSIS))
+            self._count(_sightings(fresh, self._units_around(fresh)), version)
 
-    def _flags_in(self, on_time: DataFrame) -> DataFrame:
-        flagged = with_stay_id(flagged_codes(on_time, DIAGNOSIS, CHARTED), self._patient).dropna(subset=[STAY])
-        return flagged.select(F.to_date(CHARTED).alias(_DAY), F.explode(FLAGS.members()).alias("flag"), STAY, DIAGNOSIS)
+    def _count(self, sightings: DataFrame, version: int) -> None:
+        with self._stay_days.touched_by(sightings) as stays:
+            seen, days = self._stay_days.read(stays, version - 1), self._counts.blocks_of(sightings)
+            self._stay_days.replace(version, stays, _per_stay_and_day(seen.unionByName(sightings.drop("diagnoses"))))
+            both = self._counts.read(days, version - 1).unionByName(_additions(sightings, seen))
+            self._counts.replace(version, days, _per_day_and_flag(both))
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -64,6 +72,29 @@ class DailyFlagCounts(FeedJob):
         return self._set_aside.read()
 
 
-def _count(sightings: DataFrame) -> DataFrame:
-    per_stay = sightings.groupBy(_DAY, "flag", STAY).agg(F.count_distinct(DIAGNOSIS).alias("diagnoses"))
-    return per_stay.groupBy(_DAY, "flag").agg(F.sum("diagnoses").alias("diagnoses"), F.count("*").alias("stays"))
+def _flagged(rows: DataFrame) -> DataFrame:
+    on_time = flagged_codes(rows.where("reason IS NULL"), DIAGNOSIS, CHARTED)
+    return on_time.select(DIAGNOSIS, UNIT, F.to_date(CHARTED).alias(_DAY), FLAG_MASK)
+
+
+def _sightings(flagged: DataFrame, units: DataFrame) -> DataFrame:
+    return roll_up(flagged.withColumn("diagnoses", F.lit(1)), units, by=[_DAY, FLAG_MASK], diagnoses=F.sum)
+
+
+def _per_stay_and_day(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(STAY, _DAY).agg(united_flags())
+
+
+def _per_day_and_flag(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(_DAY, "flag").agg(*merged({"diagnoses": F.sum, "stays": F.sum}))
+
+
+def _additions(sightings: DataFrame, seen: DataFrame) -> DataFrame:
+    """The new diagnoses, and the stays that had not been ``seen`` with the flag on that day."""
+    first_that_day = (
+        _per_stay_and_day(sightings)
+        .join(seen.withColumnRenamed(FLAG_MASK, "seen"), [STAY, _DAY], "left")
+        .selectExpr(_DAY, f"{FLAG_MASK} & ~coalesce(seen, 0L) AS {FLAG_MASK}", "0L AS diagnoses", "1L AS stays")
+    )
+    both = sightings.selectExpr(_DAY, FLAG_MASK, "diagnoses", "0L AS stays").union(first_that_day)
+    return _per_day_and_flag(both.withColumn("flag", F.explode(FLAGS.members())))

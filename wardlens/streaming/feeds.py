@@ -2,7 +2,7 @@
 
 A diagnosis can arrive, or arrive again, any time after it was charted and must still count exactly
 once. No watermark could ever release state, so the jobs hold none in Spark's state store. Their own
-tables are their memory: a batch reads the keys it needs from them and writes only what it changes.
+tables are their memory, and a batch reads and rewrites only the blocks of them that it touches.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlens.columns import DIAGNOSIS
-from wardlens.sources.schemas import ddl
-from wardlens.sources.tables import in_range_of, matching_paths
+from wardlens.columns import DIAGNOSIS, STAY, UNIT
+from wardlens.sources.blocks import BlockTable
+from wardlens.sources.schemas import ddl, require
+from wardlens.sources.tables import matching_paths
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -27,8 +28,7 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
 
 def first_deliveries(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The batch's diagnoses that are not among the stored ones, each once."""
-    seen = in_range_of(stored.select(DIAGNOSIS), batch, DIAGNOSIS)
-    return batch.distinct().join(seen, DIAGNOSIS, "left_anti")
+    return batch.distinct().join(stored.select(DIAGNOSIS), DIAGNOSIS, "left_anti")
 
 
 class FeedJob(ABC):
@@ -57,7 +57,7 @@ class FeedJob(ABC):
 
     def _check_progress(self) -> None:
         """Without its progress a job would number its batches anew, and skip them as already written."""
-        has_batches = matching_paths(self.spark, self.folder, "{*,*/upserts}/part-00000001-*/_SUCCESS")
+        has_batches = matching_paths(self.spark, self.folder, "*/part-00000001-*/_SUCCESS")
         if has_batches and not matching_paths(self.spark, self.folder, "progress/metadata"):
             raise RuntimeError(f"{self.folder} has lost its progress; replay the feed into a new folder")
 
@@ -67,3 +67,26 @@ class FeedJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(lambda batch, number: self.process(batch, number + 1))
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
+
+
+class WardFeedJob(FeedJob):
+    """A job that needs the stay of each unit. It copies them from ``patient`` into blocks at its first start."""
+
+    def __init__(self, patient: DataFrame, folder: str) -> None:
+        super().__init__(patient.sparkSession, folder)
+        self._patient = require(patient, "patient", UNIT, STAY)
+        self._unit_stays = BlockTable(self.spark, f"{folder}/lookups/unit_stays", UNIT)
+
+    def reload_patients(self) -> None:
+        """Let later batches see the ``patient`` table as it is now, with its new and corrected units."""
+        if self._unit_stays.exists:
+            all_blocks = self._unit_stays.blocks_written_after(-1)
+            self._unit_stays.replace(self._unit_stays.version + 1, all_blocks, self._patient)
+
+    def _units_around(self, batch: DataFrame) -> DataFrame:
+        """The unit and stay ids of the blocks in which the batch has units."""
+        return self._unit_stays.read(self._unit_stays.blocks_of(batch))
+
+    def _start(self, stream: DataFrame, every: str | None) -> StreamingQuery:
+        self._unit_stays.create(self._patient)
+        return super()._start(stream, every)

@@ -10,38 +10,38 @@ from wardlens.columns import CHARTED, CODE, DIAGNOSIS, LOADED, RAW_CODE, STAY, U
 from wardlens.functions.codes import cut_code, is_filled
 from wardlens.functions.times import loaded_late
 from wardlens.operators.skew import hot_keys, salted_join
+from wardlens.sources.blocks import BlockTable
 from wardlens.sources.schemas import require
-from wardlens.sources.tables import PartTable
-from wardlens.sources.workspace import cached
-from wardlens.streaming.feeds import FeedJob, first_deliveries
+from wardlens.sources.workspace import persisted
+from wardlens.streaming.feeds import WardFeedJob, first_deliveries
 
 
-class DiagnosisIngest(FeedJob):
+class DiagnosisIngest(WardFeedJob):
     """Appends each diagnosis once: to the clean table, or with a reason to the quarantine."""
 
     def __init__(self, patient: DataFrame, folder: str) -> None:
-        super().__init__(patient.sparkSession, folder)
-        self._units = require(patient, "patient", UNIT, STAY).withColumn("known", F.lit(True))
-        self._clean = PartTable(self.spark, f"{folder}/stay_codes")
-        self._quarantine = PartTable(self.spark, f"{folder}/quarantine")
+        super().__init__(patient, folder)
+        self._clean = BlockTable(self.spark, f"{folder}/stay_codes", DIAGNOSIS)
+        self._quarantine = BlockTable(self.spark, f"{folder}/quarantine", DIAGNOSIS)
 
     def start(self, diagnoses: DataFrame, every: str | None = None) -> StreamingQuery:
         checked = require(diagnoses, "diagnosis", DIAGNOSIS, UNIT, RAW_CODE, CHARTED, LOADED)
         rows = checked.select(DIAGNOSIS, UNIT, RAW_CODE, loaded_late().alias("late"))
-        self._append(self._no_rows_of(rows.join(self._units, UNIT)), 0)
+        if not self._quarantine.exists:
+            clean, unusable = _triage(self._no_rows_of(rows.join(_known(self._patient), UNIT)))
+            self._clean.create(clean)
+            self._quarantine.create(unusable)
         return self._start(rows, every)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        stored = self._clean.before(version).select(DIAGNOSIS).union(self._quarantine.before(version).select(DIAGNOSIS))
-        placed = salted_join(first_deliveries(batch, stored), self._units, [UNIT], "left", hot_keys(batch, [UNIT]))
-        with cached(placed):
-            self._append(placed, version)
-
-    def _append(self, placed: DataFrame, version: int) -> None:
-        reason = F.when(F.col("known").isNull(), "unknown_unit").when(~is_filled(F.col(RAW_CODE)), "empty_code")
-        rows = placed.withColumns({"reason": reason, CODE: cut_code(F.col(RAW_CODE))})
-        self._clean.write(version, rows.where("reason IS NULL").select(DIAGNOSIS, STAY, CODE, "late"))
-        self._quarantine.write(version, rows.where("reason IS NOT NULL").select(DIAGNOSIS, UNIT, RAW_CODE, "reason"))
+        blocks = self._clean.blocks_of(batch)
+        kept, refused = (table.read(blocks, version - 1).select(DIAGNOSIS) for table in (self._clean, self._quarantine))
+        fresh, units = first_deliveries(batch, kept.union(refused)), _known(self._units_around(batch))
+        placed = salted_join(fresh, units, [UNIT], "left", hot_keys(batch, [UNIT]), row_id=DIAGNOSIS)
+        with persisted(placed):
+            clean, unusable = _triage(placed)
+            self._clean.append(version, blocks, clean)
+            self._quarantine.append(version, blocks, unusable)
 
     def read(self) -> DataFrame:
         """Each usable diagnosis with its stay id, its cut code and whether it came over a day late."""
@@ -49,3 +49,14 @@ class DiagnosisIngest(FeedJob):
 
     def quarantined(self) -> DataFrame:
         return self._quarantine.read()
+
+
+def _known(units: DataFrame) -> DataFrame:
+    return units.withColumn("known", F.lit(True))
+
+
+def _triage(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    reason = F.when(F.col("known").isNull(), "unknown_unit").when(~is_filled(F.col(RAW_CODE)), "empty_code")
+    rows = placed.withColumns({"reason": reason, CODE: cut_code(F.col(RAW_CODE))})
+    clean = rows.where("reason IS NULL").select(DIAGNOSIS, STAY, CODE, "late")
+    return clean, rows.where("reason IS NOT NULL").select(DIAGNOSIS, UNIT, RAW_CODE, "reason")

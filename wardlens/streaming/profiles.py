@@ -9,40 +9,34 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlens.columns import FLAG_MASK, STAY, UNIT
 from wardlens.maintenance.corrections import CorrectedProfile
 from wardlens.operators.classify import flagged_codes, select_indicators
-from wardlens.operators.rollup import roll_up, stay_ids
-from wardlens.sources.tables import KeyedTable
-from wardlens.streaming.feeds import FeedJob
+from wardlens.operators.rollup import roll_up, stay_ids, united_flags
+from wardlens.sources.blocks import BlockTable
+from wardlens.streaming.feeds import FeedJob, WardFeedJob
 
 
-class LiveProfile(FeedJob):
+class LiveProfile(WardFeedJob):
     """Keeps one row of indicators per stay, upserting the stays to which a batch adds a flag.
 
-    The flag mask is stored with the indicators. Masks only grow and uniting them again changes
-    nothing, so order, lateness and repeats do not matter, and no other state is needed.
+    What is stored is the flag mask, from which the indicators follow. Masks only grow and uniting them
+    again changes nothing, so order, lateness and repeats do not matter, and no other state is needed.
     """
 
     def __init__(self, patient: DataFrame, folder: str) -> None:
-        super().__init__(patient.sparkSession, folder)
-        self._patient = patient
-        self._profile = KeyedTable(self.spark, f"{folder}/profile", [STAY])
+        super().__init__(patient, folder)
+        self._profile = BlockTable(self.spark, f"{folder}/profile", STAY)
 
     def start(self, diagnoses: DataFrame, every: str | None = None) -> StreamingQuery:
-        unflagged = stay_ids(self._patient).selectExpr(STAY, f"0L AS {FLAG_MASK}")
-        self._profile.create(select_indicators(unflagged, STAY, FLAG_MASK))
+        self._profile.create(stay_ids(self._patient).selectExpr(STAY, f"0L AS {FLAG_MASK}"))
         return self._start(flagged_codes(diagnoses).select(UNIT, FLAG_MASK), every)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        stored = self._profile.read(version - 1).selectExpr(STAY, f"{FLAG_MASK} AS stored")
-        grown = (
-            roll_up(batch, self._patient, flag_mask=F.bit_or)
-            .join(stored, STAY, "left")
-            .withColumn(FLAG_MASK, F.expr(f"{FLAG_MASK} | coalesce(stored, 0L)"))
-            .where(~F.col(FLAG_MASK).eqNullSafe(F.col("stored")))
-        )
-        self._profile.upsert(version, select_indicators(grown, STAY, FLAG_MASK))
+        raised = roll_up(batch, self._units_around(batch), flag_mask=F.bit_or)
+        with self._profile.touched_by(raised) as blocks:
+            both = self._profile.read(blocks, version - 1).unionByName(raised)
+            self._profile.replace(version, blocks, both.groupBy(STAY).agg(united_flags()))
 
     def read(self) -> DataFrame:
-        return self._profile.read().drop(FLAG_MASK)
+        return select_indicators(self._profile.read(), STAY)
 
 
 class LiveCorrections(FeedJob):
