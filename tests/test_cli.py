@@ -38,3 +38,15 @@ def test_a_missing_input_ends_with_a_message_and_an_error_status(spark, capsys):
     with pytest.raises(SystemExit) as ending:
         main(["schema"], spark)
     assert ending.value.code == 1 and "schema public does not exist" in capsys.readouterr().err
+
+
+def test_the_export_secret_is_no_option(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "deidentified_profile_export", "--help"])
+    assert "--secret" not in capsys.readouterr().out
+
+
+def test_stays_are_looked_up_in_a_stored_snapshot(spark, small_dir, tmp_path, capsys):
+    main(["run", "comorbidity_profile", small_dir, "--output-dir", str(tmp_path / "profile")], spark)
+    main(["--show", "5", "lookup", str(tmp_path / "profile"), "10", "11"], spark)
+    assert capsys.readouterr().out.count("[aids]") == 1

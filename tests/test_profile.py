@@ -1,12 +1,16 @@
 """The standard profile on stays whose outcome is worked out by hand."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, ones
+from tests.support.reads import files_read
+from tests.support.stays import known_stays
 from tests.support.tables import charted, unit, write_tables
 from wardlens import Indicator, InputError, Rule, RuleSet, comorbidity_profile, full_codes, stay_codes, stay_flags
-from wardlens.plans import jobs
+from wardlens.plans import jobs, steps
+from wardlens.plans.lookup import look_up_stays
 from wardlens.rules import FLAGS, INDICATORS
 from wardlens.sources.folder import read_inputs
 
@@ -51,6 +55,31 @@ def test_order_holds_across_partitions_and_crowded_ids(spark, awkward_dir, as_if
     assert len({partition for _, partition in rows}) > 1
 
 
+def test_patient_rows_are_sorted_and_a_crowded_stay_spans_tasks(spark, awkward_dir, as_if_large):
+    rows = steps.sort_by_stay(spark, awkward_dir).select("patienthealthsystemstayid", F.spark_partition_id()).collect()
+    assert rows == sorted(rows, key=lambda row: (row[0] is None, row[0]))
+    assert len({partition for stay, partition in rows if stay == 0}) > 1
+
+
+def test_the_snapshot_is_stored_in_order_and_a_lookup_opens_only_the_files_it_needs(spark, as_if_large, awkward_dir, tmp_path):
+    def look_up(*stays):
+        requests = spark.createDataFrame(enumerate(stays), "request int, patienthealthsystemstayid bigint")
+        return [row[1:] for row in sorted(look_up_stays(requests, str(tmp_path), "request").collect())]
+
+    with pytest.raises(InputError, match="no snapshot"):
+        look_up(1)
+    jobs.comorbidity_profile(spark, awkward_dir, str(tmp_path))
+    files = sorted(tmp_path.glob("part-*/*.parquet"))
+    ids = [stay for file in files for stay in pq.read_table(file)["patienthealthsystemstayid"].to_pylist()]
+    assert len(files) > 4 and ids == sorted(ids, key=lambda stay: (stay is None, stay))
+
+    assert look_up(None) == [(None, 0, None)] and look_up(10**9) == [(10**9, 0, None)]
+    stay = known_stays(awkward_dir)[ids[len(ids) * 2 // 3]]
+    with files_read() as opened:
+        assert look_up(stay.stay_id, stay.stay_id) == [(stay.stay_id, stay.units, stay.indicators)] * 2
+    assert len(opened.keys() & set(files)) == 1
+
+
 def test_full_codes_reach_the_composites(spark, known_dir):
     profile = comorbidity_profile(*read_inputs(spark, known_dir), read=full_codes)
     [row] = profile.where("uniquepid = 'g'").collect()

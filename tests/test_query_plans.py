@@ -6,7 +6,8 @@ import pytest
 
 from tests.support.tables import session_settings
 from wardlens import comorbidity_profile, stay_table
-from wardlens.audit.jobs import unmatched_code_ranking
+from wardlens.audit import jobs as audit
+from wardlens.maintenance import jobs as maintenance
 from wardlens.operators.rollup import roll_up
 from wardlens.plans import jobs, steps
 from wardlens.sources.folder import read_inputs
@@ -69,7 +70,8 @@ def test_a_unit_with_very_many_distinct_codes_is_split(spark, capsys):
 
 
 def test_leaders_are_taken_before_the_shuffle(spark, sample_dir, capsys):
-    assert re.search(r"row_number\(\), 20, Partial", explained(unmatched_code_ranking(spark, sample_dir), capsys))
+    plan = explained(audit.unmatched_code_ranking(spark, sample_dir), capsys)
+    assert re.search(r"row_number\(\), 20, Partial", plan)
 
 
 @pytest.mark.parametrize(
@@ -87,3 +89,38 @@ def test_size_estimates_do_not_snowball_in_a_loop(spark):
     for _ in range(4):
         rows = measured_checkpoint(rows.join(rows, "id"))
     assert int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 10_000
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "scans"),
+    [
+        (jobs.comorbidity_profile, "patienthealthsystemstayid", 1),
+        (jobs.profile_full_code, "patienthealthsystemstayid", 2),
+        (steps.join_diagnosis_stay, "patientunitstayid", 2),
+    ],
+)
+def test_a_filter_on_a_result_reaches_the_scans_through_sorts_and_salted_joins(
+    spark, awkward_dir, as_if_large, capsys, job, column, scans
+):
+    plan = explained(job(spark, awkward_dir).where(f"{column} = 7"), capsys)
+    assert "_salt" in plan or job is jobs.comorbidity_profile
+    assert len(re.findall(rf"PushedFilters: .*EqualTo\({column},7\)", plan)) == scans
+
+
+@pytest.mark.parametrize(
+    ("job", "diagnosis_scans", "patient_scans"),
+    [
+        (audit.input_validation_report, 2, 3),
+        (audit.truncation_loss_report, 1, 1),
+        (audit.rule_hit_counts, 1, 1),
+        (maintenance.profile_snapshot_diff, 1, 1),
+    ],
+)
+def test_the_number_of_scans(spark, sample_dir, capsys, job, diagnosis_scans, patient_scans):
+    plan = explained(job(spark, sample_dir), capsys)
+    assert (plan.count("diagnosis.parquet"), plan.count("patient.parquet")) == (diagnosis_scans, patient_scans)
+
+
+def test_later_loads_are_not_read_for_an_earlier_day(spark, sample_dir, capsys):
+    plan = explained(maintenance.profile_as_loaded_on(spark, sample_dir), capsys)
+    assert re.search(r"PushedFilters: .*LessThan\(loadedtime,2015-01-01", plan)

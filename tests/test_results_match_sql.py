@@ -21,6 +21,7 @@ from wardlens.studies import sql as studies_sql
 
 STATEMENTS = {
     plans.comorbidity_profile: plans_sql.COMORBIDITY_PROFILE,
+    plans.snapshot_stay_lookup: plans_sql.SNAPSHOT_STAY_LOOKUP,
     plans.stay_codes: plans_sql.STAY_CODES,
     plans.code_flags: plans_sql.CODE_FLAGS,
     plans.stay_flags: plans_sql.STAY_FLAGS,
@@ -86,6 +87,7 @@ STATEMENTS = {
     reports.comorbidity_pairs: reports_sql.COMORBIDITY_PAIRS,
     reports.top_comorbidity_patterns: reports_sql.TOP_COMORBIDITY_PATTERNS,
     reports.comorbidity_onset_order: reports_sql.COMORBIDITY_ONSET_ORDER,
+    reports.hospital_census_burden: reports_sql.HOSPITAL_CENSUS_BURDEN,
     studies.heart_failure_cohort: studies_sql.HEART_FAILURE_COHORT,
     studies.cohort_baseline_table: studies_sql.COHORT_BASELINE_TABLE,
     studies.care_episode_profile: studies_sql.CARE_EPISODE_PROFILE,
@@ -94,12 +96,14 @@ STATEMENTS = {
     studies.mortality_by_comorbidity: studies_sql.MORTALITY_BY_COMORBIDITY,
     studies.hospital_standardized_mortality: studies_sql.HOSPITAL_STANDARDIZED_MORTALITY,
     studies.survival_by_burden: studies_sql.SURVIVAL_BY_BURDEN,
+    studies.index_score_validation: studies_sql.INDEX_SCORE_VALIDATION,
     mining.linked_person_profile: mining_sql.LINKED_PERSON_PROFILE,
     mining.code_hierarchy_rollup: mining_sql.CODE_HIERARCHY_ROLLUP,
     mining.frequent_comorbidity_sets: mining_sql.FREQUENT_COMORBIDITY_SETS,
     mining.approx_frequent_code_pairs: mining_sql.APPROX_FREQUENT_CODE_PAIRS,
     mining.similar_stay_pairs: mining_sql.SIMILAR_STAY_PAIRS,
     mining.identical_stay_groups: mining_sql.IDENTICAL_STAY_GROUPS,
+    mining.newer_code_rule_derivation: mining_sql.NEWER_CODE_RULE_DERIVATION,
 }
 
 

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
 from tests.support.tables import session_settings
+from wardlens.plans.jobs import comorbidity_profile
+from wardlens.sources.blocks import BlockTable
 from wardlens.sources.catalog import attach_snapshot, publish_snapshot
-from wardlens.sources.tables import KeyedTable, PartTable, store, stored
-from wardlens.sources.workspace import CHECKPOINT_SETTING, new_folder, shared_folder
+from wardlens.sources.tables import PartTable, store, stored
+from wardlens.sources.workspace import CHECKPOINT_SETTING, RESULTS_SETTING, new_folder, new_result_folder, shared_folder
 
 
 def failing_rows(spark):
@@ -45,22 +47,24 @@ def test_store_replaces_and_leaves_other_files_alone(spark, tmp_path):
     assert (folder / "notes.txt").read_text() == "keep"
 
 
-def test_upserts_versions_and_compaction(spark, tmp_path):
-    def rows(version, *keys):
-        return spark.createDataFrame([(version, key) for key in keys], "written int, key int")
+@pytest.mark.parametrize("key_type", ["bigint", "string", "decimal(30,0)"])
+def test_blocks_are_replaced_version_by_version_and_keep_their_size(spark, tmp_path, key_type):
+    def rows(*keys):
+        return spark.createDataFrame([(key,) for key in keys], "key long").selectExpr(f"cast(key AS {key_type})")
 
-    KeyedTable(spark, tmp_path, ["key"]).create(rows(0, 0, 1))
-    states = [{0: 0, 1: 0}]
-    for version, keys in enumerate([(1, 2), (2,), (), (0, 3), (3,)], start=1):
-        table = KeyedTable(spark, tmp_path, ["key"], compact_after=3)
-        table.create(rows(99, 99))
-        table.upsert(version, rows(version, *keys))
-        table.upsert(version, rows(99, 99))
-        states.append({**states[-1], **dict.fromkeys(keys, version)})
+    BlockTable(spark, tmp_path, "key", ids_per_block=10).create(rows(-15, 1, 2**62))
+    states = [{-15, 1, 2**62}]
+    for version, (added, removed) in enumerate([((2, 25), ()), ((), ()), ((), (25, -15)), ((26,), (1,))], start=1):
+        table = BlockTable(spark, tmp_path, "key", ids_per_block=3)
+        blocks = table.blocks_of(rows(*added, *removed))
+        table.replace(version, blocks, table.read(blocks).subtract(rows(*removed)).union(rows(*added)))
+        table.append(version, blocks, rows(99))
+        states.append(states[-1] - set(removed) | set(added))
 
-    assert len(list((tmp_path / "full").iterdir())) == 2
-    for version, state in enumerate(states):
-        assert_same_rows(table.read(version), [(written, key) for key, written in state.items()])
+    table.append(5, table.blocks_of(rows(3)), rows(3))
+    next(tmp_path.glob("part-00000005-*/_SUCCESS")).unlink()
+    for version, state in enumerate([*states, states[-1]]):
+        assert_same_rows(BlockTable(spark, tmp_path, "key").read(version=version), rows(*state).collect())
 
 
 def test_a_snapshot_is_created_and_replaced_but_never_appended_to(spark, tmp_path):
@@ -105,6 +109,23 @@ def test_a_managed_table_is_never_dropped(spark, tmp_path):
     assert spark.table("somebodys_table").count() == 2
 
 
+def test_an_external_table_that_is_no_snapshot_is_never_dropped(spark, tmp_path):
+    spark.range(2).write.saveAsTable("somebodys_files", path=str(tmp_path / "theirs"))
+    with pytest.raises(ValueError, match="no snapshot"):
+        publish_snapshot(spark.range(1), "somebodys_files", str(tmp_path / "ours"))
+    assert spark.table("somebodys_files").count() == 2 and not (tmp_path / "ours").exists()
+
+
+def test_results_lie_outside_the_scratch_folder(spark, awkward_dir, tmp_path):
+    scratch = shared_folder(spark).removeprefix("file:")
+    assert not any(scratch in file for file in comorbidity_profile(spark, awkward_dir).inputFiles())
+    with session_settings(spark, {RESULTS_SETTING: str(tmp_path)}):
+        assert Path(new_result_folder(spark, "work")).parent == tmp_path
+    unshared = {"spark.sql.warehouse.dir": "file:/home/analyst/spark-warehouse"}
+    with pytest.raises(RuntimeError, match=RESULTS_SETTING):
+        new_result_folder(SimpleNamespace(conf=unshared, sparkContext=SimpleNamespace(master="yarn")), "work")
+
+
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark, tmp_path):
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with session_settings(spark, {CHECKPOINT_SETTING: str(tmp_path)}):

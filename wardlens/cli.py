@@ -11,11 +11,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.audit import jobs as audit_jobs
+from wardlens.columns import STAY
+from wardlens.functions.literals import constant_rows
 from wardlens.maintenance import jobs as maintenance_jobs
 from wardlens.mining import jobs as mining_jobs
 from wardlens.models import jobs as model_jobs
 from wardlens.plans import jobs as profile_jobs
 from wardlens.plans import publish, steps
+from wardlens.plans.lookup import look_up_stays
 from wardlens.reports import jobs as report_jobs
 from wardlens.session import get_session
 from wardlens.sources import jobs as import_jobs
@@ -57,8 +60,11 @@ def folder_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    """Offer the job's keyword parameters as options, typed like their defaults."""
-    parameters = list(inspect.signature(job).parameters.values())[2:]
+    """Offer the job's parameters as options, typed like their defaults.
+
+    Secrets are keyword-only parameters, which are left out: a command line shows in the process list.
+    """
+    parameters = [p for p in inspect.signature(job).parameters.values() if p.kind != p.KEYWORD_ONLY][2:]
     for parameter in parameters:
         option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
         kind = {"nargs": "*"} if isinstance(default, tuple) else {"type": str if default is None else type(default)}
@@ -79,6 +85,11 @@ def _from_csv(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return publish.build_from_csv(spark, given.patient_files, given.diagnosis_files, given.output_dir)
 
 
+def _look_up(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    requests = [{"request": number, STAY: stay} for number, stay in enumerate(given.stays, start=1)]
+    return look_up_stays(constant_rows(spark, requests, f"request int, {STAY} bigint"), given.snapshot_dir, "request")
+
+
 def _follow_feeds(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     if given.stream == "admissions":
         job, tables = AdmissionFlags(spark, given.output_dir), ["patient", "diagnosis"]
@@ -89,6 +100,8 @@ def _follow_feeds(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     else:
         patient = read_table(spark, given.data_dir, "patient")
         job, tables = _DIAGNOSIS_STREAMS[given.stream](patient, given.output_dir), ["diagnosis"]
+        if given.reload_patients:
+            job.reload_patients()
     feeds = [read_feed(spark, f"{given.feed_dir}/{table}", table) for table in tables]
     job.start(*feeds, every=given.every).awaitTermination()
     return job.read()
@@ -122,11 +135,17 @@ def _parser() -> argparse.ArgumentParser:
         csv.add_argument(argument)
     csv.set_defaults(action=_from_csv)
 
+    lookup = commands.add_parser("lookup", help="read the indicators of some stays from a stored snapshot")
+    lookup.add_argument("snapshot_dir", help="the --output-dir of comorbidity_profile")
+    lookup.add_argument("stays", nargs="+", type=int, metavar="stay_id")
+    lookup.set_defaults(action=_look_up)
+
     stream = commands.add_parser("stream", help="keep a table current from feeds of Parquet files")
     stream.add_argument("stream", choices=[*_DIAGNOSIS_STREAMS, "corrections", "admissions"])
     stream.add_argument("feed_dir", help="holds the landing folders diagnosis, diagnosis_change or patient")
     stream.add_argument("output_dir", help="the job's tables and progress; give it again to resume")
     stream.add_argument("--data-dir", help="data folder with the static tables; all but admissions need it")
+    stream.add_argument("--reload-patients", action="store_true", help=f"for {', '.join(_DIAGNOSIS_STREAMS)}")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '15 minutes'; by default stop when caught up")
     stream.set_defaults(action=_follow_feeds)
     return parser

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.mining import duplicates, itemsets, network
+from wardlens.mining import duplicates, itemsets, network, newer_rules
 from wardlens.mining.hierarchy import stays_per_node
 from wardlens.mining.linkage import linked_persons
 from wardlens.plans.stays import read_stay_codes, read_stay_table
 from wardlens.sources.folder import read_inputs, read_table
+from wardlens.sources.tables import store
+from wardlens.sources.workspace import checkpoint, new_result_folder
 
 
 def linked_person_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +53,11 @@ def similar_stay_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.
 def identical_stay_groups(spark: SparkSession, data_dir: str, min_codes: int = 6) -> DataFrame:
     """Group the stays with exactly the same codes, such as those filled from one template."""
     return duplicates.identical_groups(read_stay_codes(spark, data_dir), min_codes)
+
+
+def newer_code_rule_derivation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Derive and store rules for the newer code system, and show which of them the dictionary confirms."""
+    diagnosis, dictionary = read_table(spark, data_dir, "diagnosis"), read_table(spark, data_dir, "code_dictionary")
+    candidates = checkpoint(newer_rules.candidate_rules(diagnosis, dictionary))
+    store(newer_rules.adopted_rules(candidates), output_dir or new_result_folder(spark, "newer-code-rules"))
+    return candidates

@@ -66,3 +66,18 @@ IDENTICAL_STAY_GROUPS = f"""{COMMON}, {_CODE_SETS}
 SELECT {STAY_ID}, min(stay_id) OVER same AS first_stay, count(*) OVER same AS copies, codes
 FROM code_set WINDOW same AS (PARTITION BY codes) QUALIFY copies > 1
 """
+
+NEWER_CODE_RULE_DERIVATION = rf"""{COMMON},
+newer_token AS (
+    SELECT diagnosisid, token FROM piece WHERE regexp_full_match(token, '[A-Z][0-9]{{2}}(\.[0-9A-Z]{{1,4}})?')
+    EXCEPT SELECT diagnosisid, token FROM full_code),
+dual_coded AS (
+    SELECT diagnosisid, min(code) AS code, min(n.token) AS newer_code,
+        count(*) OVER (PARTITION BY min(n.token)) AS diagnoses
+    FROM full_code JOIN newer_token n USING (diagnosisid)
+    GROUP BY 1 HAVING count(DISTINCT code) = 1 AND count(DISTINCT n.token) = 1),
+listed AS (SELECT unnest(newcodes) AS newer_code, flag FROM code_dictionary JOIN span ON code BETWEEN low AND high)
+SELECT newer_code, flag, diagnoses, count(DISTINCT diagnosisid) AS flagged, flagged > diagnoses / 2 AS adopted,
+    count(listed.flag) > 0 AS confirmed
+FROM dual_coded JOIN span ON code BETWEEN low AND high LEFT JOIN listed USING (newer_code, flag) GROUP BY 1, 2, 3
+"""

@@ -4,21 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens.columns import STAY
 from wardlens.operators.classify import full_codes
 from wardlens.plans import code_systems, profile, variants
+from wardlens.plans.lookup import look_up_stays
 from wardlens.plans.publish import SNAPSHOT, build_snapshot
 from wardlens.plans.stays import read_stay_table, with_indicator_columns
 from wardlens.rules import PATIENT_SAFETY
 from wardlens.sources.folder import read_inputs, read_table
-from wardlens.sources.workspace import new_folder
+from wardlens.sources.schemas import require
+from wardlens.sources.tables import store
+from wardlens.sources.workspace import new_result_folder
 
 
 def comorbidity_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str = SNAPSHOT
 ) -> DataFrame:
     """Publish the 30 indicators for every patient row as a named snapshot, and return it in stay order."""
-    snapshot = build_snapshot(*read_inputs(spark, data_dir), output_dir or new_folder(spark, "profile"), name)
-    return profile.in_stay_order(snapshot)
+    snapshot = build_snapshot(*read_inputs(spark, data_dir), output_dir or new_result_folder(spark, "profile"), name)
+    return profile.in_stay_order(snapshot, then_by="_metadata.file_name")
+
+
+def snapshot_stay_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the snapshot in stay order, and look up the stay of every bill in it."""
+    folder = output_dir or new_result_folder(spark, "profile")
+    store(profile.sorted_profile(*read_inputs(spark, data_dir)), folder)
+    claims = require(read_table(spark, data_dir, "billing_claim"), "billing_claim", "claimid", STAY)
+    return look_up_stays(claims, folder, "claimid")
 
 
 def stay_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,22 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.columns import CODE, FLAG_MASK, PERSON, RAW_CODE, STAY, UNIT
+from wardlens.columns import CODE, DIAGNOSIS, FLAG_MASK, PERSON, RAW_CODE, STAY, UNIT
 from wardlens.operators.classify import CodeReader, cut_codes, flagged_codes, select_indicators, with_flag_mask
 from wardlens.operators.rollup import roll_up, stays_with_flags
 from wardlens.operators.skew import salted_join
 from wardlens.rules import STANDARD, RuleSet
-from wardlens.sources.schemas import require
+from wardlens.sources.schemas import optional, require
 
 
 def with_stay_id(rows: DataFrame, patient: DataFrame) -> DataFrame:
     """Give each row the stay id of its unit stay, which may be null; drop rows of unknown units."""
-    return salted_join(rows, require(patient, "patient", UNIT, STAY), [UNIT])
+    row_id = DIAGNOSIS if DIAGNOSIS in rows.columns else None
+    return salted_join(rows, require(patient, "patient", UNIT, STAY), [UNIT], row_id=row_id)
 
 
 def stay_codes(patient: DataFrame, diagnosis: DataFrame, read: CodeReader = cut_codes) -> DataFrame:
     """The stay id and normalised code of every usable diagnosis, repeats included."""
-    return with_stay_id(read(diagnosis, UNIT), patient).select(STAY, F.col(CODE).alias(RAW_CODE))
+    codes = read(diagnosis, UNIT, *optional(diagnosis, "diagnosis", DIAGNOSIS))
+    return with_stay_id(codes, patient).select(STAY, F.col(CODE).alias(RAW_CODE))
 
 
 def code_flags(codes: DataFrame, rules: RuleSet = STANDARD) -> DataFrame:
@@ -47,10 +49,10 @@ def stay_flags(
 def patient_rows_with_flags(
     patient: DataFrame, diagnosis: DataFrame, read: CodeReader = cut_codes, rules: RuleSet = STANDARD
 ) -> DataFrame:
-    """Every patient row's person and stay id, with the flag mask of the whole stay or null."""
+    """Every patient row's unit, person and stay id, with the flag mask of the whole stay or null."""
     spine = require(patient, "patient", UNIT, PERSON, STAY)
     masks = roll_up(flagged_codes(diagnosis, read=read, rules=rules), patient, flag_mask=F.bit_or)
-    return salted_join(spine, masks, [STAY], "left").select(PERSON, STAY, FLAG_MASK)
+    return salted_join(spine, masks, [STAY], "left", row_id=UNIT).select(UNIT, PERSON, STAY, FLAG_MASK)
 
 
 def comorbidity_profile(
@@ -59,7 +61,7 @@ def comorbidity_profile(
     """Person id, stay id and the stay's 0/1 indicators, once for every patient row.
 
     A stay with three unit stays gives three equal rows. Rows without a stay id or without codes
-    give zeros. The rows are in no order; see ``in_stay_order``.
+    give zeros. The rows are in no order; see ``sorted_profile``.
     """
     return select_indicators(patient_rows_with_flags(patient, diagnosis, read, rules), PERSON, STAY, rules=rules)
 
@@ -71,6 +73,11 @@ def stay_indicators(
     return select_indicators(stays_with_flags(patient, diagnosis, read, rules), STAY, rules=rules)
 
 
-def in_stay_order(rows: DataFrame) -> DataFrame:
+def in_stay_order(rows: DataFrame, then_by: str = UNIT) -> DataFrame:
     """Sort by stay id, nulls last. Ties are broken so that one crowded id can span several tasks."""
-    return rows.orderBy(F.col(STAY).asc_nulls_last(), F.spark_partition_id())
+    return rows.orderBy(F.col(STAY).asc_nulls_last(), then_by)
+
+
+def sorted_profile(patient: DataFrame, diagnosis: DataFrame) -> DataFrame:
+    """``comorbidity_profile`` in stay order. Rows are sorted while their flags are still one number."""
+    return select_indicators(in_stay_order(patient_rows_with_flags(patient, diagnosis)), PERSON, STAY)

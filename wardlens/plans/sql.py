@@ -25,6 +25,11 @@ FROM patient LEFT JOIN cut_flags ON stay_id = patienthealthsystemstayid
 ORDER BY patienthealthsystemstayid NULLS LAST
 """
 
+SNAPSHOT_STAY_LOOKUP = f"""{COMMON}
+SELECT claimid, patienthealthsystemstayid, coalesce(units, 0) AS snapshot_rows, indicators
+FROM billing_claim LEFT JOIN stay ON stay_id = patienthealthsystemstayid
+"""
+
 STAY_INDICATORS = f"{COMMON} SELECT {STAY_ID}, {INDICATOR_COLUMNS} FROM cut_flags"
 
 STAY_CODES = f"{COMMON} SELECT {STAY_ID}, code AS icd9code FROM cut_code JOIN unit USING (patientunitstayid)"

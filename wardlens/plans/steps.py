@@ -16,8 +16,8 @@ from wardlens.plans import profile
 from wardlens.rules import FLAGS, INDICATORS, STANDARD, Indicator
 from wardlens.sources.catalog import publish_snapshot
 from wardlens.sources.folder import read_inputs, read_table
-from wardlens.sources.schemas import require
-from wardlens.sources.workspace import new_folder
+from wardlens.sources.schemas import optional, require
+from wardlens.sources.workspace import new_result_folder
 
 SINGLE_FLAG = tuple(i for i in STANDARD.indicators if len(i.any_of) == 1 and not i.unless)
 COMPOSITE = tuple(i for i in STANDARD.indicators if len(i.any_of) > 1)
@@ -51,7 +51,9 @@ def str_trim_chars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_diagnosis_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the hospital stay that each diagnosis of a known unit stay belongs to."""
-    return profile.with_stay_id(scan_diagnosis(spark, data_dir), scan_patient(spark, data_dir))
+    patient, diagnosis = read_inputs(spark, data_dir)
+    rows = require(diagnosis, "diagnosis", UNIT, RAW_CODE, *optional(diagnosis, "diagnosis", DIAGNOSIS))
+    return profile.with_stay_id(rows, patient).drop(DIAGNOSIS)
 
 
 def project_stages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,4 +136,4 @@ def sink_materialize(
 ) -> DataFrame:
     """Publish the flags of each coded stay as a named snapshot, so that SQL users can query them."""
     flags = profile.stay_flags(*read_inputs(spark, data_dir))
-    return publish_snapshot(flags, name, output_dir or new_folder(spark, "stay-flags"))
+    return publish_snapshot(flags, name, output_dir or new_result_folder(spark, "stay-flags"))

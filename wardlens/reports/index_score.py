@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.columns import HOSPITAL, STAY
@@ -12,15 +12,19 @@ from wardlens.rules.settings import local_settings
 from wardlens.sources.workspace import checkpoint
 
 
+def index_score(indicator_setting: DataFrame) -> Column:
+    """The sum of the local weights of a stay's indicators."""
+    return F.expr(INDICATORS.total_sql(local_settings(indicator_setting, "weight"), "bigint")).alias("score")
+
+
 def index_scores(stays: DataFrame, indicator_setting: DataFrame) -> DataFrame:
     """Each stay's sum of indicator weights, and the share of stays that score at most as much.
 
     The share is taken among all stays and among those of the same hospital. It comes from a
     histogram of the scores, so the stays themselves are never sorted or ranked.
     """
-    score = INDICATORS.total_sql(local_settings(indicator_setting, "weight"), "bigint")
     # Inside a struct, the stays without a hospital join as one group.
-    scored = checkpoint(stays.selectExpr(STAY, f"struct({HOSPITAL}) AS hospital", f"{score} AS score"))
+    scored = checkpoint(stays.select(STAY, F.struct(HOSPITAL).alias("hospital"), index_score(indicator_setting)))
 
     peers = Window.partitionBy("hospital")
     shares = (
@@ -30,5 +34,5 @@ def index_scores(stays: DataFrame, indicator_setting: DataFrame) -> DataFrame:
     )
     among_all = F.max(F.when(F.col("hospital").isNull(), F.col("share"))).over(Window.partitionBy("score"))
     percentiles = shares.withColumns({"overall_percentile": among_all, "hospital_percentile": F.col("share")})
-    placed = salted_join(scored, percentiles, ["hospital", "score"])
+    placed = salted_join(scored, percentiles, ["hospital", "score"], row_id=STAY)
     return placed.select(STAY, "score", "overall_percentile", "hospital_percentile")

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.plans.stays import read_stay_table
 from wardlens.reports import combinations, prevalence, sketches
+from wardlens.reports.census import daily_census
 from wardlens.reports.index_score import index_scores
 from wardlens.sources.folder import read_table
 from wardlens.sources.tables import store
-from wardlens.sources.workspace import new_folder
+from wardlens.sources.workspace import new_result_folder
 
 
 def comorbidity_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +56,14 @@ def comorbidity_onset_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_persons_by_indicator(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of the persons per comorbidity and hospital, and estimate their numbers from it."""
     summaries = sketches.person_sketches(read_stay_table(spark, data_dir))
-    return sketches.person_estimates(store(summaries, output_dir or new_folder(spark, "person-sketches")))
+    return sketches.person_estimates(store(summaries, output_dir or new_result_folder(spark, "person-sketches")))
 
 
 def approx_stay_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quantiles of the length of stay with and without each comorbidity."""
     return sketches.stay_length_quantiles(read_stay_table(spark, data_dir))
+
+
+def hospital_census_burden(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track each hospital's patients at the end of the day and their comorbidities, for planning beds and staff."""
+    return daily_census(read_stay_table(spark, data_dir))

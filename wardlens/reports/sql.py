@@ -89,3 +89,18 @@ SORTED_STAY_LENGTHS = f"""{COMMON}
 SELECT indicatorname, present AS indicator_value, list(stay_days ORDER BY stay_days) AS stay_days
 FROM stay_indicator WHERE stay_days IS NOT NULL GROUP BY 1, 2
 """
+
+HOSPITAL_CENSUS_BURDEN = f"""{COMMON},
+sojourn AS (
+    SELECT hospitalid, hospitaladmittime::DATE AS came, hospitaldischargetime::DATE AS went, burden FROM stay
+    WHERE hospitalid IS NOT NULL AND coalesce(hospitaldischargetime, hospitaladmittime) >= hospitaladmittime),
+busy_day(hospitalid, census_day) AS (
+    SELECT hospitalid, came FROM sojourn UNION SELECT hospitalid, went FROM sojourn WHERE went IS NOT NULL)
+SELECT hospitalid, census_day, count(*) FILTER (came = census_day) AS admissions,
+    count(*) FILTER (went = census_day) AS discharges, count(*) FILTER (stays_on) AS census,
+    sum(if(stays_on, burden, 0))::BIGINT AS total_burden, avg(burden) FILTER (stays_on) AS mean_burden
+FROM (
+    SELECT *, went IS DISTINCT FROM census_day AS stays_on FROM busy_day JOIN sojourn USING (hospitalid)
+    WHERE census_day BETWEEN came AND coalesce(went, census_day))
+GROUP BY 1, 2
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.plans.stays import read_stay_table
 from wardlens.sources.folder import read_table
 from wardlens.studies import cohorts, outcomes, timelines
+from wardlens.studies.score_validation import compare_with_burden
 
 
 def heart_failure_cohort(
@@ -60,3 +61,8 @@ def hospital_standardized_mortality(spark: SparkSession, data_dir: str) -> DataF
 def survival_by_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate in-hospital survival curves for each level of burden."""
     return outcomes.survival_curves(read_stay_table(spark, data_dir))
+
+
+def index_score_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether the weighted index separates deaths from survivors better than the count of comorbidities."""
+    return compare_with_burden(read_stay_table(spark, data_dir), read_table(spark, data_dir, "indicator_setting"))

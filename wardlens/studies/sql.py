@@ -94,3 +94,21 @@ SELECT *, product(1 - deaths / at_risk) OVER (PARTITION BY burden_band ORDER BY
     SELECT burden_band, end_day, at_risk, count(*) FILTER (died = 1) AS deaths, count(*) FILTER (died = 0) AS discharges
     FROM ending GROUP BY 1, 2, 3)
 """
+
+INDEX_SCORE_VALIDATION = f"""{COMMON},
+subject AS (
+    SELECT unnest([hospitalid, NULL]) AS scope, stay_id, died, burden, coalesce(sum(present * weight), 0) AS score
+    FROM stay_indicator LEFT JOIN indicator_setting USING (indicatorname)
+    WHERE died IS NOT NULL AND hospitalid IS NOT NULL GROUP BY hospitalid, stay_id, died, burden),
+placement AS (
+    SELECT a.scope, a.died, avg(sign((a.score - b.score) * (a.died - b.died)) + 1) / 2 AS by_score,
+        avg(sign((a.burden - b.burden) * (a.died - b.died)) + 1) / 2 AS by_burden
+    FROM subject a LEFT JOIN subject b ON a.scope IS NOT DISTINCT FROM b.scope AND b.died = 1 - a.died
+    GROUP BY a.scope, a.died, a.stay_id
+    UNION ALL SELECT NULL, NULL, NULL, NULL)
+SELECT scope AS hospitalid, count(*) FILTER (died = 1) AS deaths, count(*) FILTER (died = 0) AS survivors,
+    avg(by_score) FILTER (died = 0) AS score_auc, avg(by_burden) FILTER (died = 0) AS burden_auc,
+    sqrt(var_samp(by_score - by_burden) FILTER (died = 1) / deaths
+        + var_samp(by_score - by_burden) FILTER (died = 0) / survivors) AS difference_se
+FROM placement GROUP BY 1
+"""
