@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import as_matrix, as_numpy, offsets_of
-from wardlens.llm.groups import unite, with_group_leader
+from wardlens.llm.groups import much_copied, unite, with_group_leader
 from wardlens.operators.skew import salted_join
 from wardlens.operators.tiles import tiled
 from wardlens.sources.workspace import checkpoint
@@ -123,8 +123,11 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.93, block_rows:
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .selectExpr("node", "leader", "copies - 1 + coalesce(links, 0) AS n_links")
     )
+    # A vector that links with nothing gets a key of its own, which is longer than any node.
+    own_key = F.expr("unhex(sha2(string(vec_id), 256))")
+    members = rows.select("vec_id", F.coalesce("node", own_key).alias("node"))
     return (
-        salted_join(checkpoint(rows.select("vec_id", "node")), verdicts, ["node"], "left")
+        salted_join(members, verdicts, ["node"], "left", much_copied(nodes), row_id="vec_id")
         .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(leader, vec_id) AS component_id")
         .withColumn("kept", F.expr("vec_id <=> component_id"))
     )

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.graphs import connected_components
-from wardlens.operators.skew import MAX_HOT_KEYS, salted_join, shuffle_tasks
+from wardlens.operators.skew import MAX_HOT_KEYS, hot_keys, salted_join, shuffle_tasks
 from wardlens.sources.workspace import checkpoint
 
-_COPIES_PER_SALT = 200
+# Groups of copies are the rule in a corpus, so their joins are salted far earlier than others.
+_CROWD = 200
 
 
 def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -30,14 +31,14 @@ def with_group_leader(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     ``nodes`` is a checkpoint with one row per node, and ``links`` has the two ends of each link.
     """
-    linked = checkpoint(connected_components(links).join(nodes.select("node", "first"), "node"))
+    linked = checkpoint(connected_components(links, _CROWD).join(nodes.select("node", "first"), "node"))
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
-    led = salted_join(linked, leaders, ["component"], row_id="node").select("node", "leader")
-    return nodes.join(led, "node", "left").withColumn("leader", F.coalesce("leader", "first"))
+    led = salted_join(linked, leaders, ["component"], hot=hot_keys(linked, ["component"], _CROWD), row_id="node")
+    return nodes.join(led.select("node", "leader"), "node", "left").withColumn("leader", F.coalesce("leader", "first"))
 
 
 def much_copied(nodes: DataFrame) -> dict[int, int]:
     """The ``hot`` keys for a salted join on ``node``, from each node's exact number of ``copies``."""
-    crowded = nodes.where(F.col("copies") > _COPIES_PER_SALT).select(F.xxhash64("node"), "copies")
+    crowded = nodes.where(F.col("copies") > _CROWD).select(F.xxhash64("node"), "copies")
     hottest = crowded.orderBy(F.desc("copies")).take(MAX_HOT_KEYS)
-    return {key: min(copies // _COPIES_PER_SALT + 1, 4 * shuffle_tasks(nodes)) for key, copies in hottest}
+    return {key: min(copies // _CROWD + 1, 4 * shuffle_tasks(nodes)) for key, copies in hottest}
