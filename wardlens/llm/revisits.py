@@ -103,27 +103,34 @@ def _validators_agree(fresh: Column, stored: Column) -> Column:
 
 def _merged_headers(fresh: Column, stored: Column, updatable: Sequence[str]) -> Column:
     permitted = [name.lower() for name in updatable]
-    updates = F.filter(F.coalesce(fresh, F.array()), lambda field: F.lower(field["name"]).isin(permitted))
+    fresh, stored = F.coalesce(fresh, F.array()), F.coalesce(stored, F.array())
 
-    def stays(old: Column) -> Column:
-        return ~F.exists(updates, lambda new: F.lower(new["name"]).eqNullSafe(F.lower(old["name"])))
+    def is_updated(field: Column) -> Column:
+        name = F.lower(field["name"])
+        return (name.isin(permitted) & F.exists(fresh, lambda new: F.lower(new["name"]) == name)).eqNullSafe(True)
 
-    return F.concat(F.filter(F.coalesce(stored, F.array()), stays), updates)
+    return F.concat(F.filter(stored, lambda field: ~is_updated(field)), F.filter(fresh, is_updated))
 
 
 def _captures(records: DataFrame) -> DataFrame:
-    """Each record's identity as ``capture``, with its content if it is a full ``response`` or a boxed revisit."""
+    """Each record under a unique ``capture`` key, with its content if it is a full ``response`` or a boxed revisit.
+
+    Parsing pages is the costly part, so this is stored. A row's place there sets even repeated records apart.
+    """
     kind, status = F.lower("warc_type"), F.col("status")
     is_revisit = (kind == "revisit") & F.coalesce(F.col("profile").endswith("/server-not-modified"), status == 304)
     is_full = (kind == "response") & (status == 200) & ~F.col("truncated").eqNullSafe(True) & F.isnotnull("date")
-    return records.select(
+    described = records.select(
         canonical_url("url").alias("canonical_url"),
         "date",
-        F.struct("date", "record_id", F.xxhash64("warc_type", "url", "headers", "payload")).alias("capture"),
+        "record_id",
+        F.xxhash64("headers", "payload").alias("content"),
         is_full.alias("is_full"),
         F.when(is_full, F.struct("status", "headers", "payload")).alias("response"),
         F.when(is_revisit, box()).alias(BOX),
     )
+    capture = F.struct("date", "record_id", "content", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    return written(described, "captures").withColumn("capture", capture).drop("record_id", "content")
 
 
 def _with_latest_response(captures: DataFrame) -> DataFrame:
@@ -152,10 +159,9 @@ def resolve_revisits(records: DataFrame, updatable: Sequence[str] = UPDATABLE_HE
     null, are copied as they are. Other columns pass through unless they have a result's name, and no
     rows give no rows. A much-crawled URL is spread over many tasks, and payloads skip the as-of join.
     """
-    # Parsing and hashing pages is the costly part, so it is stored. The as-of join reads only narrow columns.
-    captures = written(_captures(records), "captures")
+    captures = _captures(records)
     revisits = _with_latest_response(captures.drop("response"))
-    responses = captures.where("is_full").selectExpr("capture AS wanted", "response").dropDuplicates(["wanted"])
+    responses = captures.where("is_full").selectExpr("capture AS wanted", "response")
 
     fresh, stored = F.col(BOX)["headers"], F.col("response.headers")
     outcome = (
