@@ -58,7 +58,8 @@ def test_every_reply_has_all_earlier_turns_and_is_alone_trainable(spark, as_if_l
         ends = [n + 1 for n, (role, _) in enumerate(turns) if role == "assistant"]
         expected |= {(conv, example): turns[:end] for example, end in enumerate(ends)}
     assert context == expected
-    assert trainable == {key: turns[-1][1].replace("&", "&amp;").replace("<", "&lt;") for key, turns in expected.items()}
+    for key, turns in expected.items():
+        assert trainable[key] == turns[-1][1].replace("&", "&amp;").replace("<", "&lt;")
 
 
 def test_whole_conversations_can_be_read_back(spark):

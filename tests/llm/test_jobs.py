@@ -44,7 +44,8 @@ def test_secret_findings_against_plain_patterns(spark, sample_dir, texts):
     rows = jobs.secret_findings(spark, sample_dir).collect()
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
-        spans = [(kind, *m.span(1)) for kind, pattern in patterns.items() for m in re.finditer(pattern, texts[row.doc_id])]
+        text = texts[row.doc_id]
+        spans = [(kind, *match.span(1)) for kind, pattern in patterns.items() for match in re.finditer(pattern, text)]
         listed = [":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1])]
         counts = Counter(kind for kind, _, _ in spans)
         assert row[1:5] == (*[counts[kind] for kind in patterns], sha256(",".join(listed).encode()))

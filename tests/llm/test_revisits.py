@@ -43,6 +43,7 @@ def test_canonical_urls(spark):
 def test_validators_headers_and_odd_records(spark):
     page, monday = b"\xff\x00 not text \r\n\r\nWARC/1.1\r\n\r\n" * 20_000, "Last-Modified: Monday"
     stored = ['ETag: "1"', monday, "Content-Length: 7", "Vary: a", "VARY: b", "X-Note: café,\r\n\tfolded"]
+    fresh = ['etag: W/"1"', "vary: c", "Content-Length: 0", "Set-Cookie: a"]
     records = [
         *[record("full", "http://example.org/", 1, 200, stored, page)] * 2,
         record("error", "http://example.org/", 2, 503),
@@ -50,7 +51,7 @@ def test_validators_headers_and_odd_records(spark):
         record("short", "http://example.org/", 4, 200, missing=9),
         record("undated", "http://example.org/", None, 200),
         record("unaddressed", "nowhere", 0, 200),
-        record("weak", "https://www.example.org#x", 5, 304, ['etag: W/"1"', "vary: c", "Content-Length: 0", "Set-Cookie: a"]),
+        record("weak", "https://www.example.org#x", 5, 304, fresh),
         record("by time", "http://example.org/", 5, 304, [monday]),
         *[record("bare", "http://example.org/", 5, None)] * 2,
         record("other tag", "http://example.org/", 5, 304, ['ETag: "2"', monday]),
@@ -80,8 +81,9 @@ def test_validators_headers_and_odd_records(spark):
 
 def test_a_much_crawled_url_against_brute_force(spark, as_if_large):
     rng = random.Random(8)
+    urls = [f"http://example.org/{page}" for page in [*range(40), *[0] * 40]]
     visits = [
-        (f"r{n:03d}", f"http://example.org/{rng.choice([0, rng.randrange(40)])}", rng.randrange(99), status, rng.randrange(2))
+        (f"r{n:03d}", rng.choice(urls), rng.randrange(99), status, rng.randrange(2))
         for n, status in enumerate(rng.choices([200, 304, 404], [1, 12, 1], k=900))
     ]
     expected = []

@@ -80,4 +80,5 @@ def test_groups_against_brute_force_and_one_row_of_each_stays(spark, as_if_large
 
 def test_no_rows_and_no_ids(spark):
     assert simhash_groups(documents(spark, [])).collect() == []
-    assert_same_rows(drop_near_duplicates(documents(spark, [(None, "a")] * 2 + [(None, "b")])), [(None, "a"), (None, "b")])
+    unnamed = [(None, "a"), (None, "b")]
+    assert_same_rows(drop_near_duplicates(documents(spark, unnamed * 2)), unnamed)

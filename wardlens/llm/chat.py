@@ -55,13 +55,13 @@ def _outline(turns: DataFrame, keep_unanswered: bool) -> DataFrame:
     placed = OrderedGroups.of(parts, ["conv_id"], ["part"]).scan(
         first_example=before(F.sum, F.col("replies")),
         later_replies=after(F.sum, F.col("replies")),
-        part_number=before(F.sum, F.lit(1)),
+        earlier_parts=before(F.sum, F.lit(1)),
         later_parts=after(F.sum, F.lit(1)),
         later_ending=after(F.max, F.col("ending")),
     )
     unanswered = F.lit(keep_unanswered) & (F.coalesce("later_ending", "ending")["role"] != REPLY_ROLE)
     n_examples = (F.expr("first_example + replies + later_replies") + unanswered.cast("long")).alias("n_examples")
-    outline = F.struct("part_number", "first_example", n_examples, F.expr("part_number + 1 + later_parts AS n_parts"))
+    outline = F.struct("first_example", n_examples, F.expr("earlier_parts + 1 + later_parts AS n_parts"))
     return placed.select("conv_id", "part", outline.alias("outline"))
 
 
@@ -85,6 +85,7 @@ def prefix_examples(conversations: DataFrame, keep_unanswered: bool = False, tur
         raise ValueError(f"a part has one turn or more, not {turns_per_part}")
     part = F.expr(f"coalesce(bigint(turn) DIV {turns_per_part}, {_LAST_PART}L) AS part")
     turns = conversations.select("conv_id", part, "turn", whole_text("role").alias("role"), whole_text().alias("text"))
+    reply_numbers = F.transform("said", lambda turn, number: F.when(turn["role"] == REPLY_ROLE, number))
     # The outline joins the turns by being grouped with them, so that texts are shuffled only once.
     parts = (
         turns.select("conv_id", "part", F.struct("turn", "role", "text").alias("said"))
@@ -97,7 +98,7 @@ def prefix_examples(conversations: DataFrame, keep_unanswered: bool = False, tur
             "part",
             "outline.*",
             F.transform("said", format_turn).alias("formatted"),
-            F.array_compact(F.transform("said", lambda turn, n: F.when(turn["role"] == REPLY_ROLE, n))).alias("replies"),
+            F.array_compact(reply_numbers).alias("replies"),
         )
     )
     trainable = F.length(F.get("formatted", "reply")) - len(OPEN + REPLY_ROLE + BEGIN_TEXT + CLOSE)

@@ -67,8 +67,8 @@ class IsolationForest:
         random, size = np.random.default_rng(seed), min(rows_per_tree, len(rows))
         if size < 2:
             return cls((), size)
-        reach = np.ptp(rows, axis=0)
-        return cls(tuple(Tree.grow(random.choice(rows, size, replace=False), reach, random) for _ in range(trees)), size)
+        reach, draws = np.ptp(rows, axis=0), (random.choice(rows, size, replace=False) for _ in range(trees))
+        return cls(tuple(Tree.grow(draw, reach, random) for draw in draws), size)
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
         """From 0 to 1. A row as hard to isolate as the average one gets 0.5, and so do all if there are no trees."""

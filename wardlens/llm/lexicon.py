@@ -60,8 +60,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, column = Words(examples["text"]), 2 * as_numpy(examples["fold"]) + as_numpy(examples["label"])
             for terms in words.terms():
                 encoded = terms.dictionary_encode(null_encoding="encode")
-                size = len(encoded.dictionary)
-                doc, term = np.divmod(as_numpy(pc.unique(words.doc * size + as_numpy(encoded.indices)[words.number])), size)
+                size, term = len(encoded.dictionary), as_numpy(encoded.indices)[words.number]
+                doc, term = np.divmod(as_numpy(pc.unique(words.doc * size + term)), size)
                 counts = np.bincount(column[doc] * size + term, minlength=2 * FOLDS * size).reshape(2 * FOLDS, size)
                 yield pa.record_batch([encoded.dictionary, *counts], ["term", *_count_names()])
 

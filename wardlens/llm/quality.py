@@ -40,6 +40,8 @@ _RATES = (
     ("n_capitals", "word_chars"),
     ("n_punctuation", "n_words"),
 )
+# Large draws let each tree see the rare but good documents too, such as short ones with a repeated line.
+_TREES, _ROWS_PER_TREE = 64, 4096
 _SCORE_STEPS = 10_000
 
 
@@ -127,7 +129,7 @@ class QualityModel:
         labelled = checkpoint(statistics.where("NOT base_failed").join(known_labels(labels, "quality"), "doc_id"))
         good = labelled.where("label = 1").select(F.xxhash64("doc_id").alias("lot"), _rates().alias("rates"))
         sample = good.orderBy("lot", "rates").take(max_training_rows)
-        forest = IsolationForest.fit(np.array([row.rates for row in sample]))
+        forest = IsolationForest.fit(np.array([row.rates for row in sample]), _TREES, _ROWS_PER_TREE)
         if not forest.trees:
             return cls(forest, 1.0)
         return cls(forest, best_threshold(labelled.withColumn("anomaly_score", _anomaly_score(forest))))

@@ -122,7 +122,9 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
     )
 
 
-def token_pieces(docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer_path: str | None = None) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer_path: str | None = None
+) -> DataFrame:
     """One row per piece of each ``text``: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
 
     A document is its token ids followed by ``end_id``. Only one that exceeds ``capacity`` is cut:

@@ -79,7 +79,8 @@ def _feature_list(lexicon: Lexicon, fold: Column) -> Column:
 
 def _least_shingle(texts: pa.Array) -> pa.Array:
     """Near copies mostly agree in this. Left in, they would make every rare word of a toxic text look toxic."""
-    return pa.array([shingle_hashes(text.as_py(), 3).view(np.int64).min(initial=2**63 - 1) for text in texts], pa.int64())
+    hashes = (shingle_hashes(text.as_py(), 3).view(np.int64) for text in texts)
+    return pa.array([of_text.min(initial=2**63 - 1) for of_text in hashes], pa.int64())
 
 
 def _with_raw_score(rows: DataFrame, trees: GBTClassificationModel) -> DataFrame:
@@ -98,7 +99,12 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_training_rows: int = 40_000, max_terms: int = 20_000, trees: int = 15
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        max_training_rows: int = 40_000,
+        max_terms: int = 20_000,
+        trees: int = 15,
     ) -> ToxicityModel:
         """Learn the ``toxic`` label, 0 or 1, of ``doc_id``s from nothing but their ``text``.
 
