@@ -5,6 +5,7 @@ A stage takes all that the one before it kept. All but the last return the colum
 
 from __future__ import annotations
 
+import argparse
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from wardlens.llm.frames import box, unbox
 from wardlens.llm.jobs import SEQUENCE_TOKENS, TARGET_MIX, TOXIC_FROM, source_domain, toxicity_model
 from wardlens.llm.mixing import mix_sources
-from wardlens.llm.packing import pack_pieces
+from wardlens.llm.packing import assemble_sequences, pack_pieces
 from wardlens.llm.secret_scan import redact_secrets
 from wardlens.llm.simhash import drop_near_duplicates
 from wardlens.llm.tokens import token_pieces
+from wardlens.session import get_session
 from wardlens.sources.folder import read_table
 from wardlens.sources.workspace import written
 
@@ -71,3 +73,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="new folder for the training sequences, one per row")
+    given = parser.parse_args()
+    assemble_sequences(run(get_session(), given.data_dir)).write.parquet(given.output_dir)
+
+
+if __name__ == "__main__":
+    main()
