@@ -127,7 +127,8 @@ def test_an_export_can_be_repeated_and_rerun_after_a_stop(spark, awkward_dir, tm
 
 
 def test_the_diff_of_two_stored_profiles_equals_that_of_the_pending_corrections(spark, awkward_dir):
-    old, new = comorbidity_profile(*read_inputs(spark, awkward_dir)), jobs.profile_incremental_refresh(spark, awkward_dir)
+    old = comorbidity_profile(*read_inputs(spark, awkward_dir))
+    new = jobs.profile_incremental_refresh(spark, awkward_dir)
     assert_matches_sql(snapshot_diff(old, new), sql.PROFILE_SNAPSHOT_DIFF, awkward_dir)
 
 

@@ -138,7 +138,8 @@ def test_the_effects_of_thirty_admission_sources_are_all_learned(spark, tmp_path
         return unit(number, number, hospitaladmitsource=f"source {source}", hospitaldischargestatus=status, **times)
 
     data_dir = write_tables(tmp_path, patient=[stay(number, number % 30) for number in range(3000)])
-    days, risks = (sorted(job(spark, data_dir).collect())[:30] for job in (jobs.stay_length_model, jobs.mortality_risk_model))
+    days = sorted(jobs.stay_length_model(spark, data_dir).collect())[:30]
+    risks = sorted(jobs.mortality_risk_model(spark, data_dir).collect())[:30]
     assert [row.predicted_days for row in days] == pytest.approx(range(1, 31), rel=0.05)
     assert [row.risk for row in risks] == pytest.approx([(2 + 3 * source) / 100 for source in range(30)], abs=0.03)
 

@@ -61,7 +61,7 @@ def test_patient_rows_are_sorted_and_a_crowded_stay_spans_tasks(spark, awkward_d
     assert len({partition for stay, partition in rows if stay == 0}) > 1
 
 
-def test_the_snapshot_is_stored_in_order_and_a_lookup_opens_only_the_files_it_needs(spark, as_if_large, awkward_dir, tmp_path):
+def test_the_snapshot_is_stored_in_order_and_a_lookup_opens_one_file(spark, as_if_large, awkward_dir, tmp_path):
     def look_up(*stays):
         requests = spark.createDataFrame(enumerate(stays), "request int, patienthealthsystemstayid bigint")
         return [row[1:] for row in sorted(look_up_stays(requests, str(tmp_path), "request").collect())]

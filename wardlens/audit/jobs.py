@@ -14,7 +14,8 @@ from wardlens.sources.workspace import new_result_folder
 def profile_custom_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report the defects of the local rule sets, then profile every stay under each of them."""
     patient, diagnosis, code_rule, indicator_rule = read_inputs(spark, data_dir, "code_rule", "indicator_rule")
-    custom_rules.report_rule_problems(code_rule, indicator_rule, output_dir or new_result_folder(spark, "rule-problems"))
+    folder = output_dir or new_result_folder(spark, "rule-problems")
+    custom_rules.report_rule_problems(code_rule, indicator_rule, folder)
     return custom_rules.profile_with_rules(patient, diagnosis, code_rule, indicator_rule)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardlens.columns import CODE, DIAGNOSIS, FLAG_MASK, PRIORITY, RAW_CODE, STAY, UNIT
 from wardlens.functions.codes import cut_code
 from wardlens.operators.classify import select_indicators, with_flag_mask
-from wardlens.operators.rollup import indicators_side_by_side, roll_up
+from wardlens.operators.rollup import indicators_side_by_side, roll_up, united_flags
 from wardlens.sources.blocks import BlockTable
 from wardlens.sources.schemas import require
 
@@ -71,8 +71,9 @@ class StoredDiagnoses:
 
     def create(self, diagnosis: DataFrame) -> None:
         """Store the initial diagnoses, unless that has been done."""
-        self._charted.create(_charted(diagnosis).distinct())
-        self._changes.create(_charted(diagnosis).where("false").selectExpr("*", "0L AS last_changeid", "false AS deleted"))
+        charted = _charted(diagnosis)
+        self._charted.create(charted.distinct())
+        self._changes.create(charted.where("false").selectExpr("*", "0L AS last_changeid", "false AS deleted"))
 
     def merge(self, changes: DataFrame) -> None:
         """Rewrite the latest changes of the blocks of ids that ``changes`` touch."""
@@ -100,11 +101,12 @@ def _per_unit_and_mask(diagnoses: DataFrame) -> DataFrame:
     return flagged.groupBy(UNIT, FLAG_MASK).agg(F.sum("diagnoses").alias("diagnoses"))
 
 
-def _with_support(counts: DataFrame) -> DataFrame:
-    """From counts of ``diagnoses`` by stay and flag mask, each stay with the masks that any diagnosis ``support``s."""
+def _profile_rows(counts: DataFrame) -> DataFrame:
+    """From counts of ``diagnoses`` by stay and flag mask, each stay's indicators with their ``support``."""
     totals = counts.repartition(STAY).groupBy(STAY, FLAG_MASK).agg(F.sum("diagnoses").alias("diagnoses"))
-    support = F.collect_list(F.when(F.col("diagnoses") > 0, F.struct(FLAG_MASK, "diagnoses")))
-    return totals.groupBy(STAY).agg(support.alias("support"))
+    supported = totals.withColumn(FLAG_MASK, F.when(F.col("diagnoses") > 0, F.col(FLAG_MASK)))
+    support = F.expr(f"collect_list(({FLAG_MASK}, diagnoses)) FILTER (WHERE diagnoses > 0) AS support")
+    return select_indicators(supported.groupBy(STAY).agg(support, united_flags()), STAY, "support")
 
 
 class CorrectedProfile:
@@ -133,7 +135,7 @@ class CorrectedProfile:
         self._unit_stays.create(self._patient)
         charted = _per_unit_and_mask(self.diagnoses.read(0).withColumn("diagnoses", F.lit(1)))
         counts = self._unit_stays.read().join(charted, UNIT, "left").groupBy(STAY, FLAG_MASK)
-        self._profile.create(_with_support(counts.agg(F.sum("diagnoses").alias("diagnoses"))))
+        self._profile.create(_profile_rows(counts.agg(F.sum("diagnoses").alias("diagnoses"))))
 
     def apply(self, changes: DataFrame) -> None:
         self.diagnoses.merge(changes)
@@ -148,8 +150,7 @@ class CorrectedProfile:
             shifts = roll_up(moves, self._unit_stays.read(units), by=[FLAG_MASK], diagnoses=F.sum)
             blocks = self._profile.blocks_of(shifts)
             stored = self._profile.read(blocks).select(STAY, F.inline_outer("support"))
-            self._profile.replace(self.diagnoses.version, blocks, _with_support(stored.unionByName(shifts)))
+            self._profile.replace(self.diagnoses.version, blocks, _profile_rows(stored.unionByName(shifts)))
 
     def read(self) -> DataFrame:
-        flags = F.expr(f"aggregate(support.{FLAG_MASK}, 0L, (united, mask) -> united | mask)")
-        return select_indicators(self._profile.read().withColumn(FLAG_MASK, flags), STAY)
+        return self._profile.read().drop("support")

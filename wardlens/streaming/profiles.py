@@ -17,8 +17,8 @@ from wardlens.streaming.feeds import FeedJob, WardFeedJob
 class LiveProfile(WardFeedJob):
     """Keeps one row of indicators per stay, upserting the stays to which a batch adds a flag.
 
-    What is stored is the flag mask, from which the indicators follow. Masks only grow and uniting them
-    again changes nothing, so order, lateness and repeats do not matter, and no other state is needed.
+    The flag mask is stored with the indicators. Masks only grow and uniting them again changes
+    nothing, so order, lateness and repeats do not matter, and no other state is needed.
     """
 
     def __init__(self, patient: DataFrame, folder: str) -> None:
@@ -26,17 +26,20 @@ class LiveProfile(WardFeedJob):
         self._profile = BlockTable(self.spark, f"{folder}/profile", STAY)
 
     def start(self, diagnoses: DataFrame, every: str | None = None) -> StreamingQuery:
-        self._profile.create(stay_ids(self._patient).selectExpr(STAY, f"0L AS {FLAG_MASK}"))
+        if not self._profile.exists:
+            unflagged = stay_ids(self._patient).selectExpr(STAY, f"0L AS {FLAG_MASK}")
+            self._profile.create(select_indicators(unflagged, STAY, FLAG_MASK))
         return self._start(flagged_codes(diagnoses).select(UNIT, FLAG_MASK), every)
 
     def process(self, batch: DataFrame, version: int) -> None:
         raised = roll_up(batch, self._units_around(batch), flag_mask=F.bit_or)
         with self._profile.touched_by(raised) as blocks:
-            both = self._profile.read(blocks, version - 1).unionByName(raised)
-            self._profile.replace(version, blocks, both.groupBy(STAY).agg(united_flags()))
+            stored = self._profile.read(blocks, version - 1).select(STAY, FLAG_MASK)
+            grown = stored.unionByName(raised).groupBy(STAY).agg(united_flags())
+            self._profile.replace(version, blocks, select_indicators(grown, STAY, FLAG_MASK))
 
     def read(self) -> DataFrame:
-        return select_indicators(self._profile.read(), STAY)
+        return self._profile.read().drop(FLAG_MASK)
 
 
 class LiveCorrections(FeedJob):
