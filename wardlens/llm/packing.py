@@ -14,7 +14,7 @@ from wardlens.llm.packing_plan import Layout, plan_layouts
 from wardlens.operators.skew import shuffle_tasks
 from wardlens.sources.workspace import written
 
-_BLOCKS_PER_TASK = 4
+_BLOCKS_PER_TASK = 16
 _SLOT_FIELDS = "length long, first_rank long, end_rank long, per_sequence long, first_sequence long, first_offset long"
 
 
