@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text that a task expands into words at one time. The working arrays are some 20 times as large.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

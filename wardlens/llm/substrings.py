@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlens.llm.arrays import SLICE_BYTES, as_numpy, offsets_of, run_starts
+from wardlens.llm.arrays import as_numpy, offsets_of, run_starts
 from wardlens.llm.frames import BOX, box, text_bytes, unbox
 from wardlens.operators.skew import shuffle_tasks
 
@@ -195,7 +195,7 @@ class _Search:
         )
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 13, shard_bytes: int = SLICE_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_words: int = 13, shard_bytes: int = 4 << 20) -> DataFrame:
     """The rows without each run of ``min_words`` or more words that a smaller integer ``doc_id`` also has.
 
     Adds ``n_words`` and ``n_removed``, and ``repeats`` with the ``start`` and exclusive ``end`` of each
