@@ -50,27 +50,30 @@ def _ranked_within_length(rows: DataFrame, histogram: Mapping[int, int]) -> Data
     return dealt.join(blocks, ["length", "block"]).withColumn("rank", F.col("earlier") + place - 1)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 1024, small_share: float = 0.25, groups: int = 256) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = 1024, small_shares: Sequence[float] = (0.25, 0.35, 0.45), groups: int = 256
+) -> DataFrame:
     """The rows with the ``sequence_id`` and ``offset`` at which a piece of their ``length`` goes.
 
-    Pieces above ``small_share`` of the capacity are rounded up within ``groups`` groups of equal
-    count. The best configurations of those few sizes are worked out, actual pieces take their
-    places, and the small pieces are added by best fit. Only the histogram of lengths is collected;
-    each piece then finds its place from its rank among those of its length. Sequences are numbered
-    from 0 and have no gaps.
+    Large pieces are rounded up within ``groups`` groups of equal count. The best configurations of
+    those few sizes are worked out, actual pieces take their places, and the small pieces are added
+    by best fit. Where small ends is tried at each of the ``small_shares`` of the capacity, and the
+    plan with the fewest sequences wins. Only the histogram of lengths is collected; each piece then
+    finds its place from its rank among those of its length. Sequences are numbered from 0, gapless.
 
     Equal lengths are ranked by a hash of the row, so reruns agree, and repeated rows get places of
     their own. A length that is null or outside 1 to ``capacity`` raises ``ValueError``. Other
     columns pass through unless they have a result's name, and no rows give no rows.
     """
-    if not 0 < small_share < 1 or groups < 1:
-        raise ValueError("small_share must be between 0 and 1, and groups at least 1")
+    if not 0 < min(small_shares) <= max(small_shares) < 1 or groups < 1:
+        raise ValueError("small_shares must be between 0 and 1, and groups at least 1")
     boxed = pieces.select(box(), F.col("length").cast("long").alias("length"))
     rows = written(boxed.withColumn("lot", F.xxhash64(F.col(BOX).cast("string"))), "pieces")
     histogram = dict(rows.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-    layouts = plan_layouts(histogram, capacity, small_share, groups)
+    plans = [plan_layouts(histogram, capacity, share, groups) for share in small_shares]
+    layouts = min(plans, key=lambda plan: sum(layout.sequences for layout in plan))
     # The plan has a few layouts per length, whatever the number of pieces, which bounds the broadcast.
     slots = F.broadcast(constant_rows(pieces.sparkSession, _slots(layouts), _SLOT_FIELDS))
     return unbox(
