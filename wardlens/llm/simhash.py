@@ -129,7 +129,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, block_rows
             for some in slices(as_numpy(pc.list_value_length(batch["members"])), _MEMBERS_AT_ONCE):
                 yield _spanning_links(batch[some], pivots, max_distance)
 
-    return (
+    # A rerun of a lost task may span the same groups by other links, so each task's links are stored whole.
+    return checkpoint(
         tiled(pivots.cells(fingerprints), "cell", "node", block_rows)
         .selectExpr("cell", "tile.low", "tile.high", "block", "node")
         .repartition("cell", "low", "high")
