@@ -36,3 +36,12 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
     usable = labels.select("doc_id", F.col(column).try_cast("int").alias("label")).where("label IN (0, 1)").dropna()
     agreed = F.when(F.min("label") == F.max("label"), F.min("label"))
     return usable.groupBy("doc_id").agg(agreed.alias("label")).dropna()
+
+
+def hashed_sample(rows: DataFrame, max_rows: int) -> DataFrame:
+    """All rows or, if there are more than ``max_rows``, at most that many, chosen by a hash of ``doc_id``.
+
+    The rows are counted and thinned out first. A plain limit would gather ``max_rows`` from every task.
+    """
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    return rows.where(lot * rows.count() <= 1.1 * max_rows).orderBy(lot, *rows.columns).limit(max_rows)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import as_matrix
-from wardlens.llm.frames import known_labels, text_bytes
+from wardlens.llm.frames import hashed_sample, known_labels, text_bytes
 from wardlens.llm.isolation_forest import IsolationForest
 from wardlens.sources.workspace import checkpoint
 
@@ -127,14 +127,14 @@ class QualityModel:
         The threshold is calibrated on all labelled rows.
         """
         labelled = checkpoint(statistics.where("NOT base_failed").join(known_labels(labels, "quality"), "doc_id"))
-        good = labelled.where("label = 1").select(F.xxhash64("doc_id").alias("lot"), _rates().alias("rates"))
-        sample = good.orderBy("lot", "rates").take(max_training_rows)
+        good = labelled.where("label = 1").select("doc_id", _rates().alias("rates"))
+        sample = hashed_sample(good, max_training_rows).collect()
         forest = IsolationForest.fit(np.array([row.rates for row in sample]), _TREES, _ROWS_PER_TREE)
         if not forest.trees:
             return cls(forest, 1.0)
         return cls(forest, best_threshold(labelled.withColumn("anomaly_score", _anomaly_score(forest))))
 
-    def judge(self, statistics: DataFrame) -> DataFrame:
+    def assess(self, statistics: DataFrame) -> DataFrame:
         """The ``rule_statistics`` with their ``anomaly_score``, and whether the document is ``kept``."""
         scored = statistics.withColumn("anomaly_score", _anomaly_score(self.forest))
         return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") <= self.threshold))
@@ -149,4 +149,4 @@ def assess_quality(docs: DataFrame, labels: DataFrame, max_training_rows: int =
     reject. Other columns are ignored, and no rows give no rows.
     """
     statistics = checkpoint(rule_statistics(docs.select("doc_id", "text")).drop("text"))
-    return QualityModel.fit(statistics, labels, max_training_rows).judge(statistics)
+    return QualityModel.fit(statistics, labels, max_training_rows).assess(statistics)

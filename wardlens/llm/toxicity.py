@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import as_lists, as_numpy, text_slices
-from wardlens.llm.frames import BOX, box, known_labels, text_bytes, unbox, whole_text
+from wardlens.llm.frames import BOX, box, hashed_sample, known_labels, text_bytes, unbox, whole_text
 from wardlens.llm.lexicon import ALL_FOLDS, FOLDS, MIN_STRENGTH, Lexicon, Words
 from wardlens.llm.simhash import shingle_hashes
 from wardlens.sources.workspace import cached, checkpoint
@@ -113,7 +113,7 @@ class ToxicityModel:
         Copies count once. Null and contradictory labels and those of unknown ids are ignored.
         """
         present = known_labels(labels, "toxic").join(docs.select("doc_id").distinct(), "doc_id")
-        chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_training_rows)
+        chosen = hashed_sample(present, max_training_rows)
         examples = (
             docs.select("doc_id", whole_text().alias("text"))
             .join(F.broadcast(chosen), "doc_id")
