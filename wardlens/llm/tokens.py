@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -20,37 +21,48 @@ from wardlens.llm.frames import text_bytes
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 _WORDS_PER_CALL = 256
+_LONGEST_ORDINARY_RUN = 20_000
+# How byte-level BPE splits a text, and the bytes that its vocabulary spells as themselves.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_OF = dict(enumerate(sorted(set(range(0x100)) - _PRINTABLE), start=0x100))
 
 
 class Encoder:
     """Encodes texts exactly as a byte-level BPE tokenizer does, but each distinct word of a batch only once.
 
     Such a tokenizer never merges across the end of a word. Texts are cut there, and the ids of the
-    distinct words are copied into place.
+    distinct words are copied into place. Words in Latin script are merged by ``tiktoken``, which gets
+    the same ids from the same vocabulary several times faster; all others go to the tokenizer itself.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        # The vocabulary spells each byte as one character, while added tokens are plain text.
-        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab(False).items()}
-        sizes |= {n: len(token.content.encode()) for n, token in self._tokenizer.get_added_tokens_decoder().items()}
-        self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        ranks = {token.translate(_BYTE_OF).encode("latin-1"): number for token, number in vocabulary.items()}
+        added = {token.content: number for number, token in self._tokenizer.get_added_tokens_decoder().items()}
+        self._merger = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._unusual = re.compile("|".join([r"[^\x00-\u024F]", *map(re.escape, added)]))
+        sizes = {number: len(token) for token, number in ranks.items()}
+        sizes |= {number: len(token.encode()) for token, number in added.items()}
+        self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.uint16)
 
     @staticmethod
     def check(definition: str) -> None:
         """Refuse a tokenizer whose ids would change if texts were cut into words first."""
         spec = json.loads(definition)
-        splitter = spec["pre_tokenizer"] or {}
+        splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
         by_word = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        altering = splitter.get("add_prefix_space") or spec["normalizer"] or spec["model"].get("dropout")
+        altering = splitter.get("add_prefix_space") or spec["normalizer"] or model.get("dropout")
         spanning = any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" .,")
             for token in spec["added_tokens"]
         )
-        if not by_word or altering or spanning:
-            raise ValueError("packing needs a byte-level BPE tokenizer that leaves the text unchanged")
+        merged = [model["vocab"].get("".join(pair).replace(" ", "")) for pair in model.get("merges", ())]
+        if not by_word or altering or spanning or merged != sorted(merged):
+            raise ValueError("packing needs a byte-level BPE tokenizer that alters no text and has ids in merge order")
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For consecutive ranges of UTF-8 texts: all their ids in one array, and how many each text has."""
@@ -69,11 +81,15 @@ class Encoder:
         inner = bounds[1:-1]
         apart = ~_is_cut(data)[inner] | (np.arange(len(inner)) % _WORDS_PER_CALL == 0)
         runs = cut_bytes(data, np.concatenate([[0], inner[apart], bounds[-1:]])).cast(pa.string()).to_pylist()
-        encodings = (self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs)
-        ids = np.fromiter(chain.from_iterable(encodings), "<u4")
+        ids = np.fromiter(chain.from_iterable(map(self._encode_run, runs)), "<u4")
         first_ids = np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
         return pa.ListArray.from_arrays(first_ids.astype(np.int32), ids)
 
+    def _encode_run(self, run: str) -> list[int]:
+        if len(run) > _LONGEST_ORDINARY_RUN or self._unusual.search(run):
+            return self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids
+        return self._merger.encode_ordinary(run)
+
 
 def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts, and the offsets between them."""
