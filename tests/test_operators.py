@@ -15,11 +15,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
+from tests.support.tables import session_settings
+from wardlens.functions.sizes import rows_and_bytes
 from wardlens.operators.baskets import code_pairs
 from wardlens.operators.graphs import ancestors, connected_components
 from wardlens.operators.ordered import OrderedGroups, after, before, exact_quantiles
 from wardlens.operators.similarity import sharing_a_key, similar_sets
-from wardlens.operators.skew import salted_join
+from wardlens.operators.skew import BROADCAST_BYTES_SETTING, dimension_join, salted_join
 from wardlens.operators.spans import join_spans, with_span_mask
 from wardlens.operators.tiles import tiled
 
@@ -178,3 +180,22 @@ def test_tiles_are_small_and_hold_every_pair_of_a_group_once(spark, as_if_large)
     ]
     assert sorted(pairs) == [(a.id, b.id) for a, b in combinations(rows.collect(), 2) if a.key == b.key]
     assert max(len(members) for _, _, members in tiles) < 35
+
+
+def test_sizes_count_text_at_any_depth(spark):
+    def holding(text: str):
+        nested = f"array(named_struct('x', {text}), NULL) AS `a.b`", f"map('k', array({text})) AS m"
+        return spark.range(0, 2, numPartitions=1).selectExpr("id", f"binary({text}) AS b", *nested)
+
+    (count, small), (_, large) = rows_and_bytes(holding("string(NULL)")), rows_and_bytes(holding("repeat('é', 50)"))
+    assert (count, large - small) == (2, 2 * 3 * 100)
+    assert rows_and_bytes(holding("''").where("false")) == (0, 0)
+
+
+@pytest.mark.parametrize(("names", "is_broadcast"), [(1, True), (1000, False)])
+def test_a_dimension_of_few_but_wide_rows_is_not_broadcast(spark, names, is_broadcast):
+    dimension = spark.range(2).withColumn("names", F.array_repeat(F.lit("name"), names))
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = dimension_join(spark.range(3), dimension, "id", "left").select("id", F.array_size("names"))
+        assert_same_rows(joined, [(0, names), (1, names), (2, None)])
+        assert ("BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast

@@ -8,18 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.literals import constant
+from wardlens.functions.sizes import rows_and_bytes
 from wardlens.sources.workspace import checkpoint
 
 HOT_KEY_ROWS_SETTING = "spark.wardlens.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 BROADCAST_ROWS_SETTING = "spark.wardlens.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES_SETTING = "spark.wardlens.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 128 << 20
 MAX_HOT_KEYS = 256
 _SIGHTINGS = 50
 _SALTS_AT_THRESHOLD = 16
 _SALTS_PER_TASK = 4
 
 
+def _setting(rows: DataFrame, name: str, default: int) -> int:
+    return int(rows.sparkSession.conf.get(name, str(default)))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], threshold: int | None = None) -> dict[int, int]:
     """By hash, the keys with about ``threshold`` rows or more, and into how many parts to split each.
 
@@ -27,7 +34,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], threshold: int | None = None)
     decides how a join is spread but never what it returns. Only the ``MAX_HOT_KEYS`` hottest are
     listed; any other key has under 0.4% of the rows.
     """
-    threshold = threshold or int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    threshold = threshold or _setting(rows, HOT_KEY_ROWS_SETTING, DEFAULT_HOT_KEY_ROWS)
     sightings, most_salts = min(_SIGHTINGS, threshold), _SALTS_PER_TASK * shuffle_tasks(rows)
     sample = rows.select(*keys).sample(sightings / threshold, seed=0)
     counts = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= sightings)
@@ -78,12 +85,15 @@ def dimension_join(
 ) -> DataFrame:
     """Join ``rows`` to a table that is small as a rule, such as hospitals or a dictionary.
 
-    The table is counted. Up to ``spark.wardlens.maxBroadcastRows`` it is broadcast, and beyond that
-    the join is salted. If the join multiplies rows that are then aggregated per ``group``, and no
-    group is large, name it: the rows are then shuffled before they are multiplied instead of after.
+    The table is measured. Within ``spark.wardlens.maxBroadcastRows`` and ``maxBroadcastBytes`` it is
+    broadcast, and beyond either the join is salted. If the join multiplies rows that are then
+    aggregated per ``group``, and no group is large, name it: the rows are then shuffled before they
+    are multiplied instead of after.
     """
     dimension = checkpoint(dimension)
-    if dimension.count() > int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))):
+    count, size = rows_and_bytes(dimension)
+    too_long = count > _setting(rows, BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS)
+    if too_long or size > _setting(rows, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES):
         return salted_join(checkpoint(rows), dimension, [key], how)
     dimension = F.broadcast(dimension)
     if group and how == "inner":
