@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen write."""
+"""Stopping a job at a chosen write, and taking away what an executor held."""
 
 from contextlib import contextmanager
 from unittest.mock import patch
@@ -20,3 +20,29 @@ def stop_at_write(table: str, part: int):
 
     with patch.object(PartTable, "write", stopping_write), pytest.raises(Exception, match="stopped for the test"):
         yield
+
+
+def rows_before_and_after_a_loss(spark, build) -> tuple[list, list]:
+    """The rows of ``build()``, and those of the same plan once every other task's shuffle output is gone.
+
+    Spark reruns only the lost tasks, so their new output must fit the old output of the others.
+    """
+    first_shuffle = spark._jsc.sc().newShuffleId()
+    result = build()
+    before = result.collect()
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+    shuffles = [tracker.shuffleStatuses().get(n) for n in range(first_shuffle, spark._jsc.sc().newShuffleId())]
+    shuffles = [shuffle.get() for shuffle in shuffles if shuffle.isDefined()]
+    for shuffle in shuffles:
+        for task in range(0, len(shuffle.mapStatuses()), 2):
+            shuffle.removeMapOutput(task, executor)
+    tracker.incrementEpoch()
+
+    def outputs() -> int:
+        return sum(shuffle.numAvailableMapOutputs() for shuffle in shuffles)
+
+    left, after = outputs(), result.collect()
+    assert outputs() > left, "no task was rerun"
+    return before, after
