@@ -82,15 +82,14 @@ def index_weights(stays: DataFrame, penalty: float = 0.0005) -> DataFrame:
     coefficients. Points are ten times a coefficient, rounded. Both are null unless there are
     deaths and survivals.
     """
-    known = checkpoint(stays.select(INDICATOR_MASK, "died").dropna())
-    examples = weighted_examples(known, [INDICATOR_MASK], F.col("died"))
+    examples = weighted_examples(stays.select(INDICATOR_MASK, "died").dropna(), [INDICATOR_MASK], F.col("died"))
     coefficients = {}
     if examples.agg(F.min("label") < F.max("label")).first()[0]:
         learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-13, maxIter=500)
         coefficients = LinearModel.fit(learner, examples, INDICATORS.names).coefficients
 
     coefficient = F.try_element_at(constant(coefficients, "map<string, double>"), INDICATOR)
-    return count_indicators(known).select(
+    return count_indicators(examples, copies="bigint(weight)").select(
         INDICATOR,
         F.col("cases").alias("stays"),
         F.exp(coefficient).alias("odds_ratio"),

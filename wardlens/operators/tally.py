@@ -20,23 +20,25 @@ def each_indicator(rows: DataFrame, *keep: str) -> DataFrame:
     return rows.selectExpr("*", _EACH_NAME).selectExpr(*keep, INDICATOR, value)
 
 
-def count_indicators(rows: DataFrame, by: Sequence[str] = (), **masks: str) -> DataFrame:
+def count_indicators(rows: DataFrame, by: Sequence[str] = (), *, copies: str = "1", **masks: str) -> DataFrame:
     """One row per group and indicator, set or not, with the group's row count as ``stays``.
 
     ``masks`` maps an output column to a SQL expression for an indicator mask; the column counts
     the rows in whose mask the indicator is set. The default is ``cases`` for the rows' own mask.
     Counting happens side by side and only the counts are unpivoted, so rows are never multiplied.
+    If equal rows were merged before, ``copies`` is a SQL expression for how many each stands for.
     """
     masks = masks or {"cases": INDICATOR_MASK}
 
     def counts(output: str) -> str:
-        sums = ", ".join(f"sum({INDICATORS.at(output).bit_sql(name)})" for name in INDICATORS.names)
+        sums = ", ".join(f"sum(_copies * ({INDICATORS.at(output).bit_sql(name)}))" for name in INDICATORS.names)
         return f"array({sums}) AS {output}"
 
+    filled = [f"coalesce({mask}, 0L) AS {output}" for output, mask in masks.items()]
     return (
-        rows.selectExpr(*by, *[f"coalesce({mask}, 0L) AS {output}" for output, mask in masks.items()])
+        rows.selectExpr(*by, f"{copies} AS _copies", *filled)
         .groupBy(*by)
-        .agg(F.count("*").alias("stays"), *[F.expr(counts(output)) for output in masks])
+        .agg(F.expr("coalesce(sum(_copies), 0L) AS stays"), *[F.expr(counts(output)) for output in masks])
         .selectExpr("*", _EACH_NAME)
         .selectExpr(*by, "stays", INDICATOR, *[f"coalesce({output}[_position], 0L) AS {output}" for output in masks])
     )
