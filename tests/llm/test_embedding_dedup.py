@@ -38,6 +38,17 @@ def test_the_int8_bound_misses_no_pair_and_passes_few_others(width):
     assert possible[cosines(vectors) >= 0.93].all() and not possible[cosines(vectors) < 0.7].any()
 
 
+@pytest.mark.parametrize("width", [2, 64, 1100])
+def test_vectors_without_quantisation_error_link_at_exactly_their_cosine(width):
+    vectors = np.random.default_rng(18).integers(-127, 128, size=(200, width)).astype(float)
+    vectors[:, 0] = 127
+    tile, first = pa.Table.from_struct_array(quantise(pa.array(list(vectors)))), np.array([0])
+    for other, cosine in enumerate(cosines(vectors)[0]):
+        assert [list(b) for _, b in possible_links(tile, first, np.array([other]), cosine)] == [[other]]
+        assert [list(b) for _, b in possible_links(tile, first, np.array([other]), cosine + 1e-7)] == [[]]
+    assert [list(b) for _, b in possible_links(tile, first, first[:0], 0.93)] == [[]]
+
+
 def test_chains_crowds_and_pairs_at_the_threshold_against_brute_force(spark, as_if_large):
     rng = np.random.default_rng(17)
     seeds, chain = rng.normal(size=(40, 16)), [rng.normal(size=16)]

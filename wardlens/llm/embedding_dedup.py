@@ -28,6 +28,8 @@ from wardlens.sources.workspace import checkpoint
 _LARGEST_CODE = 127
 # Far above what rounding in double precision can add to a bound or a cosine.
 _ROUNDING_ALLOWANCE = 1e-9
+# The same for single precision, in which values of at most 4 are rounded three times.
+_SIEVE_ALLOWANCE = 1e-5
 _VALUES_AT_ONCE = 1 << 20
 _COMPARABLE = """
     label IS NOT NULL
@@ -51,17 +53,25 @@ def quantise(vectors: pa.Array) -> pa.Array:
 def possible_links(
     tile: pa.Table, rows: np.ndarray, columns: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of the tile's given ``rows`` and ``columns`` whose cosine may reach the threshold."""
+    """The pairs of the tile's given ``rows`` and ``columns`` whose cosine may reach the threshold.
+
+    All products first meet a sieve that assumes the columns' largest error, which makes it one limit
+    per row. Only the pairs that pass it have their own bound worked out.
+    """
     codes, scale, error = as_matrix(tile["codes"]), as_numpy(tile["scale"]), as_numpy(tile["error"])
     # BLAS has no integer product, but floats add whole numbers exactly as long as they fit the mantissa.
     codes = codes.astype(np.float32 if codes.shape[1] * _LARGEST_CODE**2 < 2**24 else np.float64)
     other_codes, step = codes[columns].T, _VALUES_AT_ONCE // (len(columns) + 1) + 1
+    slack = (1 + error) * (1 + error[columns].max(initial=0)) - 1 + _SIEVE_ALLOWANCE
+    other_scale, limit = scale[columns].astype(codes.dtype), ((threshold - slack) / scale).astype(codes.dtype)
     for start in range(0, len(rows), step):
         some = rows[start : start + step]
-        upper = np.outer(scale[some], scale[columns]) * (codes[some] @ other_codes)
-        upper += np.outer(1 + error[some], 1 + error[columns]) - 1
-        row, column = np.nonzero(upper >= threshold - _ROUNDING_ALLOWANCE)
-        yield some[row], columns[column]
+        products = codes[some] @ other_codes
+        row, column = np.divmod(np.flatnonzero(products * other_scale >= limit[some, None]), len(columns))
+        a, b = some[row], columns[column]
+        upper = scale[a] * scale[b] * products[row, column] + (1 + error[a]) * (1 + error[b]) - 1
+        possible = upper >= threshold - _ROUNDING_ALLOWANCE
+        yield a[possible], b[possible]
 
 
 def _exact_links(tile: pa.Table, low: int, high: int, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
