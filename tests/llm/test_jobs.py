@@ -45,13 +45,21 @@ def test_secret_findings_against_plain_patterns(spark, sample_dir, texts):
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
         text = texts[row.doc_id]
-        spans = [(kind, *match.span(1)) for kind, pattern in patterns.items() for match in re.finditer(pattern, text)]
+        spans = [(kind, *match.span()) for kind, pattern in patterns.items() for match in re.finditer(pattern, text)]
         listed = [":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1])]
         counts = Counter(kind for kind, _, _ in spans)
         assert row[1:5] == (*[counts[kind] for kind in patterns], sha256(",".join(listed).encode()))
         assert set(listed) <= set(row.spans.split(","))
 
 
+def test_an_assignment_is_located_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = f"😀 token={'a' * 24} passwd=short 'API_Key' : 'hunter2'"
+    spark.createDataFrame([(1, text)], "doc_id long, text string").write.parquet(table_path(tmp_path, "documents"))
+    spans = "assign:2:32,hex:8:32,assign:47:66"
+    assert_same_rows(jobs.secret_findings(spark, str(tmp_path)), [(1, 2, 0, 1, sha256(spans.encode()), spans)])
+
+
 def test_repeat_removal_against_brute_force(spark, sample_dir, texts):
     expected = [(*counts, sha256(b" ".join(kept))) for *counts, kept in kept_by_brute_force(texts.items(), 13)]
     assert_same_rows(jobs.repeat_removal(spark, sample_dir).drop("n_repeats"), expected)

@@ -74,11 +74,16 @@ def window_entropies(run: str, window: int) -> Iterator[float]:
 
 @dataclass(frozen=True)
 class Scanner:
-    """What counts as a secret. The allow-list suppresses entropy findings only, never a known shape."""
+    """What counts as a secret. The allow-list suppresses entropy findings only, never a known shape.
+
+    The span of a shape is the secret alone or, with ``whole_matches``, all that its pattern matched,
+    such as the name that a value is assigned to.
+    """
 
     shapes: tuple[Shape, ...] = SHAPES
     classes: tuple[CharacterClass, ...] = CHARACTER_CLASSES
     allow_list: tuple[str, ...] = ALLOW_LIST
+    whole_matches: bool = False
 
     def spans(self, text: str) -> list[Span]:
         """Kind, start and exclusive end in code points; by start, then in the order of the rules."""
@@ -88,7 +93,7 @@ class Scanner:
         for shape in self.shapes:
             for match in re.finditer(shape.pattern, text):
                 if len(match[shape.group]) >= shape.min_length:
-                    yield shape.kind, *match.span(shape.group)
+                    yield shape.kind, *match.span(0 if self.whole_matches else shape.group)
 
     def _by_entropy(self, text: str) -> Iterator[Span]:
         """A run that qualifies in several classes is reported under the first."""
