@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -13,6 +14,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 RESULTS_SETTING = "spark.wardlens.resultsDir"
 _ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+_log = logging.getLogger(__name__)
+
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
@@ -34,14 +37,21 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def _lasting_folder(spark: SparkSession) -> str:
+    """The warehouse. On a cluster Spark's default one may be the driver's own disk, so the shared folder stands in."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if _is_local(spark) or not (warehouse.startswith("file:") and warehouse.endswith("/spark-warehouse")):
+        return warehouse
+    shared = spark.conf.get(CHECKPOINT_SETTING, None)
+    if not shared:
+        raise RuntimeError(f"set {RESULTS_SETTING} or the warehouse to a folder that all executors share")
+    _log.warning("results are stored below %s; set %s to keep them apart from scratch data", shared, RESULTS_SETTING)
+    return shared.rstrip("/")
+
+
 def new_result_folder(spark: SparkSession, label: str) -> str:
-    """An unused path that outlives the scratch data: in ``spark.wardlens.resultsDir``, or else in the warehouse."""
-    folder = spark.conf.get(RESULTS_SETTING, None)
-    if not folder:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        if not _is_local(spark) and warehouse.startswith("file:") and warehouse.endswith("/spark-warehouse"):
-            raise RuntimeError(f"set {RESULTS_SETTING} or the warehouse to a folder that all executors share")
-        folder = f"{warehouse}/wardlens-results"
+    """An unused path for a result: in ``spark.wardlens.resultsDir``, or else in the warehouse or the shared folder."""
+    folder = spark.conf.get(RESULTS_SETTING, None) or f"{_lasting_folder(spark)}/wardlens-results"
     return f"{folder.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
