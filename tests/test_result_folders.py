@@ -7,6 +7,7 @@ from wardlens.sources.workspace import CHECKPOINT_SETTING
 
 STORING_JOBS = [
     "approx_persons_by_indicator",
+    "comorbidity_clusters",
 ]
 
 
