@@ -9,6 +9,7 @@ STORING_JOBS = [
     "approx_persons_by_indicator",
     "comorbidity_clusters",
     "comorbidity_profile",
+    "deidentified_profile_export",
 ]
 
 
