@@ -10,6 +10,7 @@ STORING_JOBS = [
     "comorbidity_clusters",
     "comorbidity_profile",
     "deidentified_profile_export",
+    "diagnosis_attrition",
 ]
 
 
