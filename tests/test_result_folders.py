@@ -11,6 +11,7 @@ STORING_JOBS = [
     "comorbidity_profile",
     "deidentified_profile_export",
     "diagnosis_attrition",
+    "diagnosis_change_merge",
 ]
 
 
