@@ -12,6 +12,7 @@ STORING_JOBS = [
     "deidentified_profile_export",
     "diagnosis_attrition",
     "diagnosis_change_merge",
+    "diagnosis_export_import",
 ]
 
 
