@@ -13,6 +13,7 @@ STORING_JOBS = [
     "diagnosis_attrition",
     "diagnosis_change_merge",
     "diagnosis_export_import",
+    "newer_code_rule_derivation",
 ]
 
 
