@@ -15,6 +15,7 @@ STORING_JOBS = [
     "diagnosis_export_import",
     "newer_code_rule_derivation",
     "profile_custom_rules",
+    "problem_list_compaction",
 ]
 
 
