@@ -17,6 +17,7 @@ STORING_JOBS = [
     "profile_custom_rules",
     "problem_list_compaction",
     "profile_incremental_refresh",
+    "profile_monthly_backfill",
 ]
 
 
