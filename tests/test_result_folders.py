@@ -18,6 +18,7 @@ STORING_JOBS = [
     "problem_list_compaction",
     "profile_incremental_refresh",
     "profile_monthly_backfill",
+    "profile_version_history",
 ]
 
 
