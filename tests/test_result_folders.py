@@ -19,6 +19,7 @@ STORING_JOBS = [
     "profile_incremental_refresh",
     "profile_monthly_backfill",
     "profile_version_history",
+    "sink_materialize",
 ]
 
 
