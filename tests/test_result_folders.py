@@ -20,6 +20,7 @@ STORING_JOBS = [
     "profile_monthly_backfill",
     "profile_version_history",
     "sink_materialize",
+    "snapshot_stay_lookup",
 ]
 
 
