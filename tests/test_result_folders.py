@@ -21,6 +21,7 @@ STORING_JOBS = [
     "profile_version_history",
     "sink_materialize",
     "snapshot_stay_lookup",
+    "mortality_risk_model",
 ]
 
 
