@@ -71,6 +71,15 @@ def test_no_code_could_improve_its_community(spark, test_data):
         network.communities(edges, max_sweeps=1)
 
 
+def test_a_crowd_of_codes_that_is_torn_between_communities_settles(spark):
+    hubs, crowd = [str(code) for code in range(100, 108)], [str(code) for code in range(200, 240)]
+    pairs = [(hub, code, 5) for hub in hubs for code in crowd] + [(a, b, 1000) for a, b in zip(hubs[::2], hubs[1::2])]
+    both_ways = pairs + [(b, a, weight) for a, b, weight in pairs]
+    edges = spark.createDataFrame(both_ways, "code string, neighbour string, weight bigint")
+    sizes = network.communities(edges, max_sweeps=30).groupBy("community").count()
+    assert_same_rows(sizes, [(hub, 12) for hub in hubs[1::2]])
+
+
 def test_planted_communities_are_found_despite_a_code_in_every_stay(spark):
     rng = random.Random(7)
     groups = {

@@ -21,6 +21,7 @@ from wardlens.sources.workspace import cached, checkpoint, measured_checkpoint
 _EDGES_PER_TASK = 50_000
 _STEPS_PER_CHECKPOINT = 6
 _MOVING_PERCENT = 70
+_TOLERATED_SETBACKS = 2
 
 
 def code_network(stay_codes: DataFrame, min_stays: int = 3) -> DataFrame:
@@ -73,8 +74,8 @@ def centrality(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
                 return nodes.join(F.broadcast(ranks.drop("last")), CODE)
 
 
-def _sweep(options: DataFrame, labels: DataFrame, total_strength: float, number: int) -> DataFrame:
-    """Move codes to the neighbouring community that adds most to modularity, and mark those that were ``restless``."""
+def _sweep(options: DataFrame, labels: DataFrame, total_strength: float) -> DataFrame:
+    """Each code's ``target``, the neighbouring community that adds most to modularity, and its ``gain`` there."""
     sized = labels.select(
         F.col(CODE).alias("neighbour"),
         "community",
@@ -82,27 +83,60 @@ def _sweep(options: DataFrame, labels: DataFrame, total_strength: float, number:
     )
     gain = F.col("weight") - F.expr("community_strength - if(is_own, strength, 0)") / total_strength * F.col("strength")
     # Staying wins ties, also those that rounding has broken.
-    best = F.max(F.struct(gain + F.expr("if(is_own, 1e-12 * strength, 0)"), "community"))["community"]
-    own = F.max(F.when(F.col("is_own"), F.col("community")))
-    # Codes that all moved at once would swap places forever, so some sit out each sweep.
-    may_move = F.pmod(F.xxhash64(F.lit(f"sweep {number}"), CODE), F.lit(100)) < _MOVING_PERCENT
+    choice = F.struct((gain + F.expr("if(is_own, 1e-12 * strength, 0)")).alias("gain"), "community")
     return (
         options.join(F.broadcast(sized), "neighbour")
         .groupBy(CODE, "strength", "community", "community_strength")
         .agg(F.sum("weight").alias("weight"), F.bool_or(F.col("neighbour") == F.col(CODE)).alias("is_own"))
         .groupBy(CODE, "strength")
-        .agg(F.when(may_move, best).otherwise(own).alias("community"), (best != own).alias("restless"))
+        .agg(F.max(choice).alias("best"), F.max(F.when(F.col("is_own"), choice)).alias("own"))
+        .selectExpr(CODE, "strength", "own.community", "best.community AS target", "best.gain - own.gain AS gain")
     )
 
 
+def _last_useful_turn(options: DataFrame, moves: DataFrame, total_strength: float) -> int:
+    """The ``turn`` after which modularity is highest, if the ``moves`` are made one after the other.
+
+    A move's gain holds only while all other codes stay. It is corrected, exactly, for the neighbours
+    and the strength that the earlier moves bring to or take from its two communities.
+    """
+    earlier = moves.selectExpr(f"{CODE} AS neighbour", "community AS went_from", "target AS went_to", "turn AS went_at")
+    pull = "int(went_to = target) - int(went_from = target) - int(went_to = community) + int(went_from = community)"
+    by_neighbours = (
+        options.join(F.broadcast(moves.drop("strength")), CODE)
+        .join(F.broadcast(earlier), "neighbour")
+        .where("went_at < turn")
+        .selectExpr("turn", f"weight * ({pull}) AS gain")
+    )
+    sides = moves.selectExpr("turn", "strength", "stack(2, target, 1, community, -1) AS (side, sign)")
+    inflow = F.col("sign") * F.col("strength")
+    earlier_inflow = F.sum(inflow).over(Window.partitionBy("side").orderBy("turn")) - inflow
+    by_strength = sides.select("turn", -earlier_inflow / total_strength * inflow)
+    gains = moves.select("turn", "gain").union(by_neighbours).union(by_strength).groupBy("turn")
+    totals = gains.agg(F.expr("sum(sum(gain)) OVER (ORDER BY turn) AS total"))
+    return totals.orderBy(F.desc("total"), "turn").first().turn
+
+
 def _community_labels(edges: DataFrame, nodes: DataFrame, max_sweeps: int) -> DataFrame:
     total_strength = float(nodes.agg(F.sum("strength")).first()[0] or 1)
     labels = nodes.selectExpr(CODE, "strength", f"{CODE} AS community")
+    turn = F.row_number().over(Window.orderBy(F.desc("gain"), CODE))
+    fewest, setbacks = math.inf, 0
     with cached(_with_loops(edges, nodes, CODE)) as options:
         for number in range(max_sweeps):
-            labels = measured_checkpoint(_sweep(options, labels, total_strength, number))
-            if labels.where("restless").isEmpty():
-                return labels
+            choices = measured_checkpoint(_sweep(options, labels, total_strength).withColumn("turn", turn))
+            moves = choices.where("target <> community")
+            if not (restless := moves.count()):
+                return choices
+            fewest, setbacks = min(fewest, restless), setbacks + (restless >= fewest)
+            if setbacks <= _TOLERATED_SETBACKS:
+                # Codes that all moved at once would swap places forever, so some sit out each sweep.
+                may_move = F.pmod(F.xxhash64(F.lit(f"sweep {number}"), CODE), F.lit(100)) < _MOVING_PERCENT
+            else:
+                # Crowds still swing between communities. From here on every sweep raises modularity, which ends that.
+                may_move = F.col("turn") <= _last_useful_turn(options, moves, total_strength)
+            community = F.when(may_move, F.col("target")).otherwise(F.col("community"))
+            labels = choices.select(CODE, "strength", community.alias("community"))
     raise RuntimeError(f"the communities have not settled after {max_sweeps} sweeps")
 
 
