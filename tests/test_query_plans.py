@@ -12,6 +12,7 @@ from wardlens.operators.rollup import roll_up
 from wardlens.plans import jobs, steps
 from wardlens.sources.folder import read_inputs
 from wardlens.sources.workspace import measured_checkpoint
+from wardlens.streaming.feeds import first_deliveries
 from wardlens.studies.outcomes import survival_curves
 
 JIT_LIMIT_BYTES = 8000
@@ -124,3 +125,10 @@ def test_the_number_of_scans(spark, sample_dir, capsys, job, diagnosis_scans, pa
 def test_later_loads_are_not_read_for_an_earlier_day(spark, sample_dir, capsys):
     plan = explained(maintenance.profile_as_loaded_on(spark, sample_dir), capsys)
     assert re.search(r"PushedFilters: .*LessThan\(loadedtime,2015-01-01", plan)
+
+
+def test_a_batch_is_shuffled_once_to_drop_its_copies_and_the_stored_diagnoses(spark, capsys):
+    batch = spark.range(100).selectExpr("id DIV 2 AS diagnosisid", "string(id DIV 2) AS icd9code")
+    fresh = first_deliveries(batch, spark.range(48).toDF("diagnosisid"))
+    assert len(re.findall(r"^\(\d+\) Exchange", explained(fresh, capsys), re.MULTILINE)) == 2
+    assert sorted(fresh.collect()) == [(48, "48"), (49, "49")]

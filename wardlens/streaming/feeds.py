@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlens.columns import DIAGNOSIS, STAY, UNIT
+from wardlens.operators.skew import shuffle_tasks
 from wardlens.sources.blocks import BlockTable
 from wardlens.sources.schemas import ddl, require
 from wardlens.sources.tables import matching_paths
@@ -27,8 +28,9 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
 
 
 def first_deliveries(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The batch's diagnoses that are not among the stored ones, each once."""
-    return batch.distinct().join(stored.select(DIAGNOSIS), DIAGNOSIS, "left_anti")
+    """The batch's diagnoses that are not among the stored ones, each once. One shuffle by id serves both steps."""
+    by_id = batch.repartition(shuffle_tasks(batch), DIAGNOSIS)
+    return by_id.distinct().join(stored.select(DIAGNOSIS), DIAGNOSIS, "left_anti")
 
 
 class FeedJob(ABC):
