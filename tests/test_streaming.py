@@ -6,6 +6,7 @@ from collections import defaultdict
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import awkward
 from tests.support.compare import assert_matches_sql, assert_same_rows
@@ -20,7 +21,7 @@ from wardlens.sources.folder import read_table
 from wardlens.streaming.admissions import AdmissionFlags
 from wardlens.streaming.alerts import FlagAlerts
 from wardlens.streaming.daily_counts import DailyFlagCounts
-from wardlens.streaming.feeds import read_feed
+from wardlens.streaming.feeds import first_deliveries, read_feed
 from wardlens.streaming.ingest import DiagnosisIngest
 from wardlens.streaming.profiles import LiveCorrections, LiveProfile
 
@@ -141,6 +142,21 @@ def test_admission_flags_whichever_feed_is_first(spark, replay):
     assert not {row.patientunitstayid for row in job.waiting().collect()} & STAY_OF.keys()
 
 
+def test_admission_flags_look_for_new_diagnoses_once_per_batch(spark, tmp_path, monkeypatch):
+    found = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: found.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(
+        "wardlens.streaming.admissions.first_deliveries", lambda *tables: first_deliveries(*tables).where(counted())
+    )
+    rows = {"patient": [unit(1, 1, unitadmittime=at())], "diagnosis": [charted(1, 1, "042", chartedtime=at())] * 2}
+    for table in rows:
+        write_file(tmp_path / table / "0.parquet", table, rows[table])
+    job = AdmissionFlags(spark, str(tmp_path / "out"))
+    job.start(*[read_feed(spark, str(tmp_path / table), table) for table in rows]).awaitTermination()
+    assert_same_rows(job.read(), [(1, 1, ["aids"])])
+    assert found.value == 1
+
+
 def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
     patient = spark.createDataFrame([(1, 10)], "patientunitstayid bigint, patienthealthsystemstayid bigint")
     (tmp_path / "feed").mkdir()

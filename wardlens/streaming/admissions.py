@@ -60,18 +60,19 @@ class AdmissionFlags(FeedJob):
         placed = salted_join(chartings, admissions, [UNIT], "left", row_id=DIAGNOSIS)
         with persisted(placed):
             self._early.replace(version, blocks, placed.where("arrived IS NULL").select(*_CHARTING))
-            fresh = self._remember(placed.where(self._in_window), version)
-            totals = units.unionByName(fresh, allowMissingColumns=True).groupBy(UNIT)
+            self._count(placed.where(self._in_window), units, blocks, version)
+
+    def _count(self, in_window: DataFrame, units: DataFrame, blocks: list[int], version: int) -> None:
+        """Log the diagnoses that have not been counted before, and add them to the ``units`` of ``blocks``."""
+        ids = self._counted.blocks_of(in_window)
+        fresh = first_deliveries(in_window.select(DIAGNOSIS, UNIT, FLAG_MASK), self._counted.read(ids, version - 1))
+        with persisted(fresh):
+            self._counted.append(version, ids, fresh.select(DIAGNOSIS))
+            additions = fresh.selectExpr(UNIT, "1L AS diagnoses", FLAG_MASK)
+            totals = units.unionByName(additions, allowMissingColumns=True).groupBy(UNIT)
             merges = {UNIT_ADMITTED: F.max, "diagnoses": F.sum, FLAG_MASK: F.bit_or}
             self._units.replace(version, blocks, totals.agg(*merged(merges)))
 
-    def _remember(self, in_window: DataFrame, version: int) -> DataFrame:
-        """Log the diagnoses that have not been counted before, and return what they add to their units."""
-        blocks = self._counted.blocks_of(in_window)
-        fresh = first_deliveries(in_window.select(DIAGNOSIS, UNIT, FLAG_MASK), self._counted.read(blocks, version - 1))
-        self._counted.append(version, blocks, fresh.select(DIAGNOSIS))
-        return fresh.selectExpr(UNIT, "1L AS diagnoses", FLAG_MASK)
-
     def read(self) -> DataFrame:
         dated = self._units.read().dropna(subset=[UNIT_ADMITTED])
         return dated.select(UNIT, "diagnoses", FLAGS.members().alias("flags"))
