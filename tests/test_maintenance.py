@@ -2,6 +2,7 @@
 
 import hmac
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -9,7 +10,7 @@ from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.support.failures import stop_at_write
 from tests.support.reads import files_read
 from tests.support.tables import change, charted, session_settings, unit, write_tables
-from wardlens.maintenance import jobs, sql
+from wardlens.maintenance import corrections, jobs, sql
 from wardlens.maintenance.backfill import MonthlyBackfill
 from wardlens.maintenance.corrections import CorrectedProfile, StoredDiagnoses
 from wardlens.maintenance.deidentify import deidentified
@@ -70,6 +71,26 @@ def test_twenty_changes_read_only_their_blocks_even_in_a_unit_with_a_third_of_al
     assert tuple(profile.read().groupBy().sum("aids", "depression").first()) == (2001 - 13, 1)
 
 
+def test_a_refresh_joins_and_recounts_only_the_changed_rows_of_a_block(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "in",
+        patient=[unit(number, number) for number in range(300)],
+        diagnosis=[charted(number, number, "042") for number in range(300)] * 2,
+        diagnosis_change=[change(1, 7, "U", 8, "311")],
+    )
+    patient, diagnosis, changes = read_inputs(spark, data_dir, "diagnosis_change")
+    profile = CorrectedProfile(patient, tmp_path)
+    profile.create(diagnosis)
+    with (
+        patch.object(corrections, "_overlaid", wraps=corrections._overlaid) as joined,
+        patch.object(corrections, "_profile_rows", wraps=corrections._profile_rows) as recounted,
+    ):
+        profile.apply(changes)
+    assert_same_rows(joined.call_args.args[0].select("diagnosisid"), [(7,), (7,)])
+    assert_same_rows(recounted.call_args.args[0].select("patienthealthsystemstayid").distinct(), [(7,), (8,)])
+    assert tuple(profile.read().selectExpr("count(*)", "sum(aids)", "sum(depression)").first()) == (300, 299, 1)
+
+
 def test_a_refresh_catches_up_after_a_stop_between_merge_and_upsert(spark, awkward_dir, tmp_path):
     patient, diagnosis, changes = read_inputs(spark, awkward_dir, "diagnosis_change")
     profile = CorrectedProfile(patient, tmp_path)

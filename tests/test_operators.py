@@ -20,6 +20,7 @@ from wardlens.functions.sizes import rows_and_bytes
 from wardlens.operators.baskets import code_pairs
 from wardlens.operators.graphs import ancestors, connected_components
 from wardlens.operators.ordered import OrderedGroups, after, before, exact_quantiles
+from wardlens.operators.sieve import sieve
 from wardlens.operators.similarity import sharing_a_key, similar_sets
 from wardlens.operators.skew import BROADCAST_BYTES_SETTING, dimension_join, salted_join
 from wardlens.operators.spans import join_spans, with_span_mask
@@ -199,3 +200,13 @@ def test_a_dimension_of_few_but_wide_rows_is_not_broadcast(spark, names, is_broa
         joined = dimension_join(spark.range(3), dimension, "id", "left").select("id", F.array_size("names"))
         assert_same_rows(joined, [(0, names), (1, names), (2, None)])
         assert ("BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+
+
+@pytest.mark.parametrize(("max_words", "most"), [(1, 2001), (16, 600), (1 << 20, 200)])
+def test_a_sieve_of_any_size_loses_no_row_and_passes_every_wanted_one(spark, max_words, most):
+    keys, wanted = [None, *range(-500, 500), *range(-500, 500)], range(-500, 500, 10)
+    rows = spark.createDataFrame([(key,) for key in keys], "key bigint")
+    parts = sieve(rows, spark.createDataFrame([(key,) for key in wanted], "key int"), "key", max_words)
+    passed, others = (Counter(row.key for row in part.collect()) for part in parts)
+    assert passed + others == Counter(keys)
+    assert others.keys().isdisjoint(wanted) and passed.total() <= most

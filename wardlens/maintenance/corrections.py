@@ -13,6 +13,7 @@ from wardlens.columns import CODE, DIAGNOSIS, FLAG_MASK, PRIORITY, RAW_CODE, STA
 from wardlens.functions.codes import cut_code
 from wardlens.operators.classify import select_indicators, with_flag_mask
 from wardlens.operators.rollup import indicators_side_by_side, roll_up, united_flags
+from wardlens.operators.sieve import sieve
 from wardlens.sources.blocks import BlockTable
 from wardlens.sources.schemas import require
 
@@ -57,7 +58,8 @@ class StoredDiagnoses:
 
     The diagnoses as first charted are written once, and the latest change of each is laid over them.
     Deletions stay there too, so that an older change which arrives later cannot undo them. Merging a
-    feed again, or in pieces in any order, gives the same table.
+    feed again, or in pieces in any order, gives the same table. Copies of a row are stored as they
+    came and dropped on reading, which spares a job that only follows the changes a shuffle of all rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -72,7 +74,7 @@ class StoredDiagnoses:
     def create(self, diagnosis: DataFrame) -> None:
         """Store the initial diagnoses, unless that has been done."""
         charted = _charted(diagnosis)
-        self._charted.create(charted.distinct())
+        self._charted.create(charted)
         self._changes.create(charted.where("false").selectExpr("*", "0L AS last_changeid", "false AS deleted"))
 
     def merge(self, changes: DataFrame) -> None:
@@ -84,14 +86,22 @@ class StoredDiagnoses:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The diagnoses after so many merges, by default after all, each with the change that last set it."""
-        return _overlaid(self._charted.read(), self._changes.read(version=version))
+        return _overlaid(self.as_delivered().distinct(), self._changes.read(version=version))
+
+    def as_delivered(self) -> DataFrame:
+        """The initial rows, copies included."""
+        return self._charted.read()
 
     def moves_since(self, version: int) -> DataFrame:
-        """For each diagnosis changed after that version, its new values with ``diagnoses`` 1 and its old with -1."""
+        """For each diagnosis changed after that version, its new values with ``diagnoses`` 1 and its old with -1.
+
+        Initial values come once for each of their copies in ``as_delivered``.
+        """
         blocks = self._changes.blocks_written_after(version)
         earlier = self._changes.read(blocks, version)
         newer = self._changes.read(blocks).join(earlier, [DIAGNOSIS, "last_changeid"], "left_anti")
-        old = _overlaid(self._charted.read(blocks), earlier).join(newer, DIAGNOSIS, "left_semi")
+        candidates, _ = sieve(self._charted.read(blocks), newer, DIAGNOSIS)
+        old = _overlaid(candidates, earlier).join(newer, DIAGNOSIS, "left_semi")
         new = newer.where(~F.col("deleted"))
         return new.selectExpr(UNIT, RAW_CODE, "1L AS diagnoses").union(old.selectExpr(UNIT, RAW_CODE, "-1L"))
 
@@ -112,8 +122,8 @@ def _profile_rows(counts: DataFrame) -> DataFrame:
 class CorrectedProfile:
     """A stored per-stay profile that follows corrections by recomputing only the stays they touch.
 
-    Each stay keeps count of the diagnoses behind each of its flags. A change takes one from the old
-    count and adds one to the new, so no other diagnosis of the stay is read, however many it has.
+    Each stay keeps count of the rows behind each of its flags. A change takes its diagnosis's rows from
+    the old count and adds one to the new, so no other diagnosis of the stay is read, however many it has.
     That needs the units to keep their stays, so ``patient`` is copied at creation.
 
     The profile's version says which merge it reflects. After a stop between the merge and the
@@ -133,7 +143,7 @@ class CorrectedProfile:
             return
         self.diagnoses.create(diagnosis)
         self._unit_stays.create(self._patient)
-        charted = _per_unit_and_mask(self.diagnoses.read(0).withColumn("diagnoses", F.lit(1)))
+        charted = _per_unit_and_mask(self.diagnoses.as_delivered().withColumn("diagnoses", F.lit(1)))
         counts = self._unit_stays.read().join(charted, UNIT, "left").groupBy(STAY, FLAG_MASK)
         self._profile.create(_profile_rows(counts.agg(F.sum("diagnoses").alias("diagnoses"))))
 
@@ -148,9 +158,10 @@ class CorrectedProfile:
         moves = _per_unit_and_mask(self.diagnoses.moves_since(self._profile.version))
         with self._unit_stays.touched_by(moves) as units:
             shifts = roll_up(moves, self._unit_stays.read(units), by=[FLAG_MASK], diagnoses=F.sum)
-            blocks = self._profile.blocks_of(shifts)
-            stored = self._profile.read(blocks).select(STAY, F.inline_outer("support"))
-            self._profile.replace(self.diagnoses.version, blocks, _profile_rows(stored.unionByName(shifts)))
+            with self._profile.touched_by(shifts) as blocks:
+                touched, others = sieve(self._profile.read(blocks), shifts, STAY)
+                recounted = _profile_rows(touched.select(STAY, F.inline_outer("support")).unionByName(shifts))
+                self._profile.replace(self.diagnoses.version, blocks, others.unionByName(recounted))
 
     def read(self) -> DataFrame:
         return self._profile.read().drop("support")

@@ -19,13 +19,14 @@ from pyspark.sql.types import StructType
 
 from wardlens.functions.literals import constant_rows
 from wardlens.sources.tables import PartTable, matching_paths
-from wardlens.sources.workspace import persisted
+from wardlens.sources.workspace import persisted, setting
 
 IDS_PER_BLOCK_SETTING = "spark.wardlens.idsPerBlock"
 DEFAULT_IDS_PER_BLOCK = 100_000
 # Block numbers wrap around here, which bounds every list of them. Text ids have no order and are hashed.
 MAX_BLOCKS = 1 << 16
 _BLOCKS_OF_TEXT_IDS = 64
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _PARTITION = re.compile(r"(?P<part>.*)/block_of_(?P<ids>[0-9]+)=(?P<block>[0-9]+)")
 
 
@@ -74,7 +75,9 @@ class BlockTable:
         """The rows of the given blocks as of a version; by default all, as they are now."""
         spark, version = self._versions.spark, self.version if version is None else version
         paths = (self._path(block, version) for block in (list(self._written_in) if blocks is None else blocks))
-        return spark.read.schema(self._schema).parquet(*filter(None, paths)).where(F.col(self.key).isNotNull())
+        # By default Spark starts one task for each folder, only to list its file.
+        with setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+            return spark.read.schema(self._schema).parquet(*filter(None, paths)).where(F.col(self.key).isNotNull())
 
     def replace(self, version: int, blocks: Iterable[int], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``blocks``, unless the table has reached ``version``."""

@@ -70,16 +70,22 @@ def written(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give one of Spark's own settings a value for the length of a ``with`` block."""
+    usual = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[None]:
     """Persist with small partitions merged. By default a cache keeps them all, and each becomes a file."""
-    settings = rows.sparkSession.conf
-    usual = settings.get(_ADAPT_CACHED_PLANS)
-    settings.set(_ADAPT_CACHED_PLANS, "true")
-    try:
+    with setting(rows.sparkSession, _ADAPT_CACHED_PLANS, "true"):
         rows.persist()
-    finally:
-        settings.set(_ADAPT_CACHED_PLANS, usual)
     try:
         yield
     finally:
